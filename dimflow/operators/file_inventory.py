@@ -15,8 +15,8 @@ from dimflow.functions.arithmetic import ceil_div, floor_div, total
 from dimflow.operators.dedup import union_by_name
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.running import accumulate, integer_blocks, sum_before, sum_overall
+from dimflow.operators.sizing import MIB
 
-MIB = 1024 * 1024
 SMALL_FILE_BYTES = 128 * MIB
 TARGET_FILE_BYTES = 512 * MIB
 

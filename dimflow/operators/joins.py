@@ -20,24 +20,12 @@ from dimflow.operators.salting import (
     HotKeys,
     every_salt,
 )
+from dimflow.operators.sizing import fits_broadcast
 
 # Salting copies dimension rows, so a join that preserves unmatched ones would repeat them.
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
-    """Whether ``df`` is within ``limit_bytes``, by default the session's broadcast threshold."""
-    if limit_bytes is None:
-        settings = df.sparkSession._jsparkSession.sessionState().conf()
-        limit_bytes = settings.autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit_bytes
-
-
 def adaptive_join(
     fact: DataFrame,
     dim: DataFrame,

@@ -36,12 +36,12 @@ def salt_plan(
     """
     if tasks < 1 or max_salts < 1:
         raise ValueError("tasks and max_salts must be at least 1")
-    counts = df.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    task_rows = counts.agg(ceil_div(F.sum("n_rows"), tasks)).scalar()
+    counts = df.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    task_rows = df.agg(ceil_div(F.count("*"), tasks)).scalar()
     n_salts = F.least("_wanted", F.lit(max_salts)).cast("int")
     return (
         counts.withColumn("_wanted", ceil_div(F.col("n_rows"), task_rows))
-        .where(F.when(all_present(keys), F.col("_wanted")) > 1)
+        .where(F.col("_wanted") > 1)
         .select(
             *keys,
             "n_rows",

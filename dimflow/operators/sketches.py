@@ -28,16 +28,14 @@ def approx_hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFra
     share is reported and none that has less than half of it.
     """
     counters, top = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    partial = _sketch_groups(
-        df, key, F.expr(f"approx_top_k_accumulate(_value, {counters})").alias("_sketch")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(_sketch, {counters})").alias("_sketch"),
-        F.sum("_rows").alias("_rows"),
+    merged = _sketch_table(
+        df,
+        key,
+        build=F.expr(f"approx_top_k_accumulate(_value, {counters})"),
+        merge=F.expr(f"approx_top_k_combine(_sketch, {counters})"),
     )
     return (
-        merged.where(F.col("_rows") > 0)
-        .select("_rows", F.inline(F.expr(f"approx_top_k_estimate(_sketch, {top})")))
+        merged.select("_rows", F.inline(F.expr(f"approx_top_k_estimate(_sketch, {top})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("_rows"))
         .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))
     )
@@ -102,22 +100,26 @@ def balanced_key_ranges(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
     """
     if n_ranges < 2:
         raise ValueError("n_ranges must be at least 2")
-    partial = _sketch_groups(
-        df, key, F.kll_sketch_agg_bigint("_value", _QUANTILE_SKETCH_K).alias("_sketch")
-    )
-    merged = partial.agg(
-        F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_K).alias("_sketch"),
-        F.sum("_rows").alias("_rows"),
+    merged = _sketch_table(
+        df,
+        key,
+        build=F.kll_sketch_agg_bigint("_value", _QUANTILE_SKETCH_K),
+        merge=F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_K),
     )
     ranks = F.lit([k / n_ranges for k in range(1, n_ranges)])
-    return (
-        merged.where(F.col("_rows") > 0)
-        .select(F.posexplode(F.kll_sketch_get_quantile_bigint("_sketch", ranks)))
-        .select((F.col("pos") + 1).alias("boundary_no"), F.col("col").alias(f"upper_{key}"))
+    return merged.select(F.posexplode(F.kll_sketch_get_quantile_bigint("_sketch", ranks))).select(
+        (F.col("pos") + 1).alias("boundary_no"), F.col("col").alias(f"upper_{key}")
     )
 
 
-def _sketch_groups(df: DataFrame, key: str, sketch: Column) -> DataFrame:
+def _sketch_table(df: DataFrame, key: str, build: Column, merge: Column) -> DataFrame:
+    """One row with the ``_sketch`` of a column's non-null ``_rows``, or none if there are none."""
     group = (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")
-    values = df.where(F.isnotnull(key)).select(F.col(key).alias("_value"), group)
-    return values.groupBy("_group").agg(sketch, F.count("*").alias("_rows"))
+    return (
+        df.where(F.isnotnull(key))
+        .select(F.col(key).alias("_value"), group)
+        .groupBy("_group")
+        .agg(build.alias("_sketch"), F.count("*").alias("_rows"))
+        .groupBy(F.lit("all"))
+        .agg(merge.alias("_sketch"), F.sum("_rows").alias("_rows"))
+    )

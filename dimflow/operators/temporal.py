@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import latest_per_key, repeat_rows, union_by_name
-from dimflow.operators.joins import adaptive_join, fits_broadcast
+from dimflow.operators.joins import adaptive_join
 from dimflow.operators.running import accumulate, max_before, sum_before, sum_overall
 from dimflow.operators.salting import SALT, HotKeys
+from dimflow.operators.sizing import fits_broadcast
 from dimflow.spec import DimensionSpec
 
 FIRST_DAY, LAST_DAY, VERSION = "first_day", "last_day", "version"

@@ -26,7 +26,7 @@ def screen_batch(
     """
     accepted = store_validated(validate(batch, rules).select(*columns, REASONS), table, columns)
     rejects = scan_table(batch.sparkSession, quarantine_table(table))
-    rejected = rejects.where(F.col(LOAD_ID.name) == FULL_LOAD).drop(LOAD_ID.name)
+    rejected = rejects.where(F.col(LOAD_ID) == FULL_LOAD).drop(LOAD_ID)
     overwrite_table(rule_failures(rejected, rules), f"{table}_rule_failures")
     return accepted.withColumn(REASONS, F.lit("")).unionByName(rejected)
 

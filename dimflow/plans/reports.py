@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.functions.arithmetic import total
@@ -47,32 +47,37 @@ def write_reports(
         return run_together(enriched.sparkSession, *writes)
 
 
-def measure_load(spark: SparkSession, table: str, load: Callable[[], object]) -> DataFrame:
-    """Run ``load`` and report, in one row, how much it wrote to ``table`` for what it changed.
+def measure_load(
+    spark: SparkSession, table: str, load: Callable[[], object], is_new_version: Column
+) -> DataFrame:
+    """Run ``load`` and report, in one row, the files, bytes and rows that it wrote to ``table``.
 
-    ``rows_changed`` counts the rows that the table did not hold before; ``amplification`` is
-    ``rows_written`` per changed row, so 1 means that nothing was written needlessly.
+    ``is_new_version`` marks the rows that the load is there to add. What it wrote for each of
+    them, ``rows_per_version`` and ``bytes_per_version``, is its write amplification.
     """
-    stored = scan_table(spark, table)
-    files_before = materialize(stored_files(stored))
-    rows_before = materialize(stored.select(F.xxhash64(F.to_json(F.struct("*"))).alias("_row")))
+    before = scan_table(spark, table)
+    old_files = materialize(stored_files(before))
     load()
-    stored = scan_table(spark, table)
-    changed = stored.join(
-        rows_before, F.xxhash64(F.to_json(F.struct(*stored.columns))) == F.col("_row"), "left_anti"
+    after = scan_table(spark, table)
+    origin = after.metadataColumn("_metadata")
+    files = after.groupBy(origin["file_path"].alias("file_path")).agg(
+        F.max(origin["file_size"]).alias("size_bytes"),
+        F.count("*").alias("n_rows"),
+        F.count_if(is_new_version).alias("n_versions"),
     )
-    written = stored_files(stored).join(files_before, "file_path", "left_anti")
     return (
-        written.agg(
+        files.join(old_files, "file_path", "left_anti")
+        .agg(
             F.count("*").alias("files_written"),
             total("size_bytes").alias("bytes_written"),
             total("n_rows").alias("rows_written"),
+            total("n_versions").alias("new_versions"),
         )
         .withColumns(
             {
-                "rows_changed": changed.agg(F.count("*")).scalar(),
-                "bytes_before": files_before.agg(total("size_bytes")).scalar(),
+                "table_bytes_before": old_files.agg(total("size_bytes")).scalar(),
+                "rows_per_version": F.try_divide("rows_written", "new_versions"),
+                "bytes_per_version": F.try_divide("bytes_written", "new_versions"),
             }
         )
-        .withColumn("amplification", F.try_divide("rows_written", "rows_changed"))
     )

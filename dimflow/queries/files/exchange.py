@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import conversion
+from dimflow.operators.sizing import spread_if_small
 from dimflow.plans.csv_jobs import copy_dataset, csv_to_parquet, describe_files, upsert_from_files
 from dimflow.queries.bank import CUSTOMER_COLUMNS, SCHEMAS, read_table
 from dimflow.sources.catalog import Warehouse
@@ -73,7 +74,7 @@ def csv_quoted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = read_table(spark, data_dir, "dim_customer")
     folder = Warehouse.scratch(spark, "export").folder("dim_customer")
     dialect = lossless_dialect(dim)
-    write_delimited(dim, folder, dialect)
+    write_delimited(spread_if_small(dim), folder, dialect)
     return scan_delimited(spark, folder, SCHEMAS["dim_customer"], dialect)
 
 

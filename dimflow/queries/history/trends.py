@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.functions.rows import row_bytes
 from dimflow.operators import history_trends
-from dimflow.operators.file_inventory import MIB
+from dimflow.operators.sizing import MIB
 from dimflow.queries.bank import CUSTOMER, REPORTING_DATE, read_table
 
 # An 8-byte account, two 4-byte dates and a one-letter flag.

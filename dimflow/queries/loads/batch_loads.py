@@ -130,7 +130,8 @@ def load_write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(strategy: str, name: str, job: Callable[..., DataFrame]) -> DataFrame:
         table = copy_table(warehouse, data_dir, name)
-        written = measure_load(spark, table, partial(_load_batch, job, spark, data_dir, table))
+        load = partial(_load_batch, job, spark, data_dir, table)
+        written = measure_load(spark, table, load, F.col("effective_from") == LOAD_DATE)
         return written.select(F.lit(strategy).alias("strategy"), "*")
 
     reports = run_together(

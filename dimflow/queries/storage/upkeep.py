@@ -14,6 +14,7 @@ from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.rollups import totals_by
 from dimflow.plans.fact_tables import merge_revisions, migrate
 from dimflow.queries.bank import POSTING, copy_table, current_postings, read_table
+from dimflow.session import local_frame
 from dimflow.sources.catalog import Warehouse
 from dimflow.sources.layout import compact, partition_sizes, write_distributed, write_even_slices
 from dimflow.sources.partitions import (
@@ -59,7 +60,8 @@ def guarded_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
         after = totals_by(scan_table(spark, target), [], POSTING.measure).first()
         return request, outcome, len(partitions_of(rows, BY_DAY)), *after
 
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         [
             submit("month_end", month_end, by_day),
             submit("all_booked", booked, by_day),

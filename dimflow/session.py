@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from dimflow.schema import Schema, as_struct
 
 T = TypeVar("T")
 
@@ -64,6 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:
+    """A few rows of job metadata as a DataFrame, through Arrow, which starts no Python workers."""
+    struct = as_struct(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 @contextmanager
 def shared(
     df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER

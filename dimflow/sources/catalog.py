@@ -6,14 +6,16 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 from dimflow.schema import Schema, column_types
 from dimflow.session import scratch_folder
-from dimflow.sources.filesystem import qualify
+from dimflow.sources.filesystem import matching_folders, qualify
+
+_FOLDER_TIME = "%Y%m%dT%H%M%S"
 
 
 @dataclass(frozen=True)
@@ -121,8 +123,28 @@ def data_root(spark: SparkSession, table: str) -> str:
 
 def new_data_folder(spark: SparkSession, table: str) -> str:
     """Name a folder for one write to a table; the names sort by time."""
-    moment = datetime.now(timezone.utc)
-    return f"{data_root(spark, table)}/{moment:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    moment = datetime.now(timezone.utc).strftime(_FOLDER_TIME)
+    return f"{data_root(spark, table)}/{moment}-{uuid.uuid4().hex[:12]}"
+
+
+def superseded_folders(
+    spark: SparkSession, table: str, older_than: timedelta = timedelta(days=7)
+) -> list[str]:
+    """The folders of earlier writes from which the table no longer reads any file.
+
+    The library deletes none of them; this list is for the storage's own retention process.
+    Folders begun within ``older_than`` are left out, as a running job may still be writing them.
+    """
+    spark.catalog.refreshTable(table)
+    paths = [describe_table(spark, table).location, *spark.table(table).inputFiles()]
+    in_use = {level for path in paths for level in path.split("/")}
+    newest = (datetime.now(timezone.utc) - older_than).strftime(_FOLDER_TIME)
+    root = data_root(spark, table)
+    return [
+        f"{root}/{name}"
+        for name in sorted(matching_folders(spark, root, "*"))
+        if name not in in_use and name.partition("-")[0] <= newest
+    ]
 
 
 def sql_name(name: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dimflow.functions.text import empty_to_null
 from dimflow.operators.validation import REASONS
 from dimflow.schema import Schema
+from dimflow.session import local_frame
 from dimflow.sources.file_tree import FILE_PATH, relative_path
 from dimflow.sources.filesystem import escape_glob, matching_folders, qualify
 
@@ -103,7 +104,7 @@ def scan_file_tree(spark: SparkSession, tree: CsvTree) -> DataFrame:
     root = qualify(spark, tree.root)
     folders = [f"{root}/{name}" for name in matching_folders(spark, root, tree.folder_glob)]
     if not folders:
-        return spark.createDataFrame([], _text_schema([FILE_PATH, *tree.fields, MALFORMED]))
+        return local_frame(spark, [], _text_schema([FILE_PATH, *tree.fields, MALFORMED]))
     reader = spark.read.schema(_text_schema([*tree.fields, MALFORMED])).options(**_options(tree))
     return _records(reader.csv([escape_glob(folder) for folder in folders]), tree)
 

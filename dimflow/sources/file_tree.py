@@ -21,6 +21,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.operators.sizing import spread_if_small
+from dimflow.session import local_frame
 from dimflow.sources.filesystem import matching_folders, qualify
 
 FILE_PATH = "file_path"
@@ -44,7 +46,7 @@ def list_files(
     Empty files are included, and no file is opened.
     """
     folders = matching_folders(spark, root, folder_glob)
-    starts = spark.createDataFrame(pa.table({FILE_PATH: pa.array(folders, pa.string())}))
+    starts = local_frame(spark, [(folder,) for folder in folders], f"{FILE_PATH} string")
     entries = _expand_folders(starts, root, recursive=False)
     if recursive:
         # The shuffle spreads the subfolders, so that one large folder is walked by many tasks.
@@ -105,10 +107,7 @@ def write_files(pieces: DataFrame, root: str, header: str = "") -> DataFrame:
 
 def unpack_files(files: DataFrame, root: str) -> int:
     """Restore a table of relative paths and whole texts as files; returns their number."""
-    spark = files.sparkSession
-    # Creating a file costs the same however small it is, so all cores share the work.
-    tasks = spark.sparkContext.defaultParallelism
-    return write_files(files.repartition(tasks, files.columns[0]), root).count()
+    return write_files(spread_if_small(files), root).count()
 
 
 def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:

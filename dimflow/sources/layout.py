@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.functions.arithmetic import total
 from dimflow.functions.rows import row_bytes, row_token
 from dimflow.operators.file_inventory import TARGET_FILE_BYTES
-from dimflow.operators.joins import broadcast_join, estimated_bytes
-from dimflow.session import materialize
+from dimflow.operators.joins import broadcast_join
+from dimflow.operators.sizing import estimated_bytes
+from dimflow.session import local_frame
 from dimflow.sources.catalog import describe_table
-from dimflow.sources.filesystem import escape_glob
-from dimflow.sources.partitions import in_partitions, partitions_of, replace_partitions
-from dimflow.sources.tables import Check, publish_folder, scan_parquet, scan_table, stage_files
+from dimflow.sources.partitions import Partition, in_partitions, partition_of, replace_partitions
+from dimflow.sources.tables import Check, publish_folder, read_staged, scan_table, stage_files
 
 
 def stored_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per data file behind a scan: ``by``, ``file_path``, ``size_bytes`` and ``n_rows``.
+    """One row per data file behind a Parquet scan: ``by``, ``file_path`` and ``size_bytes``.
 
-    Only Parquet footers are read. Files without rows do not appear.
+    Only the footers are read. Files without rows do not appear.
     """
     origin = stored.metadataColumn("_metadata")
-    return stored.groupBy(
+    return stored.where(origin["row_index"] == 0).select(
         *by, origin["file_path"].alias("file_path"), origin["file_size"].alias("size_bytes")
-    ).agg(F.count("*").alias("n_rows"))
+    )
 
 
 def partition_sizes(stored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -108,7 +107,7 @@ def write_distributed(
     spark = df.sparkSession
     folder = stage_files(df, table, by)
     if check:
-        check(scan_parquet(spark, escape_glob(folder), df.schema))
+        check(read_staged(df, folder))
     publish_folder(spark, table, folder, df.schema, by)
     return scan_table(spark, table)
 
@@ -125,39 +124,37 @@ def _resize_partitions(
     if not by:
         raise ValueError(f"{table} is not partitioned")
     in_scope = stored if where is None else stored.where(where)
-    sizes = materialize(partition_sizes(in_scope, by).withColumn("compacted", selected))
-    chosen = sizes.where("compacted")
-    if partitions := partitions_of(chosen, by):
-        rows = stored.where(in_partitions(by, partitions))
+    sizes = partition_sizes(in_scope, by).withColumn("compacted", selected)
+    found = sizes.select(partition_of(by), "*").collect()
+    if chosen := {tuple(row[0]): row.total_bytes for row in found if row.compacted}:
+        rows = stored.where(in_partitions(by, chosen))
         replace_partitions(_one_task_per_file(rows, by, chosen, target_bytes), table)
-    return sizes
+    return local_frame(spark, [row[1:] for row in found], sizes.schema)
 
 
-def _estimated_sizes(df: DataFrame, by: Sequence[str], source_bytes: int) -> DataFrame:
+def _estimated_sizes(df: DataFrame, by: Sequence[str], source_bytes: int) -> dict[Partition, float]:
     """Share the stored size of the source out over the partitions, by the width of their rows."""
     text = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    width = row_bytes(8 * (len(df.columns) - len(text)), text)
-    widths = materialize(df.groupBy(*by).agg(F.sum(width).alias("_width")))
-    stored_share = F.try_divide(F.lit(float(source_bytes)), F.sum("_width"))
-    compression = widths.agg(F.least(stored_share, F.lit(1)))
-    return widths.select(*by, (F.col("_width") * compression.scalar()).alias("total_bytes"))
+    width = F.sum(row_bytes(8 * (len(df.columns) - len(text)) + 1, text)).alias("_width")
+    widths = df.groupBy(*by).agg(width).select(partition_of(by), "_width").collect()
+    all_width = sum(width for _, width in widths)
+    return {tuple(p): width * min(source_bytes, all_width) / all_width for p, width in widths}
 
 
 def _one_task_per_file(
-    df: DataFrame, by: Sequence[str], sizes: DataFrame, target_bytes: int
+    df: DataFrame, by: Sequence[str], sizes: Mapping[Partition, float], target_bytes: int
 ) -> DataFrame:
-    """Deal each partition's rows over as many tasks as its ``total_bytes`` needs files."""
-    all_bytes = sizes.agg(total("total_bytes")).first()[0]
-    n_tasks = max(
-        math.ceil(all_bytes / target_bytes), df.sparkSession.sparkContext.defaultParallelism
-    )
-    partition = F.struct(*by).alias("_partition")
-    split = sizes.where(F.col("total_bytes") > target_bytes).select(
-        partition, F.ceil(F.col("total_bytes") / target_bytes).alias("_n_files")
-    )
-    rows = df.select("*", partition, row_token(df).alias("_token"))
+    """Deal each partition's rows over as many tasks as its size in bytes needs files."""
+    spark = df.sparkSession
+    all_files = math.ceil(sum(sizes.values()) / target_bytes)
+    n_tasks = max(all_files, spark.sparkContext.defaultParallelism)
+    split = [(p, n) for p, size in sizes.items() if (n := math.ceil(size / target_bytes)) > 1]
+    if not split:
+        return df.repartition(n_tasks, *by)
+    rows = df.withColumns({"_partition": partition_of(by), "_token": row_token(df)})
+    plan = local_frame(spark, split, "_partition array<string>, _n_files bigint")
     # Consecutive task numbers: hashing the file number could put two files' rows in one task.
     file_no = F.pmod("_token", F.coalesce("_n_files", F.lit(1)))
     task = F.pmod(F.hash("_partition") + file_no, F.lit(n_tasks)).cast("int")
-    planned = broadcast_join(rows, split, ["_partition"])
+    planned = broadcast_join(rows, plan, ["_partition"])
     return planned.repartitionById(n_tasks, task).select(df.columns)

@@ -17,9 +17,16 @@ from pyspark.sql.types import StructField, StructType
 
 from dimflow.functions.text import empty_to_null
 from dimflow.session import run_together
-from dimflow.sources.catalog import alter_table, describe_table, sql_column, sql_name, sql_text
-from dimflow.sources.filesystem import is_path, matching_folders
-from dimflow.sources.tables import by_partition, ensure_table, scan_table, stage_files
+from dimflow.sources.catalog import (
+    alter_table,
+    describe_table,
+    new_data_folder,
+    sql_column,
+    sql_name,
+    sql_text,
+)
+from dimflow.sources.filesystem import is_path, make_folder, matching_folders
+from dimflow.sources.tables import by_partition, ensure_table, read_staged, scan_table, stage_files
 
 Partition = tuple[str | None, ...]
 
@@ -39,9 +46,15 @@ class PartitionExists(RuntimeError):
     """Another writer has added the partition first."""
 
 
+def partition_of(by: Sequence[str]) -> Column:
+    """The partition of a row, as an array of text. Spark stores empty text as null."""
+    return F.array(*[empty_to_null(F.col(column).cast("string")) for column in by])
+
+
 def partitions_of(df: DataFrame, by: Sequence[str]) -> set[Partition]:
     """The partitions for which ``df`` has rows."""
-    return set(map(tuple, df.select(*by).distinct().select(_as_text(by)).collect()))
+    found = df.select(*by).distinct().select(partition_of(by)).collect()
+    return {tuple(values) for (values,) in found}
 
 
 def stored_partitions(spark: SparkSession, target: str, by: Sequence[str]) -> set[Partition]:
@@ -57,9 +70,8 @@ def in_partitions(by: Sequence[str], partitions: Collection[Partition]) -> Colum
     if not partitions:
         return F.lit(False)
     wanted = ", ".join(f"array({', '.join(map(sql_text, values))})" for values in partitions)
-    return F.array_contains(
-        F.expr(f"array({wanted})").cast("array<array<string>>"), F.array(_as_text(by))
-    )
+    listed = F.expr(f"array({wanted})").cast("array<array<string>>")
+    return F.array_contains(listed, partition_of(by))
 
 
 def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str]) -> None:
@@ -113,7 +125,7 @@ def replace_partitions(df: DataFrame, table: str, scope: Collection[Partition] =
     folder = stage_files(df.to(spark.table(table).schema), table, by)
     written = _partition_folders(spark, folder, by)
     emptied = set(scope) - set(written)
-    if emptied:
+    if emptied and (emptied := emptied & stored_partitions(spark, table, by)):
         _require_external(spark, table)
     publish_partitions(spark, table, by, written)
     drop_partitions(spark, table, by, emptied)
@@ -133,11 +145,16 @@ def rewrite_partitions(table: str, added: DataFrame, removed: DataFrame, on: Seq
         replace_partitions(by_partition(rows, by), table, touched)
 
 
-def write_partition(df: DataFrame, table: str, column: StructField, value: object) -> None:
-    """Store ``df`` as the whole partition ``column = value``, creating the table if need be."""
+def write_partition(df: DataFrame, table: str, column: StructField, value: object) -> DataFrame:
+    """Store ``df`` as the whole partition ``column = value``, and return it as read back.
+
+    The table is created if need be.
+    """
     spark, by = df.sparkSession, [column.name]
     ensure_table(spark, table, StructType([*df.schema, column]), by)
-    publish_partitions(spark, table, by, {(str(value),): stage_files(df, table)})
+    folder = stage_files(df, table)
+    publish_partitions(spark, table, by, {(str(value),): folder})
+    return read_staged(df, folder)
 
 
 def publish_partitions(
@@ -180,9 +197,21 @@ def drop_partitions(
     """Take partitions of an external table out of the catalog; their files stay."""
     if partitions:
         _require_external(spark, table)
+        disown_stray_files(spark, table)
         alter_table(spark, table, "DROP IF EXISTS " + ", ".join(_spec(by, p) for p in partitions))
 
 
+def disown_stray_files(spark: SparkSession, table: str) -> None:
+    """Give a partitioned table a new home folder; its partitions stay where they are.
+
+    An append creates missing partitions in the home folder and would adopt any files that it finds
+    there, such as those of a dropped partition or of an append that never finished.
+    """
+    home = new_data_folder(spark, table)
+    make_folder(spark, home)
+    alter_table(spark, table, f"SET LOCATION {sql_text(home)}")
+
+
 def _require_external(spark: SparkSession, table: str) -> None:
     if not describe_table(spark, table).is_external:
         raise ValueError(f"{table} is a managed table; dropping a partition would delete its files")
@@ -211,7 +240,3 @@ def _parse_folder(name: str) -> Partition:
 def _spec(by: Sequence[str], partition: Partition) -> str:
     pairs = [f"{sql_column(c)} = {sql_text(v)}" for c, v in zip(by, partition, strict=True)]
     return f"PARTITION ({', '.join(pairs)})"
-
-
-def _as_text(by: Sequence[str]) -> list[Column]:
-    return [empty_to_null(F.col(column).cast("string")) for column in by]

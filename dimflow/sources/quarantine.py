@@ -10,15 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.functions.rows import all_present
 from dimflow.operators.validation import REASONS, is_accepted
 from dimflow.sources.filesystem import make_folder
-from dimflow.sources.partitions import publish_partitions, write_partition
+from dimflow.sources.partitions import publish_partitions, replace_partitions
 from dimflow.sources.tables import ensure_table, publish_folder, scan_table, stage_files
 
-LOAD_ID = StructField("load_id", StringType())
+LOAD_ID = "load_id"
 FULL_LOAD = "full"
 
 
@@ -29,7 +28,9 @@ def quarantine_table(table: str) -> str:
 
 def quarantine(rejected: DataFrame, table: str, load_id: object = FULL_LOAD) -> None:
     """Store the rows that one load of ``table`` rejected."""
-    write_partition(rejected, quarantine_table(table), LOAD_ID, load_id)
+    rows, rejects = rejected.withColumn(LOAD_ID, F.lit(str(load_id))), quarantine_table(table)
+    ensure_table(rows.sparkSession, rejects, rows.schema, [LOAD_ID])
+    replace_partitions(rows.hint("rebalance"), rejects, scope=[(str(load_id),)])
 
 
 def quarantine_keyless(
@@ -41,9 +42,7 @@ def quarantine_keyless(
     return df.where(has_key)
 
 
-def store_validated(
-    validated: DataFrame, table: str, columns: Sequence[str], load_id: object = FULL_LOAD
-) -> DataFrame:
+def store_validated(validated: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Replace ``table`` by the ``columns`` of the accepted rows and quarantine the others.
 
     A single write sorts the rows into two folders, so the input is read and checked only once.
@@ -54,8 +53,8 @@ def store_validated(
     accepted, rejected = f"{folder}/passed=true", f"{folder}/passed=false"
     make_folder(spark, accepted)
     make_folder(spark, rejected)
-    rejects, by = quarantine_table(table), [LOAD_ID.name]
-    ensure_table(spark, rejects, StructType([*validated.schema, LOAD_ID]), by)
-    publish_partitions(spark, rejects, by, {(str(load_id),): rejected})
+    rejects = quarantine_table(table)
+    ensure_table(spark, rejects, validated.withColumn(LOAD_ID, F.lit("")).schema, [LOAD_ID])
+    publish_partitions(spark, rejects, [LOAD_ID], {(FULL_LOAD,): rejected})
     publish_folder(spark, table, accepted, validated.select(*columns).schema)
     return scan_table(spark, table)

@@ -104,7 +104,7 @@ def overwrite_table(
     else:
         folder = stage_files(rows, table, partition_by)
         if check:
-            check(scan_parquet(spark, escape_glob(folder), df.schema))
+            check(read_staged(df, folder))
         publish_folder(spark, table, folder, df.schema, partition_by)
     return scan_table(spark, table)
 
@@ -121,6 +121,11 @@ def stage_files(df: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
     return folder
 
 
+def read_staged(df: DataFrame, folder: str) -> DataFrame:
+    """Read back the folder in which ``df`` was staged."""
+    return scan_parquet(df.sparkSession, escape_glob(folder), df.schema)
+
+
 def publish_folder(
     spark: SparkSession, table: str, folder: str, schema: Schema, partition_by: Sequence[str] = ()
 ) -> None:

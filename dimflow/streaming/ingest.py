@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
+from dimflow.session import shared
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
 from dimflow.sources.layout import compact
 from dimflow.sources.partitions import (
+    disown_stray_files,
     in_partitions,
     partitions_of,
     replace_partitions,
@@ -73,8 +75,10 @@ def stream_csv_files(
     ensure_table(spark, table, schema, [BATCH_ID.name])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        quarantine(malformed_records(batch), table, batch_id)
-        write_partition(batch.where(F.isnull(MALFORMED)).drop(MALFORMED), table, BATCH_ID, batch_id)
+        with shared(batch):
+            quarantine(malformed_records(batch), table, batch_id)
+            landed = batch.where(F.isnull(MALFORMED)).drop(MALFORMED)
+            write_partition(landed.hint("rebalance"), table, BATCH_ID, batch_id)
 
     return run_micro_batches(records, load, table, checkpoint, interval)
 
@@ -82,6 +86,7 @@ def stream_csv_files(
 def _undo_batch(
     spark: SparkSession, table: str, by: Sequence[str], touched: Column, batch_id: int
 ) -> None:
+    disown_stray_files(spark, table)
     stored = scan_table(spark, table)
     from_batch = F.col(BATCH_ID.name) == batch_id
     if begun := partitions_of(stored.where(touched & from_batch), by):

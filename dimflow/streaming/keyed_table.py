@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimflow.operators.dedup import latest_per_key
+from dimflow.operators.dedup import union_by_name
+from dimflow.operators.sizing import fits_broadcast
 from dimflow.sources.catalog import sql_column, sql_name
 from dimflow.sources.partitions import drop_partitions, stored_partitions, write_partition
 from dimflow.sources.tables import ensure_table, scan_table
@@ -18,6 +19,8 @@ from dimflow.streaming.runner import BATCH_ID
 REPLACED = "replaced"
 
 _INITIAL_BATCH = -1
+# Up to this many keys, a batch's key list is broadcast to filter the stored rows.
+_MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class KeyedTable:
     ``fold_after`` partitions have piled up, they are folded into one.
 
     A batch reads only the partitions of earlier batches and replaces its own, which is what
-    makes a replay harmless.
+    makes a replay harmless. Every writing method returns the rows that it stored.
     """
 
     name: str
@@ -62,58 +65,77 @@ class KeyedTable:
             f"WHERE _age = 1 AND ({visible})"
         )
 
-    def rows_before(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The current rows, ahead of a batch, that match a row of ``like`` in its key columns."""
-        lead = like.schema[0]
-        low, high = like.agg(*[f(lead.name).cast("string") for f in (F.min, F.max)]).first()
-        # Keys mostly grow with time, so this range lets the scan skip most of the stored files.
-        in_range = F.col(lead.name).between(*[F.lit(v).cast(lead.dataType) for v in (low, high)])
-        wanted = like.select(F.struct("*").alias("_wanted")).distinct()
-        stored = self._stored_before(like.sparkSession, batch_id)
-        return self._newest(
-            stored.where(in_range | F.isnull(lead.name)).join(
-                wanted, F.struct(*like.columns) == F.col("_wanted"), "left_semi"
-            )
-        )
+    def upsert(self, rows: DataFrame, batch_id: int, order_by: Sequence[str]) -> DataFrame:
+        """Insert new keys, and replace a stored row by one that is greater by ``order_by``.
 
-    def written_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        stored = scan_table(spark, self.changes)
-        return stored.where(F.col(BATCH_ID.name) == batch_id).drop(BATCH_ID.name)
-
-    def newer_rows(self, rows: DataFrame, batch_id: int, order_by: Sequence[str]) -> DataFrame:
-        """Each key's greatest row, if it beats the stored one, which it carries as ``replaced``."""
-        keys = list(self.keys)
-        stored = self.rows_before(batch_id, rows.select(keys))
-        paired = latest_per_key(rows, keys, order_by).join(
-            stored.select(*keys, F.struct("*").alias(REPLACED)), keys, "left"
+        All other rows are ignored. Each returned row carries its predecessor as ``replaced``.
+        """
+        values = [*order_by, *[c for c in rows.columns if c not in (*self.keys, *order_by)]]
+        record = F.struct(*values)
+        paired = self._with_stored(rows, batch_id).agg(
+            F.max(F.when(_is_incoming(), record)).alias("_incoming"),
+            F.max_by(record, BATCH_ID.name).alias(REPLACED),
         )
-        is_newer = F.struct(*order_by) > F.struct(*[f"{REPLACED}.{c}" for c in order_by])
-        return paired.where(F.isnull(REPLACED) | is_newer)
+        new, old = (F.struct(*[f"{row}.{c}" for c in order_by]) for row in ("_incoming", REPLACED))
+        winners = paired.where(F.isnull(REPLACED) | (new > old))
+        columns = [c if c in self.keys else f"_incoming.{c}" for c in rows.columns]
+        return self.put(winners.select(*columns, REPLACED), batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int, order_by: Sequence[str]) -> None:
-        """Insert new keys and replace stored rows by greater ones; ignore all other rows."""
-        self.put(self.newer_rows(rows, batch_id, order_by).drop(REPLACED), batch_id)
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the non-key columns of ``rows`` to their keys' stored sums."""
+        return self._combine(rows, batch_id, F.sum, lambda new, old: new + F.zeroifnull(old))
 
-    def combine(self, rows: DataFrame, batch_id: int, aggregate: Callable[[str], Column]) -> None:
-        """Merge rows into their keys' stored rows by applying ``aggregate`` to each column."""
-        stored = self.rows_before(batch_id, rows.select(*self.keys))
-        values = [aggregate(c).alias(c) for c in rows.columns if c not in self.keys]
-        self.put(stored.unionByName(rows).groupBy(*self.keys).agg(*values), batch_id)
+    def keep_least(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Keep, in each non-key column, the least value that a key has ever had."""
+        return self._combine(rows, batch_id, F.min, F.least)
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
+    def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make ``rows`` the current rows of their keys; a key may have several."""
-        write_partition(rows, self.changes, BATCH_ID, batch_id)
+        stored = write_partition(rows, self.changes, BATCH_ID, batch_id)
         self._fold_before(rows.sparkSession, batch_id)
+        return stored
+
+    def rows_after(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The current rows, once a batch is stored, that match ``like`` in some key columns."""
+        stored = self._stored_before(like.sparkSession, batch_id + 1)
+        if not fits_broadcast(stored):
+            stored, _ = _in_key_range(stored, like)
+        return self._newest(_matching(stored, like.distinct()))
+
+    def _combine(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        aggregate: Callable[[Column], Column],
+        merge: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        values = [
+            merge(aggregate(F.when(_is_incoming(), F.col(c))), F.max_by(c, BATCH_ID.name)).alias(c)
+            for c in rows.columns
+            if c not in self.keys
+        ]
+        is_touched = F.bool_or(_is_incoming()).alias("_touched")
+        merged = self._with_stored(rows, batch_id).agg(*values, is_touched)
+        return self.put(merged.where("_touched").drop("_touched"), batch_id)
+
+    def _with_stored(self, rows: DataFrame, batch_id: int) -> GroupedData:
+        """Group a batch with its keys' stored rows, shuffling few of the others."""
+        stored = self._stored_before(rows.sparkSession, batch_id)
+        if not fits_broadcast(stored):
+            keys = rows.select(*self.keys)
+            stored, n_keys = _in_key_range(stored, keys)
+            if n_keys <= _MAX_BROADCAST_KEYS:
+                stored = _matching(stored, F.broadcast(keys.distinct()))
+        return union_by_name(rows, stored).groupBy(*self.keys)
 
     def _fold_before(self, spark: SparkSession, batch_id: int) -> None:
         """The newest folded partition takes all current rows, so the others can go at any time."""
         by = [BATCH_ID.name]
-        stored = [int(number) for (number,) in stored_partitions(spark, self.changes, by)]
-        settled = sorted(number for number in stored if number < batch_id)
+        numbers = [int(number) for (number,) in stored_partitions(spark, self.changes, by)]
+        settled = sorted(number for number in numbers if number < batch_id)
         if len(settled) >= max(self.fold_after, 2):
-            rows = self._newest(self._stored_before(spark, batch_id)).orderBy(*self.keys)
-            write_partition(rows, self.changes, BATCH_ID, settled[-1])
+            rows = self._newest(self._stored_before(spark, batch_id))
+            write_partition(rows.orderBy(*self.keys), self.changes, BATCH_ID, settled[-1])
             drop_partitions(spark, self.changes, by, [(str(number),) for number in settled[:-1]])
 
     def _stored_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -126,3 +148,28 @@ class KeyedTable:
     def _age(self) -> str:
         keys = ", ".join(map(sql_column, self.keys))
         return f"rank() OVER (PARTITION BY {keys} ORDER BY {BATCH_ID.name} DESC)"
+
+
+def _is_incoming() -> Column:
+    return F.isnull(BATCH_ID.name)
+
+
+def _in_key_range(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows within the range of the first key column, and about how many keys there are.
+
+    Keys mostly grow with time, so the range lets the scan skip most of the stored files.
+    """
+    lead = keys.schema[0]
+    *bounds, n_keys = keys.agg(
+        F.min(lead.name).cast("string"),
+        F.max(lead.name).cast("string"),
+        F.approx_count_distinct(F.xxhash64(*keys.columns)),
+    ).first()
+    in_range = F.col(lead.name).between(*[F.lit(bound).cast(lead.dataType) for bound in bounds])
+    return stored.where(in_range | F.isnull(lead.name)), n_keys
+
+
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join in which null matches null."""
+    wanted = keys.select(F.struct("*").alias("_wanted"))
+    return stored.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")

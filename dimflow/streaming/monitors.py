@@ -48,9 +48,8 @@ def monitor_hot_keys(
     ensure_table(spark, table, alerts(spark.table(counts.name)).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts.combine(batch, batch_id, F.sum)
-        hours = batch.select(HOUR).distinct()
-        _replace_rows(table, hours, alerts(counts.rows_before(batch_id + 1, like=hours)))
+        hours = counts.add(batch, batch_id).select(HOUR).distinct()
+        _replace_rows(table, hours, alerts(counts.rows_after(batch_id, like=hours)))
 
     return run_micro_batches(arrivals, load, counts.changes, checkpoint, interval)
 
@@ -96,8 +95,7 @@ def track_open_items(
     ensure_table(spark, table, open_items(events).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        times.combine(batch, batch_id, F.min)
-        touched = times.written_by(batch.sparkSession, batch_id)
+        touched = times.keep_least(batch, batch_id)
         _replace_rows(table, touched.select(*keys), open_items(touched))
 
     return run_micro_batches(events, load, times.changes, checkpoint, interval)

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dimflow.functions.rows import row_token
-from dimflow.operators.file_inventory import MIB
-from dimflow.operators.joins import estimated_bytes
+from dimflow.operators.sizing import KIB, MIB, estimated_bytes
 
-_DELIVERY_FILE_BYTES = 8 * MIB
+_SMALLEST_FILE_BYTES = 256 * KIB
+_LARGEST_FILE_BYTES = 256 * MIB
 
 
 def replay(df: DataFrame, folder: str, arrival: Sequence[str], n_batches: int) -> DataFrame:
@@ -21,11 +21,9 @@ def replay(df: DataFrame, folder: str, arrival: Sequence[str], n_batches: int) -
     which they were finished, so rows also arrive out of order, as they do in production.
     """
     spark = df.sparkSession
-    most_files = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    wanted_files = math.ceil(estimated_bytes(df) / (n_batches * _DELIVERY_FILE_BYTES))
-    files_per_batch = max(1, min(wanted_files, most_files))
+    batch_bytes = estimated_bytes(df) / n_batches
+    one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
+    files_per_batch = math.ceil(max(1, one_per_core, batch_bytes / _LARGEST_FILE_BYTES))
     # The token splits a run of rows that share one arrival time over several files.
     deliveries = df.withColumn("_token", row_token(df)).repartitionByRange(
         n_batches * files_per_batch, *arrival, "_token"

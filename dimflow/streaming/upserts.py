@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dimflow.operators.backfill import scd2_backfill
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.validation import is_accepted, required, validate
-from dimflow.session import shared
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
 from dimflow.spec import DimensionSpec, FactSpec
 from dimflow.streaming.keyed_table import REPLACED, KeyedTable
@@ -65,9 +64,8 @@ def stream_history(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         keyed = quarantine_keyless(batch, spec.keys, table, batch_id)
-        observations.upsert(keyed, batch_id, order_by)
-        members = observations.written_by(batch.sparkSession, batch_id).select(*spec.keys)
-        observed = observations.rows_before(batch_id + 1, like=members)
+        members = observations.upsert(keyed, batch_id, order_by).select(*spec.keys)
+        observed = observations.rows_after(batch_id, like=members)
         history.put(scd2_backfill(observed, spec, date_col, order_by), batch_id)
 
     return run_micro_batches(stream, load, history.changes, checkpoint, interval)
@@ -112,9 +110,8 @@ def stream_totals(
     def load(batch: DataFrame, batch_id: int) -> None:
         quarantine(batch.where(~is_accepted()), table, batch_id)
         labelled = adaptive_join(batch, labels, spec.keys)
-        with shared(current.newer_rows(labelled, batch_id, [facts.revision])) as changes:
-            current.put(changes.drop(REPLACED), batch_id)
-            taken_back = contributions(changes.select(f"{REPLACED}.*"), -1)
-            totals.combine(contributions(changes, 1).unionByName(taken_back), batch_id, F.sum)
+        changes = current.upsert(labelled, batch_id, [facts.revision])
+        taken_back = contributions(changes.select(f"{REPLACED}.*"), -1)
+        totals.add(contributions(changes, 1).unionByName(taken_back), batch_id)
 
     return run_micro_batches(checked, load, totals.changes, checkpoint, interval)
