@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import joined_digest, json_digest
 from dimflow.operators.joins import adaptive_join
+from dimflow.operators.sizing import fits_broadcast
 from dimflow.spec import DimensionSpec
 
 CHANGE_TYPE = "change_type"
@@ -46,8 +47,14 @@ def classify_changes(batch: DataFrame, active: DataFrame, spec: DimensionSpec) -
 
 
 def pending_records(records: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The records that need a version, with their ``change_type``; one record per key."""
-    labelled = _label(records.join(_summary(active, spec), list(spec.keys), "left"), records, spec)
+    """The records that need a version, with their ``change_type``; one record per key.
+
+    The keys of a small batch first filter a large dimension, which then is hardly shuffled.
+    """
+    keys = list(spec.keys)
+    if not fits_broadcast(active) and fits_broadcast(records):
+        active = active.join(F.broadcast(records.select(keys)), keys, "left_semi")
+    labelled = _label(records.join(_summary(active, spec), keys, "left"), records, spec)
     return labelled.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).drop("n_active_rows")
 
 
@@ -65,6 +72,26 @@ def changed_records(batch: DataFrame, active: DataFrame, spec: DimensionSpec) ->
     return labelled.where(F.col(CHANGE_TYPE) == CHANGED).select(batch.columns)
 
 
+def hidden_changes(records: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Active rows that differ from their key's one record although the ``concat`` digests agree.
+
+    These are the changes that a load comparing such digests misses. Returns the keys, the start
+    date and each tracked column as ``stored_<column>`` and ``sent_<column>``.
+    """
+
+    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        digest = joined_digest(spec.tracked).alias("_digest")
+        return df.select(*spec.keys, *columns, digest, spec.tracked_value(df).alias(name))
+
+    stored, sent = side(active, "stored", spec.start), side(records, "sent")
+    values = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in spec.tracked for s in ("stored", "sent")]
+    return (
+        adaptive_join(stored, sent, [*spec.keys, "_digest"], "inner")
+        .where(F.col("stored") != F.col("sent"))
+        .select(*spec.keys, spec.start, *values)
+    )
+
+
 def superseded_records(active: DataFrame, changed: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Active rows that the ``changed`` records will close."""
     matched = adaptive_join(active, changed.select(*spec.keys).distinct(), spec.keys, "left_semi")

@@ -39,7 +39,7 @@ def convert_types(
         failed.append(F.isnotnull(name) & value.isNull())
         if not allow_truncation:
             error = F.raise_error(f"a value of {name} would be truncated")
-            value = F.when(was_cut, error).otherwise(value)
+            df = df.where(F.when(was_cut, error).otherwise(True))
         values.append(value.alias(name))
     return df.select(
         *values,

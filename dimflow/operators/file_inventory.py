@@ -7,6 +7,7 @@ file list or the result of :func:`dimflow.sources.layout.stored_files`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,30 @@ def storage_growth(
     ).drop("_in", "_out")
 
 
+def reclaimable_storage(
+    files: DataFrame, by: Sequence[str], removed_at: str, today: date, retention_days: Sequence[int]
+) -> DataFrame:
+    """For each retention period, the replaced files that are old enough to expire on ``today``.
+
+    Returns ``by``, ``retention_days``, ``expired_files``, ``expired_bytes``, and the bytes that
+    would remain: ``retained_bytes`` in younger replaced files and ``live_bytes``.
+    """
+    by_age = files.groupBy(*by, F.datediff(F.lit(today), removed_at).alias("_age")).agg(
+        F.count("*").alias("_files"), F.sum("size_bytes").alias("_bytes")
+    )
+    is_expired, size = F.col("_age") > F.col("retention_days"), F.col("_bytes")
+    return (
+        by_age.withColumn("retention_days", F.explode(F.lit(list(retention_days))))
+        .groupBy(*by, "retention_days")
+        .agg(
+            total(F.when(is_expired, F.col("_files"))).alias("expired_files"),
+            total(F.when(is_expired, size)).alias("expired_bytes"),
+            total(F.when(~is_expired, size)).alias("retained_bytes"),
+            total(F.when(F.isnull("_age"), size)).alias("live_bytes"),
+        )
+    )
+
+
 def merge_rewrite_estimate(
     files: DataFrame, changed: DataFrame, key: str, file_id: str
 ) -> DataFrame:

@@ -81,10 +81,8 @@ def revision_changes(
     key, the revision and whatever columns the caller wants to see on the removed rows.
     """
     newest = latest_per_key(incoming, keys, [revision])
-    held = stored.groupBy(*keys).agg(F.max(revision).alias("_held"))
-    added = newest.join(held, list(keys), "left").where(
-        F.isnull("_held") | (F.col(revision) > F.col("_held"))
-    )
-    offered = newest.select(*keys, F.col(revision).alias("_offered"))
-    removed = stored.join(offered, list(keys)).where(F.col(revision) < F.col("_offered"))
-    return RowChanges(added.drop("_held"), removed.drop("_offered"))
+    offered = incoming.groupBy(*keys).agg(F.max(revision).alias("_offered"))
+    matched = stored.join(offered, list(keys))
+    is_outdated = F.col(revision) < F.col("_offered")
+    added = newest.join(matched.where(~is_outdated).select(*keys), list(keys), "left_anti")
+    return RowChanges(added, matched.where(is_outdated).drop("_offered"))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.running import accumulate, sum_before
+from dimflow.operators.salting import salt_plan
 
-_KEY_GROUPS = 65_536
-_SLICES_PER_KEY = 4_096
+_KEY_GROUPS = 16_384
+_TASKS = 2_048
+_SLICE_BITS = 10
 
 
 def skew_preserving_sample(
@@ -24,16 +26,17 @@ def skew_preserving_sample(
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    population = df.select(*dict.fromkeys([*keys, *identity])).distinct()
-    blocks = [
-        F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_KEY_GROUPS)),
-        F.struct(*keys, F.pmod("_lot", F.lit(_SLICES_PER_KEY))),
-    ]
+    group = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_KEY_GROUPS)).alias("_group")
+    lot = F.xxhash64(F.lit(seed), *identity).alias("_lot")
+    population = df.select(*dict.fromkeys([*keys, *identity])).distinct().select("*", group, lot)
+    # Keys are lined up in groups. Those with a hot key, fewer than _TASKS, are cut up further.
+    large = salt_plan(df.select(group), ["_group"], _TASKS).select("_group", "n_salts")
+    part = F.when(F.isnotnull("n_salts"), F.struct(*keys, F.shiftright("_lot", 64 - _SLICE_BITS)))
     lined_up = accumulate(
-        population.withColumn("_lot", F.xxhash64(F.lit(seed), *identity)),
+        population.join(F.broadcast(large), "_group", "left"),
         [],
-        blocks,
-        ["_lot", *identity],
+        [F.col("_group"), part],
+        [*keys, "_lot", *identity],
         _position=sum_before(F.lit(1)),
     )
     drawn = lined_up.where((F.col("_position") + seed) % one_in == 0).select(*identity)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.changes import CHANGE_TYPE, CHANGED, pending_records
 from dimflow.operators.dedup import one_per_key, union_by_name
 from dimflow.operators.history_log import resolve_log
+from dimflow.operators.joins import adaptive_join
 from dimflow.operators.merge import merge_update
 from dimflow.operators.temporal import active_rows
 from dimflow.schema import require_columns
@@ -97,23 +98,25 @@ def scd2_append_only(
 
     Changes are found against the resolved log, because an outdated row keeps its active flag.
     """
-    active = active_rows(resolve_log(log, spec), spec)
-    versions = next_versions(active, batch, spec, load_date, order_by=order_by)
-    return log_entries(active, versions, spec, load_date, load_seq)
+    compared = log.select(*spec.keys, *spec.tracked, spec.start, spec.flag, spec.load_seq)
+    active = active_rows(resolve_log(compared, spec), spec)
+    pending = pending_records(batch_records(batch, log, spec, order_by), active, spec)
+    versions = open_versions(pending.drop(CHANGE_TYPE), spec, load_date)
+    return log_entries(log, versions, spec, load_date, load_seq)
 
 
 def log_entries(
-    active: DataFrame, versions: DataFrame, spec: DimensionSpec, load_date: date, load_seq: int
+    log: DataFrame, versions: DataFrame, spec: DimensionSpec, load_date: date, load_seq: int
 ) -> DataFrame:
-    """The log rows that put ``versions`` in force, given the log's standing active rows.
+    """The rows that put ``versions`` in force: themselves, and closures of what they replace.
 
     A version that started on the load date needs no closing row, as the new one supersedes it.
     """
-    replaced = active.where(F.col(spec.start) != load_date).join(
-        versions, list(spec.keys), "left_semi"
-    )
+    earlier = log.where(F.col(spec.start) != load_date)
+    affected = adaptive_join(earlier, versions.select(*spec.keys), spec.keys, "left_semi")
+    replaced = active_rows(resolve_log(affected, spec), spec)
     entries = union_by_name(close_versions(replaced, spec, load_date), versions)
-    return entries.withColumn(spec.load_seq, F.lit(load_seq).cast("bigint")).select(active.columns)
+    return entries.withColumn(spec.load_seq, F.lit(load_seq).cast("bigint")).select(log.columns)
 
 
 def next_versions(

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from dimflow.operators import scd2
 from dimflow.operators.history_log import resolve_log
 from dimflow.operators.rollups import totals_by
-from dimflow.operators.temporal import active_rows, as_of
-from dimflow.plans.dimension_loads import (
-    SNAPSHOT_MAX_FILES,
-    accept_batch,
-    append_to_log,
-    next_load_seq,
-)
+from dimflow.operators.temporal import as_of
+from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES, accept_batch, next_load_seq
 from dimflow.session import materialize
+from dimflow.sources.append import append_table, finish_append
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
 from dimflow.spec import DimensionSpec
 
@@ -46,16 +42,13 @@ def daily_close(
     ``history``; differences show that the two have drifted apart. ``read_as`` gives the validity
     conventions for reading the history, where they differ from those it is written with.
     """
+    finish_append(spark, history)
     current, log = scan_table(spark, snapshot), scan_table(spark, history)
     batch = accept_batch(spark, source, history, spec.keys, [*spec.tracked, *order_by], load_date)
     versions = materialize(scd2.next_versions(current, batch, spec, load_date, order_by=order_by))
 
-    affected = log.join(versions, list(spec.keys), "left_semi")
-    standing = active_rows(resolve_log(affected, spec), spec)
-    entries = scd2.log_entries(standing, versions, spec, load_date, next_load_seq(log, spec))
-    content = F.struct(*[c for c in log.columns if c != spec.load_seq])
-    logged = standing.where(F.col(spec.start) == load_date).select(content.alias("_logged"))
-    append_to_log(entries.join(logged, content == F.col("_logged"), "left_anti"), history, spec)
+    entries = scd2.log_entries(log, versions, spec, load_date, next_load_seq(log, spec))
+    append_table(_not_yet_logged(entries, log, spec, load_date).hint("rebalance"), history)
 
     rebuilt = scd2.replace_in_snapshot(current, versions, spec)
     bases = {
@@ -65,6 +58,15 @@ def daily_close(
     return overwrite_table(_totals_by_basis(scan(spark, facts), bases, spec, measure), report)
 
 
+def _not_yet_logged(
+    entries: DataFrame, log: DataFrame, spec: DimensionSpec, load_date: date
+) -> DataFrame:
+    content = F.struct(*[c for c in log.columns if c != spec.load_seq])
+    todays_versions = resolve_log(log.where(F.col(spec.start) == load_date), spec)
+    logged = todays_versions.select(content.alias("_logged"))
+    return entries.join(logged, content == F.col("_logged"), "left_anti")
+
+
 def _history_on(log: DataFrame, spec: DimensionSpec, day: date) -> DataFrame:
     narrow = log.select(*spec.keys, *spec.tracked, spec.start, spec.end, spec.load_seq)
     return as_of(narrow, spec, day, tie_break=[spec.load_seq])

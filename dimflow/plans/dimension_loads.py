@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from dimflow.operators import scd2
 from dimflow.operators.dedup import one_per_key
 from dimflow.operators.merge import ACTION, merge_update, merge_upsert
+from dimflow.operators.temporal import active_rows
 from dimflow.schema import require_columns
 from dimflow.session import materialize
+from dimflow.sources.append import append_table, finish_append
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import rewrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless
-from dimflow.sources.tables import Source, append_table, overwrite_table, scan, scan_table
-from dimflow.spec import DimensionSpec
+from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
+from dimflow.spec import ACTIVE, DimensionSpec
 
 SNAPSHOT_MAX_FILES = 200
 
@@ -41,22 +44,46 @@ def merge_load(
 ) -> DataFrame:
     """Expire changed members and add their new versions; returns the stored dimension.
 
-    Expiry and insert become visible in one step. ``new_columns`` widens the table by batch
-    columns, and ``add_new_keys=False`` ignores members that have no active row.
+    ``new_columns`` widens the table by batch columns, and ``add_new_keys=False`` ignores members
+    that have no active row. See :func:`store_merge` for what is rewritten.
     """
-    dim = scan_table(spark, table)
     needed = [*spec.tracked, *order_by, *new_columns]
     batch = accept_batch(spark, source, table, spec.keys, needed, load_date)
-    merged = scd2.scd2_merge(
-        dim,
-        batch,
-        spec,
-        load_date,
+    store_merge(batch, table, spec, load_date, order_by, new_columns, add_new_keys)
+    return scan_table(spark, table)
+
+
+def store_merge(
+    batch: DataFrame,
+    table: str,
+    spec: DimensionSpec,
+    load_date: date,
+    order_by: Sequence[str] = (),
+    new_columns: Sequence[str] = (),
+    add_new_keys: bool = True,
+) -> None:
+    """Merge an accepted batch into a stored dimension, committing expiry and insert together.
+
+    Partition a large dimension by its flag. The load then replaces only the active partition and
+    appends the rows that it closes; past versions are neither read nor rewritten. Any other
+    layout, and a load that widens the table, is rewritten as a whole.
+    """
+    spark = batch.sparkSession
+    merge = partial(
+        scd2.scd2_merge,
+        batch=batch,
+        spec=spec,
+        load_date=load_date,
         order_by=order_by,
         new_columns=new_columns,
         add_new_keys=add_new_keys,
     )
-    return overwrite_table(merged, table, replace_schema=bool(new_columns))
+    finish_append(spark, table)
+    dim, info = scan_table(spark, table), describe_table(spark, table)
+    if info.is_parquet and info.partition_by == (spec.flag,) and not new_columns:
+        append_table(merge(active_rows(dim, spec)), table, replacing=[(ACTIVE,)])
+    else:
+        overwrite_table(merge(dim), table, replace_schema=bool(new_columns))
 
 
 def append_only_load(
@@ -69,11 +96,12 @@ def append_only_load(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append closing rows and new versions to an insert-only history; returns the appended rows."""
+    finish_append(spark, table)
     log = scan_table(spark, table)
     batch = accept_batch(spark, source, table, spec.keys, [*spec.tracked, *order_by], load_date)
     load_seq = next_load_seq(log, spec)
     entries = scd2.scd2_append_only(log, batch, spec, load_date, load_seq, order_by=order_by)
-    append_to_log(entries, table, spec)
+    append_table(entries.hint("rebalance"), table)
     return scan_table(spark, table).where(F.col(spec.load_seq) == load_seq)
 
 
@@ -166,12 +194,3 @@ def accept_batch(
 def next_load_seq(log: DataFrame, spec: DimensionSpec) -> int:
     """The number of the next load of an insert-only history."""
     return log.agg(F.coalesce(F.max(spec.load_seq), F.lit(0))).first()[0] + 1
-
-
-def append_to_log(entries: DataFrame, table: str, spec: DimensionSpec) -> None:
-    """Append log rows with all rows of a member in one file.
-
-    A stop while the files are being committed then leaves each member wholly loaded or not at
-    all, and the restarted load appends exactly the missing ones.
-    """
-    append_table(entries.repartition(*spec.keys), table)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from dimflow.operators.backfill import apply_corrections, scd2_backfill
 from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.history_health import repair_history
-from dimflow.operators.history_log import resolve_log
-from dimflow.operators.scd2 import scd2_merge
+from dimflow.operators.history_log import current_versions, resolve_log
+from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES, store_merge
 from dimflow.session import materialize
-from dimflow.sources.catalog import set_table_property, table_property
+from dimflow.sources.catalog import set_table_properties, table_property
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
 from dimflow.spec import DimensionSpec
@@ -65,10 +65,8 @@ def catch_up(
     daily = latest_per_key(dated, [*spec.keys, "load_day"], order_by)
     batches = materialize(daily.sortWithinPartitions("load_day"))
     for (day,) in sorted(batches.select("load_day").distinct().collect()):
-        batch = batches.where(F.col("load_day") == day)
-        merged = scd2_merge(scan_table(spark, table), batch, spec, day, order_by=order_by)
-        overwrite_table(merged, table, replace_schema=False)
-        set_table_property(spark, table, LOADED_THROUGH, day.isoformat())
+        store_merge(batches.where(F.col("load_day") == day), table, spec, day, order_by)
+        set_table_properties(spark, table, {LOADED_THROUGH: day.isoformat()})
     return scan_table(spark, table)
 
 
@@ -98,6 +96,14 @@ def compact_log(spark: SparkSession, log: Source, table: str, spec: DimensionSpe
     return overwrite_table(resolve_log(scan(spark, log), spec), table)
 
 
+def restore_snapshot(
+    spark: SparkSession, log: Source, table: str, spec: DimensionSpec
+) -> DataFrame:
+    """Replace a snapshot that has drifted by the current versions of the insert-only history."""
+    current = current_versions(scan(spark, log), spec).drop(spec.load_seq)
+    return overwrite_table(current, table, max_tasks=SNAPSHOT_MAX_FILES)
+
+
 def repair(spark: SparkSession, damaged: Source, table: str, spec: DimensionSpec) -> DataFrame:
     """Write a repaired dimension to ``table``, and the rows left out of it to its quarantine."""
     result = repair_history(scan(spark, damaged), spec)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.operators import conversion
+from dimflow.operators.file_inventory import small_file_profile
 from dimflow.operators.sizing import spread_if_small
 from dimflow.plans.csv_jobs import copy_dataset, csv_to_parquet, describe_files, upsert_from_files
 from dimflow.queries.bank import CUSTOMER_COLUMNS, SCHEMAS, read_table
@@ -17,7 +19,7 @@ from dimflow.sources.delimited import (
     scan_file_tree,
     write_delimited,
 )
-from dimflow.sources.file_tree import FILE_PATH, unpack_files
+from dimflow.sources.file_tree import FILE_PATH, list_files, unpack_files
 from dimflow.sources.tables import overwrite_table
 
 CSV_FIELDS = ("customer_id", "customer_name", "city")
@@ -40,6 +42,13 @@ def file_tree_selection(
     return describe_files(spark, CsvTree(root, CSV_FIELDS, folder_glob, file_glob))
 
 
+def inbox_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and small files in each folder of the CSV tree, from a listing alone."""
+    files = list_files(spark, _unpack(Warehouse.scratch(spark, "inbox_profile"), data_dir))
+    folder = F.regexp_replace(FILE_PATH, r"/?[^/]*\z", "")
+    return small_file_profile(files.withColumn("folder", folder), ["folder"])
+
+
 def csv_tree_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer files copied to another store with every value quoted, as read back."""
     warehouse = Warehouse.scratch(spark, "tree_copy")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dimflow.operators import history_health
 from dimflow.operators.history_log import snapshot_drift
-from dimflow.plans.history_jobs import repair
-from dimflow.queries.bank import CUSTOMER, POSTING, read_table
+from dimflow.plans.history_jobs import repair, restore_snapshot
+from dimflow.queries.bank import CUSTOMER, POSTING, adopt_table, read_table
 from dimflow.sources.catalog import Warehouse
 
 
@@ -42,3 +42,10 @@ def snapshot_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("snapshot.segment").alias("snapshot_segment"),
         F.col("snapshot.effective_from").alias("snapshot_from"),
     )
+
+
+def snapshot_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting snapshot rebuilt from the insert-only history, which removes all drift."""
+    snapshot = adopt_table(Warehouse.scratch(spark, "restore"), data_dir, "dim_customer_active")
+    log = read_table(spark, data_dir, "dim_customer_hist")
+    return restore_snapshot(spark, log, snapshot, CUSTOMER)

@@ -12,7 +12,7 @@ from dimflow.queries.bank import (
     CUSTOMER,
     FEED_ORDER,
     LOAD_DATE,
-    adopt_table,
+    copy_table,
     read_table,
 )
 from dimflow.sources.catalog import Warehouse
@@ -43,7 +43,7 @@ def scd2_backfill_composite_key(
 
 def scd2_daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after one resumable merge load for each day on which the feed delivered."""
-    dim = adopt_table(Warehouse.scratch(spark, "catch_up"), data_dir, "dim_customer")
+    dim = copy_table(Warehouse.scratch(spark, "catch_up"), data_dir, "dim_customer", CUSTOMER.flag)
     feed = read_table(spark, data_dir, "customer_feed")
     return catch_up(spark, feed, dim, CUSTOMER, "received_at", FEED_ORDER)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import changes, scd2
@@ -23,6 +25,13 @@ def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("record_id", "account_id", "hash_val", "joined_hash", "safe_hash")
 
 
+def fingerprint_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active rows whose change a digest of name, city and segment joined by ``||`` hides."""
+    spec = replace(CUSTOMER, tracked=_ATTRIBUTES, empty_is_null=False)
+    records = latest_batch_records(spark, data_dir, *_ATTRIBUTES)
+    return changes.hidden_changes(records, _active(spark, data_dir), spec)
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct batch record, labelled against its account's active rows."""
     batch = read_table(spark, data_dir, "customer_batch")

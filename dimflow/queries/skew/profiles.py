@@ -35,6 +35,17 @@ def salt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return salting.salt_cost(plan, read_table(spark, data_dir, "dim_customer"), ACCOUNT)
 
 
+def shuffle_balance(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: int = salting.DEFAULT_TASKS,
+    max_salts: int = salting.DEFAULT_MAX_SALTS,
+) -> DataFrame:
+    """The busiest reducer of a join by account with and without salting, to see if it pays."""
+    postings = read_table(spark, data_dir, "postings")
+    return profiling.shuffle_balance(postings, ACCOUNT, tasks, max_salts)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and concentration of each posting column, for choosing keys."""
     return profiling.column_profile(read_table(spark, data_dir, "postings"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def table_storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_inventory.storage_growth(files, ["table_name"], "added_at", "removed_at")
 
 
+def reclaimable_storage(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 3, 11)
+) -> DataFrame:
+    """The storage that each table would free by keeping replaced files for 1, 7 or 30 days."""
+    files = read_table(spark, data_dir, "table_files")
+    return file_inventory.reclaimable_storage(
+        files, ["table_name"], "removed_at", today, retention_days=[1, 7, 30]
+    )
+
+
 def merge_rewrite_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the dimension, the changed accounts for which a merge would rewrite it."""
     active = active_rows(read_table(spark, data_dir, "dim_customer"), CUSTOMER)

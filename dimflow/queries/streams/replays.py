@@ -159,11 +159,14 @@ def stream_reconcile_open_items(
 def stream_csv_landing(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """The records of the customer files, landed by a job that restarts after each delivery."""
     run = _Replay(spark, data_dir, "customer_records", n_batches)
-    archive = read_table(spark, data_dir, "customer_files").select(FILE_PATH, "file_text")
     tree = CsvTree(run.warehouse.folder("inbox"), CSV_FIELDS, CSV_FOLDER)
     make_folder(spark, f"{tree.root}/{CSV_FOLDER}")
-    delivery_no = F.pmod(F.hash(FILE_PATH), F.lit(n_batches))
-    for delivery in range(n_batches):
-        unpack_files(archive.where(delivery_no == delivery), tree.root)
+    archive = read_table(spark, data_dir, "customer_files")
+    day = F.unix_date(F.to_date("modified_at"))
+    first_day, end_day = archive.agg(F.min(day), F.max(day) + 1).first()
+    delivery_no = F.width_bucket(day, F.lit(first_day), F.lit(end_day), n_batches)
+    for delivery in range(1, n_batches + 1):
+        due = archive.where(delivery_no == delivery)
+        unpack_files(due.select(FILE_PATH, "file_text"), tree.root)
         stream_csv_files(spark, tree, run.table, run.checkpoint, interval=DRAIN)
     return run.result().select(F.col(FILE_PATH).alias("source_file"), *CSV_FIELDS)

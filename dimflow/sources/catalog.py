@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -70,22 +69,28 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo | None:
     """Look a table up, or return ``None`` if there is none of that name."""
     if not spark.catalog.tableExists(table):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)}").collect()
-    labels = [row.col_name for row in rows]
-
-    def section(heading: str) -> dict[str, str]:
-        lines = rows[labels.index(heading) + 1 :] if heading in labels else []
-        return {row.col_name: row.data_type for row in takewhile(lambda r: r.col_name, lines)}
-
-    details = section("# Detailed Table Information")
+    sections = describe(spark, sql_name(table))
+    details = sections["# Detailed Table Information"]
     return TableInfo(
         location=details.get("Location", ""),
-        partition_by=tuple(section("# col_name")),
+        partition_by=tuple(sections.get("# col_name", ())),
         provider=details.get("Provider", ""),
         is_external=details.get("Type") == "EXTERNAL",
     )
 
 
+def describe(spark: SparkSession, subject: str) -> dict[str, dict[str, str]]:
+    """The output of ``DESCRIBE TABLE EXTENDED``, as labelled values under each heading."""
+    sections: dict[str, dict[str, str]] = {}
+    section: dict[str, str] = {}
+    for label, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {subject}").collect():
+        if label.startswith("#"):
+            section = sections.setdefault(label, {})
+        elif label:
+            section[label] = value
+    return sections
+
+
 def register_table(
     spark: SparkSession, table: str, location: str, schema: Schema, partition_by: Sequence[str] = ()
 ) -> None:
@@ -104,9 +109,10 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect()).get(key)
 
 
-def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    """Record a value on a table."""
-    alter_table(spark, table, f"SET TBLPROPERTIES ({sql_text(key)} = {sql_text(value)})")
+def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Record values on a table, all in one step."""
+    pairs = [f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items()]
+    alter_table(spark, table, f"SET TBLPROPERTIES ({', '.join(pairs)})")
 
 
 def alter_table(spark: SparkSession, table: str, clause: str) -> None:

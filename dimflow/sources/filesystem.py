@@ -41,6 +41,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def move_data_files(spark: SparkSession, staged: str, destination: str) -> None:
+    """Move the data files that a write has staged into the folder that is to hold them."""
+    if qualify(spark, staged) == qualify(spark, destination):
+        return
+    filesystem, pattern = _resolve(spark, f"{escape_glob(staged)}/part-*")
+    for status in filesystem.globStatus(pattern):
+        file = status.getPath()
+        if not filesystem.rename(file, _resolve(spark, f"{destination}/{file.getName()}")[1]):
+            raise OSError(f"could not move {file.toString()} to {destination}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,6 +13,7 @@ from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.joins import broadcast_join
 from dimflow.operators.sizing import estimated_bytes
 from dimflow.session import local_frame
+from dimflow.sources.append import finish_append
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import Partition, in_partitions, partition_of, replace_partitions
 from dimflow.sources.tables import Check, publish_folder, read_staged, scan_table, stage_files
@@ -119,6 +120,7 @@ def _resize_partitions(
     target_bytes: int,
     where: Column | None = None,
 ) -> DataFrame:
+    finish_append(spark, table)
     stored = scan_table(spark, table)
     by = describe_table(spark, table).partition_by
     if not by:

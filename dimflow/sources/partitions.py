@@ -19,6 +19,7 @@ from dimflow.functions.text import empty_to_null
 from dimflow.session import run_together
 from dimflow.sources.catalog import (
     alter_table,
+    describe,
     describe_table,
     new_data_folder,
     sql_column,
@@ -26,7 +27,14 @@ from dimflow.sources.catalog import (
     sql_text,
 )
 from dimflow.sources.filesystem import is_path, make_folder, matching_folders
-from dimflow.sources.tables import by_partition, ensure_table, read_staged, scan_table, stage_files
+from dimflow.sources.tables import (
+    by_partition,
+    conform,
+    ensure_table,
+    read_staged,
+    scan_table,
+    stage_files,
+)
 
 Partition = tuple[str | None, ...]
 
@@ -60,11 +68,25 @@ def partitions_of(df: DataFrame, by: Sequence[str]) -> set[Partition]:
 def stored_partitions(spark: SparkSession, target: str, by: Sequence[str]) -> set[Partition]:
     """The partitions of a table name or a folder, found without reading any data."""
     if is_path(target):
-        return set(_partition_folders(spark, target, by))
+        return set(partition_folders(spark, target, by))
     listing = spark.sql(f"SHOW PARTITIONS {sql_name(target)}").collect()
     return {_parse_folder(row.partition) for row in listing}
 
 
+def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> dict[Partition, str]:
+    """The partitions that a write left under ``root``, each with its folder."""
+    names = matching_folders(spark, root, "/".join(f"{column}=*" for column in by))
+    return {_parse_folder(name): f"{root}/{name}" for name in names}
+
+
+def partition_location(
+    spark: SparkSession, table: str, by: Sequence[str], partition: Partition
+) -> str:
+    """The folder from which a table reads one of its partitions."""
+    sections = describe(spark, f"{sql_name(table)} {_spec(by, partition)}")
+    return sections["# Detailed Partition Information"]["Location"]
+
+
 def in_partitions(by: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the rows of the given partitions, with which Spark prunes all others."""
     if not partitions:
@@ -122,8 +144,8 @@ def replace_partitions(df: DataFrame, table: str, scope: Collection[Partition] =
     by = info.partition_by
     if not info.is_parquet or not by:
         raise ValueError(f"{table} is not a partitioned Parquet table")
-    folder = stage_files(df.to(spark.table(table).schema), table, by)
-    written = _partition_folders(spark, folder, by)
+    folder = stage_files(conform(df, table), table, by)
+    written = partition_folders(spark, folder, by)
     emptied = set(scope) - set(written)
     if emptied and (emptied := emptied & stored_partitions(spark, table, by)):
         _require_external(spark, table)
@@ -197,15 +219,15 @@ def drop_partitions(
     """Take partitions of an external table out of the catalog; their files stay."""
     if partitions:
         _require_external(spark, table)
-        disown_stray_files(spark, table)
+        _disown_stray_files(spark, table)
         alter_table(spark, table, "DROP IF EXISTS " + ", ".join(_spec(by, p) for p in partitions))
 
 
-def disown_stray_files(spark: SparkSession, table: str) -> None:
+def _disown_stray_files(spark: SparkSession, table: str) -> None:
     """Give a partitioned table a new home folder; its partitions stay where they are.
 
-    An append creates missing partitions in the home folder and would adopt any files that it finds
-    there, such as those of a dropped partition or of an append that never finished.
+    ``INSERT`` creates missing partitions in the home folder and would adopt any files that it
+    finds there, which would bring the rows of a dropped partition back.
     """
     home = new_data_folder(spark, table)
     make_folder(spark, home)
@@ -219,7 +241,7 @@ def _require_external(spark: SparkSession, table: str) -> None:
 
 def _require_partitioned(spark: SparkSession, target: str, by: Sequence[str]) -> None:
     if is_path(target):
-        is_partitioned = bool(_partition_folders(spark, target, by))
+        is_partitioned = bool(partition_folders(spark, target, by))
     else:
         info = describe_table(spark, target)
         is_partitioned = info is not None and info.partition_by == tuple(by)
@@ -227,11 +249,6 @@ def _require_partitioned(spark: SparkSession, target: str, by: Sequence[str]) ->
         raise OverwriteRefused("unpartitioned", f"{target} is not partitioned by {list(by)}")
 
 
-def _partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> dict[Partition, str]:
-    names = matching_folders(spark, root, "/".join(f"{column}=*" for column in by))
-    return {_parse_folder(name): f"{root}/{name}" for name in names}
-
-
 def _parse_folder(name: str) -> Partition:
     values = [unquote(level.partition("=")[2]) for level in name.split("/")]
     return tuple(None if value == _NULL_FOLDER else value for value in values)

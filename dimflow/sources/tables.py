@@ -58,14 +58,12 @@ def ensure_table(
         register_table(spark, table, folder, schema, partition_by)
 
 
-def append_table(df: DataFrame, table: str) -> None:
-    """Add rows to a table, matching columns by name. Existing files are not touched."""
-    spark = df.sparkSession
-    rows = df.select(scan_table(spark, table).columns)
-    if describe_table(spark, table).is_parquet:
-        rows.write.insertInto(table)
-    else:
-        rows.writeTo(table).append()
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Put ``df`` in a table's column order and types, refusing to lose a column on the way."""
+    schema = df.sparkSession.table(table).schema
+    if sorted(df.columns) != sorted(schema.names):
+        raise SchemaMismatch(f"{table} has the columns {schema.names}, not {df.columns}")
+    return df.to(schema)
 
 
 def overwrite_table(

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
 from dimflow.session import shared
+from dimflow.sources.append import append_table, finish_append
+from dimflow.sources.catalog import table_property
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
 from dimflow.sources.layout import compact
-from dimflow.sources.partitions import (
-    disown_stray_files,
-    in_partitions,
-    partitions_of,
-    replace_partitions,
-    write_partition,
-)
+from dimflow.sources.partitions import in_partitions, write_partition
 from dimflow.sources.quarantine import quarantine
-from dimflow.sources.tables import append_table, by_partition, ensure_table, scan_table
+from dimflow.sources.tables import by_partition, ensure_table
 from dimflow.streaming.runner import BATCH_ID, FIVE_MINUTES, run_micro_batches
 
+_LAST_BATCH = "dimflow.last_batch"
+
 
 def stream_ingest(
     stream: DataFrame,
@@ -38,20 +36,18 @@ def stream_ingest(
 
     A partition that a batch wrote to is compacted once it has ``compact_at`` mostly small files.
     Spark's own file sink would not allow that, because it keeps a list of the files it wrote.
-    Rows carry their ``batch_id``, so that a restart can take out what an interrupted batch left.
+    Each append records its batch number on the table, by which a replayed batch is recognised.
     """
-    ensure_table(stream.sparkSession, table, StructType([*stream.schema, BATCH_ID]), partition_by)
-    may_be_replay = True
+    ensure_table(stream.sparkSession, table, stream.schema, partition_by)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        nonlocal may_be_replay
         spark = batch.sparkSession
-        touched = in_partitions(partition_by, partitions_of(batch, partition_by))
-        if may_be_replay:
-            _undo_batch(spark, table, partition_by, touched, batch_id)
-            may_be_replay = False
-        rows = batch.withColumn(BATCH_ID.name, F.lit(batch_id))
-        append_table(by_partition(rows, partition_by), table)
+        if table_property(spark, table, _LAST_BATCH) == str(batch_id):
+            finish_append(spark, table)
+            return
+        rows = by_partition(batch, partition_by)
+        written = append_table(rows, table, record={_LAST_BATCH: str(batch_id)})
+        touched = in_partitions(partition_by, written)
         compact(spark, table, compact_at, small_bytes=SMALL_FILE_BYTES, where=touched)
 
     return run_micro_batches(stream, load, table, checkpoint, interval)
@@ -81,14 +77,3 @@ def stream_csv_files(
             write_partition(landed.hint("rebalance"), table, BATCH_ID, batch_id)
 
     return run_micro_batches(records, load, table, checkpoint, interval)
-
-
-def _undo_batch(
-    spark: SparkSession, table: str, by: Sequence[str], touched: Column, batch_id: int
-) -> None:
-    disown_stray_files(spark, table)
-    stored = scan_table(spark, table)
-    from_batch = F.col(BATCH_ID.name) == batch_id
-    if begun := partitions_of(stored.where(touched & from_batch), by):
-        earlier = stored.where(in_partitions(by, begun) & ~from_batch)
-        replace_partitions(by_partition(earlier, by), table, begun)

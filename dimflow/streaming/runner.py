@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
-from dimflow.sources.catalog import set_table_property, table_property
+from dimflow.sources.catalog import set_table_properties, table_property
 
 BATCH_ID = StructField("batch_id", LongType())
 FIVE_MINUTES = "5 minutes"
@@ -47,6 +47,6 @@ def _claim(spark: SparkSession, table: str) -> None:
     stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     owner = table_property(spark, table, _STREAM_ID)
     if owner is None:
-        set_table_property(spark, table, _STREAM_ID, stream_id)
+        set_table_properties(spark, table, {_STREAM_ID: stream_id})
     elif owner != stream_id:
         raise RuntimeError(f"{table} is written by a stream with another checkpoint")

@@ -9,7 +9,7 @@ from dimflow.cli import main
 from dimflow.queries import all_queries, expected_sql
 from dimflow.queries.bank import copy_table
 from dimflow.sources.tables import scan_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, local_path, table_files
 
 LOAD = "--source {data}/customer_batch.parquet --load-date 2026-02-28 --order-by record_id"
 FEED = "--source {data}/customer_feed.parquet --order-by feed_id"
@@ -67,18 +67,19 @@ def test_csv_commands(spark, warehouse, tmp_path, run):
     assert scan_table(spark, warehouse.table("landed")).collect() == [("a.csv", 7, "x", "y")]
 
 
-def test_upkeep_commands(small_tables, tmp_path, run, capsys):
+def test_upkeep_commands(spark, warehouse, small_tables, tmp_path, run, capsys):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{small_tables}/customer_feed.parquet", tmp_path / "in")
     run(
         "ingest --source {tmp}/in --schema 'feed_id bigint, received_at timestamp_ntz' "
         "--checkpoint {tmp}/checkpoint --drain --table {db}.bronze"
     )
-    for _ in range(2):
-        run("compact --table {db}.bronze --min-files 1")
+    files = table_files(spark, warehouse.table("bronze"))
+    ingested = {local_path(file).parents[1] for file in files}
+    run("compact --table {db}.bronze --min-files 1")
     capsys.readouterr()
     run("superseded {db}.bronze --days 0")
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert set(map(local_path, capsys.readouterr().out.splitlines())) == ingested
 
 
 def test_a_query_can_be_shown(run, capsys):

@@ -1,7 +1,7 @@
 """Batch jobs: their side tables, and their behaviour when stopped, rerun or run concurrently."""
 
 import threading
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from unittest import mock
 
@@ -25,10 +25,10 @@ from dimflow.plans.reports import write_reports
 from dimflow.plans.run_forecast import fit_duration_model, predict_durations
 from dimflow.schema import SchemaMismatch
 from dimflow.session import run_together
-from dimflow.sources import layout, partitions, tables
+from dimflow.sources import append, layout, partitions, tables
 from dimflow.sources.catalog import describe_table, table_property
 from dimflow.sources.quarantine import quarantine_table
-from dimflow.sources.tables import append_table, overwrite_table
+from dimflow.sources.tables import overwrite_table
 from tests.support import (
     OPEN,
     bag,
@@ -101,15 +101,32 @@ def test_a_repeated_upsert_keeps_the_values(spark, store, batch):
     )
 
 
-def test_a_half_committed_append_is_completed_without_touching_a_file(spark, frame, store, batch):
+@pytest.mark.parametrize("step", ["set_table_properties", "move_data_files", "publish_partitions"])
+def test_a_dimension_partitioned_by_flag_keeps_its_past_files(spark, store, batch, step):
+    past = (1, "Student", date(2020, 1, 1), date(2025, 12, 31), "N")
+    dim = store("dim", DIM, past, *OLD, partition_by=["is_active"])
+    past_files = {name for name in table_files(spark, dim) if "is_active=N" in name}
+    with stopping_at(append, step):
+        merge_load(spark, batch, dim, SPEC, feb(25))
+    assert rows(merge_load(spark, batch, dim, SPEC, feb(25))) == bag(past, CLOSED, OLD[1], *OPENED)
+    assert past_files < table_files(spark, dim)
+
+
+@pytest.mark.parametrize(
+    ("step", "call"),
+    [("set_table_properties", 1), ("move_data_files", 1), ("set_table_properties", 2)],
+)
+def test_a_restarted_append_adds_each_row_once_and_touches_no_file(spark, store, batch, step, call):
     log = store("log", LOG, *[(*row, 1) for row in OLD])
-    append_table(frame(LOG, (*OPENED[1], 2)), log)
     files = table_files(spark, log)
     load = partial(append_only_load, spark, batch, log, SPEC, feb(25))
-    assert rows(load()) == bag((*CLOSED, 3), (*OPENED[0], 3))
-    assert load().isEmpty()
+    with stopping_at(append, step, call):
+        load()
+    load()
     assert files < table_files(spark, log)
-    assert rows(spark.table(log).drop("load_seq")) == bag(*OLD, CLOSED, *OPENED)
+    assert table_rows(spark, log) == bag(
+        *[(*row, 1) for row in OLD], *[(*row, 2) for row in (CLOSED, *OPENED)]
+    )
 
 
 def test_a_partitioned_snapshot_leaves_nobody_behind_even_after_a_stop(spark, store, batch):
@@ -144,7 +161,7 @@ def test_a_close_restarted_between_its_writes_appends_nothing_twice(
     assert rows(appended) == bag(*[(*row, 2) for row in (CLOSED, *OPENED)])
 
 
-@pytest.mark.parametrize("step", ["overwrite_table", "set_table_property"])
+@pytest.mark.parametrize("step", ["store_merge", "set_table_properties"])
 def test_catching_up_resumes_at_the_first_unfinished_day(spark, frame, store, step):
     dim = store("dim", DIM, OLD[0])
     records = [(1, segment, datetime(2026, 2, day)) for day, segment in [(25, "A"), (26, "B")]]

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from dimflow.queries import all_queries, expected_sql
+from dimflow.queries.bank import read_table
 from dimflow.queries.controls.runs import run_duration_model
 from dimflow.queries.loads.batch_loads import load_write_amplification, scd2_append_only_load
 from dimflow.queries.loads.previews import row_fingerprint
@@ -102,6 +103,15 @@ def test_balanced_key_ranges(spark, tables):
         assert_rank(accounts, bound, number / 32)
 
 
+def test_shuffle_balance(spark, tables):
+    plain, salted = sorted(profiles.shuffle_balance(spark, tables, tasks=32).collect())
+    keyed = read_table(spark, tables, "postings").dropna(subset="account_id")
+    real_tasks = rows(keyed.repartition(32, "account_id").selectExpr("spark_partition_id()"))
+    assert plain[:4] == ("plain", real_tasks.total(), len(real_tasks), max(real_tasks.values()))
+    assert salted.n_rows == plain.n_rows
+    assert 1 <= salted.imbalance < plain.imbalance
+
+
 def test_skew_preserving_sample(spark, tables):
     sample = rows(profiles.skew_preserving_sample(spark, tables))
     columns = "posting_id, revision, account_id, business_date, amount_cents"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dimflow import DimensionSpec, FactSpec
+from dimflow.sources import append
 from dimflow.sources.delimited import CsvTree
 from dimflow.sources.partitions import stored_partitions
 from dimflow.sources.quarantine import quarantine_table
@@ -18,7 +19,7 @@ from dimflow.streaming.monitors import monitor_hot_keys, track_open_items
 from dimflow.streaming.replay import replay
 from dimflow.streaming.runner import DRAIN
 from dimflow.streaming.upserts import stream_history, stream_merge, stream_totals
-from tests.support import OPEN, bag, jan, rows, table_files, table_rows
+from tests.support import OPEN, bag, jan, rows, stopping_at, table_files, table_rows
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
 
@@ -90,6 +91,19 @@ def test_ingest_is_exactly_once_across_compaction(spark, inbox, table, checkpoin
     assert len(table_files(spark, table)) == 3
 
 
+@pytest.mark.parametrize("step", ["set_table_properties", "publish_partitions"])
+def test_ingest_survives_a_stop_inside_a_batch(spark, inbox, table, checkpoint, step):
+    source = inbox("id int, day date")
+    job = draining(stream_ingest, source.stream, table, checkpoint, ["day"])
+    source.deliver((1, jan(1)))
+    job()
+    source.deliver((2, jan(1)), (3, jan(2)))
+    with stopping_at(append, step):
+        job()
+    job()
+    assert table_rows(spark, table) == bag((1, jan(1)), (2, jan(1)), (3, jan(2)))
+
+
 def test_ingest_runs_on_in_the_background_by_default(spark, inbox, table, checkpoint):
     source = inbox("id int, day date")
     source.deliver((1, jan(1)))
@@ -148,7 +162,8 @@ def test_merging_ignores_late_rows_and_folds_its_batches(
 def test_late_records_split_and_remove_versions(spark, inbox, table, checkpoint, run_and_replay):
     source = inbox("id int, segment string, day date, seq int")
     job = draining(stream_history, source.stream, table, checkpoint, SPEC, "day", ["seq"])
-    source.deliver((1, "A", jan(1), 1), (1, "A", jan(9), 2), (2, "A", jan(1), 3), (2, "B", jan(5), 4))
+    source.deliver((1, "A", jan(1), 1), (1, "A", jan(9), 2))
+    source.deliver((2, "A", jan(1), 3), (2, "B", jan(5), 4))
     job()
     source.deliver((1, "B", jan(5), 5), (2, "A", jan(5), 6))
     run_and_replay(job)

@@ -9,10 +9,11 @@ from dimflow.operators.reconcile import ReconciliationError
 from dimflow.schema import SchemaMismatch
 from dimflow.session import materialize, scratch_folder
 from dimflow.sources import layout, partitions, tables
+from dimflow.sources.append import append_table
 from dimflow.sources.catalog import Warehouse, describe_table, superseded_folders
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless, quarantine_table
-from dimflow.sources.tables import append_table, overwrite_table, scan
+from dimflow.sources.tables import overwrite_table, scan
 from tests.support import (
     bag,
     file_states,
@@ -95,10 +96,13 @@ def test_the_number_of_files_can_be_capped(spark, table):
     assert len(table_files(spark, table)) == 3
 
 
-def test_an_append_matches_columns_by_name(spark, frame, table):
-    overwrite_table(frame(SCHEMA, *STORED), table)
-    append_table(frame("part string, id bigint", ("z", 9)), table)
-    assert table_rows(spark, table) == bag(*STORED, (9, "z"))
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_an_append_matches_columns_by_name(spark, frame, table, partition_by):
+    overwrite_table(frame(SCHEMA, *STORED), table, partition_by=partition_by)
+    append_table(frame(SCHEMA, *STORED, (9, "z")).select("part", "id"), table)
+    assert table_rows(spark, table) == bag(*STORED, *STORED, (9, "z"))
+    with pytest.raises(SchemaMismatch):
+        append_table(frame("id bigint", (9,)), table)
 
 
 def test_only_the_partitions_with_new_rows_are_overwritten(spark, frame, partitioned):
@@ -129,10 +133,10 @@ def test_the_guard_protects_an_unpartitioned_target(spark, frame, warehouse, tab
     assert file_states(warehouse.root) == files
 
 
-def test_the_rows_of_a_cleared_partition_do_not_come_back_with_an_append(spark, frame, table):
+def test_the_rows_of_a_cleared_partition_do_not_come_back_with_an_insert(spark, frame, table):
     overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
     partitions.replace_partitions(frame(SCHEMA), table, scope=[("a",)])
-    append_table(frame(SCHEMA, (7, "a")), table)
+    frame(SCHEMA, (7, "a")).write.insertInto(table)
     assert table_rows(spark, table) == bag((7, "a"), *STORED[2:])
 
 
