@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import joined_digest, json_digest
@@ -43,19 +43,34 @@ def classify_changes(batch: DataFrame, active: DataFrame, spec: DimensionSpec) -
 
     Adds ``n_active_rows`` and ``change_type``. The batch may repeat a key any number of times.
     """
-    return _label(adaptive_join(batch, _summary(active, spec), spec.keys), batch, spec)
+    change_type = (
+        F.when(~spec.has_key(), NO_KEY)
+        .when(F.isnull("_n_active"), NEW)
+        .when(_agrees(batch, spec), UNCHANGED)
+        .otherwise(CHANGED)
+    )
+    return adaptive_join(batch, _summary(active, spec), spec.keys).select(
+        *batch.columns,
+        F.zeroifnull("_n_active").alias("n_active_rows"),
+        change_type.alias(CHANGE_TYPE),
+    )
 
 
-def pending_records(records: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The records that need a version, with their ``change_type``; one record per key.
+def pending_records(
+    records: DataFrame, active: DataFrame, spec: DimensionSpec, add_new_keys: bool = True
+) -> DataFrame:
+    """Of one record per key, those that need a version: changed ones and, if asked, new ones.
 
     The keys of a small batch first filter a large dimension, which then is hardly shuffled.
     """
     keys = list(spec.keys)
     if not fits_broadcast(active) and fits_broadcast(records):
         active = active.join(F.broadcast(records.select(keys)), keys, "left_semi")
-    labelled = _label(records.join(_summary(active, spec), keys, "left"), records, spec)
-    return labelled.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).drop("n_active_rows")
+    summary = _summary(active, spec).withColumnsRenamed({key: f"_{key}" for key in keys})
+    same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
+    if add_new_keys:
+        return records.join(summary, [*same_key, _agrees(records, spec)], "left_anti")
+    return records.join(summary, [*same_key, ~_agrees(records, spec)], "left_semi")
 
 
 def new_records(batch: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -113,17 +128,8 @@ def _summary(active: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
-def _label(paired: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _agrees(batch: DataFrame, spec: DimensionSpec) -> Column:
+    """Whether a batch row, joined to its key's summary, equals all of the key's active rows."""
     spec.check(batch)
     value = spec.tracked_value(batch)
-    change_type = (
-        F.when(~spec.has_key(), NO_KEY)
-        .when(F.isnull("_n_active"), NEW)
-        .when((value == F.col("_least")) & (value == F.col("_most")), UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    return paired.select(
-        *batch.columns,
-        F.coalesce("_n_active", F.lit(0)).alias("n_active_rows"),
-        change_type.alias(CHANGE_TYPE),
-    )
+    return (value == F.col("_least")) & (value == F.col("_most"))

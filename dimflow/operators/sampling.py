@@ -40,5 +40,5 @@ def skew_preserving_sample(
         _position=sum_before(F.lit(1)),
     )
     drawn = lined_up.where((F.col("_position") + seed) % one_in == 0).select(*identity)
-    sample = df.join(drawn, list(identity), "left_semi").drop_duplicates(list(identity))
+    sample = df.drop_duplicates(list(identity)).join(drawn, list(identity), "left_semi")
     return sample.select(df.columns)

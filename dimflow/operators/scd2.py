@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.changes import CHANGE_TYPE, CHANGED, pending_records
+from dimflow.operators.changes import pending_records
 from dimflow.operators.dedup import one_per_key, union_by_name
 from dimflow.operators.history_log import resolve_log
 from dimflow.operators.joins import adaptive_join
@@ -70,19 +70,17 @@ def scd2_merge(
         add_new_keys: Whether members without an active row are added or ignored.
     """
     records = batch_records(batch, dim, spec, order_by, new_columns)
-    pending = pending_records(records, active_rows(dim, spec), spec)
-    changed = pending.where(F.col(CHANGE_TYPE) == CHANGED)
-    loaded = (pending if add_new_keys else changed).drop(CHANGE_TYPE)
+    pending = pending_records(records, active_rows(dim, spec), spec, add_new_keys)
     replaced_same_day = F.lit(spec.strict_dates) & (F.col(spec.start) == load_date)
     expired = merge_update(
         dim.withColumn("_replaced", F.lit(False)),
-        changed.select(*spec.keys),
+        pending.select(*spec.keys),
         spec.keys,
         spec.is_active(),
         {**_closing_values(spec, load_date), "_replaced": replaced_same_day},
     )
     kept = expired.where(~F.col("_replaced")).drop("_replaced")
-    return union_by_name(kept, open_versions(loaded, spec, load_date))
+    return union_by_name(kept, open_versions(pending, spec, load_date))
 
 
 def scd2_append_only(
@@ -101,8 +99,7 @@ def scd2_append_only(
     compared = log.select(*spec.keys, *spec.tracked, spec.start, spec.flag, spec.load_seq)
     active = active_rows(resolve_log(compared, spec), spec)
     pending = pending_records(batch_records(batch, log, spec, order_by), active, spec)
-    versions = open_versions(pending.drop(CHANGE_TYPE), spec, load_date)
-    return log_entries(log, versions, spec, load_date, load_seq)
+    return log_entries(log, open_versions(pending, spec, load_date), spec, load_date, load_seq)
 
 
 def log_entries(
@@ -130,7 +127,7 @@ def next_versions(
 ) -> DataFrame:
     """The open versions that a batch brings, one for each new or changed member."""
     records = batch_records(batch, active, spec, order_by, new_columns)
-    return open_versions(pending_records(records, active, spec).drop(CHANGE_TYPE), spec, load_date)
+    return open_versions(pending_records(records, active, spec), spec, load_date)
 
 
 def replace_in_snapshot(snapshot: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -106,7 +106,6 @@ def join_point_in_time(
     columns: Sequence[str],
     how: str = "left",
     *,
-    profile: DataFrame | None = None,
     daily_facts: bool = False,
 ) -> DataFrame:
     """Give each fact the ``columns`` of the version that was valid on the fact's own date.
@@ -117,7 +116,6 @@ def join_point_in_time(
 
     Args:
         how: ``"left"`` keeps facts without a version, ``"inner"`` drops them.
-        profile: A table with the key distribution of ``fact`` that is cheaper to count.
         daily_facts: ``fact`` has one row per member and day, so no member can be hot.
     """
     if how not in ("left", "inner"):
@@ -126,9 +124,8 @@ def join_point_in_time(
         *spec.keys, F.col(FIRST_DAY).alias("_day"), F.struct(LAST_DAY, VERSION).alias("_stretch")
     )
     facts, group = fact, list(spec.keys)
-    profile = fact if profile is None else profile
-    if not daily_facts and not fits_broadcast(profile):
-        hot = HotKeys(profile, spec.keys)
+    if not daily_facts and not fits_broadcast(fact):
+        hot = HotKeys(fact, spec.keys)
         facts, stretches, group = hot.deal(fact), hot.copy(stretches), [*spec.keys, SALT]
 
     events = union_by_name(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import file_inventory
-from dimflow.operators.changes import CHANGE_TYPE, CHANGED, pending_records
+from dimflow.operators.changes import pending_records
 from dimflow.operators.temporal import active_rows
 from dimflow.queries.bank import CUSTOMER, latest_batch_records, read_table
 
@@ -46,7 +46,7 @@ def merge_rewrite_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the dimension, the changed accounts for which a merge would rewrite it."""
     active = active_rows(read_table(spark, data_dir, "dim_customer"), CUSTOMER)
     records = latest_batch_records(spark, data_dir, *CUSTOMER.tracked)
-    changed = pending_records(records, active, CUSTOMER).where(F.col(CHANGE_TYPE) == CHANGED)
+    changed = pending_records(records, active, CUSTOMER, add_new_keys=False)
     files = _live_files(spark, data_dir).where(F.col("table_name") == "dim_customer")
     return file_inventory.merge_rewrite_estimate(files, changed, "account_id", "file_id")
 

@@ -177,7 +177,8 @@ def _records(raw: DataFrame, tree: CsvTree) -> DataFrame:
     """Add each record's path, and remove the carriage returns that CRLF line ends leave behind."""
     *leading, last = tree.fields
     is_blank_line = F.col(tree.fields[0]).eqNullSafe("\r") & empty_to_null(MALFORMED).isNull()
-    last_value = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(tree.dialect.null_marker))
+    without_return = F.when(F.col(last).endswith("\r"), F.left(last, F.length(last) - 1))
+    last_value = F.nullif(F.coalesce(without_return, last), F.lit(tree.dialect.null_marker))
     records = raw.where(~is_blank_line).select(
         relative_path(raw, tree.root).alias(FILE_PATH), *leading, last_value.alias(last), MALFORMED
     )

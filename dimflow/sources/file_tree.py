@@ -58,11 +58,12 @@ def list_files(
 
 def relative_path(scanned: DataFrame, root: str) -> Column:
     """The path, relative to ``root``, of the file that each row of a file scan came from."""
-    encoded = scanned.metadataColumn("_metadata")["file_path"]
-    # The path is a URI, in which a plus sign is itself and not, as url_decode assumes, a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = _split_uri(qualify(scanned.sparkSession, root))[2]
-    return F.substr(F.regexp_replace(path, "^[^/]*(//[^/]*)?", ""), F.lit(len(prefix) + 2))
+    uri = scanned.metadataColumn("_metadata")["file_path"]
+    root_levels = qualify(scanned.sparkSession, root).count("/") + 1
+    encoded = F.substr(uri, F.length(F.substring_index(uri, "/", root_levels)) + 2)
+    # In a URI a plus sign is itself and not, as url_decode assumes, a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(encoded)
 
 
 def write_files(pieces: DataFrame, root: str, header: str = "") -> DataFrame:
@@ -135,16 +136,13 @@ def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame
 
 
 def _root_opener(spark: SparkSession, root: str) -> Callable[[], tuple[arrow_fs.FileSystem, str]]:
-    scheme, authority, path = _split_uri(qualify(spark, root))
+    """Translate a Hadoop URI, whose path is not percent-encoded, for Arrow."""
+    parts = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualify(spark, root), re.DOTALL)
+    scheme, authority, path = parts.groups("")
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
     return lambda: arrow_fs.FileSystem.from_uri(uri)
 
 
-def _split_uri(uri: str) -> tuple[str, str, str]:
-    """Scheme, authority and path of a Hadoop URI, whose path is not percent-encoded."""
-    return re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-
-
 def _glob_pattern(glob: str) -> str:
     """A file name wildcard, in which only ``*`` and ``?`` are special, as a regular expression."""
     if set(glob) & set("/\\[]{}"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimflow.operators.backfill import scd2_backfill
+from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.validation import is_accepted, required, validate
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
@@ -109,7 +110,8 @@ def stream_totals(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         quarantine(batch.where(~is_accepted()), table, batch_id)
-        labelled = adaptive_join(batch, labels, spec.keys)
+        newest = latest_per_key(batch, facts.keys, [facts.revision])
+        labelled = adaptive_join(newest, labels, spec.keys, profile=batch)
         changes = current.upsert(labelled, batch_id, [facts.revision])
         taken_back = contributions(changes.select(f"{REPLACED}.*"), -1)
         totals.add(contributions(changes, 1).unionByName(taken_back), batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimflow import DimensionSpec
 from dimflow.operators import joins, sketches
-from dimflow.operators.profiling import partition_skew_profile
+from dimflow.operators.profiling import partition_skew_profile, recurring_hot_keys
 from dimflow.operators.running import (
     accumulate,
     integer_blocks,
@@ -98,6 +98,11 @@ def test_physical_partitions_can_be_profiled(fact):
     }
 
 
+def test_each_task_forwards_only_a_days_leading_keys(fact):
+    dated = fact.withColumn("day", F.date_from_unix_date("amount"))
+    assert "row_number(), 20, Partial" in plan_of(recurring_hot_keys(dated, KEYS, "day"))
+
+
 @given(
     st.dictionaries(
         st.tuples(st.sampled_from([None, "a"]), st.integers(-(2**63), 2**63 - 1)),
