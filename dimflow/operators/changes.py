@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import joined_digest, json_digest
+from dimflow.functions.rows import names_where
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.sizing import fits_broadcast
 from dimflow.spec import DimensionSpec
@@ -87,23 +88,26 @@ def changed_records(batch: DataFrame, active: DataFrame, spec: DimensionSpec) ->
     return labelled.where(F.col(CHANGE_TYPE) == CHANGED).select(batch.columns)
 
 
-def hidden_changes(records: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Active rows that differ from their key's one record although the ``concat`` digests agree.
+def digest_blind_spots(records: DataFrame, active: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Count the changes that a load would miss by comparing ``concat`` digests.
 
-    These are the changes that a load comparing such digests misses. Returns the keys, the start
-    date and each tracked column as ``stored_<column>`` and ``sent_<column>``.
+    Each active row is compared with its key's one record. Returns, for each combination of
+    ``changed_columns``, ``n_changed`` and the ``n_hidden`` among them whose digests agree.
     """
 
-    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
-        digest = joined_digest(spec.tracked).alias("_digest")
-        return df.select(*spec.keys, *columns, digest, spec.tracked_value(df).alias(name))
+    def side(df: DataFrame, name: str) -> DataFrame:
+        digest = joined_digest(spec.tracked).alias(f"{name}_digest")
+        return df.select(*spec.keys, spec.tracked_value(df).alias(name), digest)
 
-    stored, sent = side(active, "stored", spec.start), side(records, "sent")
-    values = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in spec.tracked for s in ("stored", "sent")]
+    changed = names_where({c: ~F.equal_null(f"stored.{c}", f"sent.{c}") for c in spec.tracked})
     return (
-        adaptive_join(stored, sent, [*spec.keys, "_digest"], "inner")
+        adaptive_join(side(active, "stored"), side(records, "sent"), spec.keys, "inner")
         .where(F.col("stored") != F.col("sent"))
-        .select(*spec.keys, spec.start, *values)
+        .groupBy(changed.alias("changed_columns"))
+        .agg(
+            F.count("*").alias("n_changed"),
+            F.count_if(F.col("stored_digest") == F.col("sent_digest")).alias("n_hidden"),
+        )
     )
 
 

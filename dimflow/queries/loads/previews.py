@@ -26,10 +26,10 @@ def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active rows whose change a digest of name, city and segment joined by ``||`` hides."""
+    """The batch's changes by kind, and how many a digest of values joined by ``||`` hides."""
     spec = replace(CUSTOMER, tracked=_ATTRIBUTES, empty_is_null=False)
     records = latest_batch_records(spark, data_dir, *_ATTRIBUTES)
-    return changes.hidden_changes(records, _active(spark, data_dir), spec)
+    return changes.digest_blind_spots(records, _active(spark, data_dir), spec)
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:

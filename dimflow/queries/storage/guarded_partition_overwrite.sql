@@ -8,20 +8,23 @@ WITH days AS (
     FROM postings GROUP BY business_date
 ),
 requests AS (
-    SELECT count(*) FILTER (in_first) AS n_first, 4 * n_first <= count(*) AS first_written,
-           count(*) FILTER (in_second) AS n_second, 4 * n_second <= count(*) AS second_written
-    FROM days
+    SELECT *, 4 * n_first <= n_days AS first_written, 4 * n_second <= n_days AS second_written
+    FROM (
+        SELECT *, count(*) OVER () AS n_days, count(*) FILTER (in_first) OVER () AS n_first,
+               count(*) FILTER (in_second) OVER () AS n_second
+        FROM days
+    )
 ),
 states AS (
     SELECT 'month_end' AS request, if(first_written, 'written', 'refused_too_many') AS outcome,
-           n_first AS n_partitions, first_written AND in_first AS replaced, days.*
-    FROM days, requests
+           n_first AS n_partitions, first_written AND in_first AS replaced, *
+    FROM requests
     UNION ALL
     SELECT 'all_booked', if(second_written, 'written', 'refused_too_many'), n_second,
-           (first_written AND in_first) OR (second_written AND in_second), days.*
-    FROM days, requests
+           (first_written AND in_first) OR (second_written AND in_second), *
+    FROM requests
     UNION ALL
-    SELECT 'flat_target', 'refused_unpartitioned', n_first, false, days.* FROM days, requests
+    SELECT 'flat_target', 'refused_unpartitioned', n_first, false, * FROM requests
 )
 SELECT request, outcome, n_partitions,
        CAST(sum(if(replaced, booked_rows, all_rows)) AS BIGINT) AS rows_after,

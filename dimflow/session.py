@@ -22,13 +22,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(
     app_name: str = "dimflow",
@@ -42,6 +43,19 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the duration of a block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder on the shared storage that ``spark.checkpoint.dir`` points to.
 
@@ -80,7 +94,9 @@ def shared(
     df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
 ) -> Iterator[DataFrame]:
     """Compute ``df`` once for all actions in the block and release it after, also on failure."""
-    df.persist(level)
+    # By default a cached result keeps every shuffle partition, however little is in it.
+    with session_settings(df.sparkSession, {_RESIZE_CACHED_PARTITIONS: "true"}):
+        df.persist(level)
     try:
         yield df
     finally:

@@ -14,6 +14,7 @@ from dimflow.functions.rows import all_present
 from dimflow.functions.text import empty_to_null
 from dimflow.schema import comparable_columns, require_columns
 
+# The stored flag values, and the end date of a version without a successor.
 ACTIVE = "Y"
 INACTIVE = "N"
 OPEN_END = date(9999, 12, 31)

@@ -5,10 +5,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from dimflow import build_session
-from dimflow.session import local_frame
+from dimflow.session import local_frame, session_settings
 from dimflow.sources.catalog import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
 
 settings.register_profile(
     "spark",

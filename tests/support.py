@@ -79,18 +79,6 @@ def assert_matches_sql(df, data_dir, sql):
     assert found == [tolerant(row) for row in sorted(expected, key=by_exact_values)]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    previous = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping_at(owner, function, call=1):
     """Expect the block to die, as if killed, just before one call of ``owner.function``."""

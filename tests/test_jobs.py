@@ -52,6 +52,7 @@ OPENED = [(1, "SME", feb(25), OPEN, "Y"), (3, "SME", feb(25), OPEN, "Y")]
 
 FACTS = FactSpec(keys=["fact_id"], revision="revision", day="day", measure="cents")
 FACT = "fact_id bigint, revision int, id bigint, cents bigint, day date"
+RUN = "job_name string, input_rows bigint, input_files bigint, top_key_rows bigint"
 
 
 @pytest.fixture
@@ -275,16 +276,22 @@ def test_shared_rows_are_computed_once_and_released_on_failure(spark, warehouse)
 
 
 def test_a_saved_duration_model_scores_unseen_and_incomplete_runs(frame, warehouse):
-    schema = "job_name string, input_rows bigint, input_files bigint, top_key_rows bigint"
     history = [
         (job, 1000 * n, n % 7, n % 5, 30.0 + pace * n)
         for job, pace in [("slow", 9), ("fast", 2)]
         for n in range(1, 60)
     ]
-    fit_duration_model(frame(f"{schema}, seconds double", *history)).save(warehouse.folder("model"))
+    fit_duration_model(frame(f"{RUN}, seconds double", *history)).save(warehouse.folder("model"))
     sizes = (100_000, 3, 2)
-    runs = frame(schema, ("slow", *sizes), ("fast", *sizes), ("new", None, None, None))
+    runs = frame(RUN, ("slow", *sizes), ("fast", *sizes), ("new", None, None, None))
     scored = predict_durations(PipelineModel.load(warehouse.folder("model")), runs)
     slow, fast, unseen = (row.predicted_seconds for row in scored.collect())
     assert (slow, fast) == pytest.approx((930, 230), rel=0.03)
     assert 30 < unseen < 600
+
+
+@pytest.mark.parametrize("durations", [[], [40.0], [40.0, 80.0]])
+def test_a_duration_model_can_be_fitted_to_next_to_nothing(frame, durations):
+    history = [("job", None, 0, None, seconds) for seconds in durations]
+    model = fit_duration_model(frame(f"{RUN}, seconds double", *history))
+    assert 40 <= predict_durations(model, frame(RUN, ("job", 5, 5, 5))).first()[-1] <= 80

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from dimflow import DimensionSpec
 from dimflow.operators.backfill import apply_corrections, scd2_backfill
-from dimflow.operators.changes import classify_changes, row_fingerprint
+from dimflow.operators.changes import classify_changes, digest_blind_spots, row_fingerprint
 from dimflow.operators.history_health import audit_history, repair_history
 from dimflow.operators.history_log import resolve_log
 from dimflow.operators.scd2 import rebuild_snapshot, scd2_append_only, scd2_merge
@@ -84,6 +84,7 @@ def test_nulls_and_separators_hide_no_change(frame):
     old = frame(schema, (1, None, "x"), (2, None, None), (3, "x||y", "z"))
     new = frame(schema, (1, "x", None), (2, "", None), (3, "x", "y||z"))
     assert {row.change_type for row in classify_changes(new, old, spec).collect()} == {"changed"}
+    assert rows(digest_blind_spots(new, old, spec)) == bag(("a,b", 2, 2), ("a", 1, 1))
     for encoding, n_digests in [("concat", 3), ("json", 6)]:
         digests = row_fingerprint(old.union(new), spec.tracked, encoding).select("hash_val")
         assert digests.distinct().count() == n_digests

@@ -20,8 +20,8 @@ from dimflow.operators.running import (
 )
 from dimflow.operators.sampling import skew_preserving_sample
 from dimflow.operators.temporal import join_point_in_time
-from dimflow.session import materialize
-from tests.support import OPEN, jan, plan_of, rows, session_settings
+from dimflow.session import materialize, session_settings
+from tests.support import OPEN, jan, plan_of, rows
 
 KEYS = ["key"]
 JOINS = {

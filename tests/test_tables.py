@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.reconcile import ReconciliationError
 from dimflow.schema import SchemaMismatch
-from dimflow.session import materialize, scratch_folder
+from dimflow.session import materialize, scratch_folder, session_settings
 from dimflow.sources import layout, partitions, tables
 from dimflow.sources.append import append_table
 from dimflow.sources.catalog import Warehouse, describe_table, superseded_folders
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless, quarantine_table
 from dimflow.sources.tables import overwrite_table, scan
-from tests.support import (
-    bag,
-    file_states,
-    rows,
-    session_settings,
-    stopping_at,
-    table_files,
-    table_rows,
-)
+from tests.support import bag, file_states, rows, stopping_at, table_files, table_rows
 
 SCHEMA = "id bigint, part string"
 STORED = [(1, "a"), (2, "a"), (3, "it's a/b"), (4, None), (5, "d"), (6, "e")]
