@@ -11,11 +11,12 @@ from dimflow.operators.joins import adaptive_join
 from dimflow.operators.merge import merge_upsert
 from dimflow.operators.validation import validate
 from dimflow.session import materialize, shared
+from dimflow.sources.append import open_for_update
 from dimflow.sources.delimited import MALFORMED, CsvTree, Dialect, malformed_records, scan_file_tree
 from dimflow.sources.file_tree import FILE_PATH, list_files, unpack_files, write_files
 from dimflow.sources.filesystem import qualify
 from dimflow.sources.quarantine import quarantine, store_validated
-from dimflow.sources.tables import overwrite_table, scan_table
+from dimflow.sources.tables import overwrite_table
 
 
 def describe_files(spark: SparkSession, tree: CsvTree) -> DataFrame:
@@ -90,7 +91,7 @@ def upsert_from_files(
     dated = adaptive_join(landed, deliveries.select(FILE_PATH, "modified_at"), [FILE_PATH])
     newest = latest_per_key(dated, [id_field], ["modified_at", FILE_PATH]).select(*tree.fields)
     records = newest.withColumnRenamed(id_field, key)
-    return overwrite_table(merge_upsert(scan_table(spark, table), records, [key]), table)
+    return overwrite_table(merge_upsert(open_for_update(spark, table), records, [key]), table)
 
 
 def _listing(spark: SparkSession, tree: CsvTree) -> DataFrame:

@@ -14,7 +14,7 @@ from dimflow.operators.rollups import totals_by
 from dimflow.operators.temporal import as_of
 from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES, accept_batch, next_load_seq
 from dimflow.session import materialize
-from dimflow.sources.append import append_table, finish_append
+from dimflow.sources.append import append_table, open_for_update
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
 from dimflow.spec import DimensionSpec
 
@@ -42,8 +42,7 @@ def daily_close(
     ``history``; differences show that the two have drifted apart. ``read_as`` gives the validity
     conventions for reading the history, where they differ from those it is written with.
     """
-    finish_append(spark, history)
-    current, log = scan_table(spark, snapshot), scan_table(spark, history)
+    current, log = open_for_update(spark, snapshot), open_for_update(spark, history)
     batch = accept_batch(spark, source, history, spec.keys, [*spec.tracked, *order_by], load_date)
     versions = materialize(scd2.next_versions(current, batch, spec, load_date, order_by=order_by))
 

@@ -21,7 +21,7 @@ from dimflow.operators.merge import ACTION, merge_update, merge_upsert
 from dimflow.operators.temporal import active_rows
 from dimflow.schema import require_columns
 from dimflow.session import materialize
-from dimflow.sources.append import append_table, finish_append
+from dimflow.sources.append import append_table, open_for_update
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import rewrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless
@@ -78,8 +78,7 @@ def store_merge(
         new_columns=new_columns,
         add_new_keys=add_new_keys,
     )
-    finish_append(spark, table)
-    dim, info = scan_table(spark, table), describe_table(spark, table)
+    dim, info = open_for_update(spark, table), describe_table(spark, table)
     if info.is_parquet and info.partition_by == (spec.flag,) and not new_columns:
         append_table(merge(active_rows(dim, spec)), table, replacing=[(ACTIVE,)])
     else:
@@ -96,8 +95,7 @@ def append_only_load(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append closing rows and new versions to an insert-only history; returns the appended rows."""
-    finish_append(spark, table)
-    log = scan_table(spark, table)
+    log = open_for_update(spark, table)
     batch = accept_batch(spark, source, table, spec.keys, [*spec.tracked, *order_by], load_date)
     load_seq = next_load_seq(log, spec)
     entries = scd2.scd2_append_only(log, batch, spec, load_date, load_seq, order_by=order_by)
@@ -121,7 +119,7 @@ def snapshot_load(
     An unpartitioned snapshot is replaced by at most ``max_files`` files. In a partitioned one,
     only partitions that members enter or leave are rewritten, and emptied ones are cleared.
     """
-    snapshot = scan_table(spark, table)
+    snapshot = open_for_update(spark, table)
     needed = [*spec.tracked, *order_by, *new_columns]
     batch = accept_batch(spark, source, table, spec.keys, needed, load_date)
     if new_columns or not describe_table(spark, table).partition_by:
@@ -148,10 +146,11 @@ def correct_in_place(
     """Overwrite untracked ``columns`` on the active rows; returns the stored dimension."""
     if protected := set(columns) & {*spec.keys, *spec.tracked, *spec.control_columns}:
         raise ValueError(f"changing {sorted(protected)} in place would falsify the history")
+    dim = open_for_update(spark, table)
     batch = accept_batch(spark, source, table, spec.keys, [*columns, *order_by], load_date)
     records = one_per_key(batch.select(*spec.keys, *columns, *order_by), spec.keys, order_by)
     values = {name: F.col(f"source.{name}") for name in columns}
-    updated = merge_update(scan_table(spark, table), records, spec.keys, spec.is_active(), values)
+    updated = merge_update(dim, records, spec.keys, spec.is_active(), values)
     return overwrite_table(updated, table, replace_schema=False)
 
 
@@ -168,7 +167,7 @@ def upsert_load(
 
     The table's ``action`` column says what the latest load did to each row.
     """
-    target = scan_table(spark, table)
+    target = open_for_update(spark, table)
     batch = accept_batch(spark, source, table, keys, order_by, load_date)
     sent = [c for c in target.columns if c in batch.columns and c != ACTION]
     records = one_per_key(batch.select(*dict.fromkeys([*sent, *order_by])), keys, order_by)

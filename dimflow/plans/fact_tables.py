@@ -11,10 +11,11 @@ from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.merge import RowChanges, revision_changes
 from dimflow.operators.reconcile import ReconciliationError, reconcile_totals
 from dimflow.session import materialize
+from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.layout import write_sized
 from dimflow.sources.partitions import rewrite_partitions
-from dimflow.sources.tables import Source, scan, scan_table
+from dimflow.sources.tables import Source, scan
 from dimflow.spec import FactSpec
 
 
@@ -27,7 +28,7 @@ def merge_revisions(spark: SparkSession, source: Source, table: str, spec: FactS
 
     Returns the added rows, and the key, revision and partition of the removed ones.
     """
-    stored = scan_table(spark, table)
+    stored = open_for_update(spark, table)
     identity = [*spec.keys, spec.revision]
     located = stored.select(*identity, *describe_table(spark, table).partition_by)
     incoming = scan(spark, source).select(stored.columns)

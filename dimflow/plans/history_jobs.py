@@ -14,6 +14,7 @@ from dimflow.operators.history_health import repair_history
 from dimflow.operators.history_log import current_versions, resolve_log
 from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES, store_merge
 from dimflow.session import materialize
+from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import set_table_properties, table_property
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
@@ -54,10 +55,10 @@ def catch_up(
     ``dimflow.loaded_through``, so a restart resumes with the next one. A stop between those two
     steps repeats one day's merge, which changes nothing.
     """
-    records = scan(spark, feed)
+    dim, records = open_for_update(spark, table), scan(spark, feed)
     spec.check(records)
     keyed = quarantine_keyless(records, spec.keys, table, "catch_up")
-    sent = [c for c in spec.record_columns(scan_table(spark, table)) if c in records.columns]
+    sent = [c for c in spec.record_columns(dim) if c in records.columns]
     dated = keyed.select(*sent, *order_by, F.to_date(arrived_at).alias("load_day"))
     if done := table_property(spark, table, LOADED_THROUGH):
         dated = dated.where(F.col("load_day") > date.fromisoformat(done))

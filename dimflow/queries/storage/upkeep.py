@@ -35,8 +35,8 @@ def partition_restatement(
     """The stored postings by day, after restating one month with only the current revisions."""
     table = copy_table(Warehouse.scratch(spark, "restatement"), data_dir, "postings", *BY_DAY)
     in_month = F.trunc(POSTING.day, "month") == month.replace(day=1)
-    overwrite_partitions(current_postings(spark, data_dir).where(in_month), table, BY_DAY)
-    restated = partitions_of(current_postings(spark, data_dir, *BY_DAY).where(in_month), BY_DAY)
+    restatement = current_postings(spark, data_dir).where(in_month)
+    restated = overwrite_partitions(restatement, table, BY_DAY)
     return totals_by(scan_table(spark, table), BY_DAY, POSTING.measure).select(
         *BY_DAY, in_partitions(BY_DAY, restated).alias("replaced"), "n_rows", POSTING.measure
     )

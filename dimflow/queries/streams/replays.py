@@ -22,7 +22,7 @@ from dimflow.sources.filesystem import make_folder
 from dimflow.sources.tables import scan_table
 from dimflow.streaming.ingest import stream_csv_files, stream_ingest
 from dimflow.streaming.keyed_table import KeyedTable
-from dimflow.streaming.monitors import monitor_hot_keys, track_open_items
+from dimflow.streaming.monitors import OPENED, monitor_hot_keys, track_open_items
 from dimflow.streaming.replay import replay
 from dimflow.streaming.runner import DRAIN
 from dimflow.streaming.upserts import stream_history, stream_merge, stream_totals
@@ -153,7 +153,7 @@ def stream_reconcile_open_items(
         "booked_at",
         interval=DRAIN,
     )
-    return run.result()
+    return run.result().drop(OPENED)
 
 
 def stream_csv_landing(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:

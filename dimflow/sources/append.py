@@ -2,7 +2,7 @@
 
 Spark's own append to Parquet shows its files one by one, and picks up those that a killed job
 left half committed. Here the files are staged first. Noting their folder in a table property
-then decides the append: from that point on, :func:`finish_append` can complete it.
+then decides the append: from that point on, the next job that updates the table completes it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from dimflow.sources.partitions import (
     publish_partitions,
     stored_partitions,
 )
-from dimflow.sources.tables import conform, stage_files
+from dimflow.sources.tables import conform, scan_table, stage_files, undo_interrupted_swap
 
 _PENDING = "dimflow.pending_append"
 
@@ -50,19 +50,23 @@ def append_table(
             raise ValueError(f"{table} is not a Parquet table and takes only plain appends")
         rows.writeTo(table).append()
         return set()
-    finish_append(spark, table)
+    _finish_append(spark, table)
     folder = stage_files(rows, table, info.partition_by)
     pending = json.dumps({"folder": folder, "replacing": list(replacing)})
     set_table_properties(spark, table, {**(record or {}), _PENDING: pending})
-    finish_append(spark, table)
+    _finish_append(spark, table)
     return set(partition_folders(spark, folder, info.partition_by) if info.partition_by else ())
 
 
-def finish_append(spark: SparkSession, table: str) -> None:
-    """Complete an append that is decided but not yet wholly visible, if there is one.
+def open_for_update(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table that is about to be changed, first settling whatever a stopped job left."""
+    undo_interrupted_swap(spark, table)
+    _finish_append(spark, table)
+    return scan_table(spark, table)
 
-    A job that derives new rows from the table calls this before it reads.
-    """
+
+def _finish_append(spark: SparkSession, table: str) -> None:
+    """Complete an append that is decided but not yet wholly visible, if there is one."""
     if not (noted := table_property(spark, table, _PENDING)):
         return
     pending, info = json.loads(noted), describe_table(spark, table)

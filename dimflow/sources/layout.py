@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.joins import broadcast_join
 from dimflow.operators.sizing import estimated_bytes
 from dimflow.session import local_frame
-from dimflow.sources.append import finish_append
+from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import Partition, in_partitions, partition_of, replace_partitions
 from dimflow.sources.tables import Check, publish_folder, read_staged, scan_table, stage_files
@@ -120,8 +121,7 @@ def _resize_partitions(
     target_bytes: int,
     where: Column | None = None,
 ) -> DataFrame:
-    finish_append(spark, table)
-    stored = scan_table(spark, table)
+    stored = open_for_update(spark, table)
     by = describe_table(spark, table).partition_by
     if not by:
         raise ValueError(f"{table} is not partitioned")
@@ -148,15 +148,17 @@ def _one_task_per_file(
 ) -> DataFrame:
     """Deal each partition's rows over as many tasks as its size in bytes needs files."""
     spark = df.sparkSession
-    all_files = math.ceil(sum(sizes.values()) / target_bytes)
-    n_tasks = max(all_files, spark.sparkContext.defaultParallelism)
-    split = [(p, n) for p, size in sizes.items() if (n := math.ceil(size / target_bytes)) > 1]
-    if not split:
-        return df.repartition(n_tasks, *by)
+    if sum(sizes.values()) <= target_bytes:
+        return df.repartition(spark.sparkContext.defaultParallelism, *by)
+    n_files = [math.ceil(size / target_bytes) for size in sizes.values()]
+    # Tasks are numbered, not hashed: a collision would put the rows of two files into one.
+    first_tasks = accumulate(n_files[:-1], initial=0)
+    plan = local_frame(
+        spark,
+        list(zip(sizes, first_tasks, n_files, strict=True)),
+        "_partition array<string>, _first_task int, _n_files int",
+    )
     rows = df.withColumns({"_partition": partition_of(by), "_token": row_token(df)})
-    plan = local_frame(spark, split, "_partition array<string>, _n_files bigint")
-    # Consecutive task numbers: hashing the file number could put two files' rows in one task.
-    file_no = F.pmod("_token", F.coalesce("_n_files", F.lit(1)))
-    task = F.pmod(F.hash("_partition") + file_no, F.lit(n_tasks)).cast("int")
+    task = F.col("_first_task") + F.pmod("_token", "_n_files").cast("int")
     planned = broadcast_join(rows, plan, ["_partition"])
-    return planned.repartitionById(n_tasks, task).select(df.columns)
+    return planned.repartitionById(sum(n_files), task).select(df.columns)

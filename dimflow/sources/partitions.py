@@ -96,11 +96,11 @@ def in_partitions(by: Sequence[str], partitions: Collection[Partition]) -> Colum
     return F.array_contains(listed, partition_of(by))
 
 
-def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str]) -> None:
-    """Replace exactly the partitions for which ``df`` has rows, in a table name or a folder.
+def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str]) -> set[Partition]:
+    """Replace exactly the partitions for which ``df`` has rows, and return them.
 
-    The session's ``partitionOverwriteMode`` plays no part. Left at its default, that setting
-    makes a plain overwrite wipe the whole table.
+    ``target`` is a table name or a folder. The session's ``partitionOverwriteMode`` plays no part;
+    left at its default, that setting makes a plain overwrite wipe the whole table.
     """
     spark = df.sparkSession
     _require_partitioned(spark, target, by)
@@ -108,9 +108,10 @@ def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str]) -> None:
         writer = by_partition(df, by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(target, mode="overwrite", partitionBy=list(by))
     elif describe_table(spark, target).is_parquet:
-        replace_partitions(by_partition(df, by), target)
+        return replace_partitions(by_partition(df, by), target)
     else:
         df.writeTo(target).overwritePartitions()
+    return partitions_of(df, by)
 
 
 def guarded_overwrite(
@@ -132,8 +133,10 @@ def guarded_overwrite(
     overwrite_partitions(df, target, by)
 
 
-def replace_partitions(df: DataFrame, table: str, scope: Collection[Partition] = ()) -> None:
-    """Write ``df`` to a new folder and point the partitions that it has rows for at it.
+def replace_partitions(
+    df: DataFrame, table: str, scope: Collection[Partition] = ()
+) -> set[Partition]:
+    """Write ``df`` to a new folder, point its partitions at that, and return them.
 
     Partitions in ``scope`` that get no rows are dropped from the catalog. ``df`` may read the
     table, and is written as it is distributed. Each partition switches in one step, so a stop
@@ -146,17 +149,20 @@ def replace_partitions(df: DataFrame, table: str, scope: Collection[Partition] =
         raise ValueError(f"{table} is not a partitioned Parquet table")
     folder = stage_files(conform(df, table), table, by)
     written = partition_folders(spark, folder, by)
-    emptied = set(scope) - set(written)
-    if emptied and (emptied := emptied & stored_partitions(spark, table, by)):
+    emptied = stored_partitions(spark, table, by).intersection(scope) - written.keys()
+    if emptied:
         _require_external(spark, table)
     publish_partitions(spark, table, by, written)
     drop_partitions(spark, table, by, emptied)
+    return set(written)
 
 
 def rewrite_partitions(table: str, added: DataFrame, removed: DataFrame, on: Sequence[str]) -> None:
     """Apply row changes to a partitioned table, rewriting only partitions that gain or lose rows.
 
-    ``removed`` holds the partition columns and the columns ``on`` of the rows to take out.
+    ``removed`` holds the partition columns and the columns ``on`` of the rows to take out. After
+    a stop, a row that was moving may be in both partitions or in neither; deriving the changes
+    again from the table as it then stands completes the work.
     """
     spark = added.sparkSession
     by = describe_table(spark, table).partition_by

@@ -1,4 +1,4 @@
-"""Reading, replacing and appending to whole tables.
+"""Reading tables, and replacing them as a whole.
 
 Overwriting Parquet in place deletes the old files first, so a stop loses the table and a job
 cannot read what it replaces. These writers put the new rows in a new folder and then point the
@@ -42,7 +42,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a table as the catalog has it now, even if another session has just replaced it."""
-    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(_outgoing(table)):
+    if _is_between_names(spark, table):
         table = _outgoing(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -86,6 +86,7 @@ def overwrite_table(
         check: Runs on the new rows before they become visible; it rejects them by raising.
     """
     spark = df.sparkSession
+    undo_interrupted_swap(spark, table)
     existing = describe_table(spark, table)
     if existing and not replace_schema and dict(df.dtypes) != dict(spark.table(table).dtypes):
         raise SchemaMismatch(f"{table} has {spark.table(table).dtypes}, not {df.dtypes}")
@@ -153,5 +154,15 @@ def publish_folder(
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(_outgoing(table))}")
 
 
+def undo_interrupted_swap(spark: SparkSession, table: str) -> None:
+    """Give a table its name back if a job stopped while another table was taking it over."""
+    if _is_between_names(spark, table):
+        alter_table(spark, _outgoing(table), f"RENAME TO {sql_name(table)}")
+
+
+def _is_between_names(spark: SparkSession, table: str) -> bool:
+    return not spark.catalog.tableExists(table) and spark.catalog.tableExists(_outgoing(table))
+
+
 def _outgoing(table: str) -> str:
     return f"{table}__outgoing"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
 from dimflow.session import shared
-from dimflow.sources.append import append_table, finish_append
+from dimflow.sources.append import append_table, open_for_update
 from dimflow.sources.catalog import table_property
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
 from dimflow.sources.layout import compact
@@ -39,11 +39,11 @@ def stream_ingest(
     Each append records its batch number on the table, by which a replayed batch is recognised.
     """
     ensure_table(stream.sparkSession, table, stream.schema, partition_by)
+    open_for_update(stream.sparkSession, table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if table_property(spark, table, _LAST_BATCH) == str(batch_id):
-            finish_append(spark, table)
             return
         rows = by_partition(batch, partition_by)
         written = append_table(rows, table, record={_LAST_BATCH: str(batch_id)})

@@ -13,11 +13,13 @@ from dimflow.functions.dates import hour_start, seconds_between
 from dimflow.functions.rows import all_present
 from dimflow.operators.dedup import union_by_name
 from dimflow.operators.profiling import dominant_keys
+from dimflow.sources.partitions import rewrite_partitions
 from dimflow.sources.tables import ensure_table, overwrite_table, scan_table
 from dimflow.streaming.keyed_table import KeyedTable
 from dimflow.streaming.runner import FIVE_MINUTES, run_micro_batches
 
 HOUR = "hour_start"
+OPENED = "opened_month"
 
 
 def monitor_hot_keys(
@@ -35,6 +37,7 @@ def monitor_hot_keys(
 
     Counts per hour and key are kept in ``<table>_counts``. The alerts of every hour that a batch
     touches are derived again, so one that was raised on an incomplete hour is later withdrawn.
+    An hour has at most ``1 / min_share`` alerts, so their table is small enough to replace.
     """
     spark = stream.sparkSession
     one = F.lit(1).cast("bigint").alias("n_rows")
@@ -49,7 +52,9 @@ def monitor_hot_keys(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         hours = counts.add(batch, batch_id).select(HOUR).distinct()
-        _replace_rows(table, hours, alerts(counts.rows_after(batch_id, like=hours)))
+        other_hours = scan_table(batch.sparkSession, table).join(hours, HOUR, "left_anti")
+        renewed = alerts(counts.rows_after(batch_id, like=hours))
+        overwrite_table(renewed.unionByName(other_hours), table)
 
     return run_micro_batches(arrivals, load, counts.changes, checkpoint, interval)
 
@@ -71,7 +76,8 @@ def track_open_items(
     ``item_state`` is ``unbooked`` (no match yet), ``unknown`` (a match without an item) or
     ``late`` (first matched more than the limit after it was first received). An item leaves the
     list when a timely match arrives, however long that takes to reach the stream. Each key's two
-    earliest times are kept in ``<table>_times``; repeats are never paired with each other.
+    earliest times are kept in ``<table>_times``; repeats are never paired with each other. The
+    list is partitioned by ``opened_month``, so a batch rewrites only the months that it touches.
     """
     spark = items.sparkSession
     first_received, first_booked = f"first_{received_at}", f"first_{booked_at}"
@@ -86,22 +92,18 @@ def track_open_items(
     )
 
     def open_items(rows: DataFrame) -> DataFrame:
+        opened = F.trunc(F.to_date(F.least(first_received, first_booked)), "month")
         return rows.where(state.isNotNull()).select(
-            *keys, state.alias("item_state"), first_received, first_booked
+            *keys, state.alias("item_state"), first_received, first_booked, opened.alias(OPENED)
         )
 
     times = KeyedTable(f"{table}_times", keys)
     times.create(spark, events.schema)
-    ensure_table(spark, table, open_items(events).schema)
+    ensure_table(spark, table, open_items(events).schema, [OPENED])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         touched = times.keep_least(batch, batch_id)
-        _replace_rows(table, touched.select(*keys), open_items(touched))
+        outdated = scan_table(batch.sparkSession, table).join(touched, list(keys), "left_semi")
+        rewrite_partitions(table, open_items(touched), outdated, on=keys)
 
     return run_micro_batches(events, load, times.changes, checkpoint, interval)
-
-
-def _replace_rows(table: str, outdated: DataFrame, rows: DataFrame) -> None:
-    """Replace the rows of a list that match ``outdated`` by ``rows``."""
-    kept = scan_table(rows.sparkSession, table).join(outdated, outdated.columns, "left_anti")
-    overwrite_table(rows.unionByName(kept), table)

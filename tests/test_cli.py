@@ -2,6 +2,7 @@
 
 import shlex
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -85,3 +86,17 @@ def test_upkeep_commands(spark, warehouse, small_tables, tmp_path, run, capsys):
 def test_a_query_can_be_shown(run, capsys):
     run("query dimension_growth --data-dir {data}")
     assert "total_bytes" in capsys.readouterr().out
+
+
+def test_the_layered_report_is_written_under_its_output_root(spark, warehouse, tmp_path, run):
+    run(
+        "layered-report --postings {data}/postings.parquet --dimension {data}/dim_customer.parquet "
+        "--database {db}_layers --output-root {tmp}/layers"
+    )
+    files = table_files(spark, f"{warehouse.database}_layers.gold")
+    assert files and all(local_path(file).is_relative_to(tmp_path / "layers") for file in files)
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in catalogue] == []

@@ -213,4 +213,4 @@ def test_a_timely_match_clears_an_open_item(spark, inbox, table, checkpoint, run
     items.deliver((3, at(5)))
     matches.deliver((1, at(2)), (2, at(2, 1)))
     run_and_replay(job)
-    assert table_rows(spark, table) == bag((2, "late", at(1), at(2, 1)))
+    assert table_rows(spark, table) == bag((2, "late", at(1), at(2, 1), jan(1)))

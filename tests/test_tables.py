@@ -107,6 +107,13 @@ def test_only_the_partitions_with_new_rows_are_overwritten(spark, frame, partiti
     assert untouched and untouched <= set(scan(spark, partitioned).inputFiles())
 
 
+def test_a_partition_filter_prunes_the_other_files(frame, table):
+    stored = overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
+    chosen = stored.where(partitions.in_partitions(["part"], [("it's a/b",), (None,)]))
+    assert rows(chosen) == bag(*STORED[2:4])
+    assert len(chosen.inputFiles()) == 2
+
+
 def test_the_guard_counts_replaced_partitions_not_new_ones(spark, frame, warehouse, partitioned):
     files = file_states(warehouse.root)
     with pytest.raises(OverwriteRefused, match="2 of 5"):
