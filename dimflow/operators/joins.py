@@ -20,7 +20,7 @@ from dimflow.operators.salting import (
     HotKeys,
     every_salt,
 )
-from dimflow.operators.sizing import fits_broadcast
+from dimflow.operators.sizing import BROADCAST_LIMIT_BYTES, fits_broadcast
 
 # Salting copies dimension rows, so a join that preserves unmatched ones would repeat them.
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -52,7 +52,7 @@ def broadcast_join(
     dim: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    limit_bytes: int | None = None,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Copy a small ``dim`` to every executor and leave the facts where they are.
 

@@ -10,6 +10,7 @@ from dimflow.functions.rows import row_token
 
 KIB = 1024
 MIB = 1024 * KIB
+BROADCAST_LIMIT_BYTES = 10 * MIB
 
 _SMALLEST_USEFUL_TASK_BYTES = 64 * KIB
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.functions.rows import row_bytes
 from dimflow.operators import history_trends
-from dimflow.operators.sizing import MIB
+from dimflow.operators.sizing import BROADCAST_LIMIT_BYTES
 from dimflow.queries.bank import CUSTOMER, REPORTING_DATE, read_table
 
 # An 8-byte account, two 4-byte dates and a one-letter flag.
@@ -42,7 +42,9 @@ def history_change_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.withColumnRenamed("members_before", "accounts_before")
 
 
-def dimension_growth(spark: SparkSession, data_dir: str, limit_bytes: int = 10 * MIB) -> DataFrame:
+def dimension_growth(
+    spark: SparkSession, data_dir: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """The dimension's cumulative size by month, against the broadcast limit."""
     dim = read_table(spark, data_dir, "dim_customer")
     size = row_bytes(_FIXED_ROW_BYTES, ["customer_name", "city", "segment"])

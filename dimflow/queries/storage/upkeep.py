@@ -16,7 +16,7 @@ from dimflow.plans.fact_tables import merge_revisions, migrate
 from dimflow.queries.bank import POSTING, copy_table, current_postings, read_table
 from dimflow.session import local_frame
 from dimflow.sources.catalog import Warehouse
-from dimflow.sources.layout import compact, partition_sizes, write_distributed, write_even_slices
+from dimflow.sources.layout import compact, partition_sizes, write_even_slices
 from dimflow.sources.partitions import (
     OverwriteRefused,
     guarded_overwrite,
@@ -24,7 +24,7 @@ from dimflow.sources.partitions import (
     overwrite_partitions,
     partitions_of,
 )
-from dimflow.sources.tables import overwrite_table, scan_table
+from dimflow.sources.tables import overwrite_table, scan_table, write_distributed
 
 BY_DAY = (POSTING.day,)
 

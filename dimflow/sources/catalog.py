@@ -71,9 +71,10 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo | None:
         return None
     sections = describe(spark, sql_name(table))
     details = sections["# Detailed Table Information"]
+    is_partitioned = "# Partition Information" in sections
     return TableInfo(
         location=details.get("Location", ""),
-        partition_by=tuple(sections.get("# col_name", ())),
+        partition_by=tuple(sections["# col_name"] if is_partitioned else ()),
         provider=details.get("Provider", ""),
         is_external=details.get("Type") == "EXTERNAL",
     )
@@ -91,6 +92,12 @@ def describe(spark: SparkSession, subject: str) -> dict[str, dict[str, str]]:
     return sections
 
 
+def require_external(spark: SparkSession, table: str) -> None:
+    """Fail for a managed table, whose files Spark deletes when it or a partition is dropped."""
+    if not describe_table(spark, table).is_external:
+        raise ValueError(f"{table} is a managed table; this change would delete its files")
+
+
 def register_table(
     spark: SparkSession, table: str, location: str, schema: Schema, partition_by: Sequence[str] = ()
 ) -> None:

@@ -17,7 +17,7 @@ from dimflow.session import local_frame
 from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import Partition, in_partitions, partition_of, replace_partitions
-from dimflow.sources.tables import Check, publish_folder, read_staged, scan_table, stage_files
+from dimflow.sources.tables import Check, scan_table, write_distributed
 
 
 def stored_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,18 +102,6 @@ def write_even_slices(df: DataFrame, table: str, n_slices: int) -> DataFrame:
     return write_distributed(sliced, table, ["slice_no"])
 
 
-def write_distributed(
-    df: DataFrame, table: str, by: Sequence[str], check: Check | None = None
-) -> DataFrame:
-    """Replace a partitioned table without a shuffle: a file per task and partition of ``df``."""
-    spark = df.sparkSession
-    folder = stage_files(df, table, by)
-    if check:
-        check(read_staged(df, folder))
-    publish_folder(spark, table, folder, df.schema, by)
-    return scan_table(spark, table)
-
-
 def _resize_partitions(
     spark: SparkSession,
     table: str,

@@ -22,6 +22,7 @@ from dimflow.sources.catalog import (
     describe,
     describe_table,
     new_data_folder,
+    require_external,
     sql_column,
     sql_name,
     sql_text,
@@ -151,7 +152,7 @@ def replace_partitions(
     written = partition_folders(spark, folder, by)
     emptied = stored_partitions(spark, table, by).intersection(scope) - written.keys()
     if emptied:
-        _require_external(spark, table)
+        require_external(spark, table)
     publish_partitions(spark, table, by, written)
     drop_partitions(spark, table, by, emptied)
     return set(written)
@@ -224,7 +225,7 @@ def drop_partitions(
 ) -> None:
     """Take partitions of an external table out of the catalog; their files stay."""
     if partitions:
-        _require_external(spark, table)
+        require_external(spark, table)
         _disown_stray_files(spark, table)
         alter_table(spark, table, "DROP IF EXISTS " + ", ".join(_spec(by, p) for p in partitions))
 
@@ -240,11 +241,6 @@ def _disown_stray_files(spark: SparkSession, table: str) -> None:
     alter_table(spark, table, f"SET LOCATION {sql_text(home)}")
 
 
-def _require_external(spark: SparkSession, table: str) -> None:
-    if not describe_table(spark, table).is_external:
-        raise ValueError(f"{table} is a managed table; dropping a partition would delete its files")
-
-
 def _require_partitioned(spark: SparkSession, target: str, by: Sequence[str]) -> None:
     if is_path(target):
         is_partitioned = bool(partition_folders(spark, target, by))

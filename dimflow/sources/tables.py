@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.schema import Schema, SchemaMismatch, column_types
 from dimflow.sources.catalog import (
@@ -18,6 +19,7 @@ from dimflow.sources.catalog import (
     describe_table,
     new_data_folder,
     register_table,
+    require_external,
     sql_columns,
     sql_name,
     sql_text,
@@ -88,23 +90,35 @@ def overwrite_table(
     spark = df.sparkSession
     undo_interrupted_swap(spark, table)
     existing = describe_table(spark, table)
-    if existing and not replace_schema and dict(df.dtypes) != dict(spark.table(table).dtypes):
+    changes_schema = existing and dict(df.dtypes) != dict(spark.table(table).dtypes)
+    if changes_schema and not replace_schema:
         raise SchemaMismatch(f"{table} has {spark.table(table).dtypes}, not {df.dtypes}")
     if partition_by is None:
         partition_by = existing.partition_by if existing else ()
     rows = by_partition(df, partition_by) if partition_by else df
     if max_tasks:
         rows = rows.coalesce(max_tasks)
-    if existing and not existing.is_parquet:
-        if check:
-            check(rows)
+    if not existing or existing.is_parquet:
+        return write_distributed(rows, table, partition_by, check)
+    if check:
+        check(rows)
+    if changes_schema or tuple(partition_by) != existing.partition_by:
         writer = rows.writeTo(table).using(existing.provider)
         (writer.partitionedBy(*partition_by) if partition_by else writer).replace()
     else:
-        folder = stage_files(rows, table, partition_by)
-        if check:
-            check(read_staged(df, folder))
-        publish_folder(spark, table, folder, df.schema, partition_by)
+        rows.writeTo(table).overwrite(F.lit(True))
+    return scan_table(spark, table)
+
+
+def write_distributed(
+    df: DataFrame, table: str, partition_by: Sequence[str], check: Check | None = None
+) -> DataFrame:
+    """Replace a Parquet table without a shuffle: one file per task and partition of ``df``."""
+    spark = df.sparkSession
+    folder = stage_files(df, table, partition_by)
+    if check:
+        check(read_staged(df, folder))
+    publish_folder(spark, table, folder, df.schema, partition_by)
     return scan_table(spark, table)
 
 
@@ -142,16 +156,16 @@ def publish_folder(
             return
     # No one statement changes column types or all partitions, so a new table takes over the name.
     # If the job stops between the two renames, scan_table reads the outgoing table.
-    if existing and not existing.is_external:
-        raise ValueError(f"{table} is a managed table; redefining it would delete its files")
+    if existing:
+        require_external(spark, table)
     incoming = f"{table}__incoming"
-    spark.sql(f"DROP TABLE IF EXISTS {sql_name(incoming)}")
+    _unregister(spark, incoming)
     register_table(spark, incoming, folder, schema, partition_by)
     if existing:
-        spark.sql(f"DROP TABLE IF EXISTS {sql_name(_outgoing(table))}")
+        _unregister(spark, _outgoing(table))
         alter_table(spark, table, f"RENAME TO {sql_name(_outgoing(table))}")
     alter_table(spark, incoming, f"RENAME TO {sql_name(table)}")
-    spark.sql(f"DROP TABLE IF EXISTS {sql_name(_outgoing(table))}")
+    _unregister(spark, _outgoing(table))
 
 
 def undo_interrupted_swap(spark: SparkSession, table: str) -> None:
@@ -160,6 +174,12 @@ def undo_interrupted_swap(spark: SparkSession, table: str) -> None:
         alter_table(spark, _outgoing(table), f"RENAME TO {sql_name(table)}")
 
 
+def _unregister(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table):
+        require_external(spark, table)
+        spark.sql(f"DROP TABLE {sql_name(table)}")
+
+
 def _is_between_names(spark: SparkSession, table: str) -> bool:
     return not spark.catalog.tableExists(table) and spark.catalog.tableExists(_outgoing(table))
 

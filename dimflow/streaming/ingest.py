@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
-from dimflow.session import shared
+from dimflow.session import session_settings, shared
 from dimflow.sources.append import append_table, open_for_update
 from dimflow.sources.catalog import table_property
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
@@ -21,6 +21,7 @@ from dimflow.sources.tables import by_partition, ensure_table
 from dimflow.streaming.runner import BATCH_ID, FIVE_MINUTES, run_micro_batches
 
 _LAST_BATCH = "dimflow.last_batch"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_ingest(
@@ -76,4 +77,6 @@ def stream_csv_files(
             landed = batch.where(F.isnull(MALFORMED)).drop(MALFORMED)
             write_partition(landed.hint("rebalance"), table, BATCH_ID, batch_id)
 
-    return run_micro_batches(records, load, table, checkpoint, interval)
+    # Spark looks up a batch's files with one task each, which costs more than reading small ones.
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return run_micro_batches(records, load, table, checkpoint, interval)

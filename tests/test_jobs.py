@@ -25,10 +25,10 @@ from dimflow.plans.reports import write_reports
 from dimflow.plans.run_forecast import fit_duration_model, predict_durations
 from dimflow.schema import SchemaMismatch
 from dimflow.session import run_together
-from dimflow.sources import append, layout, partitions, tables
+from dimflow.sources import append, partitions, tables
 from dimflow.sources.catalog import describe_table, table_property
 from dimflow.sources.quarantine import quarantine_table
-from dimflow.sources.tables import overwrite_table
+from dimflow.sources.tables import overwrite_table, stage_files
 from tests.support import (
     OPEN,
     bag,
@@ -219,10 +219,10 @@ def test_a_fact_merge_stopped_between_partitions_is_completed(spark, frame, stor
 
 def test_a_migration_that_loses_a_row_is_not_published(spark, frame, warehouse):
     def lossy(df, *args):
-        return tables.stage_files(df.where("fact_id > 1"), *args)
+        return stage_files(df.where("fact_id > 1"), *args)
 
     source = frame(FACT, (1, 0, 1, 0, jan(1)), (2, 0, 1, 20, jan(1)))
-    with mock.patch.object(layout, "stage_files", lossy), pytest.raises(ReconciliationError):
+    with mock.patch.object(tables, "stage_files", lossy), pytest.raises(ReconciliationError):
         migrate(spark, source, warehouse.table("facts"), ["day"], ["cents"])
     assert not spark.catalog.tableExists(warehouse.table("facts"))
 

@@ -1,4 +1,10 @@
-"""Every query whose result SQL can state, compared with DuckDB's answer."""
+"""Every query whose result SQL can state, compared with DuckDB's answer.
+
+The awkward tables are queried with broadcasts switched off, so that they take the plans meant for
+large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,14 +14,30 @@ from tests.support import assert_matches_sql, plan_of
 STATED = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), small_tables, expected_sql(query))
-
-
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_awkward_tables_by_the_plans_for_large_data(spark, awkward_tables, nothing_is_small, query):
-    result = query(spark, awkward_tables)
+def compare(query, spark, data_dir):
+    result = query(spark, data_dir)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan_of(result)
-    assert_matches_sql(result, awkward_tables, expected_sql(query))
+    assert_matches_sql(result, data_dir, expected_sql(query))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_tables, awkward_tables):
+    """The selected comparisons, started a few at a time since each one barely uses a core."""
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = {"sample": (spark, small_tables), "awkward": (no_broadcasts, awkward_tables)}
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, STATED[case[1]], *inputs[case[0]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -26,7 +26,7 @@ from tests.support import OPEN, jan, plan_of, rows
 KEYS = ["key"]
 JOINS = {
     "adaptive": joins.adaptive_join,
-    "broadcast": joins.broadcast_join,
+    "outgrown_broadcast": partial(joins.broadcast_join, limit_bytes=100),
     "shuffle": joins.shuffle_join,
     "salted": joins.salted_join,
     "hot_key": joins.hot_key_join,
@@ -86,7 +86,9 @@ def test_joins_that_preserve_the_dimension_are_refused(fact, dim, join):
 
 
 def test_a_broadcast_depends_on_the_size_found(fact, dim):
-    assert "hashpartitioning" not in plan_of(joins.broadcast_join(fact, dim, KEYS))
+    broadcast = joins.broadcast_join(fact, dim, KEYS)
+    assert "hashpartitioning" not in plan_of(broadcast)
+    assert rows(broadcast) == rows(fact.join(dim, KEYS, "left"))
     assert "SortMergeJoin" in plan_of(joins.broadcast_join(fact, dim, KEYS, limit_bytes=100))
     assert "SortMergeJoin" in plan_of(joins.shuffle_join(fact, dim, KEYS))
 

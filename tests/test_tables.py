@@ -1,6 +1,7 @@
 """Writing tables and partitions: what is replaced, what is left alone, and what a stop leaves."""
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(root)
 
 
+def test_only_a_single_machine_may_lack_a_checkpoint_folder():
+    spark = mock.Mock(**{"conf.get.return_value": None})
+    spark.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "job")
+
+
 def test_a_database_is_not_silently_used_at_another_place(spark, warehouse):
     assert Warehouse.open(spark, warehouse.database, warehouse.root) == warehouse
     with pytest.raises(ValueError, match="already exists"):
@@ -157,7 +165,7 @@ def test_each_load_keeps_its_own_rejects(spark, frame, table):
 def test_compaction_rewrites_only_crowded_partitions_and_survives_a_stop(spark, table):
     part = F.expr("CASE WHEN id < 3 THEN 'tidy' WHEN id % 2 = 0 THEN 'crowded' END")
     fragmented = spark.range(0, 400, 1, 12).withColumn("part", part)
-    layout.write_distributed(fragmented, table, ["part"])
+    tables.write_distributed(fragmented, table, ["part"])
     tidy = {name for name in table_files(spark, table) if "tidy" in name}
     with stopping_at(partitions, "alter_table", call=2):
         layout.compact(spark, table, min_files=10)
