@@ -44,10 +44,9 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
     key always does, because either would leave a member with several active versions.
     """
     latest = latest_per_key(df, keys, order_by, _n_rows=F.count("*"))
-    key_text = F.to_json(F.struct(*keys))
     is_sound = F.when(~all_present(keys), F.raise_error("the batch has a row with a null key"))
     if not order_by:
-        message = F.concat(F.lit("the batch repeats key "), key_text)
+        message = F.concat(F.lit("the batch repeats key "), F.to_json(F.struct(*keys)))
         is_sound = is_sound.when(F.col("_n_rows") > 1, F.raise_error(message))
     return latest.where(is_sound.otherwise(True)).drop("_n_rows")
 

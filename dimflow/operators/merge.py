@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.functions.rows import all_present
 from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.joins import adaptive_join
 
@@ -37,15 +36,14 @@ def merge_update(
     Assignments reach the matching source row as ``source.<column>``. Rows that fail the
     condition bypass the join and are never shuffled. The row count does not change.
     """
-    eligible = condition & all_present(keys)
     matches = source.select(*keys, F.struct(*source.columns).alias("source"))
-    updated = adaptive_join(target.where(eligible), matches, keys).withColumns(
+    updated = adaptive_join(target.where(condition), matches, keys).withColumns(
         {
             name: F.when(F.isnotnull("source"), value).otherwise(F.col(name))
             for name, value in assignments.items()
         }
     )
-    return target.where(~eligible.eqNullSafe(True)).unionByName(updated.drop("source"))
+    return target.where(~condition.eqNullSafe(True)).unionByName(updated.drop("source"))
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -124,10 +124,11 @@ def next_versions(
     *,
     order_by: Sequence[str] = (),
     new_columns: Sequence[str] = (),
+    add_new_keys: bool = True,
 ) -> DataFrame:
     """The open versions that a batch brings, one for each new or changed member."""
     records = batch_records(batch, active, spec, order_by, new_columns)
-    return open_versions(pending_records(records, active, spec), spec, load_date)
+    return open_versions(pending_records(records, active, spec, add_new_keys), spec, load_date)
 
 
 def replace_in_snapshot(snapshot: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ from dimflow.sources.catalog import describe_table
 from dimflow.sources.partitions import rewrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
-from dimflow.spec import ACTIVE, DimensionSpec
+from dimflow.spec import ACTIVE, INACTIVE, DimensionSpec
 
+# Reports open every file of the snapshot, so it is written as at most this many.
 SNAPSHOT_MAX_FILES = 200
 
 
@@ -64,25 +64,45 @@ def store_merge(
 ) -> None:
     """Merge an accepted batch into a stored dimension, committing expiry and insert together.
 
-    Partition a large dimension by its flag. The load then replaces only the active partition and
-    appends the rows that it closes; past versions are neither read nor rewritten. Any other
-    layout, and a load that widens the table, is rewritten as a whole.
+    Partition a large Parquet dimension by its flag. The load then replaces only the active
+    partition and appends the rows that it closes; past versions are neither read nor rewritten.
+    A table in a transactional format gets one ``MERGE``. Anything else, and a load that widens
+    the table, is rewritten as a whole.
     """
     spark = batch.sparkSession
-    merge = partial(
-        scd2.scd2_merge,
-        batch=batch,
-        spec=spec,
-        load_date=load_date,
-        order_by=order_by,
-        new_columns=new_columns,
-        add_new_keys=add_new_keys,
-    )
     dim, info = open_for_update(spark, table), describe_table(spark, table)
+    active = active_rows(dim, spec)
+    options = {"order_by": order_by, "new_columns": new_columns, "add_new_keys": add_new_keys}
     if info.is_parquet and info.partition_by == (spec.flag,) and not new_columns:
-        append_table(merge(active_rows(dim, spec)), table, replacing=[(ACTIVE,)])
+        merged = scd2.scd2_merge(active, batch, spec, load_date, **options)
+        append_table(merged, table, replacing=[(ACTIVE,)])
+    elif not info.is_parquet and not spec.strict_dates and not new_columns:
+        versions = scd2.next_versions(active, batch, spec, load_date, **options)
+        merge_into(materialize(versions), table, spec, load_date)
     else:
-        overwrite_table(merge(dim), table, replace_schema=bool(new_columns))
+        merged = scd2.scd2_merge(dim, batch, spec, load_date, **options)
+        overwrite_table(merged, table, replace_schema=bool(new_columns))
+
+
+def merge_into(versions: DataFrame, table: str, spec: DimensionSpec, load_date: date) -> None:
+    """Put new versions in force with a single ``MERGE``, in a format that supports it.
+
+    One source row can update or insert but not both, so each version is offered twice: once to
+    close its member's active rows, and once, matching nothing, to be inserted.
+    """
+    target = table.rpartition(".")[2]
+    matches = F.col("source._closes") & (F.col(f"{target}.{spec.flag}") == ACTIVE)
+    for key in spec.keys:
+        matches &= F.col(f"{target}.{key}") == F.col(f"source.{key}")
+    source = versions.withColumn("_closes", F.explode(F.lit([True, False]))).alias("source")
+    (
+        source.mergeInto(table, matches)
+        .whenMatched()
+        .update({spec.end: spec.end_before(F.lit(load_date)), spec.flag: F.lit(INACTIVE)})
+        .whenNotMatched(~F.col("source._closes"))
+        .insert({name: F.col(f"source.{name}") for name in versions.columns})
+        .merge()
+    )
 
 
 def append_only_load(

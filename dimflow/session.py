@@ -53,7 +53,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,4 +1,4 @@
-"""Appending to a table so that a stop leaves all of the rows or none.
+"""Appending to a table so that a stopped job, once restarted, has added each row once.
 
 Spark's own append to Parquet shows its files one by one, and picks up those that a killed job
 left half committed. Here the files are staged first. Noting their folder in a table property
@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimflow.sources.catalog import describe_table, set_table_properties, table_property
+from dimflow.sources.catalog import TableInfo, describe_table, set_table_properties, table_property
 from dimflow.sources.filesystem import move_data_files
 from dimflow.sources.partitions import (
     Partition,
@@ -54,8 +54,7 @@ def append_table(
     folder = stage_files(rows, table, info.partition_by)
     pending = json.dumps({"folder": folder, "replacing": list(replacing)})
     set_table_properties(spark, table, {**(record or {}), _PENDING: pending})
-    _finish_append(spark, table)
-    return set(partition_folders(spark, folder, info.partition_by) if info.partition_by else ())
+    return _publish(spark, table, info, folder, set(replacing))
 
 
 def open_for_update(spark: SparkSession, table: str) -> DataFrame:
@@ -67,24 +66,27 @@ def open_for_update(spark: SparkSession, table: str) -> DataFrame:
 
 def _finish_append(spark: SparkSession, table: str) -> None:
     """Complete an append that is decided but not yet wholly visible, if there is one."""
-    if not (noted := table_property(spark, table, _PENDING)):
-        return
-    pending, info = json.loads(noted), describe_table(spark, table)
-    if info.partition_by:
+    if noted := table_property(spark, table, _PENDING):
+        pending = json.loads(noted)
         replacing = set(map(tuple, pending["replacing"]))
-        _merge_into_partitions(spark, table, info.partition_by, pending["folder"], replacing)
+        _publish(spark, table, describe_table(spark, table), pending["folder"], replacing)
+
+
+def _publish(
+    spark: SparkSession, table: str, info: TableInfo, folder: str, replacing: set[Partition]
+) -> set[Partition]:
+    """Bring a staged folder into the table. Every step is harmless to repeat."""
+    by, staged = info.partition_by, {}
+    if by:
+        staged = partition_folders(spark, folder, by)
+        extended = (staged.keys() & stored_partitions(spark, table, by)) - replacing
+        for partition in extended:
+            destination = partition_location(spark, table, by, partition)
+            move_data_files(spark, staged[partition], destination)
+        publish_partitions(spark, table, by, {p: staged[p] for p in staged.keys() - extended})
+        drop_partitions(spark, table, by, replacing - staged.keys())
     else:
-        move_data_files(spark, pending["folder"], info.location)
+        move_data_files(spark, folder, info.location)
     set_table_properties(spark, table, {_PENDING: ""})
     spark.catalog.refreshTable(table)
-
-
-def _merge_into_partitions(
-    spark: SparkSession, table: str, by: tuple[str, ...], folder: str, replacing: set[Partition]
-) -> None:
-    staged = partition_folders(spark, folder, by)
-    extended = (staged.keys() & stored_partitions(spark, table, by)) - replacing
-    for partition in extended:
-        move_data_files(spark, staged[partition], partition_location(spark, table, by, partition))
-    publish_partitions(spark, table, by, {p: staged[p] for p in staged.keys() - extended})
-    drop_partitions(spark, table, by, replacing - staged.keys())
+    return set(staged)

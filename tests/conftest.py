@@ -23,7 +23,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = build_session(
         "dimflow tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -8,6 +8,7 @@ from unittest import mock
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 from dimflow.queries.bank import SCHEMAS, table_path
 from dimflow.sources.tables import scan_table
@@ -50,6 +51,19 @@ def file_states(folder):
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
 
 
+def failing_once(df):
+    """The same rows, from tasks whose first attempt dies after handing on part of them."""
+
+    def relay(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, len(batch) // 2)
+                raise RuntimeError("simulated loss of a task")
+            yield batch
+
+    return df.mapInArrow(relay, df.schema)
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

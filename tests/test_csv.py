@@ -17,10 +17,10 @@ from dimflow.sources.delimited import (
     scan_file_tree,
     write_delimited,
 )
-from dimflow.sources.file_tree import unpack_files
+from dimflow.sources.file_tree import unpack_files, write_files
 from dimflow.sources.quarantine import quarantine_table
 from tests.awkward_tables import csv_line
-from tests.support import bag, rows, table_rows
+from tests.support import bag, failing_once, rows, table_rows
 
 FIELDS = ["id", "name", "city"]
 FILES = {
@@ -74,6 +74,12 @@ def test_a_copy_into_its_own_source_is_refused(spark, source):
         copy_dataset(spark, CsvTree(source, FIELDS), f"{source}/copies", "unused")
 
 
+def test_a_retried_task_leaves_one_complete_file(spark, tmp_path):
+    pieces = spark.range(0, 100, 1, 1).selectExpr("'a.csv' AS path", "concat(id, ';') AS text")
+    assert write_files(failing_once(pieces), str(tmp_path)).collect() == [("a.csv", 100)]
+    assert (tmp_path / "a.csv").read_text() == "".join(f"{n};" for n in range(100))
+
+
 def test_files_cannot_be_written_outside_the_root(frame, tmp_path):
     with pytest.raises(Exception, match="not a plain relative path"):
         unpack_files(frame("path string, text string", ("../x", "")), str(tmp_path / "root"))

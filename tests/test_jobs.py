@@ -16,6 +16,7 @@ from dimflow.plans.controls import screen_batch, submit_released_days
 from dimflow.plans.dimension_loads import (
     append_only_load,
     correct_in_place,
+    merge_into,
     merge_load,
     snapshot_load,
     upsert_load,
@@ -88,6 +89,13 @@ def test_a_missing_column_fails_before_any_write(spark, warehouse, store, batch,
     assert file_states(warehouse.root) == files
 
 
+def test_the_merge_statement_resolves_and_only_the_format_refuses_it(frame, store):
+    with pytest.raises(Exception, match="does not support MERGE"):
+        merge_into(frame(DIM, *OPENED), store("dim", DIM, *OLD), SPEC, feb(25))
+    with pytest.raises(Exception, match="cannot be resolved"):
+        merge_into(frame(DIM, *OPENED), store("other", BATCH), SPEC, feb(25))
+
+
 def test_tracked_columns_cannot_be_corrected_in_place(spark, batch):
     with pytest.raises(ValueError, match="falsify"):
         correct_in_place(spark, batch, "dim", SPEC, feb(25), ["segment"])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dimflow import DimensionSpec
+from dimflow.functions.rows import row_token
 from dimflow.operators import joins, sketches
 from dimflow.operators.profiling import partition_skew_profile, recurring_hot_keys
 from dimflow.operators.running import (
@@ -85,6 +86,16 @@ def test_joins_that_preserve_the_dimension_are_refused(fact, dim, join):
         join(fact, dim, KEYS, "full")
 
 
+def test_a_row_gets_the_same_salt_however_it_is_read(spark, fact):
+    def tokens(df):
+        return rows(df.select("*", row_token(df)))
+
+    first_read = tokens(fact)
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        assert tokens(fact) == first_read
+    assert tokens(fact.distinct().repartition(3)) == tokens(fact.distinct().orderBy("amount"))
+
+
 def test_a_broadcast_depends_on_the_size_found(fact, dim):
     broadcast = joins.broadcast_join(fact, dim, KEYS)
     assert "hashpartitioning" not in plan_of(broadcast)

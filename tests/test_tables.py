@@ -15,7 +15,7 @@ from dimflow.sources.catalog import Warehouse, describe_table, superseded_folder
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless, quarantine_table
 from dimflow.sources.tables import overwrite_table, scan
-from tests.support import bag, file_states, rows, stopping_at, table_files, table_rows
+from tests.support import bag, failing_once, file_states, rows, stopping_at, table_files, table_rows
 
 SCHEMA = "id bigint, part string"
 STORED = [(1, "a"), (2, "a"), (3, "it's a/b"), (4, None), (5, "d"), (6, "e")]
@@ -105,6 +105,12 @@ def test_an_append_matches_columns_by_name(spark, frame, table, partition_by):
         append_table(frame("id bigint", (9,)), table)
 
 
+def test_retried_tasks_append_their_rows_once(spark, frame, table):
+    overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
+    append_table(failing_once(frame(SCHEMA, *STORED).coalesce(1)), table)
+    assert table_rows(spark, table) == bag(*STORED, *STORED)
+
+
 def test_only_the_partitions_with_new_rows_are_overwritten(spark, frame, partitioned):
     before = set(scan(spark, partitioned).inputFiles())
     untouched = {name for name in before if "part=a/" in name}
