@@ -113,7 +113,7 @@ def register_table(
 
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     """Read a table property, or return ``None`` if it is not set."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect()).get(key)
+    return _properties(spark, table).get(key)
 
 
 def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
@@ -146,17 +146,19 @@ def superseded_folders(
     """The folders of earlier writes from which the table no longer reads any file.
 
     The library deletes none of them; this list is for the storage's own retention process.
-    Folders begun within ``older_than`` are left out, as a running job may still be writing them.
+    Folders begun within ``older_than`` are left out, as a running job may still be writing them,
+    and so is one that a table property names, as it holds the rest of an unfinished append.
     """
     spark.catalog.refreshTable(table)
     paths = [describe_table(spark, table).location, *spark.table(table).inputFiles()]
     in_use = {level for path in paths for level in path.split("/")}
+    noted = " ".join(_properties(spark, table).values())
     newest = (datetime.now(timezone.utc) - older_than).strftime(_FOLDER_TIME)
     root = data_root(spark, table)
     return [
         f"{root}/{name}"
         for name in sorted(matching_folders(spark, root, "*"))
-        if name not in in_use and name.partition("-")[0] <= newest
+        if name not in in_use and name not in noted and name.partition("-")[0] <= newest
     ]
 
 
@@ -180,3 +182,7 @@ def sql_text(value: str | None) -> str:
     if value is None:
         return "NULL"
     return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.reconcile import ReconciliationError
 from dimflow.schema import SchemaMismatch
 from dimflow.session import materialize, scratch_folder, session_settings
-from dimflow.sources import layout, partitions, tables
+from dimflow.sources import append, layout, partitions, tables
 from dimflow.sources.append import append_table
 from dimflow.sources.catalog import Warehouse, describe_table, superseded_folders
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
@@ -105,6 +105,14 @@ def test_an_append_matches_columns_by_name(spark, frame, table, partition_by):
         append_table(frame("id bigint", (9,)), table)
 
 
+def test_the_folder_of_an_unfinished_append_is_not_superseded(spark, frame, table):
+    overwrite_table(frame(SCHEMA, *STORED), table)
+    with stopping_at(append, "move_data_files"):
+        append_table(frame(SCHEMA, (9, "z")), table)
+    assert superseded_folders(spark, table, older_than=timedelta(0)) == []
+    assert rows(append.open_for_update(spark, table)) == bag(*STORED, (9, "z"))
+
+
 def test_retried_tasks_append_their_rows_once(spark, frame, table):
     overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
     append_table(failing_once(frame(SCHEMA, *STORED).coalesce(1)), table)
