@@ -11,10 +11,9 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -23,14 +22,12 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.sizing import spread_if_small
 from dimflow.session import local_frame
-from dimflow.sources.filesystem import matching_folders, qualify
+from dimflow.sources.filesystem import arrow_opener, matching_folders, qualify
 
 FILE_PATH = "file_path"
 
 Batches = Iterator[pa.RecordBatch]
 
-# Hadoop's names for the URI schemes that Arrow calls something else.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 _ROWS_PER_BATCH = 10_000
 
 
@@ -76,7 +73,7 @@ def write_files(pieces: DataFrame, root: str, header: str = "") -> DataFrame:
 
     Nothing is written until the result, ``file_path`` and ``n_pieces``, is consumed.
     """
-    open_root = _root_opener(pieces.sparkSession, root)
+    open_root = arrow_opener(pieces.sparkSession, root)
 
     def write_partition(batches: Batches) -> Batches:
         filesystem, base = open_root()
@@ -113,7 +110,7 @@ def unpack_files(files: DataFrame, root: str) -> int:
 
 def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder, an entry without a size, by what it holds."""
-    open_root = _root_opener(entries.sparkSession, root)
+    open_root = arrow_opener(entries.sparkSession, root)
     schema = pa.schema({FILE_PATH: pa.string(), "size_bytes": pa.int64()})
 
     def expand(batches: Batches) -> Iterator[dict]:
@@ -135,14 +132,6 @@ def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame
     return entries.mapInArrow(list_partition, f"{FILE_PATH} string, size_bytes bigint")
 
 
-def _root_opener(spark: SparkSession, root: str) -> Callable[[], tuple[arrow_fs.FileSystem, str]]:
-    """Translate a Hadoop URI, whose path is not percent-encoded, for Arrow."""
-    parts = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualify(spark, root), re.DOTALL)
-    scheme, authority, path = parts.groups("")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
-    return lambda: arrow_fs.FileSystem.from_uri(uri)
-
-
 def _glob_pattern(glob: str) -> str:
     """A file name wildcard, in which only ``*`` and ``?`` are special, as a regular expression."""
     if set(glob) & set("/\\[]{}"):

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the URI schemes that Arrow calls something else.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 def is_path(target: str) -> bool:
     """Tell a path or URI from a table name, which never holds a slash."""
@@ -52,6 +58,14 @@ def move_data_files(spark: SparkSession, staged: str, destination: str) -> None:
             raise OSError(f"could not move {file.toString()} to {destination}")
 
 
+def arrow_opener(spark: SparkSession, root: str) -> Callable[[], tuple[arrow_fs.FileSystem, str]]:
+    """A function with which a task gets Arrow's file system for ``root``, and the path in it."""
+    parts = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualify(spark, root), re.DOTALL)
+    scheme, authority, path = parts.groups("")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+    return lambda: arrow_fs.FileSystem.from_uri(uri)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
