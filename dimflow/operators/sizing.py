@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
-from dimflow.functions.rows import row_token
-
 KIB = 1024
 MIB = 1024 * KIB
 BROADCAST_LIMIT_BYTES = 10 * MIB
 
-_SMALLEST_USEFUL_TASK_BYTES = 64 * KIB
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which starts from file sizes and runs no job."""
@@ -28,12 +22,10 @@ def fits_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
     return estimated_bytes(df) <= limit_bytes
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal a small input over the cores, ahead of work that costs far more than reading it.
-
-    Spark scans a few well-compressed megabytes in one task. Larger inputs are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    n_tasks = min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES))
-    return df.repartition(n_tasks, row_token(df)) if n_tasks > 1 and size < cores * 4 * MIB else df
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of a scan, also of a partitioned table, for which the optimizer has no estimate."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    if any(scan.getClass().getSimpleName() != "FileSourceScanExec" for scan in scans):
+        return estimated_bytes(df)
+    return min(estimated_bytes(df), sum(s.selectedPartitions().totalFileSize() for s in scans))

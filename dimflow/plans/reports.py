@@ -55,18 +55,18 @@ def measure_load(
     ``is_new_version`` marks the rows that the load is there to add. What it wrote for each of
     them, ``rows_per_version`` and ``bytes_per_version``, is its write amplification.
     """
-    before = scan_table(spark, table)
-    old_files = materialize(stored_files(before))
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    old_files = materialize(stored_files(spark, table).select(name, "size_bytes"))
     load()
     after = scan_table(spark, table)
     origin = after.metadataColumn("_metadata")
-    files = after.groupBy(origin["file_path"].alias("file_path")).agg(
+    files = after.groupBy(origin["file_name"].alias("file_name")).agg(
         F.max(origin["file_size"]).alias("size_bytes"),
         F.count("*").alias("n_rows"),
         F.count_if(is_new_version).alias("n_versions"),
     )
     return (
-        files.join(old_files, "file_path", "left_anti")
+        files.join(old_files, "file_name", "left_anti")
         .agg(
             F.count("*").alias("files_written"),
             total("size_bytes").alias("bytes_written"),

@@ -1,7 +1,7 @@
 """Appending to a table so that a stopped job, once restarted, has added each row once.
 
-Spark's own append to Parquet shows its files one by one, and picks up those that a killed job
-left half committed. Here the files are staged first. Noting their folder in a table property
+Spark's own append to a plain table shows its files one by one, and picks up those that a killed
+job left half committed. Here the files are staged first. Noting their folder in a table property
 then decides the append: from that point on, the next job that updates the table completes it.
 """
 
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.sources.catalog import TableInfo, describe_table, set_table_properties, table_property
 from dimflow.sources.filesystem import move_data_files
-from dimflow.sources.partitions import (
+from dimflow.sources.partition_catalog import (
     Partition,
     drop_partitions,
     partition_folders,
-    partition_location,
+    partition_locations,
     publish_partitions,
-    stored_partitions,
+    stored_among,
 )
 from dimflow.sources.tables import conform, scan_table, stage_files, undo_interrupted_swap
 
@@ -36,18 +36,18 @@ def append_table(
 ) -> set[Partition]:
     """Add rows to a table, matching columns by name. No existing file is touched.
 
-    Returns the partitions of a Parquet table that got rows.
+    Returns the partitions of a plain table that got rows.
 
     Args:
-        replacing: Partitions of a Parquet table whose old rows go out as the new ones come in.
+        replacing: Partitions of a plain table whose old rows go out as the new ones come in.
         record: Table properties that are set in the very step that decides the append, so that a
             restarted job can tell whether it took place.
     """
     spark = df.sparkSession
     info, rows = describe_table(spark, table), conform(df, table)
-    if not info.is_parquet:
+    if not info.file_format:
         if replacing or record:
-            raise ValueError(f"{table} is not a Parquet table and takes only plain appends")
+            raise ValueError(f"{table} has commits of its own and takes only simple appends")
         rows.writeTo(table).append()
         return set()
     _finish_append(spark, table)
@@ -79,14 +79,13 @@ def _publish(
     by, staged = info.partition_by, {}
     if by:
         staged = partition_folders(spark, folder, by)
-        extended = (staged.keys() & stored_partitions(spark, table, by)) - replacing
-        for partition in extended:
-            destination = partition_location(spark, table, by, partition)
-            move_data_files(spark, staged[partition], destination)
+        extended = stored_among(spark, table, by, staged.keys() - replacing)
+        locations = partition_locations(spark, table, by, extended)
+        move_data_files(spark, {staged[p]: location for p, location in locations.items()})
         publish_partitions(spark, table, by, {p: staged[p] for p in staged.keys() - extended})
         drop_partitions(spark, table, by, replacing - staged.keys())
     else:
-        move_data_files(spark, folder, info.location)
+        move_data_files(spark, {folder: info.location})
     set_table_properties(spark, table, {_PENDING: ""})
     spark.catalog.refreshTable(table)
     return set(staged)

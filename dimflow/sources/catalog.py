@@ -6,30 +6,32 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from dimflow.schema import Schema, column_types
 from dimflow.session import scratch_folder
-from dimflow.sources.filesystem import matching_folders, qualify
+from dimflow.sources.filesystem import qualify
 
-_FOLDER_TIME = "%Y%m%dT%H%M%S"
+FOLDER_TIME = "%Y%m%dT%H%M%S"
+
+_FILE_FORMATS = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
 class TableInfo:
-    """Where and how a table is stored."""
+    """Where and how a table is stored.
+
+    ``file_format`` is ``parquet`` or ``orc`` for a plain table of such files, also one that Hive
+    created. It is ``None`` for any other, which is taken to have commits of its own.
+    """
 
     location: str
     partition_by: tuple[str, ...]
     provider: str
     is_external: bool
-
-    @property
-    def is_parquet(self) -> bool:
-        """Whether this is plain Parquet, as opposed to a format with commits of its own."""
-        return self.provider.lower() == "parquet"
+    file_format: str | None
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,14 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo | None:
     sections = describe(spark, sql_name(table))
     details = sections["# Detailed Table Information"]
     is_partitioned = "# Partition Information" in sections
+    provider = details.get("Provider", "")
+    stored_by = details.get("Serde Library", "") if provider.lower() == "hive" else provider
     return TableInfo(
         location=details.get("Location", ""),
         partition_by=tuple(sections["# col_name"] if is_partitioned else ()),
-        provider=details.get("Provider", ""),
+        provider=provider,
         is_external=details.get("Type") == "EXTERNAL",
+        file_format=next((f for f in _FILE_FORMATS if f in stored_by.lower().split(".")), None),
     )
 
 
@@ -93,27 +98,43 @@ def describe(spark: SparkSession, subject: str) -> dict[str, dict[str, str]]:
 
 
 def require_external(spark: SparkSession, table: str) -> None:
-    """Fail for a managed table, whose files Spark deletes when it or a partition is dropped."""
+    """Fail for a managed table, whose files Spark deletes when it is dropped."""
     if not describe_table(spark, table).is_external:
         raise ValueError(f"{table} is a managed table; this change would delete its files")
 
 
 def register_table(
-    spark: SparkSession, table: str, location: str, schema: Schema, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    location: str,
+    schema: Schema,
+    partition_by: Sequence[str] = (),
+    using: str = "parquet",
 ) -> None:
-    """Make the Parquet files at ``location`` readable by name, without copying them."""
+    """Make the files at ``location`` readable by name, without copying them."""
     partitioning = f"PARTITIONED BY ({', '.join(map(sql_column, partition_by))})"
     spark.sql(
-        f"CREATE TABLE {sql_name(table)} ({sql_columns(column_types(schema))}) USING parquet "
+        f"CREATE TABLE {sql_name(table)} ({sql_columns(column_types(schema))}) USING {using} "
         f"{partitioning if partition_by else ''} LOCATION {sql_text(qualify(spark, location))}"
     )
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
+def file_format(spark: SparkSession, table: str) -> str:
+    """The format in which files for a table are written: its own, or Parquet for a new one."""
+    info = describe_table(spark, table)
+    return info and info.file_format or "parquet"
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """All properties of a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     """Read a table property, or return ``None`` if it is not set."""
-    return _properties(spark, table).get(key)
+    return table_properties(spark, table).get(key)
 
 
 def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
@@ -136,32 +157,10 @@ def data_root(spark: SparkSession, table: str) -> str:
 
 def new_data_folder(spark: SparkSession, table: str) -> str:
     """Name a folder for one write to a table; the names sort by time."""
-    moment = datetime.now(timezone.utc).strftime(_FOLDER_TIME)
+    moment = datetime.now(timezone.utc).strftime(FOLDER_TIME)
     return f"{data_root(spark, table)}/{moment}-{uuid.uuid4().hex[:12]}"
 
 
-def superseded_folders(
-    spark: SparkSession, table: str, older_than: timedelta = timedelta(days=7)
-) -> list[str]:
-    """The folders of earlier writes from which the table no longer reads any file.
-
-    The library deletes none of them; this list is for the storage's own retention process.
-    Folders begun within ``older_than`` are left out, as a running job may still be writing them,
-    and so is one that a table property names, as it holds the rest of an unfinished append.
-    """
-    spark.catalog.refreshTable(table)
-    paths = [describe_table(spark, table).location, *spark.table(table).inputFiles()]
-    in_use = {level for path in paths for level in path.split("/")}
-    noted = " ".join(_properties(spark, table).values())
-    newest = (datetime.now(timezone.utc) - older_than).strftime(_FOLDER_TIME)
-    root = data_root(spark, table)
-    return [
-        f"{root}/{name}"
-        for name in sorted(matching_folders(spark, root, "*"))
-        if name not in in_use and name not in noted and name.partition("-")[0] <= newest
-    ]
-
-
 def sql_name(name: str) -> str:
     """Quote a dotted table or database name."""
     return ".".join(map(sql_column, name.split(".")))
@@ -182,7 +181,3 @@ def sql_text(value: str | None) -> str:
     if value is None:
         return "NULL"
     return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
-
-
-def _properties(spark: SparkSession, table: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())

@@ -1,9 +1,9 @@
 """Listing and writing individually named files, on the executors.
 
-Spark's file scans hide empty files and its writers choose their own file names, so these two
-tasks use Arrow's file systems inside Spark tasks. They find credentials the way Arrow does, in
-the executors' environment. The task functions are closures over plain values, so executors do not
-need this package installed.
+Spark's file scans hide empty files and some folders, and its writers choose their own file names,
+so these tasks use Arrow's file systems inside Spark tasks. They find credentials the way Arrow
+does, in the executors' environment. The task functions are closures over plain values, so
+executors do not need this package installed.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dimflow.operators.sizing import spread_if_small
 from dimflow.session import local_frame
-from dimflow.sources.filesystem import arrow_opener, matching_folders, qualify
+from dimflow.sources.filesystem import arrow_opener, arrow_uri, matching_folders
 
 FILE_PATH = "file_path"
 
@@ -49,37 +50,69 @@ def list_files(
         # The shuffle spreads the subfolders, so that one large folder is walked by many tasks.
         spread = entries.repartition(spark.sparkContext.defaultParallelism, FILE_PATH)
         entries = _expand_folders(spread, root, recursive=True)
-    name = F.substring_index(FILE_PATH, "/", -1)
-    return entries.where(F.isnotnull("size_bytes") & name.rlike(_glob_pattern(file_glob)))
+    return entries.where(F.isnotnull("size_bytes") & name_matches(file_glob))
 
 
-def relative_path(scanned: DataFrame, root: str) -> Column:
-    """The path, relative to ``root``, of the file that each row of a file scan came from."""
-    uri = scanned.metadataColumn("_metadata")["file_path"]
-    root_levels = qualify(scanned.sparkSession, root).count("/") + 1
-    encoded = F.substr(uri, F.length(F.substring_index(uri, "/", root_levels)) + 2)
-    # In a URI a plus sign is itself and not, as url_decode assumes, a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(encoded)
+def list_folders(spark: SparkSession, folders: Mapping[Sequence[str | None], str]) -> DataFrame:
+    """The files directly in labelled folder URIs: ``label``, ``file_path`` and ``size_bytes``."""
+    places = [(list(label), folder, arrow_uri(folder)) for label, folder in folders.items()]
+    schema = pa.schema(
+        {"label": pa.list_(pa.string()), FILE_PATH: pa.string(), "size_bytes": pa.int64()}
+    )
+
+    def list_partition(batches: Batches) -> Batches:
+        for place in (row for batch in batches for row in batch.to_pylist()):
+            filesystem, path = arrow_fs.FileSystem.from_uri(place["uri"])
+            contents = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+            files = [info for info in contents if info.is_file]
+            paths = [f"{place['folder']}/{info.base_name}" for info in files]
+            columns = [[place["label"]] * len(files), paths, [info.size for info in files]]
+            yield pa.record_batch(columns, schema)
+
+    starts = local_frame(spark, places, "label array<string>, folder string, uri string")
+    return starts.mapInArrow(
+        list_partition, f"label array<string>, {FILE_PATH} string, size_bytes bigint"
+    )
+
+
+def name_matches(file_glob: str) -> Column:
+    """True where the last part of ``file_path`` matches a wildcard."""
+    return F.substring_index(FILE_PATH, "/", -1).rlike(_glob_pattern(file_glob))
+
+
+def is_data_file() -> Column:
+    """False for markers, checksums and unfinished files, whose names start with ``_`` or ``.``."""
+    return ~F.col(FILE_PATH).rlike(r"(^|/)[_.][^/]*\z")
+
+
+def by_file(files: DataFrame, path: str = FILE_PATH) -> DataFrame:
+    """Deal files over all of the session's shuffle tasks, however small their rows are."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), path)
 
 
 def write_files(pieces: DataFrame, root: str, header: str = "") -> DataFrame:
     """Write pieces of text to the files under ``root`` that they name, replacing those files.
 
-    ``pieces`` has two columns, the relative path and the text. The pieces of one file must be
-    consecutive in one partition, as they are in a scan of unsplittable files; they are streamed,
-    so a file may be larger than memory. A file gets its name only once it is complete, which
-    makes a retried task harmless.
+    The first two columns of ``pieces`` are the relative path and the text. The pieces of one file
+    must be consecutive in one partition, as they are in a scan of unsplittable files; they are
+    streamed, so a file may be larger than memory. A file gets its name only once it is complete,
+    which makes a retried task harmless.
 
-    Nothing is written until the result, ``file_path`` and ``n_pieces``, is consumed.
+    Nothing is written until the result is consumed. It has a row with ``file_path`` and
+    ``n_pieces`` for each file. A row without text is passed on, with its further columns and
+    without ``n_pieces``, so that one pass can both write records and report the rejected ones.
     """
     open_root = arrow_opener(pieces.sparkSession, root)
 
+    def runs(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[0]).run_ends.to_pylist()
+            yield from ((batch[0][a].as_py(), batch[a:b]) for a, b in pairwise([0, *ends]))
+
     def write_partition(batches: Batches) -> Batches:
         filesystem, base = open_root()
-        rows = (row for b in batches for row in zip(b[0].to_pylist(), b[1].to_pylist()))
         counts: dict[str, int] = {}
-        for path, file_rows in groupby(rows, key=itemgetter(0)):
+        for path, file_runs in groupby(runs(batches), key=itemgetter(0)):
             if path in counts:
                 raise ValueError(f"the pieces of {path!r} are not consecutive")
             if {"", ".", ".."} & set(path.split("/")):
@@ -89,23 +122,34 @@ def write_files(pieces: DataFrame, root: str, header: str = "") -> DataFrame:
             unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
             filesystem.create_dir(folder)
             counts[path] = 0
-            with filesystem.open_output_stream(unfinished, buffer_size=1 << 20) as out:
+            with filesystem.open_output_stream(unfinished, buffer_size=1 << 16) as out:
                 out.write(header.encode())
-                for _, piece in file_rows:
-                    out.write(piece)
-                    counts[path] += 1
+                for _, run in file_runs:
+                    texts, report = run[1].drop_null(), run.remove_column(1)
+                    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")
+                    out.write(joined[0].as_buffer())
+                    counts[path] += len(texts)
+                    if run[1].null_count:
+                        yield report.filter(run[1].is_null())
             filesystem.move(unfinished, target)
         if counts:
-            yield pa.record_batch({FILE_PATH: list(counts), "n_pieces": list(counts.values())})
+            written = [{FILE_PATH: path, "n_pieces": n} for path, n in counts.items()]
+            yield pa.RecordBatch.from_pylist(written, report.schema)
 
-    path, text = pieces.columns
-    encoded = pieces.select(path, F.col(text).cast("binary"))
-    return encoded.mapInArrow(write_partition, f"{FILE_PATH} string, n_pieces bigint")
+    path, text, *others = pieces.columns
+    encoded = pieces.select(
+        F.col(path).alias(FILE_PATH),
+        F.col(text).cast("binary"),
+        F.lit(None).cast("bigint").alias("n_pieces"),
+        *others,
+    )
+    reported = StructType([encoded.schema[0], *encoded.schema[2:]]).toNullable()
+    return encoded.mapInArrow(write_partition, reported)
 
 
 def unpack_files(files: DataFrame, root: str) -> int:
     """Restore a table of relative paths and whole texts as files; returns their number."""
-    return write_files(spread_if_small(files), root).count()
+    return write_files(by_file(files, files.columns[0]), root).count()
 
 
 def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import quote
 
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 
 # Hadoop's names for the URI schemes that Arrow calls something else.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+_PARALLEL_RENAMES = 32
 
 
 def is_path(target: str) -> bool:
@@ -47,25 +49,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def move_data_files(spark: SparkSession, staged: str, destination: str) -> None:
-    """Move the data files that a write has staged into the folder that is to hold them."""
-    if qualify(spark, staged) == qualify(spark, destination):
-        return
-    filesystem, pattern = _resolve(spark, f"{escape_glob(staged)}/part-*")
-    for status in filesystem.globStatus(pattern):
-        file = status.getPath()
-        if not filesystem.rename(file, _resolve(spark, f"{destination}/{file.getName()}")[1]):
+def move_data_files(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Move the data files of staged folders into the folders that are to hold them.
+
+    An object store renames by copying on its own side, so many renames are requested at once.
+    """
+
+    def staged_files(folder: str) -> list[tuple[Any, str]]:
+        filesystem, pattern = _resolve(spark, f"{escape_glob(folder)}/part-*")
+        return [(file.getPath(), destinations[folder]) for file in filesystem.globStatus(pattern)]
+
+    def move(file: Any, destination: str) -> None:
+        filesystem, target = _resolve(spark, f"{destination}/{file.getName()}")
+        if not filesystem.rename(file, target):
             raise OSError(f"could not move {file.toString()} to {destination}")
 
+    folders = [f for f, to in destinations.items() if qualify(spark, f) != qualify(spark, to)]
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        files = [file for found in pool.map(staged_files, folders) for file in found]
+        list(pool.map(move, *zip(*files)))
+
 
 def arrow_opener(spark: SparkSession, root: str) -> Callable[[], tuple[arrow_fs.FileSystem, str]]:
     """A function with which a task gets Arrow's file system for ``root``, and the path in it."""
-    parts = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualify(spark, root), re.DOTALL)
-    scheme, authority, path = parts.groups("")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+    uri = arrow_uri(qualify(spark, root))
     return lambda: arrow_fs.FileSystem.from_uri(uri)
 
 
+def arrow_uri(uri: str) -> str:
+    """Translate a Hadoop URI, whose path is not percent-encoded, for Arrow."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +11,42 @@ from pyspark.sql import functions as F
 from dimflow.functions.rows import row_bytes, row_token
 from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.joins import broadcast_join
-from dimflow.operators.sizing import estimated_bytes
+from dimflow.operators.sizing import scanned_bytes
 from dimflow.session import local_frame
 from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
-from dimflow.sources.partitions import Partition, in_partitions, partition_of, replace_partitions
+from dimflow.sources.file_tree import FILE_PATH, is_data_file, list_folders
+from dimflow.sources.partition_catalog import Partition, partition_locations, stored_partitions
+from dimflow.sources.partitions import in_partitions, partition_of, replace_partitions
 from dimflow.sources.tables import Check, scan_table, write_distributed
 
 
-def stored_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per data file behind a Parquet scan: ``by``, ``file_path`` and ``size_bytes``.
+def stored_files(
+    spark: SparkSession, table: str, partitions: Collection[Partition] | None = None
+) -> DataFrame:
+    """One row per data file of a plain table: its partition, ``file_path`` and ``size_bytes``.
 
-    Only the footers are read. Files without rows do not appear.
+    Tasks list the folders of all partitions, or of the given ones. No file is opened.
     """
-    origin = stored.metadataColumn("_metadata")
-    return stored.where(origin["row_index"] == 0).select(
-        *by, origin["file_path"].alias("file_path"), origin["file_size"].alias("size_bytes")
-    )
-
-
-def partition_sizes(stored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per partition of a scan: ``n_files``, ``total_bytes`` and ``largest_file_bytes``."""
-    return (
-        stored_files(stored, by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.max("size_bytes").alias("largest_file_bytes"),
-        )
+    info, types = describe_table(spark, table), dict(spark.table(table).dtypes)
+    by, folders = info.partition_by, {(): info.location}
+    if by:
+        wanted = stored_partitions(spark, table, by) if partitions is None else partitions
+        folders = partition_locations(spark, table, by, wanted)
+    values = [F.col("label")[place].cast(types[c]).alias(c) for place, c in enumerate(by)]
+    files = list_folders(spark, folders).where(is_data_file())
+    return files.select(*values, FILE_PATH, "size_bytes")
+
+
+def partition_sizes(
+    spark: SparkSession, table: str, partitions: Collection[Partition] | None = None
+) -> DataFrame:
+    """Per partition of a table: ``n_files``, ``total_bytes`` and ``largest_file_bytes``."""
+    files = stored_files(spark, table, partitions)
+    return files.groupBy(*describe_table(spark, table).partition_by).agg(
+        F.count("*").alias("n_files"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("size_bytes").alias("largest_file_bytes"),
     )
 
 
@@ -51,7 +57,7 @@ def compact(
     target_bytes: int = TARGET_FILE_BYTES,
     *,
     small_bytes: int | None = None,
-    where: Column | None = None,
+    partitions: Collection[Partition] | None = None,
 ) -> DataFrame:
     """Rewrite the partitions that have ``min_files`` files or more, changing no row.
 
@@ -61,12 +67,12 @@ def compact(
     Args:
         small_bytes: Also require the partition's mean file to be smaller than this, so that a
             large, growing partition is not rewritten on every call.
-        where: A filter on the partition columns that limits which partitions are looked at.
+        partitions: Look only at these partitions.
     """
     is_crowded = F.col("n_files") >= min_files
     if small_bytes is not None:
         is_crowded &= F.col("total_bytes") < F.col("n_files") * small_bytes
-    return _resize_partitions(spark, table, is_crowded, target_bytes, where)
+    return _resize_partitions(spark, table, is_crowded, target_bytes, partitions)
 
 
 def write_sized(
@@ -83,12 +89,8 @@ def write_sized(
     written once more from their measured size. ``check`` can reject the rows before they show.
     """
     spark = df.sparkSession
-    source_bytes = estimated_bytes(df)
-    if source_bytes <= target_bytes:
-        rows = df.repartition(spark.sparkContext.defaultParallelism, *by)
-    else:
-        rows = _one_task_per_file(df, by, _estimated_sizes(df, by, source_bytes), target_bytes)
-    write_distributed(rows, table, by, check)
+    sizes = _estimated_sizes(df, by, scanned_bytes(df))
+    write_distributed(_dealt_for_files(df, by, sizes, target_bytes), table, by, check)
     missed_target = (F.col("largest_file_bytes") > 1.5 * target_bytes) | (
         (F.col("n_files") - 1) * (target_bytes / 2) > F.col("total_bytes")
     )
@@ -107,18 +109,17 @@ def _resize_partitions(
     table: str,
     selected: Column,
     target_bytes: int,
-    where: Column | None = None,
+    partitions: Collection[Partition] | None = None,
 ) -> DataFrame:
     stored = open_for_update(spark, table)
     by = describe_table(spark, table).partition_by
     if not by:
         raise ValueError(f"{table} is not partitioned")
-    in_scope = stored if where is None else stored.where(where)
-    sizes = partition_sizes(in_scope, by).withColumn("compacted", selected)
+    sizes = partition_sizes(spark, table, partitions).withColumn("compacted", selected)
     found = sizes.select(partition_of(by), "*").collect()
     if chosen := {tuple(row[0]): row.total_bytes for row in found if row.compacted}:
         rows = stored.where(in_partitions(by, chosen))
-        replace_partitions(_one_task_per_file(rows, by, chosen, target_bytes), table)
+        replace_partitions(_dealt_for_files(rows, by, chosen, target_bytes), table)
     return local_frame(spark, [row[1:] for row in found], sizes.schema)
 
 
@@ -131,22 +132,25 @@ def _estimated_sizes(df: DataFrame, by: Sequence[str], source_bytes: int) -> dic
     return {tuple(p): width * min(source_bytes, all_width) / all_width for p, width in widths}
 
 
-def _one_task_per_file(
+def _dealt_for_files(
     df: DataFrame, by: Sequence[str], sizes: Mapping[Partition, float], target_bytes: int
 ) -> DataFrame:
-    """Deal each partition's rows over as many tasks as its size in bytes needs files."""
+    """Deal each partition's rows over as many tasks as its size in bytes needs files.
+
+    Partitions of less than a file share tasks, each of which gets about an even part of the work.
+    """
     spark = df.sparkSession
-    if sum(sizes.values()) <= target_bytes:
-        return df.repartition(spark.sparkContext.defaultParallelism, *by)
-    n_files = [math.ceil(size / target_bytes) for size in sizes.values()]
+    task_bytes = min(target_bytes, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
     # Tasks are numbered, not hashed: a collision would put the rows of two files into one.
-    first_tasks = accumulate(n_files[:-1], initial=0)
-    plan = local_frame(
-        spark,
-        list(zip(sizes, first_tasks, n_files, strict=True)),
-        "_partition array<string>, _first_task int, _n_files int",
-    )
+    placed, n_tasks, filled = [], 0, math.inf
+    for partition, size in sizes.items():
+        n_files = max(1, math.ceil(size / target_bytes))
+        filled += size
+        if filled > task_bytes:
+            n_tasks, filled = n_tasks + n_files, size
+        placed.append((partition, n_tasks - n_files, n_files))
+    plan = local_frame(spark, placed, "_partition array<string>, _first_task int, _n_files int")
     rows = df.withColumns({"_partition": partition_of(by), "_token": row_token(df)})
     task = F.col("_first_task") + F.pmod("_token", "_n_files").cast("int")
     planned = broadcast_join(rows, plan, ["_partition"])
-    return planned.repartitionById(sum(n_files), task).select(df.columns)
+    return planned.repartitionById(max(n_tasks, 1), task).select(df.columns)

@@ -1,46 +1,24 @@
-"""Replacing some partitions of a table and leaving the files of all others alone.
-
-A partition is named by the tuple of its values as text, with ``None`` for null. Lists of
-partitions are catalog metadata and are handled in Python; rows never are.
-"""
+"""Replacing some partitions of a table and leaving the files of all others alone."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial
-from urllib.parse import unquote
+import operator
+from collections.abc import Collection, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from dimflow.functions.text import empty_to_null
-from dimflow.session import run_together
-from dimflow.sources.catalog import (
-    alter_table,
-    describe,
-    describe_table,
-    new_data_folder,
-    require_external,
-    sql_column,
-    sql_name,
-    sql_text,
-)
-from dimflow.sources.filesystem import is_path, make_folder, matching_folders
-from dimflow.sources.tables import (
-    by_partition,
-    conform,
-    ensure_table,
-    read_staged,
-    scan_table,
-    stage_files,
+from dimflow.sources.catalog import describe_table, sql_text
+from dimflow.sources.filesystem import is_path
+from dimflow.sources.partition_catalog import (
+    Partition,
+    partition_folders,
+    publish_write,
+    stored_partitions,
 )
-
-Partition = tuple[str | None, ...]
-
-# The folder name that Spark gives to a null or empty partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from dimflow.sources.tables import by_partition, conform, scan_table, stage_files
 
 
 class OverwriteRefused(RuntimeError):
@@ -51,10 +29,6 @@ class OverwriteRefused(RuntimeError):
         self.reason = reason
 
 
-class PartitionExists(RuntimeError):
-    """Another writer has added the partition first."""
-
-
 def partition_of(by: Sequence[str]) -> Column:
     """The partition of a row, as an array of text. Spark stores empty text as null."""
     return F.array(*[empty_to_null(F.col(column).cast("string")) for column in by])
@@ -66,28 +40,6 @@ def partitions_of(df: DataFrame, by: Sequence[str]) -> set[Partition]:
     return {tuple(values) for (values,) in found}
 
 
-def stored_partitions(spark: SparkSession, target: str, by: Sequence[str]) -> set[Partition]:
-    """The partitions of a table name or a folder, found without reading any data."""
-    if is_path(target):
-        return set(partition_folders(spark, target, by))
-    listing = spark.sql(f"SHOW PARTITIONS {sql_name(target)}").collect()
-    return {_parse_folder(row.partition) for row in listing}
-
-
-def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> dict[Partition, str]:
-    """The partitions that a write left under ``root``, each with its folder."""
-    names = matching_folders(spark, root, "/".join(f"{column}=*" for column in by))
-    return {_parse_folder(name): f"{root}/{name}" for name in names}
-
-
-def partition_location(
-    spark: SparkSession, table: str, by: Sequence[str], partition: Partition
-) -> str:
-    """The folder from which a table reads one of its partitions."""
-    sections = describe(spark, f"{sql_name(table)} {_spec(by, partition)}")
-    return sections["# Detailed Partition Information"]["Location"]
-
-
 def in_partitions(by: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the rows of the given partitions, with which Spark prunes all others."""
     if not partitions:
@@ -108,7 +60,7 @@ def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str]) -> set[P
     if is_path(target):
         writer = by_partition(df, by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(target, mode="overwrite", partitionBy=list(by))
-    elif describe_table(spark, target).is_parquet:
+    elif describe_table(spark, target).file_format:
         return replace_partitions(by_partition(df, by), target)
     else:
         df.writeTo(target).overwritePartitions()
@@ -141,21 +93,19 @@ def replace_partitions(
 
     Partitions in ``scope`` that get no rows are dropped from the catalog. ``df`` may read the
     table, and is written as it is distributed. Each partition switches in one step, so a stop
-    leaves it with all its old rows or all its new ones.
+    leaves it with all its old rows or all its new ones. A transactional format does all this in
+    one overwrite of its own.
     """
     spark = df.sparkSession
     info = describe_table(spark, table)
     by = info.partition_by
-    if not info.is_parquet or not by:
-        raise ValueError(f"{table} is not a partitioned Parquet table")
-    folder = stage_files(conform(df, table), table, by)
-    written = partition_folders(spark, folder, by)
-    emptied = stored_partitions(spark, table, by).intersection(scope) - written.keys()
-    if emptied:
-        require_external(spark, table)
-    publish_partitions(spark, table, by, written)
-    drop_partitions(spark, table, by, emptied)
-    return set(written)
+    if not by:
+        raise ValueError(f"{table} is not partitioned")
+    if not info.file_format:
+        written = partitions_of(df, by)
+        conform(df, table).writeTo(table).overwrite(_equals_any(df, by, written.union(scope)))
+        return written
+    return publish_write(spark, table, by, stage_files(conform(df, table), table, by), scope)
 
 
 def rewrite_partitions(table: str, added: DataFrame, removed: DataFrame, on: Sequence[str]) -> None:
@@ -174,71 +124,14 @@ def rewrite_partitions(table: str, added: DataFrame, removed: DataFrame, on: Seq
         replace_partitions(by_partition(rows, by), table, touched)
 
 
-def write_partition(df: DataFrame, table: str, column: StructField, value: object) -> DataFrame:
-    """Store ``df`` as the whole partition ``column = value``, and return it as read back.
-
-    The table is created if need be.
-    """
-    spark, by = df.sparkSession, [column.name]
-    ensure_table(spark, table, StructType([*df.schema, column]), by)
-    folder = stage_files(df, table)
-    publish_partitions(spark, table, by, {(str(value),): folder})
-    return read_staged(df, folder)
+def _equals_any(df: DataFrame, by: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """Like :func:`in_partitions`, in the plain comparisons that table formats accept."""
 
+    def equals(partition: Partition) -> Column:
+        values = [F.lit(value).cast(df.schema[c].dataType) for c, value in zip(by, partition)]
+        return reduce(operator.and_, [F.col(c).eqNullSafe(v) for c, v in zip(by, values)])
 
-def publish_partitions(
-    spark: SparkSession, table: str, by: Sequence[str], folders: Mapping[Partition, str]
-) -> None:
-    """Point partitions at staged folders, adding those that the table lacks."""
-    stored = stored_partitions(spark, table, by)
-    add_partitions(spark, table, by, {p: f for p, f in folders.items() if p not in stored})
-    moves = [
-        f"{_spec(by, partition)} SET LOCATION {sql_text(folder)}"
-        for partition, folder in folders.items()
-        if partition in stored
-    ]
-    run_together(spark, *[partial(alter_table, spark, table, move) for move in moves])
-
-
-def add_partitions(
-    spark: SparkSession, table: str, by: Sequence[str], folders: Mapping[Partition, str]
-) -> None:
-    """Add staged folders as new partitions.
-
-    Raises:
-        PartitionExists: If one of them is there already. The catalog checks and adds in one step,
-            so of several writers that add the same partition exactly one succeeds.
-    """
-    if not folders:
-        return
-    specs = [f"{_spec(by, p)} LOCATION {sql_text(folder)}" for p, folder in folders.items()]
-    try:
-        alter_table(spark, table, "ADD " + " ".join(specs))
-    except AnalysisException as error:
-        if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
-            raise
-        raise PartitionExists(f"{table} already has one of {list(folders)}") from error
-
-
-def drop_partitions(
-    spark: SparkSession, table: str, by: Sequence[str], partitions: Collection[Partition]
-) -> None:
-    """Take partitions of an external table out of the catalog; their files stay."""
-    if partitions:
-        require_external(spark, table)
-        _disown_stray_files(spark, table)
-        alter_table(spark, table, "DROP IF EXISTS " + ", ".join(_spec(by, p) for p in partitions))
-
-
-def _disown_stray_files(spark: SparkSession, table: str) -> None:
-    """Give a partitioned table a new home folder; its partitions stay where they are.
-
-    ``INSERT`` creates missing partitions in the home folder and would adopt any files that it
-    finds there, which would bring the rows of a dropped partition back.
-    """
-    home = new_data_folder(spark, table)
-    make_folder(spark, home)
-    alter_table(spark, table, f"SET LOCATION {sql_text(home)}")
+    return reduce(operator.or_, map(equals, partitions), F.lit(False))
 
 
 def _require_partitioned(spark: SparkSession, target: str, by: Sequence[str]) -> None:
@@ -249,13 +142,3 @@ def _require_partitioned(spark: SparkSession, target: str, by: Sequence[str]) ->
         is_partitioned = info is not None and info.partition_by == tuple(by)
     if not by or not is_partitioned:
         raise OverwriteRefused("unpartitioned", f"{target} is not partitioned by {list(by)}")
-
-
-def _parse_folder(name: str) -> Partition:
-    values = [unquote(level.partition("=")[2]) for level in name.split("/")]
-    return tuple(None if value == _NULL_FOLDER else value for value in values)
-
-
-def _spec(by: Sequence[str], partition: Partition) -> str:
-    pairs = [f"{sql_column(c)} = {sql_text(v)}" for c, v in zip(by, partition, strict=True)]
-    return f"PARTITION ({', '.join(pairs)})"

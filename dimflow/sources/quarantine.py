@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from dimflow.functions.rows import all_present
 from dimflow.operators.validation import REASONS, is_accepted
 from dimflow.sources.filesystem import make_folder
-from dimflow.sources.partitions import publish_partitions, replace_partitions
-from dimflow.sources.tables import ensure_table, publish_folder, scan_table, stage_files
+from dimflow.sources.partitions import replace_partitions
+from dimflow.sources.tables import (
+    Check,
+    by_partition,
+    ensure_table,
+    publish_folder,
+    read_staged,
+    scan_table,
+    stage_files,
+)
 
 LOAD_ID = "load_id"
 FULL_LOAD = "full"
@@ -42,19 +50,26 @@ def quarantine_keyless(
     return df.where(has_key)
 
 
-def store_validated(validated: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+def store_validated(
+    validated: DataFrame,
+    table: str,
+    columns: Sequence[str],
+    partition_by: Sequence[str] = (),
+    check: Check | None = None,
+) -> DataFrame:
     """Replace ``table`` by the ``columns`` of the accepted rows and quarantine the others.
 
     A single write sorts the rows into two folders, so the input is read and checked only once.
-    Returns the table as read back.
+    ``check`` sees the accepted rows before they become visible. Returns the table as read back.
     """
-    spark = validated.sparkSession
-    folder = stage_files(validated.withColumn("passed", is_accepted()), table, ["passed"])
+    spark, layout = validated.sparkSession, ["passed", *partition_by]
+    rows = validated.withColumn("passed", is_accepted())
+    folder = stage_files(by_partition(rows, layout) if partition_by else rows, table, layout)
     accepted, rejected = f"{folder}/passed=true", f"{folder}/passed=false"
     make_folder(spark, accepted)
     make_folder(spark, rejected)
-    rejects = quarantine_table(table)
-    ensure_table(spark, rejects, validated.withColumn(LOAD_ID, F.lit("")).schema, [LOAD_ID])
-    publish_partitions(spark, rejects, [LOAD_ID], {(FULL_LOAD,): rejected})
-    publish_folder(spark, table, accepted, validated.select(*columns).schema)
+    quarantine(read_staged(validated, table, rejected).select(validated.columns), table)
+    if check:
+        check(read_staged(validated.select(*columns), table, accepted))
+    publish_folder(spark, table, accepted, validated.select(*columns).schema, partition_by)
     return scan_table(spark, table)

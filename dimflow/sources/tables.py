@@ -1,9 +1,10 @@
 """Reading tables, and replacing them as a whole.
 
-Overwriting Parquet in place deletes the old files first, so a stop loses the table and a job
+Overwriting Parquet or ORC in place deletes the old files first, so a stop loses the table and a job
 cannot read what it replaces. These writers put the new rows in a new folder and then point the
-catalog at it. Readers see the old table or the new one, and no file is ever deleted. Tables in a
-transactional format, such as Delta Lake or Iceberg, are written through their own commits.
+catalog at it. Readers see the old table or the new one, and no file is ever deleted; only a
+managed, partitioned table changes partition by partition. Tables in a transactional format, such as
+Delta Lake or Iceberg, are written through their own commits.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dimflow.schema import Schema, SchemaMismatch, column_types
 from dimflow.sources.catalog import (
     alter_table,
     describe_table,
+    file_format,
     new_data_folder,
     register_table,
     require_external,
@@ -25,6 +27,7 @@ from dimflow.sources.catalog import (
     sql_text,
 )
 from dimflow.sources.filesystem import escape_glob, is_path, make_folder
+from dimflow.sources.partition_catalog import publish_write, stored_partitions
 
 Source = DataFrame | str
 Check = Callable[[DataFrame], None]
@@ -98,7 +101,7 @@ def overwrite_table(
     rows = by_partition(df, partition_by) if partition_by else df
     if max_tasks:
         rows = rows.coalesce(max_tasks)
-    if not existing or existing.is_parquet:
+    if not existing or existing.file_format:
         return write_distributed(rows, table, partition_by, check)
     if check:
         check(rows)
@@ -113,11 +116,11 @@ def overwrite_table(
 def write_distributed(
     df: DataFrame, table: str, partition_by: Sequence[str], check: Check | None = None
 ) -> DataFrame:
-    """Replace a Parquet table without a shuffle: one file per task and partition of ``df``."""
+    """Replace a plain table without a shuffle: one file per task and partition of ``df``."""
     spark = df.sparkSession
     folder = stage_files(df, table, partition_by)
     if check:
-        check(read_staged(df, folder))
+        check(read_staged(df, table, folder))
     publish_folder(spark, table, folder, df.schema, partition_by)
     return scan_table(spark, table)
 
@@ -130,19 +133,21 @@ def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def stage_files(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write rows to a new folder of a table, where no reader sees them yet; returns the folder."""
     folder = new_data_folder(df.sparkSession, table)
-    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    writer = df.write.format(file_format(df.sparkSession, table))
+    writer.save(folder, partitionBy=list(partition_by) or None)
     return folder
 
 
-def read_staged(df: DataFrame, folder: str) -> DataFrame:
-    """Read back the folder in which ``df`` was staged."""
-    return scan_parquet(df.sparkSession, escape_glob(folder), df.schema)
+def read_staged(df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Read back the folder in which ``df`` was staged for a table."""
+    spark = df.sparkSession
+    return spark.read.load(escape_glob(folder), file_format(spark, table), df.schema)
 
 
 def publish_folder(
     spark: SparkSession, table: str, folder: str, schema: Schema, partition_by: Sequence[str] = ()
 ) -> None:
-    """Make a staged folder the whole content of a Parquet table."""
+    """Make a staged folder the whole content of a plain table."""
     existing = describe_table(spark, table)
     if not partition_by and not existing:
         register_table(spark, table, folder, schema)
@@ -154,13 +159,19 @@ def publish_folder(
                 alter_table(spark, table, f"ADD COLUMNS ({sql_columns(added)})")
             alter_table(spark, table, f"SET LOCATION {sql_text(folder)}")
             return
+    is_managed = existing and not existing.is_external
+    if is_managed and partition_by and existing.partition_by == tuple(partition_by):
+        if dict(spark.table(table).dtypes) == dict(column_types(schema)):
+            stored = stored_partitions(spark, table, partition_by)
+            publish_write(spark, table, partition_by, folder, stored)
+            return
     # No one statement changes column types or all partitions, so a new table takes over the name.
     # If the job stops between the two renames, scan_table reads the outgoing table.
     if existing:
         require_external(spark, table)
     incoming = f"{table}__incoming"
     _unregister(spark, incoming)
-    register_table(spark, incoming, folder, schema, partition_by)
+    register_table(spark, incoming, folder, schema, partition_by, file_format(spark, table))
     if existing:
         _unregister(spark, _outgoing(table))
         alter_table(spark, table, f"RENAME TO {sql_name(_outgoing(table))}")

@@ -9,6 +9,7 @@ from unittest import mock
 import duckdb
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 from dimflow.queries.bank import SCHEMAS, table_path
 from dimflow.sources.tables import scan_table
@@ -68,6 +69,31 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def file_scans(df):
+    """The file scans that computing ``df`` has run, not counting reuses of their shuffles."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [node.toString()]
+        if kind == "AdaptiveSparkPlanExec":
+            return scans(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scans(node.plan())
+        below = [n.apply(i) for n in (node.children(), node.subqueries()) for i in range(n.size())]
+        return [scan for child in below for scan in scans(child)]
+
+    return scans(df._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def watching_writes(see):
+    """Call ``see`` with every DataFrame that is written within the block."""
+    write = DataFrame.write.fget
+    with mock.patch.object(DataFrame, "write", property(lambda df: see(df) or write(df))):
+        yield
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB over the bank's tables; returns column names and rows."""
     with duckdb.connect() as connection:

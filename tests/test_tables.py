@@ -1,21 +1,33 @@
 """Writing tables and partitions: what is replaced, what is left alone, and what a stop leaves."""
 
+from dataclasses import replace
 from datetime import timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriterV2
 from pyspark.sql import functions as F
 
 from dimflow.operators.reconcile import ReconciliationError
 from dimflow.schema import SchemaMismatch
 from dimflow.session import materialize, scratch_folder, session_settings
-from dimflow.sources import append, layout, partitions, tables
+from dimflow.sources import append, layout, partition_catalog, partitions, tables
 from dimflow.sources.append import append_table
-from dimflow.sources.catalog import Warehouse, describe_table, superseded_folders
+from dimflow.sources.catalog import Warehouse, describe_table
+from dimflow.sources.partition_catalog import stored_partitions, superseded_folders
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless, quarantine_table
 from dimflow.sources.tables import overwrite_table, scan
-from tests.support import bag, failing_once, file_states, rows, stopping_at, table_files, table_rows
+from tests.support import (
+    bag,
+    failing_once,
+    file_scans,
+    file_states,
+    rows,
+    stopping_at,
+    table_files,
+    table_rows,
+)
 
 SCHEMA = "id bigint, part string"
 STORED = [(1, "a"), (2, "a"), (3, "it's a/b"), (4, None), (5, "d"), (6, "e")]
@@ -161,13 +173,51 @@ def test_the_rows_of_a_cleared_partition_do_not_come_back_with_an_insert(spark,
     assert table_rows(spark, table) == bag((7, "a"), *STORED[2:])
 
 
-def test_the_files_of_a_managed_table_are_never_dropped(spark, frame, table):
+def test_the_files_of_a_managed_table_are_never_dropped(spark, frame, warehouse, table):
     frame(SCHEMA, *STORED).write.saveAsTable(table, partitionBy="part")
+    files = file_states(warehouse.root)
+    partitions.replace_partitions(frame(SCHEMA, (7, "d")), table, scope=[("a",)])
+    assert table_rows(spark, table) == bag(*STORED[2:4], (7, "d"), STORED[5])
+    assert rows(overwrite_table(frame(SCHEMA, (8, "d")), table)) == bag((8, "d"))
+    assert stored_partitions(spark, table, ["part"]) == {("d",)}
     with pytest.raises(ValueError, match="managed"):
-        partitions.replace_partitions(frame(SCHEMA, (7, "d")), table, scope=[("a",)])
-    with pytest.raises(ValueError, match="managed"):
-        overwrite_table(frame(SCHEMA, (7, "d")), table)
-    assert table_rows(spark, table) == bag(*STORED)
+        overwrite_table(frame("id string, part string", ("x", "d")), table)
+    assert files.items() <= file_states(warehouse.root).items()
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_an_orc_table_stays_one(spark, frame, table, partition_by):
+    frame(SCHEMA, *STORED).write.saveAsTable(table, format="orc", partitionBy=partition_by)
+    append_table(frame(SCHEMA, (7, "a"), (8, "z")), table)
+    kept = overwrite_table(scan(spark, table).where("id > 5"), table)
+    assert rows(kept) == bag((6, "e"), (7, "a"), (8, "z"))
+    assert not describe_table(spark, table).is_external
+    assert all(name.endswith(".orc") for name in table_files(spark, table))
+
+
+def test_a_transactional_table_replaces_partitions_by_its_own_overwrite(spark, frame, table):
+    stored = overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
+    transactional = replace(describe_table(spark, table), file_format=None)
+    with (
+        mock.patch.object(partitions, "describe_table", return_value=transactional),
+        mock.patch.object(DataFrameWriterV2, "overwrite") as overwrite,
+    ):
+        partitions.replace_partitions(frame(SCHEMA, (7, "d")), table, scope=[(None,)])
+    assert rows(stored.where(*overwrite.call_args.args)) == bag((4, None), (5, "d"))
+
+
+def test_replaced_partitions_are_superseded_beside_live_ones(spark, frame, table):
+    overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
+    overwrite_partitions(frame(SCHEMA, (7, "a"), (8, "d")), table, ["part"])
+    home = describe_table(spark, table).location
+    assert superseded_folders(spark, table, timedelta(0)) == [f"{home}/part=a", f"{home}/part=d"]
+
+
+def test_files_are_listed_without_a_scan_even_if_they_have_no_rows(spark, frame, table):
+    overwrite_table(frame(SCHEMA), table)
+    append_table(frame(SCHEMA, *STORED).coalesce(1), table)
+    files = layout.stored_files(spark, table)
+    assert len(files.collect()) == 2 and not file_scans(files)
 
 
 def test_each_load_keeps_its_own_rejects(spark, frame, table):
@@ -181,7 +231,7 @@ def test_compaction_rewrites_only_crowded_partitions_and_survives_a_stop(spark,
     fragmented = spark.range(0, 400, 1, 12).withColumn("part", part)
     tables.write_distributed(fragmented, table, ["part"])
     tidy = {name for name in table_files(spark, table) if "tidy" in name}
-    with stopping_at(partitions, "alter_table", call=2):
+    with stopping_at(partition_catalog, "alter_table", call=2):
         layout.compact(spark, table, min_files=10)
     assert table_rows(spark, table) == rows(fragmented)
     assert layout.compact(spark, table, min_files=10).where("compacted").count() == 1
@@ -196,6 +246,6 @@ def test_files_come_out_near_the_target_although_compression_varies(spark, table
     source = materialize(spark.range(16_000).withColumns({"text": text, "part": part}))
     stored = layout.write_sized(source, table, ["part"], target)
     assert rows(stored) == rows(source)
-    for sizes in layout.partition_sizes(stored, ["part"]).collect():
+    for sizes in layout.partition_sizes(spark, table).collect():
         assert sizes.largest_file_bytes <= 1.5 * target
         assert sizes.n_files <= 1 + sizes.total_bytes // (target / 2)
