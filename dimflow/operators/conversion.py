@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,11 @@ from dimflow.schema import Schema, SchemaMismatch, as_struct, require_columns
 
 
 def convert_types(
-    df: DataFrame, schema: Schema, allow_truncation: bool = True, bool_as_number: bool = False
+    df: DataFrame,
+    schema: Schema,
+    allow_truncation: bool = True,
+    bool_as_number: bool = False,
+    keep: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Return the columns of ``schema`` in its types, plus two flags per row.
 
@@ -24,6 +29,7 @@ def convert_types(
     Args:
         allow_truncation: If false, the job fails on the first value that would be cut.
         bool_as_number: If false, mapping a boolean to a numeric column is refused.
+        keep: Further columns to return as they are.
     """
     fields = as_struct(schema).fields
     require_columns(df, [field.name for field in fields])
@@ -42,6 +48,7 @@ def convert_types(
             df = df.where(F.when(was_cut, error).otherwise(True))
         values.append(value.alias(name))
     return df.select(
+        *keep,
         *values,
         reduce(operator.or_, truncated).alias("truncated"),
         reduce(operator.or_, failed).alias("failed"),

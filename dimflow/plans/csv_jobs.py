@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.functions.text import parse_identifier
+from dimflow.operators.conversion import convert_types
 from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.joins import adaptive_join
-from dimflow.operators.merge import merge_upsert
-from dimflow.operators.validation import validate
-from dimflow.session import materialize, shared
-from dimflow.sources.append import open_for_update
-from dimflow.sources.delimited import MALFORMED, CsvTree, Dialect, malformed_records, scan_file_tree
-from dimflow.sources.file_tree import FILE_PATH, list_files, unpack_files, write_files
+from dimflow.operators.validation import is_accepted, validate
+from dimflow.plans.dimension_loads import store_upsert
+from dimflow.schema import Schema, as_struct
+from dimflow.session import materialize
+from dimflow.sources.delimited import MALFORMED, CsvTree, Dialect, scan_file_tree, select_files
+from dimflow.sources.file_tree import FILE_PATH, is_data_file, unpack_files, write_files
 from dimflow.sources.filesystem import qualify
 from dimflow.sources.quarantine import quarantine, store_validated
-from dimflow.sources.tables import overwrite_table
 
 
 def describe_files(spark: SparkSession, tree: CsvTree) -> DataFrame:
@@ -29,7 +29,7 @@ def describe_files(spark: SparkSession, tree: CsvTree) -> DataFrame:
             F.count(MALFORMED).alias("n_malformed"),
         )
     )
-    return _listing(spark, tree).join(counts, FILE_PATH, "left").fillna(0)
+    return select_files(spark, tree).join(counts, FILE_PATH, "left").fillna(0)
 
 
 def copy_dataset(
@@ -38,44 +38,59 @@ def copy_dataset(
     sink_root: str,
     name: str,
     sink_dialect: Dialect = Dialect(),
+    sink_schema: Schema | None = None,
+    allow_truncation: bool = True,
 ) -> CsvTree:
     """Copy each selected file to the same relative path under ``sink_root``, quoting every value.
 
-    Both roots may be storage URIs. Records go from the task that parses a file straight to its
-    copy, in order and without a shuffle. Malformed records go to the table ``<name>_quarantine``.
-    A rerun replaces the copies. Returns the description of the sink.
+    Both roots may be storage URIs. Records go from the task that reads a file straight to its
+    copy, in order, without a shuffle or a cache. With a ``sink_schema`` they are converted on the
+    way, as by :func:`convert_types`. Malformed and unconvertible records go to the table
+    ``<name>_quarantine``. A rerun replaces the copies. Returns the description of the sink.
     """
     if f"{qualify(spark, sink_root)}/".startswith(f"{qualify(spark, source.root)}/"):
         raise ValueError("the sink must lie outside the source tree")
-    header = sink_dialect.header_line(source.fields)
-    line = sink_dialect.quoted_line([F.col(field) for field in source.fields]).alias("line")
-    with shared(scan_file_tree(spark, source)) as records:
-        quarantine(malformed_records(records), name)
-        lines = records.where(F.isnull(MALFORMED)).select(FILE_PATH, line)
-        copied = materialize(write_files(lines, sink_root, header))
+    fields = as_struct(sink_schema).names if sink_schema else list(source.fields)
+    header = sink_dialect.header_line(fields)
+    line = F.when(is_accepted(), sink_dialect.quoted_line([F.col(field) for field in fields]))
+    records = validate(*_converted(spark, source, sink_schema, allow_truncation))
+    details = [c for c in records.columns if c not in (FILE_PATH, *fields, "failed")]
+    lines = records.select(
+        FILE_PATH, line.alias("line"), *[F.when(~is_accepted(), F.col(c)).alias(c) for c in details]
+    )
+    report = materialize(write_files(lines, sink_root, header))
+    quarantine(report.where(F.isnull("n_pieces")).drop("n_pieces"), name)
     # Files without records come last, so a completion marker never precedes its data.
     is_marker = (F.col("size_bytes") == 0) & ~F.col(FILE_PATH).endswith(".csv")
-    is_hidden = F.col(FILE_PATH).rlike("(^|/)[_.]")
-    remaining = _listing(spark, source).join(copied, FILE_PATH, "left_anti")
+    copied = report.where(F.isnotnull("n_pieces"))
+    remaining = select_files(spark, source).join(copied, FILE_PATH, "left_anti")
     content = F.when(is_marker, "").otherwise(header).alias("content")
-    unpack_files(remaining.where(is_marker | ~is_hidden).select(FILE_PATH, content), sink_root)
-    return CsvTree(sink_root, source.fields, dialect=sink_dialect)
+    unpack_files(remaining.where(is_marker | is_data_file()).select(FILE_PATH, content), sink_root)
+    return CsvTree(sink_root, fields, dialect=sink_dialect)
 
 
-def csv_to_parquet(spark: SparkSession, tree: CsvTree, table: str, id_field: str) -> DataFrame:
-    """Land the files as a Parquet table in which ``id_field`` is a number, and return it.
+def csv_to_parquet(
+    spark: SparkSession,
+    tree: CsvTree,
+    table: str,
+    id_field: str | None = None,
+    sink_schema: Schema | None = None,
+    allow_truncation: bool = True,
+) -> DataFrame:
+    """Land the files as a Parquet table, and return it.
 
-    Every record is either landed or quarantined with its file path, its raw id and the reason:
-    ``wrong_field_count`` or ``bad_id``. A rerun replaces both.
+    Fields take the types of ``sink_schema``, or stay text. ``id_field`` must be plain digits and
+    becomes a number. Every record is either landed or quarantined with its file path, its raw
+    values and the reason: ``wrong_field_count``, ``unconvertible`` or ``bad_id``. A rerun replaces
+    both.
     """
-    records = scan_file_tree(spark, tree).withColumns(
-        {f"raw_{id_field}": F.col(id_field), id_field: parse_identifier(id_field)}
-    )
-    rules = {
-        "wrong_field_count": F.isnotnull(MALFORMED),
-        "bad_id": F.isnull(MALFORMED) & F.isnull(id_field),
-    }
-    return store_validated(validate(records, rules), table, [FILE_PATH, *tree.fields])
+    records, rules = _converted(spark, tree, sink_schema, allow_truncation)
+    if id_field:
+        raw = F.col(f"raw_{id_field}" if sink_schema else id_field)
+        records = records.withColumns({f"raw_{id_field}": raw, id_field: parse_identifier(raw)})
+        rules["bad_id"] = F.isnull(MALFORMED) & F.isnull(id_field)
+    fields = as_struct(sink_schema).names if sink_schema else tree.fields
+    return store_validated(validate(records, rules).drop("failed"), table, [FILE_PATH, *fields])
 
 
 def upsert_from_files(
@@ -91,8 +106,17 @@ def upsert_from_files(
     dated = adaptive_join(landed, deliveries.select(FILE_PATH, "modified_at"), [FILE_PATH])
     newest = latest_per_key(dated, [id_field], ["modified_at", FILE_PATH]).select(*tree.fields)
     records = newest.withColumnRenamed(id_field, key)
-    return overwrite_table(merge_upsert(open_for_update(spark, table), records, [key]), table)
-
-
-def _listing(spark: SparkSession, tree: CsvTree) -> DataFrame:
-    return list_files(spark, tree.root, tree.folder_glob, tree.file_glob, tree.recursive)
+    return store_upsert(records, table, [key])
+
+
+def _converted(
+    spark: SparkSession, tree: CsvTree, schema: Schema | None, allow_truncation: bool
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The records, in the types of ``schema`` if there is one, and the rules that reject them."""
+    records, rules = scan_file_tree(spark, tree), {"wrong_field_count": F.isnotnull(MALFORMED)}
+    if schema is None:
+        return records, rules
+    whole = records.withColumns({c: F.when(F.isnull(MALFORMED), F.col(c)) for c in tree.fields})
+    kept = [FILE_PATH, MALFORMED, *[F.col(c).alias(f"raw_{c}") for c in tree.fields]]
+    converted = convert_types(whole, schema, allow_truncation, keep=kept).drop("truncated")
+    return converted, {**rules, "unconvertible": F.col("failed")}

@@ -39,6 +39,7 @@ SCHEMAS = {
         f"record_id BIGINT, {_CUSTOMER}, source_system STRING, risk_grade INT, "
         "credit_limit STRING, customer_since STRING, is_resident BOOLEAN"
     ),
+    "customer_extracts": f"record_id BIGINT, extract_id BIGINT, {_CUSTOMER}",
     "customer_feed": (
         f"feed_id BIGINT, {_CUSTOMER}, source_system STRING, extract_date DATE, "
         "received_at TIMESTAMP_NTZ"
@@ -47,6 +48,7 @@ SCHEMAS = {
     "dim_customer": _VERSION,
     "dim_customer_active": _VERSION,
     "dim_customer_hist": f"{_VERSION}, load_seq BIGINT",
+    "extract_manifest": "extract_id BIGINT, extract_date DATE, extract_kind STRING",
     "ledger_entries": (
         "entry_id BIGINT, posting_id BIGINT, account_id BIGINT, business_date DATE, "
         "amount_cents BIGINT, source_system STRING, booked_at TIMESTAMP_NTZ"

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from dimflow.operators import conversion
 from dimflow.operators.file_inventory import small_file_profile
-from dimflow.operators.sizing import spread_if_small
 from dimflow.plans.csv_jobs import copy_dataset, csv_to_parquet, describe_files, upsert_from_files
 from dimflow.queries.bank import CUSTOMER_COLUMNS, SCHEMAS, read_table
 from dimflow.sources.catalog import Warehouse
 from dimflow.sources.delimited import (
     MALFORMED,
     CsvTree,
+    Dialect,
     lossless_dialect,
     scan_delimited,
     scan_file_tree,
@@ -57,6 +57,25 @@ def csv_tree_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_file_tree(spark, sink).drop(MALFORMED).withColumnRenamed(FILE_PATH, "relative_path")
 
 
+def csv_typed_copy(spark: SparkSession, data_dir: str, allow_truncation: bool = True) -> DataFrame:
+    """The customer files delivered in a sink's own types and dialect, as read back."""
+    warehouse = Warehouse.scratch(spark, "typed_copy")
+    sink = copy_dataset(
+        spark,
+        CsvTree(f"{_unpack(warehouse, data_dir)}/{CSV_FOLDER}", CSV_FIELDS),
+        warehouse.folder("sink"),
+        warehouse.table("customer_copy"),
+        Dialect(delimiter=";", quote="'", header=False, quote_nulls=False),
+        "customer_id BIGINT, customer_name VARCHAR(20), city STRING",
+        allow_truncation,
+    )
+    return scan_file_tree(spark, sink).select(
+        F.col(FILE_PATH).alias("relative_path"),
+        F.col("customer_id").cast("bigint"),
+        *CSV_FIELDS[1:],
+    )
+
+
 def csv_to_parquet_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of the customer files as one typed table; the rest is quarantined."""
     warehouse = Warehouse.scratch(spark, "landing")
@@ -83,7 +102,7 @@ def csv_quoted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = read_table(spark, data_dir, "dim_customer")
     folder = Warehouse.scratch(spark, "export").folder("dim_customer")
     dialect = lossless_dialect(dim)
-    write_delimited(spread_if_small(dim), folder, dialect)
+    write_delimited(dim, folder, dialect)
     return scan_delimited(spark, folder, SCHEMAS["dim_customer"], dialect)
 
 

@@ -1,25 +1,41 @@
-"""CSV files for exchange: reading trees of them, and writing them fully quoted."""
+"""CSV files for exchange: reading trees of them, and writing them fully quoted.
+
+Spark's CSV file scan cannot be told to keep every character: it either rewrites the line ends
+inside quoted fields or leaves a CRLF's carriage return in the last one. It also skips folders
+whose names start with ``_`` or ``.``. So tasks list the files and cut them at record ends, and
+Spark parses the records with ``from_csv``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimflow.functions.text import empty_to_null
 from dimflow.operators.validation import REASONS
-from dimflow.schema import Schema
-from dimflow.session import local_frame
-from dimflow.sources.file_tree import FILE_PATH, relative_path
-from dimflow.sources.filesystem import escape_glob, matching_folders, qualify
+from dimflow.schema import Schema, as_struct
+from dimflow.sources.file_tree import (
+    FILE_PATH,
+    Batches,
+    by_file,
+    is_data_file,
+    list_files,
+    name_matches,
+)
+from dimflow.sources.filesystem import arrow_opener, escape_glob, matching_folders, qualify
 
 MALFORMED = "malformed_record"
 
 # The file source ignores files that are this much older than the newest one: a week by default.
 _NEVER_TOO_OLD = "365000d"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_READ_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -28,6 +44,7 @@ class Dialect:
 
     Attributes:
         null_marker: The text that stands for null. By default every empty field is null.
+        quote_nulls: Whether a copy puts quotes around that text as around any value.
     """
 
     delimiter: str = ","
@@ -35,9 +52,10 @@ class Dialect:
     escape: str = "\\"
     header: bool = True
     null_marker: str = ""
+    quote_nulls: bool = True
 
     def options(self) -> dict[str, str | bool]:
-        """Settings with which Spark's CSV reader and writer leave all text unchanged."""
+        """Settings with which Spark's CSV parser and writer leave all text unchanged."""
         return {
             "sep": self.delimiter,
             "quote": self.quote,
@@ -45,9 +63,6 @@ class Dialect:
             "header": self.header,
             "nullValue": self.null_marker,
             "encoding": "UTF-8",
-            "multiLine": True,
-            # Left to detect line ends, the reader would also rewrite those inside quoted fields.
-            "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -59,7 +74,9 @@ class Dialect:
             text = F.coalesce(value.cast("string"), F.lit(self.null_marker))
             for special in self._special_characters():
                 text = F.replace(text, F.lit(special), F.lit(self.escape + special))
-            fields.append(F.concat(F.lit(self.quote), text, F.lit(self.quote)))
+            quoted = F.concat(F.lit(self.quote), text, F.lit(self.quote))
+            is_quoted = value.isNotNull() | self.quote_nulls
+            fields.append(F.when(is_quoted, quoted).otherwise(self.null_marker))
         return F.concat(F.concat_ws(self.delimiter, *fields), F.lit("\n"))
 
     def header_line(self, names: Sequence[str]) -> str:
@@ -68,6 +85,15 @@ class Dialect:
         fields = [self.quote + name.translate(escapes) + self.quote for name in names]
         return self.delimiter.join(fields) + "\n" if self.header else ""
 
+    def record_pattern(self) -> re.Pattern[bytes]:
+        """Matches a record with the line ends around it, or else all that is left."""
+        quote, escape, end = map(re.escape, (self.quote, self.escape, self.delimiter[-1]))
+        escaped = quote * 2 if self.escape == self.quote else f"{escape}.|{quote * 2}"
+        quoted_field = rf"(?<![^{end}\n]){quote}(?:[^{quote}{escape}]++|{escaped})*+{quote}"
+        stray_quote = rf"(?<=[^{end}\n]){quote}"
+        record = rf"[\r\n]*+(?:[^{quote}\n]++|{quoted_field}|{stray_quote})++\n"
+        return re.compile(f"{record}|.+".encode(), re.DOTALL)
+
     def _special_characters(self) -> list[str]:
         return list(dict.fromkeys([self.escape, self.quote]))
 
@@ -76,8 +102,8 @@ class Dialect:
 class CsvTree:
     """A selection of CSV files in a folder tree, and the text fields that they hold.
 
-    Folder names never become columns. As everywhere in Spark, files and folders whose names start
-    with ``_`` or ``.`` are not read.
+    Folders may have any name, and never become columns. Files whose own name starts with ``_`` or
+    ``.`` are markers or checksums, and hold no records.
 
     Attributes:
         root: A folder or storage URI; reported paths are relative to it.
@@ -101,24 +127,33 @@ def scan_file_tree(spark: SparkSession, tree: CsvTree) -> DataFrame:
     ``malformed_record`` holds the raw text of a record with too few or too many fields, and is
     otherwise null. Blank lines are skipped. Lines may end in LF or CRLF.
     """
-    root = qualify(spark, tree.root)
-    folders = [f"{root}/{name}" for name in matching_folders(spark, root, tree.folder_glob)]
-    if not folders:
-        return local_frame(spark, [], _text_schema([FILE_PATH, *tree.fields, MALFORMED]))
-    reader = spark.read.schema(_text_schema([*tree.fields, MALFORMED])).options(**_options(tree))
-    return _records(reader.csv([escape_glob(folder) for folder in folders]), tree)
+    return _parse(_read_records(select_files(spark, tree), tree.root, tree.dialect), tree)
+
+
+def select_files(spark: SparkSession, tree: CsvTree) -> DataFrame:
+    """The ``file_path`` and ``size_bytes`` of the selected files, from a listing."""
+    return list_files(spark, tree.root, tree.folder_glob, tree.file_glob, tree.recursive)
 
 
 def stream_file_tree(
     spark: SparkSession, tree: CsvTree, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`scan_file_tree`, as a stream that takes each file once, however old it is."""
-    reader = spark.readStream.schema(_text_schema([*tree.fields, MALFORMED]))
-    reader = reader.options(**_options(tree), maxFileAge=_NEVER_TOO_OLD)
+    """Like :func:`scan_file_tree`, as a stream that takes each file once, however old it is.
+
+    A folder whose name starts with ``_`` or ``.`` is watched if it holds a file at the time of this
+    call. The files of one that appears later wait for the stream's next start.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = escape_glob(qualify(spark, tree.root))
-    return _records(reader.csv(f"{root}/{tree.folder_glob}"), tree)
+    root = qualify(spark, tree.root)
+    arrived = reader.load(escape_glob(root) + _watched_folders(spark, tree))
+    files = arrived.select(F.substr("path", F.lit(len(root) + 2)).alias(FILE_PATH))
+    depth = len([level for level in tree.folder_glob.split("/") if level])
+    in_reach = (F.regexp_count(FILE_PATH, F.lit("/")) == depth) | tree.recursive
+    selected = files.where(name_matches(tree.file_glob) & in_reach)
+    return _parse(_read_records(selected, root, tree.dialect), tree)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -131,8 +166,20 @@ def malformed_records(records: DataFrame) -> DataFrame:
 def scan_delimited(
     spark: SparkSession, path: str, schema: Schema, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """Read trusted CSV files straight into typed columns; a malformed record fails the job."""
-    return spark.read.schema(schema).options(**dialect.options(), mode="FAILFAST").csv(path)
+    """Read a trusted CSV file, or a folder of them, into typed columns.
+
+    Lines may end in LF or CRLF. A malformed record fails the job.
+    """
+    root = qualify(spark, path)
+    if matching_folders(spark, root, ""):
+        files = list_files(spark, root)
+    else:
+        root, _, name = root.rpartition("/")
+        files = list_files(spark, root, file_glob=name, recursive=False)
+        if files.isEmpty():
+            raise FileNotFoundError(path)
+    parsed = _fields(as_struct(schema), {**dialect.options(), "mode": "FAILFAST"})
+    return _read_records(files, root, dialect).select(parsed)
 
 
 def write_delimited(
@@ -157,32 +204,52 @@ def lossless_dialect(df: DataFrame, dialect: Dialect = Dialect()) -> Dialect:
     return replace(dialect, null_marker="\\" + "N" * longest)
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _options(tree: CsvTree) -> dict[str, str | bool]:
-    return {
-        **tree.dialect.options(),
-        "pathGlobFilter": tree.file_glob,
-        "recursiveFileLookup": True,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": MALFORMED,
-        # A reader that skips unused fields cannot count them.
-        "columnPruning": False,
-    }
-
-
-def _records(raw: DataFrame, tree: CsvTree) -> DataFrame:
-    """Add each record's path, and remove the carriage returns that CRLF line ends leave behind."""
-    *leading, last = tree.fields
-    is_blank_line = F.col(tree.fields[0]).eqNullSafe("\r") & empty_to_null(MALFORMED).isNull()
-    without_return = F.when(F.col(last).endswith("\r"), F.left(last, F.length(last) - 1))
-    last_value = F.nullif(F.coalesce(without_return, last), F.lit(tree.dialect.null_marker))
-    records = raw.where(~is_blank_line).select(
-        relative_path(raw, tree.root).alias(FILE_PATH), *leading, last_value.alias(last), MALFORMED
-    )
-    if tree.recursive:
-        return records
-    depth = len([level for level in tree.folder_glob.split("/") if level])
-    return records.where(F.regexp_count(FILE_PATH, F.lit("/")) == depth)
+def _read_records(files: DataFrame, root: str, dialect: Dialect) -> DataFrame:
+    """Each file's ``file_path`` and ``record`` texts, in order, without header and blank lines."""
+    open_root, pattern = arrow_opener(files.sparkSession, root), dialect.record_pattern()
+    n_headers = int(dialect.header)
+
+    def blocks_of_records(stream: pa.NativeFile) -> Iterator[list[bytes]]:
+        unfinished = stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+        records = pattern.findall(unfinished + stream.read(_READ_BYTES))
+        while more := stream.read(_READ_BYTES):
+            unfinished = records.pop()
+            if records:
+                yield records
+            records = pattern.findall(unfinished + more)
+        yield records
+
+    def read_partition(batches: Batches) -> Batches:
+        filesystem, base = open_root()
+        for path in (path for batch in batches for path in batch[0].to_pylist()):
+            with filesystem.open_input_stream(f"{base}/{path}") as stream:
+                for number, block in enumerate(blocks_of_records(stream)):
+                    records = pa.array(block, pa.binary())[0 if number else n_headers :]
+                    paths = pa.repeat(path, len(records))
+                    yield pa.record_batch({FILE_PATH: paths, "record": records})
+
+    paths = by_file(files.where(is_data_file()).select(FILE_PATH))
+    raw = paths.mapInArrow(read_partition, f"{FILE_PATH} string, record binary")
+    record = F.trim(F.col("record").cast("string"), F.lit("\r\n"))
+    return raw.withColumn("record", record).where(F.col("record") != "")
+
+
+def _parse(records: DataFrame, tree: CsvTree) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in (*tree.fields, MALFORMED)])
+    options = {**tree.dialect.options(), "columnNameOfCorruptRecord": MALFORMED}
+    return records.select(FILE_PATH, _fields(schema, options))
+
+
+def _fields(schema: StructType, options: dict[str, str | bool]) -> Column:
+    """The fields of ``record`` as columns. The generator keeps filters from parsing it again."""
+    return F.inline(F.array(F.from_csv("record", schema.toDDL(), options)))
+
+
+def _watched_folders(spark: SparkSession, tree: CsvTree) -> str:
+    """A wildcard for the selected folders and for those below them that Spark's listing skips."""
+    hidden_part = F.regexp_extract(FILE_PATH, r"(?s)^((?:.*/)?[_.][^/]*)/", 1)
+    found = select_files(spark, tree).select(hidden_part).distinct().collect()
+    hidden = [escape_glob(folder).replace(",", r"\,") for (folder,) in found if folder]
+    # Hadoop takes one level of escapes away when it expands the braces.
+    choices = [re.sub(r"[\\{},]", r"\\\g<0>", glob) for glob in [tree.folder_glob, *hidden]]
+    return "{/" + ",/".join(choices) + "}" if hidden else f"/{tree.folder_glob}"

@@ -46,7 +46,7 @@ ID_TEXTS = [
 FOLDERS = [
     *["customers", "customers/zone=north", "customers/zone=a b/day=1/deep", "customers/Zone=x"],
     *["customers/old/zone=x", "customers/a+b%20c", "customers/zone=[x]{y}", "customers_old"],
-    "archive/customers",
+    *["archive/customers", "customers/zone=n/_late", "customers/zone=n/.old/a,b/_{x}"],
 ]
 
 
@@ -103,6 +103,15 @@ class _Maker(random.Random):
                 ("LOANS", "Loans", None, None),
                 ("SILENT", "Silent", "Retail", 2**31 - 1),
             ],
+            "customer_extracts": self.with_copies(
+                (record_id, self.randrange(7), self.account(), *self.attributes())
+                for record_id in range(300)
+            ),
+            "extract_manifest": [
+                *[(5, VERSION_DAYS[-5], "FULL"), (1, VERSION_DAYS[-4], "PARTIAL")],
+                *[(2, VERSION_DAYS[-4], "FULL"), (3, VERSION_DAYS[-2], None)],
+                *[(4, VERSION_DAYS[-2], "full"), (9, VERSION_DAYS[-1], "FULL")],
+            ],
         }
 
     def with_copies(self, rows):
@@ -177,11 +186,11 @@ class _Maker(random.Random):
 
     def file_row(self, number):
         line_end, quote_all = self.choice(["\n", "\r\n"]), self.random() < 0.3
-        texts = [text for text in TEXTS if "\n" not in (text or "")] + [f"a{line_end * 2}b"]
+        texts = [text for text in TEXTS if "\n" not in (text or "")] + [f"a{line_end * 2}b", "cr\r"]
         lines = [csv_line(["customer_id", "customer_name", "city"], quote_all)]
         for _ in range(self.choice([0, 1, 2, 12])):
             values = [self.choice(ID_TEXTS), *self.choices(texts, k=3)]
             lines.append(csv_line(values[: self.choice([0, 1, 2, 3, 3, 3, 3, 4])], quote_all))
         text = self.choice(["", "\ufeff"]) + line_end.join(lines) + self.choice(["", line_end])
-        name = self.choice(["delta_", "delta_", "Delta_", "fix+100%_", "branch list ", "é*"])
+        name = self.choice(["delta_", "delta_9:", "Delta_", "fix+100%_", "branch list ", "é*"])
         return f"{self.choice(FOLDERS)}/{name}{number}.csv", self.moment(), text

@@ -3,12 +3,14 @@
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from dimflow.operators.conversion import convert_types
 from dimflow.plans.csv_jobs import copy_dataset, csv_to_parquet, describe_files
 from dimflow.schema import SchemaMismatch
+from dimflow.sources import delimited
 from dimflow.sources.delimited import (
     CsvTree,
     Dialect,
@@ -28,6 +30,7 @@ FILES = {
     "y=1/z/c d+%.csv": '\ufeffid,name,city\r\nx,"two\r\nlines",c\r\n\r\n',
     "y=1/header only.csv": "id,name,city",
     "y=1/_DONE": "",
+    "y=1/_late/.old/10:30.csv": 'id,name,city\n7.5,5" disk,"cr\r"\n',
 }
 
 
@@ -42,7 +45,7 @@ def source(tmp_path):
 
 def random_texts(seed, count):
     pick = random.Random(seed)
-    pieces = ['"', "\\", ",", " ", "\n", "\r\n", "N", "é", "#"]
+    pieces = ['"', "\\", ",", " ", "\n", "\r\n", "\r", "N", "é", "#"]
     return [None, *("".join(pick.choices(pieces, k=pick.randrange(6))) for _ in range(count))]
 
 
@@ -57,6 +60,7 @@ def test_a_copy_keeps_paths_and_order_and_can_be_rerun(spark, warehouse, source,
         "y=1/z/c d+%.csv": header + '"x","two\r\nlines","c"\n',
         "y=1/header only.csv": header,
         "y=1/_DONE": "",
+        "y=1/_late/.old/10:30.csv": header + '"7.5","5\\" disk","cr\r"\n',
     }
     rejected = table_rows(spark, quarantine_table(name))
     assert rejected == bag(("a.csv", "3,short", "wrong_field_count", "full"))
@@ -92,17 +96,72 @@ def test_every_record_is_landed_or_quarantined_once(spark, warehouse, source):
     assert rows(landed) == bag(("a.csv", 2, 'say "hi"', None), ("a.csv", 1, " b ", "c"))
     rejected = spark.table(quarantine_table(table)).select("file_path", "raw_id", "reasons")
     assert rows(rejected) == bag(
-        ("a.csv", "3", "wrong_field_count"), ("y=1/z/c d+%.csv", "x", "bad_id")
+        ("a.csv", "3", "wrong_field_count"),
+        ("y=1/z/c d+%.csv", "x", "bad_id"),
+        ("y=1/_late/.old/10:30.csv", "7.5", "bad_id"),
     )
 
 
+def test_a_copy_converts_to_the_sink_schema(spark, warehouse, source, tmp_path):
+    name, dialect = warehouse.table("copy"), Dialect(";", "'", header=False, quote_nulls=False)
+    schema = "id int, name varchar(2), city string"
+    copy = partial(copy_dataset, spark, CsvTree(source, FIELDS), f"{tmp_path}/out", name, dialect)
+    copy(schema)
+    assert (tmp_path / "out/a.csv").read_bytes() == b"'2';'sa';\n'1';' b';'c'\n"
+    assert (tmp_path / "out/y=1/z/c d+%.csv").read_bytes() == b""
+    rejected = spark.table(quarantine_table(name)).select("file_path", "raw_id", "reasons")
+    assert rows(rejected) == bag(
+        ("a.csv", None, "wrong_field_count"), ("y=1/z/c d+%.csv", "x", "unconvertible")
+    )
+    with pytest.raises(Exception, match="would be truncated"):
+        copy(schema, allow_truncation=False)
+
+
+def test_a_landing_takes_the_sink_schema(spark, warehouse, source):
+    tree, schema = CsvTree(source, FIELDS), "id decimal(3, 1), city varchar(1)"
+    landed = csv_to_parquet(spark, tree, warehouse.table("landed"), sink_schema=schema)
+    assert rows(landed.drop("file_path")) == bag((2, None), (1, "c"), (Decimal("7.5"), "c"))
+
+
+def test_only_the_selected_files_are_parsed(spark, source, tmp_path):
+    (tmp_path / "in put/y=1/unreadable.csv.gz").write_text("this is no gzip stream")
+    selected = describe_files(spark, CsvTree(source, FIELDS, "y=*", "1*.csv"))
+    assert rows(selected.drop("size_bytes")) == bag(("y=1/_late/.old/10:30.csv", 1, 0))
+    with pytest.raises(Exception, match="zlib"):
+        describe_files(spark, CsvTree(source, FIELDS)).collect()
+
+
+def test_a_typed_scan_reads_crlf_lines_cleanly(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,city\r\n1,Oslo\r\n2,\r\n3,"cr\r"\r\n')
+    for path in (tmp_path, tmp_path / "a.csv"):
+        found = scan_delimited(spark, str(path), "id int, city string")
+        assert rows(found) == bag((1, "Oslo"), (2, None), (3, "cr\r"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_delimited(spark, str(tmp_path), "id int, city int").collect()
+    with pytest.raises(FileNotFoundError):
+        scan_delimited(spark, str(tmp_path / "absent"), "id int")
+
+
+def test_an_export_quotes_every_value(frame, tmp_path):
+    df = frame("id int, name string, day date", (1, ' a "b" ', date(2026, 1, 2)), (2, "", None))
+    write_delimited(df.coalesce(1), str(tmp_path / "out"), lossless_dialect(df))
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert file.read_bytes().split(b"\n") == [
+        b'"id","name","day"',
+        rb'"1"," a \"b\" ","2026-01-02"',
+        rb'"2","","\\N"',
+        b"",
+    ]
+
+
 def test_a_wildcard_that_matches_nothing_gives_no_rows(spark, source):
     assert describe_files(spark, CsvTree(source, FIELDS, "absent*")).isEmpty()
     assert describe_files(spark, CsvTree(source, FIELDS, "y=*", "absent*")).isEmpty()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_any_quoted_text_is_read_unchanged(spark, tmp_path, line_end):
+def test_any_quoted_text_is_read_unchanged(spark, tmp_path, monkeypatch, line_end):
+    monkeypatch.setattr(delimited, "_READ_BYTES", 61)
     records = list(zip(*[random_texts(seed, 3000) for seed in range(3)]))
     text = line_end.join(map(csv_line, [FIELDS, *records]))
     (tmp_path / "f.csv").write_bytes(text.encode())
