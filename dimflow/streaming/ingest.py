@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
 from dimflow.session import session_settings, shared
@@ -15,10 +14,11 @@ from dimflow.sources.append import append_table, open_for_update
 from dimflow.sources.catalog import table_property
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
 from dimflow.sources.layout import compact
-from dimflow.sources.partitions import in_partitions, write_partition
-from dimflow.sources.quarantine import quarantine
+from dimflow.sources.quarantine import quarantine_table
 from dimflow.sources.tables import by_partition, ensure_table
-from dimflow.streaming.runner import BATCH_ID, FIVE_MINUTES, run_micro_batches
+from dimflow.streaming.runner import FIVE_MINUTES, run_micro_batches
+
+LANDED_ON = "landed_on"
 
 _LAST_BATCH = "dimflow.last_batch"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -43,13 +43,7 @@ def stream_ingest(
     open_for_update(stream.sparkSession, table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table_property(spark, table, _LAST_BATCH) == str(batch_id):
-            return
-        rows = by_partition(batch, partition_by)
-        written = append_table(rows, table, record={_LAST_BATCH: str(batch_id)})
-        touched = in_partitions(partition_by, written)
-        compact(spark, table, compact_at, small_bytes=SMALL_FILE_BYTES, where=touched)
+        _append_once(batch, batch_id, table, partition_by, compact_at)
 
     return run_micro_batches(stream, load, table, checkpoint, interval)
 
@@ -61,22 +55,41 @@ def stream_csv_files(
     checkpoint: str,
     *,
     files_per_batch: int | None = None,
+    compact_at: int = 24,
     interval: str | None = FIVE_MINUTES,
 ) -> StreamingQuery:
-    """Land CSV files as they appear: ``file_path`` and the fields as text, one partition a batch.
+    """Land CSV files as they appear: ``file_path`` and the fields as text, one partition a day.
 
-    The checkpoint remembers which files are landed. Malformed records go to the quarantine.
+    The checkpoint remembers which files are landed. Malformed records go to the quarantine. Both
+    tables are partitioned by ``landed_on`` and kept compact as by :func:`stream_ingest`.
     """
-    records = stream_file_tree(spark, tree, files_per_batch)
-    schema = StructType([*records.drop(MALFORMED).schema, BATCH_ID])
-    ensure_table(spark, table, schema, [BATCH_ID.name])
+
+    def by_table(records: DataFrame) -> dict[str, DataFrame]:
+        parts = {
+            quarantine_table(table): malformed_records(records),
+            table: records.where(F.isnull(MALFORMED)).drop(MALFORMED),
+        }
+        return {name: rows.withColumn(LANDED_ON, F.current_date()) for name, rows in parts.items()}
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with shared(batch):
-            quarantine(malformed_records(batch), table, batch_id)
-            landed = batch.where(F.isnull(MALFORMED)).drop(MALFORMED)
-            write_partition(landed.hint("rebalance"), table, BATCH_ID, batch_id)
+            for name, rows in by_table(batch).items():
+                _append_once(rows, batch_id, name, [LANDED_ON], compact_at)
 
+    records = stream_file_tree(spark, tree, files_per_batch)
+    for name, rows in by_table(records).items():
+        ensure_table(spark, name, rows.schema, [LANDED_ON])
+        open_for_update(spark, name)
     # Spark looks up a batch's files with one task each, which costs more than reading small ones.
     with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         return run_micro_batches(records, load, table, checkpoint, interval)
+
+
+def _append_once(
+    batch: DataFrame, batch_id: int, table: str, partition_by: Sequence[str], compact_at: int
+) -> None:
+    spark = batch.sparkSession
+    if table_property(spark, table, _LAST_BATCH) != str(batch_id):
+        rows = by_partition(batch, partition_by)
+        if written := append_table(rows, table, record={_LAST_BATCH: str(batch_id)}):
+            compact(spark, table, compact_at, small_bytes=SMALL_FILE_BYTES, partitions=written)

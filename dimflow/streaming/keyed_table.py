@@ -2,43 +2,55 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from dimflow.operators.dedup import union_by_name
-from dimflow.operators.sizing import fits_broadcast
 from dimflow.sources.catalog import sql_column, sql_name
-from dimflow.sources.partitions import drop_partitions, stored_partitions, write_partition
-from dimflow.sources.tables import ensure_table, scan_table
+from dimflow.sources.partition_catalog import Partition, publish_write, stored_partitions
+from dimflow.sources.tables import by_partition, ensure_table, read_staged, scan_table, stage_files
 from dimflow.streaming.runner import BATCH_ID
 
 REPLACED = "replaced"
+PART = T.StructField("key_part", T.IntegerType())
 
+_LAYOUT = (PART.name, BATCH_ID.name)
 _INITIAL_BATCH = -1
-# Up to this many keys, a batch's key list is broadcast to filter the stored rows.
-_MAX_BROADCAST_KEYS = 500_000
+# Up to this many keys, their 8-byte hashes are broadcast to filter the stored rows.
+_MAX_BROADCAST_KEYS = 1_000_000
+# One batch folds no more than this fraction of the parts.
+_FOLDED_AT_ONCE = 1 / 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Current rows per key, stored the insert-only way.
 
-    A micro-batch touches keys all over a table, so rewriting their files would mean rewriting
-    the table every few minutes. Instead each batch stores just the rows that it changes, as one
-    partition of ``<name>_changes``, and the view ``name`` shows each key's newest rows. Once
-    ``fold_after`` partitions have piled up, they are folded into one.
+    Rewriting the files of a micro-batch's keys would mean rewriting the table every few minutes.
+    Instead each batch stores just the rows that it changes in ``<name>_changes``, and the view
+    ``name`` shows each key's newest rows. A batch reads only the partitions of earlier batches and
+    replaces its own, which makes a replay harmless. Writing methods return the rows they stored.
 
-    A batch reads only the partitions of earlier batches and replaces its own, which is what
-    makes a replay harmless. Every writing method returns the rows that it stored.
+    The first key column divides the table into parts. A batch opens only the parts of its own
+    keys, and parts are folded a few at a time, so neither reads nor writes span the table.
+
+    Attributes:
+        fold_after: The batches that pile up in a part before they are folded into one.
+        n_parts: Like ``stripe``, this must stay the same for the life of the table.
+        stripe: Consecutive integer keys that share a part, so that recent ids touch few parts.
+            Dates and times share a part by day, and other keys are hashed.
     """
 
     name: str
     keys: Sequence[str]
-    fold_after: int = 288
+    fold_after: int = 48
+    n_parts: int = 64
+    stripe: int = 1 << 22
 
     @property
     def changes(self) -> str:
@@ -48,16 +60,16 @@ class KeyedTable:
     def create(
         self,
         spark: SparkSession,
-        schema: StructType,
+        schema: T.StructType,
         initial: DataFrame | None = None,
         visible: str = "true",
     ) -> None:
         """Set the table up unless it exists. The view shows rows that meet the SQL ``visible``."""
         if spark.catalog.tableExists(self.name) and spark.catalog.tableExists(self.changes):
             return
-        ensure_table(spark, self.changes, StructType([*schema, BATCH_ID]), [BATCH_ID.name])
+        ensure_table(spark, self.changes, T.StructType([*schema, PART, BATCH_ID]), _LAYOUT)
         if initial is not None:
-            write_partition(initial.to(schema), self.changes, BATCH_ID, _INITIAL_BATCH)
+            self.put(initial.to(schema), _INITIAL_BATCH)
         spark.sql(
             f"CREATE VIEW {sql_name(self.name)} AS "
             f"SELECT {', '.join(map(sql_column, schema.names))} "
@@ -91,16 +103,29 @@ class KeyedTable:
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make ``rows`` the current rows of their keys; a key may have several."""
-        stored = write_partition(rows, self.changes, BATCH_ID, batch_id)
-        self._fold_before(rows.sparkSession, batch_id)
-        return stored
+        spark = rows.sparkSession
+        stored = stored_partitions(spark, self.changes, _LAYOUT)
+        own = [partition for partition in stored if int(partition[1]) == batch_id]
+        written = self._write(rows, batch_id, replacing=own)
+        self._fold(spark, [partition for partition in stored if int(partition[1]) < batch_id])
+        return written
 
     def rows_after(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The current rows, once a batch is stored, that match ``like`` in some key columns."""
-        stored = self._stored_before(like.sparkSession, batch_id + 1)
-        if not fits_broadcast(stored):
-            stored, _ = _in_key_range(stored, like)
-        return self._newest(_matching(stored, like.distinct()))
+        """The current rows, once a batch is stored, that match ``like`` in leading key columns."""
+        wanted = like.distinct().select(F.struct("*").alias("_wanted"))
+        matches = F.struct(*like.columns) == F.col("_wanted")
+        return self._newest(self.stored_near(like, batch_id + 1).join(wanted, matches, "left_semi"))
+
+    def stored_near(self, keys: DataFrame, before_batch: int) -> DataFrame:
+        """Earlier batches' rows of ``keys``, and few others, from only those keys' parts."""
+        spark, hashed = keys.sparkSession, F.xxhash64(*keys.columns)
+        parts, n_keys = keys.agg(F.collect_set(self._part(keys)), F.count("*")).first()
+        in_reach = F.col(PART.name).isin(parts) & (F.col(BATCH_ID.name) < before_batch)
+        stored = scan_table(spark, self.changes).where(in_reach).drop(PART.name)
+        if n_keys > _MAX_BROADCAST_KEYS:
+            return stored
+        wanted = F.broadcast(keys.select(hashed.alias("_wanted")))
+        return stored.join(wanted, hashed == F.col("_wanted"), "left_semi")
 
     def _combine(
         self,
@@ -119,31 +144,43 @@ class KeyedTable:
         return self.put(merged.where("_touched").drop("_touched"), batch_id)
 
     def _with_stored(self, rows: DataFrame, batch_id: int) -> GroupedData:
-        """Group a batch with its keys' stored rows, shuffling few of the others."""
-        stored = self._stored_before(rows.sparkSession, batch_id)
-        if not fits_broadcast(stored):
-            keys = rows.select(*self.keys)
-            stored, n_keys = _in_key_range(stored, keys)
-            if n_keys <= _MAX_BROADCAST_KEYS:
-                stored = _matching(stored, F.broadcast(keys.distinct()))
+        stored = self.stored_near(rows.select(*self.keys), batch_id)
         return union_by_name(rows, stored).groupBy(*self.keys)
 
-    def _fold_before(self, spark: SparkSession, batch_id: int) -> None:
-        """The newest folded partition takes all current rows, so the others can go at any time."""
-        by = [BATCH_ID.name]
-        numbers = [int(number) for (number,) in stored_partitions(spark, self.changes, by)]
-        settled = sorted(number for number in numbers if number < batch_id)
-        if len(settled) >= max(self.fold_after, 2):
-            rows = self._newest(self._stored_before(spark, batch_id))
-            write_partition(rows.orderBy(*self.keys), self.changes, BATCH_ID, settled[-1])
-            drop_partitions(spark, self.changes, by, [(str(number),) for number in settled[:-1]])
-
-    def _stored_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return scan_table(spark, self.changes).where(F.col(BATCH_ID.name) < batch_id)
+    def _fold(self, spark: SparkSession, settled: list[Partition]) -> None:
+        """A part's newest batch takes all its current rows, so the others can go at any time."""
+        batches = defaultdict(list)
+        for part, batch in settled:
+            batches[int(part)].append(int(batch))
+        due = [part for part in batches if len(batches[part]) >= max(self.fold_after, 2)]
+        due.sort(key=lambda part: (-len(batches[part]), part))
+        for part in due[: max(1, int(self.n_parts * _FOLDED_AT_ONCE))]:
+            newest = max(batches[part])
+            in_part = (F.col(PART.name) == part) & (F.col(BATCH_ID.name) <= newest)
+            rows = self._newest(scan_table(spark, self.changes).where(in_part))
+            self._write(rows, newest, [(str(part), str(batch)) for batch in batches[part]])
+
+    def _write(self, rows: DataFrame, batch_id: int, replacing: list[Partition]) -> DataFrame:
+        placed = rows.withColumns({PART.name: self._part(rows), BATCH_ID.name: F.lit(batch_id)})
+        folder = stage_files(by_partition(placed, [PART.name]), self.changes, _LAYOUT)
+        publish_write(rows.sparkSession, self.changes, _LAYOUT, folder, replacing)
+        return read_staged(placed, self.changes, folder).drop(*_LAYOUT)
+
+    def _part(self, rows: DataFrame) -> Column:
+        lead, kind = F.col(self.keys[0]), rows.schema[self.keys[0]].dataType
+        if isinstance(kind, T.IntegralType):
+            number = F.call_function("div", lead, F.lit(self.stripe))
+        elif isinstance(kind, T.TimestampType):
+            number = F.floor(F.unix_seconds(lead) / 86_400)
+        elif isinstance(kind, (T.DateType, T.TimestampNTZType)):
+            number = F.unix_date(F.to_date(lead))
+        else:
+            number = F.xxhash64(lead)
+        return F.pmod(F.zeroifnull(number), F.lit(self.n_parts)).cast(PART.dataType)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         aged = stored.withColumn("_age", F.expr(self._age()))
-        return aged.where("_age = 1").drop("_age", BATCH_ID.name)
+        return aged.where("_age = 1").drop("_age", *_LAYOUT)
 
     def _age(self) -> str:
         keys = ", ".join(map(sql_column, self.keys))
@@ -152,24 +189,3 @@ class KeyedTable:
 
 def _is_incoming() -> Column:
     return F.isnull(BATCH_ID.name)
-
-
-def _in_key_range(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
-    """The stored rows within the range of the first key column, and about how many keys there are.
-
-    Keys mostly grow with time, so the range lets the scan skip most of the stored files.
-    """
-    lead = keys.schema[0]
-    *bounds, n_keys = keys.agg(
-        F.min(lead.name).cast("string"),
-        F.max(lead.name).cast("string"),
-        F.approx_count_distinct(F.xxhash64(*keys.columns)),
-    ).first()
-    in_range = F.col(lead.name).between(*[F.lit(bound).cast(lead.dataType) for bound in bounds])
-    return stored.where(in_range | F.isnull(lead.name)), n_keys
-
-
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join in which null matches null."""
-    wanted = keys.select(F.struct("*").alias("_wanted"))
-    return stored.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dimflow.functions.rows import row_token
-from dimflow.operators.sizing import KIB, MIB, estimated_bytes
+from dimflow.operators.sizing import KIB, MIB, scanned_bytes
 
 _SMALLEST_FILE_BYTES = 256 * KIB
 _LARGEST_FILE_BYTES = 256 * MIB
@@ -21,7 +21,7 @@ def replay(df: DataFrame, folder: str, arrival: Sequence[str], n_batches: int) -
     which they were finished, so rows also arrive out of order, as they do in production.
     """
     spark = df.sparkSession
-    batch_bytes = estimated_bytes(df) / n_batches
+    batch_bytes = scanned_bytes(df) / n_batches
     one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
     files_per_batch = math.ceil(max(1, one_per_core, batch_bytes / _LARGEST_FILE_BYTES))
     # The token splits a run of rows that share one arrival time over several files.

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from dimflow import DimensionSpec, FactSpec
 from dimflow.sources import append
 from dimflow.sources.delimited import CsvTree
-from dimflow.sources.partitions import stored_partitions
+from dimflow.sources.partition_catalog import stored_partitions
 from dimflow.sources.quarantine import quarantine_table
-from dimflow.sources.tables import scan_table
-from dimflow.streaming.ingest import stream_csv_files, stream_ingest
+from dimflow.sources.tables import overwrite_table, scan_table
+from dimflow.streaming.ingest import LANDED_ON, stream_csv_files, stream_ingest
 from dimflow.streaming.keyed_table import KeyedTable
 from dimflow.streaming.monitors import monitor_hot_keys, track_open_items
 from dimflow.streaming.replay import replay
@@ -22,6 +22,7 @@ from dimflow.streaming.upserts import stream_history, stream_merge, stream_total
 from tests.support import OPEN, bag, jan, rows, stopping_at, table_files, table_rows
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
+LAYOUT = ["key_part", "batch_id"]
 
 
 class Inbox:
@@ -79,6 +80,12 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, table, checkpoint
     assert rows(scan_table(spark, table).select("id")) == rows(spark.range(90))
 
 
+def test_a_partitioned_table_can_be_replayed(spark, table, tmp_path):
+    days = spark.range(90).selectExpr("id", "id % 3 AS day")
+    replay(overwrite_table(days, table, partition_by=["day"]), str(tmp_path / "in"), ["day"], 3)
+    assert len(list((tmp_path / "in").glob("*.parquet"))) == 3
+
+
 def test_ingest_is_exactly_once_across_compaction(spark, inbox, table, checkpoint, run_and_replay):
     source = inbox("id int, day date")
     job = draining(stream_ingest, source.stream, table, checkpoint, ["day"], compact_at=2)
@@ -130,13 +137,15 @@ def test_files_land_once_however_old(spark, table, checkpoint, tmp_path, run_and
     job = draining(stream_csv_files, spark, CsvTree(str(folder), ["id", "name"]), table, checkpoint)
     (folder / "new.csv").write_text("id,name\n1,a\n")
     job()
-    (folder / "old.csv").write_text("id,name\n2,b\n3\n")
-    os.utime(folder / "old.csv", (1, 1))
+    old = folder / "_late" / "1:2.csv"
+    old.parent.mkdir()
+    old.write_text("id,name\n2,b\n3\n")
+    os.utime(old, (1, 1))
     run_and_replay(job)
-    assert table_rows(spark, table) == bag(("new.csv", "1", "a", 0), ("old.csv", "2", "b", 1))
-    assert table_rows(spark, quarantine_table(table)) == bag(
-        ("old.csv", "3", "wrong_field_count", "1")
-    )
+    landed, rejected = (scan_table(spark, name) for name in (table, quarantine_table(table)))
+    assert rows(landed.drop(LANDED_ON)) == bag(("new.csv", "1", "a"), ("_late/1:2.csv", "2", "b"))
+    assert rows(rejected.drop(LANDED_ON)) == bag(("_late/1:2.csv", "3", "wrong_field_count"))
+    assert len(stored_partitions(spark, table, [LANDED_ON])) == len(rows(landed.select(LANDED_ON)))
 
 
 def test_merging_ignores_late_rows_and_folds_its_batches(
@@ -154,11 +163,40 @@ def test_merging_ignores_late_rows_and_folds_its_batches(
     assert table_rows(spark, table) == bag(
         (1, 1, "correction"), (2, 1, None), (3, 0, "new"), (9, 0, "untouched")
     )
-    assert stored_partitions(spark, target.changes, ["batch_id"]) == {("1",), ("2",)}
-    assert rows(scan_table(spark, target.changes).where("batch_id = 2")) == bag((2, 1, None, 2))
+    assert stored_partitions(spark, target.changes, LAYOUT) == {("0", "1"), ("0", "2")}
+    assert rows(scan_table(spark, target.changes).where("batch_id = 2")) == bag((2, 1, None, 0, 2))
     assert scan_table(spark, quarantine_table(table)).count() == 1
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_late_row_loses_also_with_a_binary_key(
+    spark, frame, table, monkeypatch, nothing_is_small, max_broadcast_keys
+):
+    monkeypatch.setattr("dimflow.streaming.keyed_table._MAX_BROADCAST_KEYS", max_broadcast_keys)
+    batches = [frame("id binary, revision int", (b"\x90\x01", revision)) for revision in (5, 0)]
+    target = KeyedTable(table, ["id"])
+    target.create(spark, batches[0].schema)
+    for batch_id, batch in enumerate(batches):
+        target.upsert(batch, batch_id, ["revision"])
+    assert [row.revision for row in scan_table(spark, table).collect()] == [5]
+
+
+def test_a_batch_reads_and_folds_only_some_parts(spark, table):
+    def revised(revision):
+        return spark.range(40).selectExpr("id", f"{revision} AS revision")
+
+    target = KeyedTable(table, ["id"], fold_after=2, n_parts=4, stripe=10)
+    target.create(spark, revised(0).schema, initial=revised(0))
+    old_and_new = target.stored_near(spark.range(3, 40, 36), before_batch=0)
+    assert rows(old_and_new.select("id")) == bag((3,), (39,)) and len(old_and_new.inputFiles()) == 2
+
+    target.upsert(revised(1), 0, ["revision"])
+    before = table_files(spark, target.changes)
+    target.upsert(revised(2), 1, ["revision"])
+    assert len(before) == 8 and len(before - table_files(spark, target.changes)) == 2
+    assert table_rows(spark, table) == rows(revised(2))
+
+
 def test_late_records_split_and_remove_versions(spark, inbox, table, checkpoint, run_and_replay):
     source = inbox("id int, segment string, day date, seq int")
     job = draining(stream_history, source.stream, table, checkpoint, SPEC, "day", ["seq"])
