@@ -37,6 +37,17 @@ def latest_per_key(
     )
 
 
+def latest_where(df: DataFrame, keys: Sequence[str], revision: str, wanted: Column) -> DataFrame:
+    """Each key's row of the highest ``revision``, if that row is ``wanted``.
+
+    The filter reaches the scan of the wide rows. Whether a row elsewhere supersedes one of those
+    is found from the keys and revisions alone.
+    """
+    newest = df.groupBy(*keys).agg(F.max(revision).alias("_newest"))
+    paired = latest_per_key(df.where(wanted), keys, [revision]).join(newest, list(keys))
+    return paired.where(F.col(revision) >= F.col("_newest")).select(df.columns)
+
+
 def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Make a batch safe to merge: one row per key, and no null keys.
 
@@ -44,7 +55,9 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
     key always does, because either would leave a member with several active versions.
     """
     latest = latest_per_key(df, keys, order_by, _n_rows=F.count("*"))
-    is_sound = F.when(~all_present(keys), F.raise_error("the batch has a row with a null key"))
+    # Using the count keeps Spark from moving the check ahead of the filters that precede it.
+    lacks_key = (F.col("_n_rows") > 0) & ~all_present(keys)
+    is_sound = F.when(lacks_key, F.raise_error("the batch has a row with a null key"))
     if not order_by:
         message = F.concat(F.lit("the batch repeats key "), F.to_json(F.struct(*keys)))
         is_sound = is_sound.when(F.col("_n_rows") > 1, F.raise_error(message))

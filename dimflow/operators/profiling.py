@@ -12,10 +12,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.functions.arithmetic import ceil_div, reaches_share, total
+from dimflow.functions.arithmetic import reaches_share, total
 from dimflow.functions.rows import all_present
 from dimflow.operators.dedup import union_by_name
-from dimflow.operators.salting import N_SALTS, SALT, every_salt, salt_plan
+from dimflow.operators.salting import SALT, HotKeys
 
 
 def key_skew_profile(df: DataFrame, keys: Sequence[str], factor: float = 5) -> DataFrame:
@@ -74,28 +74,20 @@ def partition_skew_profile(
 def shuffle_balance(df: DataFrame, keys: Sequence[str], tasks: int, max_salts: int) -> DataFrame:
     """How evenly a shuffle by ``keys`` fills ``tasks`` reducers, ``plain`` and ``salted``.
 
-    Each key's count goes to the reducer that Spark's hash picks for it, and a salted key's count
-    is split evenly over its slices, so no row is shuffled to find out. Null keys are left out, as
-    in an inner join. Returns ``strategy``, ``n_rows``, ``busy_tasks``, ``largest_task_rows`` and
-    ``imbalance``, the largest task over the mean one.
+    Both shuffles are run, on the key columns alone, and each reducer counts what it gets. Null
+    keys are left out, as in an inner join. Returns ``strategy``, ``n_rows``, ``busy_tasks``,
+    ``largest_task_rows`` and ``imbalance``, the largest task over the mean one.
     """
-    counts = df.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    plan = salt_plan(df, keys, tasks, max_salts).select(*keys, N_SALTS)
-    n_salts = F.coalesce(N_SALTS, F.lit(1))
-    planned = counts.join(F.broadcast(plan), list(keys), "left")
-    slices = planned.withColumn(SALT, every_salt(n_salts))
-    slice_rows = ceil_div(F.col("_rows") - F.col(SALT), n_salts)
-
-    def placed(strategy: str, source: DataFrame, by: Sequence[str], rows: Column) -> DataFrame:
-        task = F.pmod(F.hash(*by), F.lit(tasks)).alias("_task")
-        return source.select(F.lit(strategy).alias("strategy"), task, rows.alias("_rows"))
-
-    plain = placed("plain", counts, keys, F.col("_rows"))
-    salted = placed("salted", slices, [*keys, SALT], slice_rows)
+
+    def received(strategy: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        shuffled = rows.where(all_present(keys)).select(*by).repartition(tasks, *by)
+        per_task = shuffled.groupBy(F.spark_partition_id()).agg(F.count("*").alias("_rows"))
+        return per_task.select(F.lit(strategy).alias("strategy"), "_rows")
+
+    dealt = HotKeys(df, keys, tasks, max_salts).deal(df)
     return (
-        plain.union(salted)
-        .groupBy("strategy", "_task")
-        .agg(F.sum("_rows").alias("_rows"))
+        received("plain", df, keys)
+        .union(received("salted", dealt, [*keys, SALT]))
         .groupBy("strategy")
         .agg(
             F.sum("_rows").alias("n_rows"),

@@ -36,12 +36,15 @@ def salt_plan(
     """
     if tasks < 1 or max_salts < 1:
         raise ValueError("tasks and max_salts must be at least 1")
-    counts = df.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    task_rows = df.agg(ceil_div(F.count("*"), tasks)).scalar()
+    counts = df.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    task_rows = counts.agg(ceil_div(F.sum("n_rows"), tasks)).scalar()
+    # Made to depend on the count, the keys keep later filters away from the scan. The counts and
+    # their total then stay the same plan, which Spark runs once.
+    shielded = {key: F.when(F.col("n_rows") > 0, F.col(key)) for key in keys}
     n_salts = F.least("_wanted", F.lit(max_salts)).cast("int")
     return (
-        counts.withColumn("_wanted", ceil_div(F.col("n_rows"), task_rows))
-        .where(F.col("_wanted") > 1)
+        counts.withColumns({**shielded, "_wanted": ceil_div(F.col("n_rows"), task_rows)})
+        .where(all_present(keys) & (F.col("_wanted") > 1))
         .select(
             *keys,
             "n_rows",

@@ -107,6 +107,7 @@ def join_point_in_time(
     how: str = "left",
     *,
     daily_facts: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact the ``columns`` of the version that was valid on the fact's own date.
 
@@ -117,6 +118,7 @@ def join_point_in_time(
     Args:
         how: ``"left"`` keeps facts without a version, ``"inner"`` drops them.
         daily_facts: ``fact`` has one row per member and day, so no member can be hot.
+        profile: A table with the key distribution of ``fact`` that is cheaper to count.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -124,8 +126,9 @@ def join_point_in_time(
         *spec.keys, F.col(FIRST_DAY).alias("_day"), F.struct(LAST_DAY, VERSION).alias("_stretch")
     )
     facts, group = fact, list(spec.keys)
-    if not daily_facts and not fits_broadcast(fact):
-        hot = HotKeys(fact, spec.keys)
+    profile = fact if profile is None else profile
+    if not daily_facts and not fits_broadcast(profile):
+        hot = HotKeys(profile, spec.keys)
         facts, stretches, group = hot.deal(fact), hot.copy(stretches), [*spec.keys, SALT]
 
     events = union_by_name(
@@ -145,6 +148,60 @@ def join_point_in_time(
     )
 
 
+def versions_without_facts(
+    dim: DataFrame, fact: DataFrame, spec: DimensionSpec, date_col: str
+) -> DataFrame:
+    """The rows of ``dim`` whose validity covers no fact of their member, repeats included.
+
+    Start dates and fact dates are sorted together, once each, and a version covers a fact exactly
+    if it lasts until the first fact date from its start on.
+    """
+    keys, start = list(spec.keys), F.col(spec.start)
+    days = union_by_name(
+        fact.select(*keys, F.col(date_col).alias(spec.start), F.col(date_col).alias("_fact_day")),
+        dim.select(*keys, start),
+    )
+    daily = days.dropna(subset=[*keys, spec.start]).groupBy(*keys, start)
+    onward = Window.partitionBy(keys).orderBy(start.desc())
+    next_facts = daily.agg(F.min(F.min("_fact_day")).over(onward).alias("_next_fact"))
+    is_needed = (F.col("_next_fact") <= spec.last_day()).eqNullSafe(True)
+    return adaptive_join(dim, next_facts, [*keys, spec.start]).where(~is_needed).select(dim.columns)
+
+
+def compare_timelines(
+    left: DataFrame, right: DataFrame, spec: DimensionSpec, since: date
+) -> DataFrame:
+    """The maximal runs of days from ``since`` on which two histories disagree about a member.
+
+    Returns the keys, ``first_day``, ``last_day``, and each side's tracked values as the structs
+    ``left`` and ``right``, which are null where that side has no version. Only the days on which
+    either side changes are looked at.
+    """
+
+    def changes(dim: DataFrame, side: str) -> DataFrame:
+        stretches = timeline(dim, spec, spec.tracked).where(F.col(LAST_DAY) >= since)
+        values = stretches.select(*spec.keys, FIRST_DAY, LAST_DAY, f"{VERSION}.*")
+        days = F.array(F.unix_date(LAST_DAY) + 1, F.unix_date(F.greatest(FIRST_DAY, F.lit(since))))
+        ends = values.select("*", F.posexplode(days).alias("_begins", "_day"))
+        state = F.when(F.col("_begins") == 1, spec.tracked_value(values)).alias("state")
+        return ends.select(*spec.keys, "_day", F.struct("_begins", state).alias(side))
+
+    sides, in_time = ("left", "right"), Window.partitionBy(*spec.keys).orderBy("_day")
+    events = union_by_name(changes(left, "left"), changes(right, "right"))
+    daily = events.groupBy(*spec.keys, "_day").agg(*[F.max(side).alias(side) for side in sides])
+    states = daily.withColumns(
+        {side: F.last(side, ignorenulls=True).over(in_time)["state"] for side in sides}
+    )
+    both = F.struct(*sides)
+    runs = states.withColumn("_new", ~both.eqNullSafe(F.lag(both).over(in_time))).where("_new")
+    return runs.select(
+        *spec.keys,
+        F.date_from_unix_date("_day").alias(FIRST_DAY),
+        F.date_from_unix_date(F.lead("_day").over(in_time) - 1).alias(LAST_DAY),
+        *sides,
+    ).where(~F.equal_null(*sides))
+
+
 def rank_versions(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Number each member's rows from newest to oldest, without gaps or shared numbers.
 

@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.dedup import latest_per_key
-from dimflow.operators.joins import broadcast_join
+from dimflow.operators.dedup import latest_per_key, latest_where
 from dimflow.operators.reconcile import reconcile_totals
 from dimflow.operators.validation import REASONS, rule_failures, validate
 from dimflow.sources.quarantine import FULL_LOAD, LOAD_ID, quarantine_table, store_validated
@@ -64,11 +63,7 @@ def submit_released_days(
         )
     )
     controls = overwrite_table(results, f"{table}_controls")
-    released = broadcast_join(
-        latest_per_key(facts, spec.keys, [spec.revision]),
-        controls.where("released").select(day),
-        [day],
-        "left_semi",
-    )
+    days = [row[day] for row in controls.where("released").select(day).collect()]
+    released = latest_where(facts, spec.keys, spec.revision, F.col(day).isin(days))
     overwrite_table(released, table, partition_by=[day])
     return controls

@@ -9,11 +9,10 @@ from dimflow.functions.arithmetic import total
 from dimflow.operators.dedup import latest_per_key, union_by_name
 from dimflow.operators.reconcile import require_equal_totals
 from dimflow.operators.temporal import join_point_in_time
-from dimflow.operators.validation import REASONS, is_accepted, required, validate
+from dimflow.operators.validation import required, validate
 from dimflow.schema import Schema
-from dimflow.session import materialize
 from dimflow.sources.catalog import Warehouse
-from dimflow.sources.quarantine import quarantine, quarantine_table
+from dimflow.sources.quarantine import quarantine_table, store_validated
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_parquet, scan_table
 from dimflow.spec import DimensionSpec, FactSpec
 
@@ -58,10 +57,9 @@ def build_silver(
 ) -> DataFrame:
     """Store the valid current facts with their versions; an older revision never stands in."""
     rules = required([*spec.keys, facts.day, facts.measure])
-    current = materialize(validate(latest_per_key(bronze, facts.keys, [facts.revision]), rules))
-    quarantine(current.where(~is_accepted()), table)
-    accepted = current.where(is_accepted()).drop(REASONS)
-    rows = join_point_in_time(accepted, dim, spec, facts.day, [*spec.tracked, spec.start])
+    current = validate(latest_per_key(bronze, facts.keys, [facts.revision]), rules)
+    added = [*spec.tracked, spec.start]
+    rows = join_point_in_time(current, dim, spec, facts.day, added, profile=bronze)
 
     def reconcile(silver: DataFrame) -> None:
         """All other bronze rows are superseded revisions or repeats of these."""
@@ -74,7 +72,7 @@ def build_silver(
             }
         )
 
-    return overwrite_table(rows, table, partition_by=[facts.day], check=reconcile)
+    return store_validated(rows, table, [*bronze.columns, *added], [facts.day], reconcile)
 
 
 def build_gold(silver: DataFrame, table: str, facts: FactSpec, spec: DimensionSpec) -> DataFrame:

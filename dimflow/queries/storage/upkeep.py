@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.arithmetic import total
 from dimflow.functions.dates import is_month_end
-from dimflow.operators.dedup import latest_per_key, union_by_name
+from dimflow.operators.dedup import latest_per_key, latest_where, union_by_name
 from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.rollups import totals_by
 from dimflow.plans.fact_tables import merge_revisions, migrate
-from dimflow.queries.bank import POSTING, copy_table, current_postings, read_table
+from dimflow.queries.bank import POSTING, copy_table, read_table
 from dimflow.session import local_frame
 from dimflow.sources.catalog import Warehouse
 from dimflow.sources.layout import compact, partition_sizes, write_even_slices
@@ -34,8 +34,9 @@ def partition_restatement(
 ) -> DataFrame:
     """The stored postings by day, after restating one month with only the current revisions."""
     table = copy_table(Warehouse.scratch(spark, "restatement"), data_dir, "postings", *BY_DAY)
-    in_month = F.trunc(POSTING.day, "month") == month.replace(day=1)
-    restatement = current_postings(spark, data_dir).where(in_month)
+    in_month = F.col(POSTING.day).between(month.replace(day=1), F.last_day(F.lit(month)))
+    postings = read_table(spark, data_dir, "postings")
+    restatement = latest_where(postings, POSTING.keys, POSTING.revision, in_month)
     restated = overwrite_partitions(restatement, table, BY_DAY)
     return totals_by(scan_table(spark, table), BY_DAY, POSTING.measure).select(
         *BY_DAY, in_partitions(BY_DAY, restated).alias("replaced"), "n_rows", POSTING.measure
@@ -97,7 +98,7 @@ def threshold_compaction(spark: SparkSession, data_dir: str, min_files: int = 5)
     stored = scan_table(spark, table)
     days = _side_by_side(
         before.select(*BY_DAY, "files_before", F.col("compacted").cast("int")),
-        partition_sizes(stored, BY_DAY).select(*BY_DAY, F.col("n_files").alias("files_after")),
+        partition_sizes(spark, table).select(*BY_DAY, F.col("n_files").alias("files_after")),
         totals_by(stored, BY_DAY, POSTING.measure),
     )
     return days.withColumn("compacted", F.col("compacted") == 1)
@@ -116,7 +117,7 @@ def sized_partitioned_migration(
         total("amount_cents").alias("amount_cents"),
         total(F.octet_length("narrative")).alias("narrative_bytes"),
     )
-    return _side_by_side(content, partition_sizes(stored, BY_DAY).drop("total_bytes"))
+    return _side_by_side(content, partition_sizes(spark, table).drop("total_bytes"))
 
 
 def rebalanced_write(spark: SparkSession, data_dir: str, n_slices: int = 200) -> DataFrame:

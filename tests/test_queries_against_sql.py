@@ -1,7 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB's answer.
 
 The awkward tables are queried with broadcasts switched off, so that they take the plans meant for
-large data.
+large data. The plan of everything that a query writes is checked along with that of its result.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -9,15 +9,20 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dimflow.queries import all_queries, expected_sql
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, watching_writes
 
 STATED = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
+def assert_plan_scales(df):
+    plan = plan_of(df)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+
+
 def compare(query, spark, data_dir):
     result = query(spark, data_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan_of(result)
+    assert_plan_scales(result)
     assert_matches_sql(result, data_dir, expected_sql(query))
 
 
@@ -33,8 +38,9 @@ def comparisons(request, spark, small_tables, awkward_tables):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, STATED[case[1]], *inputs[case[0]]) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_plan_scales):
+        yield {case: pool.submit(compare, STATED[case[1]], *inputs[case[0]]) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import pytest
 
 from dimflow.queries import all_queries, expected_sql
 from dimflow.queries.bank import read_table
+from dimflow.queries.controls.quality import reconcile_rows
 from dimflow.queries.controls.runs import run_duration_model
 from dimflow.queries.loads.batch_loads import load_write_amplification, scd2_append_only_load
 from dimflow.queries.loads.previews import row_fingerprint
@@ -162,6 +164,14 @@ def test_run_duration_model(spark, tables):
         assert sum(abs(guess - actual) for guess, actual in held_out) <= 0.3 * baseline_error
 
 
+def test_manual_ledger_entries_are_set_aside_by_the_row_reconciliation(spark, awkward_tables):
+    breaks = reconcile_rows(spark, awkward_tables)
+    database = re.search(r"reconciliation_\w+", breaks.inputFiles()[0])[0]
+    manual = fetch(awkward_tables, "SELECT entry_id FROM ledger_entries WHERE posting_id IS NULL")
+    set_aside = spark.table(f"{database}.breaks_quarantine").select("entry_id")
+    assert manual and rows(set_aside) == Counter(manual)
+
+
 def test_load_write_amplification(spark, small_tables):
     found = {row.strategy: row for row in load_write_amplification(spark, small_tables).collect()}
     merge, append = found["merge"], found["append_only"]

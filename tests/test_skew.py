@@ -22,7 +22,7 @@ from dimflow.operators.running import (
 from dimflow.operators.sampling import skew_preserving_sample
 from dimflow.operators.temporal import join_point_in_time
 from dimflow.session import materialize, session_settings
-from tests.support import OPEN, jan, plan_of, rows
+from tests.support import OPEN, file_scans, jan, plan_of, rows
 
 KEYS = ["key"]
 JOINS = {
@@ -55,6 +55,13 @@ def largest_task_share(df):
     return max(tasks.values()) / tasks.total()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_scans_the_facts_twice_at_most(fact, dim, nothing_is_small, how):
+    joined = joins.adaptive_join(fact, dim, KEYS, how)
+    joined.collect()
+    assert len([scan for scan in file_scans(joined) if "name#" not in scan]) == 2
+
+
 @pytest.mark.parametrize("how", joins.SALTABLE_JOINS)
 @pytest.mark.parametrize("join", JOINS.values(), ids=JOINS)
 def test_every_strategy_equals_the_plain_join(fact, dim, nothing_is_small, join, how):
