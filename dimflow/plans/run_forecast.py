@@ -1,8 +1,8 @@
 """Predicting how long a run will take, from what is known when it starts.
 
 Run time is modelled as a fixed overhead plus costs per input row, per input file and per row of
-the largest key. Each common job gets its own adjustment to these; rare and unseen jobs use the
-shared costs. The whole recipe, including the filling of missing sizes, is one saved MLlib model.
+the largest key. Each job gets its own adjustment to these; unseen jobs use the shared costs. The
+whole recipe, including the filling of missing sizes, is one saved MLlib model.
 
 Runs have the columns ``job_name``, ``input_rows``, ``input_files`` and ``top_key_rows``, and for
 training and evaluation their duration in ``seconds``.
@@ -11,20 +11,22 @@ training and evaluation their duration in ``seconds``.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    Interaction,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.sources.catalog import sql_text
-
 JOB = "job_name"
 SIZES = ("input_rows", "input_files", "top_key_rows")
 SECONDS = "seconds"
 PREDICTED = "predicted_seconds"
 
-_MAX_ADJUSTED_JOBS = 50
-_MIN_RUNS_TO_ADJUST = 8
 _SHORTEST_PREDICTION = 0.01
 
 
@@ -41,24 +43,22 @@ def fit_duration_model(timed: DataFrame) -> PipelineModel:
     # Sizes become multiples of their mean. They move together, so one can stand in for another.
     relative = {size: f"abs({size}) / double({stats[size] or 1})" for size in SIZES}
     sizes = [f"coalesce({', '.join([relative[size], *relative.values()])}, 1)" for size in SIZES]
-    adjustments = [
-        f"if({JOB} = {sql_text(job)}, {term}, 0)"
-        for job in _common_jobs(timed)
-        for term in ("1", *sizes)
-    ]
-    features = {f"_x{i}": term for i, term in enumerate([*sizes, *adjustments])}
+    terms = {f"_x{i}": term for i, term in enumerate(["double(1)", *sizes])}
     # Long runs scatter more, so each run is weighted by the inverse square of its size.
     weight = f"pow(1 + {' + '.join(sizes)}, -2)"
     floor = max(stats.shortest, _SHORTEST_PREDICTION)
     stages = [
-        _adding({**features, "_weight": weight}),
-        VectorAssembler(inputCols=list(features), outputCol="_features"),
+        _adding({**terms, "_weight": weight, "_job": f"concat('job ', {JOB})"}),
+        StringIndexer(inputCol="_job", outputCol="_job_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_job_no", outputCol="_is_job"),
+        VectorAssembler(inputCols=list(terms), outputCol="_terms"),
+        Interaction(inputCols=["_is_job", "_terms"], outputCol="_adjustments"),
+        VectorAssembler(inputCols=[*list(terms)[1:], "_adjustments"], outputCol="_features"),
         LinearRegression(
             featuresCol="_features",
             labelCol=SECONDS,
             weightCol="_weight",
             predictionCol="_estimate",
-            solver="normal",
             regParam=0.1,
         ),
         _adding({PREDICTED: f"bround(greatest(_estimate, double({floor})), 2)"}),
@@ -82,11 +82,6 @@ def prediction_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _common_jobs(timed: DataFrame) -> list[str]:
-    counts = timed.groupBy(JOB).count().where(F.col("count") >= _MIN_RUNS_TO_ADJUST)
-    return sorted(row[JOB] for row in counts.orderBy(F.desc("count"), JOB).take(_MAX_ADJUSTED_JOBS))
-
-
 def _adding(columns: dict[str, str]) -> SQLTransformer:
     added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
