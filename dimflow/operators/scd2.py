@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.changes import pending_records
-from dimflow.operators.dedup import one_per_key, union_by_name
+from dimflow.operators.dedup import one_per_key, subtract_rows, union_by_name
 from dimflow.operators.history_log import resolve_log
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.merge import merge_update
+from dimflow.operators.sizing import fits_broadcast
 from dimflow.operators.temporal import active_rows
 from dimflow.schema import require_columns
 from dimflow.spec import ACTIVE, INACTIVE, DimensionSpec
@@ -61,6 +62,7 @@ def scd2_merge(
     order_by: Sequence[str] = (),
     new_columns: Sequence[str] = (),
     add_new_keys: bool = True,
+    close_absent: bool = False,
 ) -> DataFrame:
     """Return the whole dimension with changed members closed in place and new versions added.
 
@@ -68,13 +70,18 @@ def scd2_merge(
         order_by: Batch columns that choose among several rows of one key; the greatest wins.
         new_columns: Batch columns that the dimension gains; they are null on existing rows.
         add_new_keys: Whether members without an active row are added or ignored.
+        close_absent: The batch is complete, so members that it lacks are closed.
     """
     records = batch_records(batch, dim, spec, order_by, new_columns)
     pending = pending_records(records, active_rows(dim, spec), spec, add_new_keys)
-    replaced_same_day = F.lit(spec.strict_dates) & (F.col(spec.start) == load_date)
+    ending = pending.select(*spec.keys)
+    if close_absent:
+        members = active_rows(dim, spec).where(spec.has_key()).select(*spec.keys).distinct()
+        ending = ending.union(members.join(records, list(spec.keys), "left_anti"))
+    replaced_same_day = _is_replaced_same_day(spec, load_date)
     expired = merge_update(
         dim.withColumn("_replaced", F.lit(False)),
-        pending.select(*spec.keys),
+        ending,
         spec.keys,
         spec.is_active(),
         {**_closing_values(spec, load_date), "_replaced": replaced_same_day},
@@ -83,6 +90,17 @@ def scd2_merge(
     return union_by_name(kept, open_versions(pending, spec, load_date))
 
 
+def undo_merge(
+    dim: DataFrame, members: DataFrame, replaced: DataFrame, spec: DimensionSpec, load_date: date
+) -> DataFrame:
+    """Take the latest merge back for ``members``, whose active rows had been ``replaced``."""
+    own = adaptive_join(dim.where(~spec.is_active()), members, spec.keys, "left_semi")
+    outlived = replaced.where(~_is_replaced_same_day(spec, load_date))
+    closed = close_versions(outlived, spec, load_date)
+    others = adaptive_join(dim, members, spec.keys, "left_anti")
+    return union_by_name(others, subtract_rows(own, closed), replaced).select(dim.columns)
+
+
 def scd2_append_only(
     log: DataFrame,
     batch: DataFrame,
@@ -95,11 +113,41 @@ def scd2_append_only(
     """Return the rows to append to an insert-only history: closing rows and new versions.
 
     Changes are found against the resolved log, because an outdated row keeps its active flag.
+    The log is scanned once: one join pairs each record with its member's active rows, of which
+    there is at most one per start date, and both kinds of entry come from those pairs.
     """
-    compared = log.select(*spec.keys, *spec.tracked, spec.start, spec.flag, spec.load_seq)
-    active = active_rows(resolve_log(compared, spec), spec)
-    pending = pending_records(batch_records(batch, log, spec, order_by), active, spec)
-    return log_entries(log, open_versions(pending, spec, load_date), spec, load_date, load_seq)
+    keys, records = list(spec.keys), batch_records(batch, log, spec, order_by)
+    relevant = log
+    if fits_broadcast(batch.select(keys)):
+        relevant = log.join(F.broadcast(batch.select(keys)), keys, "left_semi")
+    stored = active_rows(resolve_log(relevant, spec), spec).select(
+        *keys, spec.tracked_value(log).alias("_stored"), F.struct(*log.columns).alias("_old")
+    )
+    opened = union_by_name(open_versions(records, spec, load_date), log.limit(0))
+    sent = opened.select(
+        *keys, spec.tracked_value(opened).alias("_sent"), F.struct(*log.columns).alias("_new")
+    )
+    member, old_start = Window.partitionBy(keys), F.col("_old")[spec.start]
+    pairs = sent.join(stored, keys, "left").withColumns(
+        {
+            "_changed": F.bool_or(~F.equal_null("_sent", "_stored")).over(member),
+            "_first": F.row_number().over(member.orderBy(old_start)) == 1,
+        }
+    )
+    both = F.array(
+        F.when(F.col("_first"), F.col("_new")), F.when(old_start != load_date, F.col("_old"))
+    )
+    entries = pairs.where("_changed").select(F.posexplode(both).alias("_closes", "_entry"))
+    closing = {
+        name: F.when(F.col("_closes") == 1, value).otherwise(F.col(name))
+        for name, value in _closing_values(spec, load_date).items()
+    }
+    return (
+        entries.where(F.isnotnull("_entry"))
+        .select("_closes", "_entry.*")
+        .withColumns({**closing, spec.load_seq: F.lit(load_seq).cast("bigint")})
+        .drop("_closes")
+    )
 
 
 def log_entries(
@@ -153,6 +201,10 @@ def rebuild_snapshot(
     return replace_in_snapshot(snapshot, versions, spec)
 
 
+def _is_replaced_same_day(spec: DimensionSpec, load_date: date) -> Column:
+    return F.lit(spec.strict_dates) & (F.col(spec.start) == load_date)
+
+
 def _closing_values(spec: DimensionSpec, load_date: date) -> dict[str, Column]:
     end = spec.end_before(F.lit(load_date))
     if spec.strict_dates:

@@ -1,126 +1,74 @@
-"""Several writers on one dimension, with optimistic concurrency.
+"""Preparing several loads of one dimension at the same time.
 
-The table keeps each committed state as the partition ``version = n``. A writer computes from
-version n and then asks the catalog to add version n + 1. The catalog grants that to one writer
-only; the others start again from the winner's result, so no update is lost.
+Finding a batch's changes is most of a load's work, and loads can do that side by side, each
+against the dimension as it stands. Their findings hold unless an earlier load changes one of their
+members. Those conflicts are found by a join, and only their records are compared again. The table
+itself has one writer, which stores the loads in their order.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
 
-from dimflow.operators.scd2 import scd2_merge
-from dimflow.session import run_together
-from dimflow.sources.partitions import (
-    PartitionExists,
-    add_partitions,
-    stored_partitions,
-    write_partition,
-)
+from dimflow.operators.changes import CHANGE_TYPE, UNCHANGED, classify_changes
+from dimflow.operators.dedup import union_by_name
+from dimflow.operators.scd2 import batch_records
+from dimflow.operators.temporal import active_rows
+from dimflow.plans.dimension_loads import store_merge
+from dimflow.session import materialize, run_together
+from dimflow.sources.append import open_for_update
+from dimflow.sources.catalog import set_table_properties, table_properties
 from dimflow.sources.quarantine import quarantine_keyless
-from dimflow.sources.tables import scan_table, stage_files
+from dimflow.sources.tables import overwrite_table, scan_table
 from dimflow.spec import DimensionSpec
 
-VERSION = StructField("version", LongType())
-
-
-class CommitConflict(RuntimeError):
-    """A writer lost the race for the next version on every attempt."""
-
-
-class Commit(NamedTuple):
-    """The version that a writer produced, and the attempts that it took."""
-
-    version: int
-    attempts: int
-
 
 @dataclass(frozen=True)
 class Load:
-    """A batch to merge; its rows without a key go to ``<table>_<name>_quarantine``."""
+    """A batch to merge, under a name that is unique for its date."""
 
     name: str
     batch: DataFrame
     load_date: date
     order_by: Sequence[str] = ()
 
-
-def create_versioned(dim: DataFrame, table: str) -> None:
-    """Start a versioned table with ``dim`` as its version 0."""
-    write_partition(dim, table, VERSION, 0)
-
-
-def latest_version(spark: SparkSession, table: str) -> int:
-    """The highest committed version."""
-    return max(int(version) for (version,) in stored_partitions(spark, table, [VERSION.name]))
-
-
-def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    """One committed state of the table, by default the latest."""
-    version = latest_version(spark, table) if version is None else version
-    return scan_table(spark, table).where(F.col(VERSION.name) == version).drop(VERSION.name)
-
-
-def commit_with_retry(
-    spark: SparkSession,
-    table: str,
-    change: Callable[[DataFrame], DataFrame],
-    max_attempts: int = 5,
-    before_commit: Callable[[], None] | None = None,
-) -> Commit:
-    """Apply ``change`` to the latest version and commit it, starting over after a conflict."""
-    for attempt in range(1, max_attempts + 1):
-        base = latest_version(spark, table)
-        folder = stage_files(change(read_version(spark, table, base)), table)
-        if before_commit:
-            before_commit()
-        try:
-            add_partitions(spark, table, [VERSION.name], {(str(base + 1),): folder})
-        except PartitionExists:
-            continue
-        return Commit(base + 1, attempt)
-    raise CommitConflict(f"gave up on {table} after {max_attempts} conflicting commits")
+    @property
+    def receipt(self) -> str:
+        """The table property that says that this load is stored."""
+        return f"dimflow.load.{self.load_date}.{self.name}"
 
 
 def load_concurrently(
     spark: SparkSession, table: str, spec: DimensionSpec, loads: Sequence[Load]
-) -> dict[str, Commit]:
-    """Run merge loads at the same time and return each one's commit.
+) -> DataFrame:
+    """Merge ``loads`` with the result of running them one after another; returns the dimension.
 
-    Loads of one date race freely. A later-dated load holds its commit until the earlier ones
-    have ended, since the opposite order would close versions before they start.
+    ``<table>_conflicts`` lists each ``load``'s members that had to be compared again. A restart
+    skips the loads that are stored already.
     """
-    ended = {load.name: threading.Event() for load in loads}
-    if len(ended) < len(loads):
-        raise ValueError("loads need different names")
-
-    def run(load: Load) -> Commit:
-        def wait_for_earlier_loads() -> None:
-            for other in loads:
-                if other.load_date < load.load_date:
-                    ended[other.name].wait()
-
-        try:
-            name = f"{table}_{load.name}"
-            batch = quarantine_keyless(load.batch, spec.keys, name, load.load_date)
-            return commit_with_retry(
-                spark,
-                table,
-                lambda dim: scd2_merge(dim, batch, spec, load.load_date, order_by=load.order_by),
-                max_attempts=len(loads) + 3,
-                before_commit=wait_for_earlier_loads,
-            )
-        finally:
-            ended[load.name].set()
-
-    commits = run_together(spark, *[partial(run, load) for load in loads], threads=len(loads))
-    return dict(zip(ended, commits, strict=True))
+    active, keys = active_rows(open_for_update(spark, table), spec), list(spec.keys)
+    receipts = table_properties(spark, table)
+    due = [load for load in loads if load.receipt not in receipts]
+
+    def prepare(load: Load) -> DataFrame:
+        keyed = quarantine_keyless(load.batch, keys, f"{table}_{load.name}", load.load_date)
+        records = batch_records(keyed, active, spec, load.order_by)
+        return materialize(classify_changes(records, active, spec))
+
+    touched, conflicts = active.select(keys).limit(0), []
+    for load, found in zip(due, run_together(spark, *[partial(prepare, load) for load in due])):
+        marked = found.join(touched.distinct().withColumn("_retry", F.lit(True)), keys, "left")
+        batch = marked.where((F.col(CHANGE_TYPE) != UNCHANGED) | F.col("_retry"))
+        store_merge(batch, table, spec, load.load_date)
+        set_table_properties(spark, table, {load.receipt: "stored"})
+        touched = touched.union(batch.select(keys))
+        conflicts.append(marked.where("_retry").select(F.lit(load.name).alias("load"), *keys))
+    if conflicts:
+        overwrite_table(union_by_name(*conflicts), f"{table}_conflicts")
+    return scan_table(spark, table)

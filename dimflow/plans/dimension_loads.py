@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,11 @@ def store_merge(
     order_by: Sequence[str] = (),
     new_columns: Sequence[str] = (),
     add_new_keys: bool = True,
+    close_absent: bool = False,
 ) -> None:
     """Merge an accepted batch into a stored dimension, committing expiry and insert together.
 
-    Partition a large Parquet dimension by its flag. The load then replaces only the active
+    Partition a large plain dimension by its flag. The load then replaces only the active
     partition and appends the rows that it closes; past versions are neither read nor rewritten.
     A table in a transactional format gets one ``MERGE``. Anything else, and a load that widens
     the table, is rewritten as a whole.
@@ -73,15 +75,14 @@ def store_merge(
     dim, info = open_for_update(spark, table), describe_table(spark, table)
     active = active_rows(dim, spec)
     options = {"order_by": order_by, "new_columns": new_columns, "add_new_keys": add_new_keys}
-    if info.is_parquet and info.partition_by == (spec.flag,) and not new_columns:
-        merged = scd2.scd2_merge(active, batch, spec, load_date, **options)
-        append_table(merged, table, replacing=[(ACTIVE,)])
-    elif not info.is_parquet and not spec.strict_dates and not new_columns:
+    merge = partial(scd2.scd2_merge, close_absent=close_absent, **options)
+    if info.file_format and info.partition_by == (spec.flag,) and not new_columns:
+        append_table(merge(active, batch, spec, load_date), table, replacing=[(ACTIVE,)])
+    elif not (info.file_format or spec.strict_dates or new_columns or close_absent):
         versions = scd2.next_versions(active, batch, spec, load_date, **options)
         merge_into(materialize(versions), table, spec, load_date)
     else:
-        merged = scd2.scd2_merge(dim, batch, spec, load_date, **options)
-        overwrite_table(merged, table, replace_schema=bool(new_columns))
+        overwrite_table(merge(dim, batch, spec, load_date), table, replace_schema=bool(new_columns))
 
 
 def merge_into(versions: DataFrame, table: str, spec: DimensionSpec, load_date: date) -> None:
@@ -183,15 +184,24 @@ def upsert_load(
     *,
     order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert a batch into a table without history; returns the stored table.
-
-    The table's ``action`` column says what the latest load did to each row.
-    """
+    """Upsert a batch into a table without history; returns what :func:`store_upsert` does."""
     target = open_for_update(spark, table)
     batch = accept_batch(spark, source, table, keys, order_by, load_date)
-    sent = [c for c in target.columns if c in batch.columns and c != ACTION]
+    sent = [c for c in target.columns if c in batch.columns]
     records = one_per_key(batch.select(*dict.fromkeys([*sent, *order_by])), keys, order_by)
-    return overwrite_table(merge_upsert(target, records, keys), table)
+    return store_upsert(records, table, keys)
+
+
+def store_upsert(records: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert one record per key; returns the stored rows, each with what the load did to it.
+
+    The table keeps its columns. The ``action`` for each record goes to ``<table>_actions``.
+    """
+    merged = merge_upsert(open_for_update(records.sparkSession, table), records, keys)
+    sent = merged.where(F.col(ACTION) != "kept").select(*keys, ACTION)
+    actions = overwrite_table(sent, f"{table}_actions")
+    stored = overwrite_table(merged.drop(ACTION), table)
+    return stored.join(actions, list(keys), "left").fillna({ACTION: "kept"})
 
 
 def accept_batch(

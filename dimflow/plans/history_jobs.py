@@ -1,27 +1,19 @@
-"""Jobs that build, catch up, correct or repair a whole history."""
+"""Jobs that build, correct or repair a whole history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimflow.operators.backfill import apply_corrections, scd2_backfill
-from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.history_health import repair_history
 from dimflow.operators.history_log import current_versions, resolve_log
-from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES, store_merge
-from dimflow.session import materialize
-from dimflow.sources.append import open_for_update
-from dimflow.sources.catalog import set_table_properties, table_property
+from dimflow.plans.dimension_loads import SNAPSHOT_MAX_FILES
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
-from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
+from dimflow.sources.tables import Source, overwrite_table, scan
 from dimflow.spec import DimensionSpec
 
-LOADED_THROUGH = "dimflow.loaded_through"
-
 
 def backfill(
     spark: SparkSession,
@@ -41,36 +33,6 @@ def backfill(
     return overwrite_table(scd2_backfill(narrowed, spec, date_col, order_by), table)
 
 
-def catch_up(
-    spark: SparkSession,
-    feed: Source,
-    table: str,
-    spec: DimensionSpec,
-    arrived_at: str,
-    order_by: Sequence[str],
-) -> DataFrame:
-    """Run the daily merge once for each day on which records arrived; returns the dimension.
-
-    After each day the dimension is stored and the day is recorded in the table property
-    ``dimflow.loaded_through``, so a restart resumes with the next one. A stop between those two
-    steps repeats one day's merge, which changes nothing.
-    """
-    dim, records = open_for_update(spark, table), scan(spark, feed)
-    spec.check(records)
-    keyed = quarantine_keyless(records, spec.keys, table, "catch_up")
-    sent = [c for c in spec.record_columns(dim) if c in records.columns]
-    dated = keyed.select(*sent, *order_by, F.to_date(arrived_at).alias("load_day"))
-    if done := table_property(spark, table, LOADED_THROUGH):
-        dated = dated.where(F.col("load_day") > date.fromisoformat(done))
-    # The feed is read once; sorted by day, each load skips the row groups of the other days.
-    daily = latest_per_key(dated, [*spec.keys, "load_day"], order_by)
-    batches = materialize(daily.sortWithinPartitions("load_day"))
-    for (day,) in sorted(batches.select("load_day").distinct().collect()):
-        store_merge(batches.where(F.col("load_day") == day), table, spec, day, order_by)
-        set_table_properties(spark, table, {LOADED_THROUGH: day.isoformat()})
-    return scan_table(spark, table)
-
-
 def correct_history(
     spark: SparkSession,
     history: Source,

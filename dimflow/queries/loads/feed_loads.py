@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.plans.concurrent_loads import Load, create_versioned, load_concurrently, read_version
-from dimflow.plans.history_jobs import backfill, catch_up, correct_history
+from dimflow.plans.catch_up import catch_up, load_extracts
+from dimflow.plans.concurrent_loads import Load, load_concurrently
+from dimflow.plans.history_jobs import backfill, correct_history
 from dimflow.queries.bank import (
     BATCH_ORDER,
     CUSTOMER,
     FEED_ORDER,
     LOAD_DATE,
+    adopt_table,
     copy_table,
     read_table,
 )
@@ -48,6 +50,14 @@ def scd2_daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(spark, feed, dim, CUSTOMER, "received_at", FEED_ORDER)
 
 
+def scd2_full_extract_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension after all listed extracts; a full one closes the accounts that it lacks."""
+    dim = copy_table(Warehouse.scratch(spark, "extracts"), data_dir, "dim_customer", CUSTOMER.flag)
+    extracts = read_table(spark, data_dir, "customer_extracts")
+    manifest = read_table(spark, data_dir, "extract_manifest")
+    return load_extracts(spark, extracts, manifest, dim, CUSTOMER, BATCH_ORDER)
+
+
 def scd2_backdated_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with the feed merged in by extract date, splitting past versions as needed."""
     table = Warehouse.scratch(spark, "corrections").table("dim_customer")
@@ -59,16 +69,14 @@ def scd2_backdated_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the batch and the feed were merged into it at the same time.
 
-    The feed is loaded as of its last arrival day, but after the batch. Its first commit conflicts
-    with the batch's, and its retry builds on that, so the result holds the updates of both.
+    The feed is loaded as of its last arrival day, but after the batch. Its records of accounts that
+    the batch changes are compared again, so the result holds the updates of both.
     """
-    table = Warehouse.scratch(spark, "concurrent_loads").table("dim_customer")
-    create_versioned(read_table(spark, data_dir, "dim_customer"), table)
+    table = adopt_table(Warehouse.scratch(spark, "concurrent_loads"), data_dir, "dim_customer")
     feed = read_table(spark, data_dir, "customer_feed")
     last_day = F.greatest(F.to_date(F.max("received_at")), F.date_add(F.lit(LOAD_DATE), 1))
     loads = [
         Load("batch", read_table(spark, data_dir, "customer_batch"), LOAD_DATE, BATCH_ORDER),
         Load("feed", feed, feed.agg(last_day).first()[0], ["extract_date", *FEED_ORDER]),
     ]
-    load_concurrently(spark, table, CUSTOMER, loads)
-    return read_version(spark, table)
+    return load_concurrently(spark, table, CUSTOMER, loads)

@@ -14,7 +14,7 @@ from dimflow.operators.history_log import resolve_log
 from dimflow.operators.scd2 import rebuild_snapshot, scd2_append_only, scd2_merge
 from dimflow.operators.temporal import active_rows, as_of
 from dimflow.session import materialize
-from tests.support import OPEN, bag, feb, jan, rows
+from tests.support import OPEN, bag, feb, file_scans, jan, rows
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
 BATCH = "id bigint, name string, segment string"
@@ -118,7 +118,14 @@ def test_repair_accounts_for_every_row_and_leaves_no_fault(frame):
     assert audit_history(result.history, SPEC).isEmpty()
 
 
-@settings(max_examples=2)
+def test_an_append_only_load_scans_the_log_once(frame, nothing_is_small):
+    log = materialize(frame(f"{DIM}, load_seq bigint", (*RETAIL, 1)))
+    entries = scd2_append_only(log, frame(BATCH, SME[:3]), SPEC, feb(25), 2)
+    assert rows(entries) == bag((*CLOSED_RETAIL, 2), (*SME, 2))
+    assert len(file_scans(entries)) == 1
+
+
+@settings(max_examples=6)
 @given(
     batches=st.lists(
         st.dictionaries(st.integers(0, 30), st.sampled_from(["A", "B", "", None]), min_size=15),
