@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.sizing import MIB
-from dimflow.plans import csv_jobs, dimension_loads, history_jobs
+from dimflow.plans import csv_jobs, dimension_loads, history_jobs, history_upkeep
+from dimflow.plans.catch_up import catch_up, load_extracts
 from dimflow.plans.daily_close import daily_close
 from dimflow.plans.layered import layered_report
 from dimflow.plans.reports import facts_at_date
@@ -23,9 +24,10 @@ from dimflow.queries import all_queries
 from dimflow.queries.bank import CUSTOMER, POSTING, SCHEMAS
 from dimflow.queries.files.exchange import CSV_FIELDS
 from dimflow.session import build_session
-from dimflow.sources.catalog import Warehouse, describe_table, register_table, superseded_folders
-from dimflow.sources.delimited import CsvTree
+from dimflow.sources.catalog import Warehouse, describe_table, register_table
+from dimflow.sources.delimited import CsvTree, Dialect
 from dimflow.sources.layout import compact
+from dimflow.sources.partition_catalog import superseded_folders
 from dimflow.sources.tables import overwrite_table, scan_parquet
 from dimflow.spec import DimensionSpec
 from dimflow.streaming.ingest import stream_ingest
@@ -52,6 +54,16 @@ def _command(name: str, *options: Option) -> Callable[[Job], Job]:
     return register
 
 
+def _dialect_options(side: str) -> tuple[Option, ...]:
+    return (
+        _option(f"--{side}-delimiter", "between fields", default=Dialect.delimiter),
+        _option(f"--{side}-quote", "around fields", default=Dialect.quote),
+        _option(f"--{side}-escape", "before a quote in a field", default=Dialect.escape),
+        _option(f"--{side}-header", "files name their fields", action=_SWITCH, default=True),
+    )
+
+
+_SWITCH = argparse.BooleanOptionalAction
 _END_STYLES = ("inclusive", "exclusive")
 _SOURCE = _option("--source", "Parquet folder or table to read")
 _TABLE = _option("--table", "table to write")
@@ -71,6 +83,9 @@ _CSV_TREE = (
     _option("--folders", "wildcard for folders under the root", default=""),
     _option("--files", "wildcard for file names", default="*"),
     _option("--fields", "names of a record's fields", nargs="+", default=CSV_FIELDS),
+    *_dialect_options("source"),
+    _option("--sink-schema", "fields to convert and keep, as DDL; default: all text", default=None),
+    _option("--truncation", "cut values to fit, or else fail", action=_SWITCH, default=True),
 )
 
 
@@ -145,11 +160,57 @@ def _daily_close(spark: SparkSession, args: Namespace) -> None:
 @_command("catch-up", _SOURCE, _TABLE, _option("--arrived-at", "arrival column"), _ORDER_BY, *_SPEC)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the merge load for each arrival day of a feed that is not loaded yet."""
-    history_jobs.catch_up(
-        spark, args.source, args.table, _spec(args), args.arrived_at, args.order_by
+    catch_up(spark, args.source, args.table, _spec(args), args.arrived_at, args.order_by)
+
+
+@_command(
+    "load-extracts",
+    _SOURCE,
+    _option("--manifest", "Parquet folder or table that lists the extracts"),
+    _TABLE,
+    _ORDER_BY,
+    *_SPEC,
+)
+def _load_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Merge listed extracts in order; a full one closes the members that it lacks."""
+    load_extracts(spark, args.source, args.manifest, args.table, _spec(args), args.order_by)
+
+
+@_command("roll-back", _TABLE, _option("--load-seq", "number of the faulty load", type=int), *_SPEC)
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Undo one load of an insert-only history by appending to it."""
+    history_upkeep.roll_back_load(spark, args.table, _spec(args), args.load_seq)
+
+
+@_command(
+    "archive",
+    _TABLE,
+    _option("--facts", "Parquet folder or table of the facts that need versions"),
+    _option("--date-column", "the facts' date", default=POSTING.day),
+    _option("--archive", "table that takes the moved versions"),
+    _option("--retention-date", "versions that end earlier may move", type=date.fromisoformat),
+    *_SPEC,
+)
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move expired versions that no fact needs from a dimension to its archive."""
+    tables = args.table, args.facts, args.archive
+    history_upkeep.archive_versions(
+        spark, *tables, _spec(args), args.date_column, args.retention_date
     )
 
 
+@_command(
+    "cut-over",
+    _SOURCE,
+    _option("--history", "empty table for the insert-only history"),
+    _option("--snapshot", "reporting snapshot table to replace"),
+    *_SPEC,
+)
+def _cut_over(spark: SparkSession, args: Namespace) -> None:
+    """Migrate a dimension kept by merges to an insert-only history and a snapshot."""
+    history_upkeep.cut_over(spark, args.source, args.history, args.snapshot, _spec(args))
+
+
 @_command(
     "backfill",
     _SOURCE,
@@ -203,19 +264,29 @@ def _layered_report(spark: SparkSession, args: Namespace) -> None:
     "copy-csv",
     *_CSV_TREE,
     _option("--sink", "root folder or storage URI of the copies"),
-    _option("--name", "malformed records go to <name>_quarantine", default="csv_copy"),
+    *_dialect_options("sink"),
+    _option("--bare-nulls", "write nulls without quotes", action="store_true"),
+    _option("--name", "rejected records go to <name>_quarantine", default="csv_copy"),
 )
 def _copy_csv(spark: SparkSession, args: Namespace) -> None:
     """Copy a tree of CSV files, keeping relative paths and quoting every value."""
-    csv_jobs.copy_dataset(spark, _csv_tree(args), args.sink, args.name)
+    dialect = replace(_dialect(args, "sink"), quote_nulls=not args.bare_nulls)
+    csv_jobs.copy_dataset(
+        spark, _csv_tree(args), args.sink, args.name, dialect, args.sink_schema, args.truncation
+    )
 
 
 @_command(
-    "land-csv", *_CSV_TREE, _TABLE, _option("--id-field", "numeric field", default=CSV_FIELDS[0])
+    "land-csv",
+    *_CSV_TREE,
+    _TABLE,
+    _option("--id-field", "field of plain digits; empty for none", default=CSV_FIELDS[0]),
 )
 def _land_csv(spark: SparkSession, args: Namespace) -> None:
     """Land a tree of CSV files as one Parquet table, quarantining bad records."""
-    csv_jobs.csv_to_parquet(spark, _csv_tree(args), args.table, args.id_field)
+    csv_jobs.csv_to_parquet(
+        spark, _csv_tree(args), args.table, args.id_field, args.sink_schema, args.truncation
+    )
 
 
 @_command(
@@ -320,7 +391,13 @@ def _load_date(args: Namespace) -> date:
 
 
 def _csv_tree(args: Namespace) -> CsvTree:
-    return CsvTree(args.source, args.fields, args.folders, args.files)
+    dialect = _dialect(args, "source")
+    return CsvTree(args.source, args.fields, args.folders, args.files, dialect=dialect)
+
+
+def _dialect(args: Namespace, side: str) -> Dialect:
+    settings = ("delimiter", "quote", "escape", "header")
+    return Dialect(**{name: getattr(args, f"{side}_{name}") for name in settings})
 
 
 def _show_location(spark: SparkSession, table: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import latest_per_key, union_by_name
+from dimflow.operators.history_log import resolve_log
 from dimflow.spec import ACTIVE, INACTIVE, DimensionSpec
 
 
@@ -47,6 +48,15 @@ def apply_corrections(
     return untouched.unionByName(chain_versions(daily, spec)).select(history.columns)
 
 
+def observed_versions(
+    log: DataFrame, feed: DataFrame, spec: DimensionSpec, date_col: str, order_by: Sequence[str]
+) -> DataFrame:
+    """The tracked values of an insert-only history over time, once ``feed`` has corrected it."""
+    narrow = log.select(*spec.keys, *spec.tracked, *spec.control_columns, spec.load_seq)
+    standing = resolve_log(narrow, spec).drop(spec.load_seq)
+    return apply_corrections(standing, feed, spec, date_col, order_by)
+
+
 def daily_observations(
     feed: DataFrame, spec: DimensionSpec, date_col: str, order_by: Sequence[str]
 ) -> DataFrame:

@@ -6,12 +6,13 @@ member and start date, and those stay in the files with their old end date and f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import latest_per_key
+from dimflow.operators.joins import adaptive_join
 from dimflow.operators.temporal import active_rows
-from dimflow.spec import DimensionSpec
+from dimflow.spec import ACTIVE, INACTIVE, DimensionSpec
 
 
 def resolve_log(log: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -39,6 +40,56 @@ def current_versions(log: DataFrame, spec: DimensionSpec) -> DataFrame:
     return latest_per_key(active_rows(resolve_log(log, spec), spec), spec.keys, [spec.start])
 
 
+def rollback_entries(log: DataFrame, spec: DimensionSpec, faulty: int, load_seq: int) -> DataFrame:
+    """The rows to append, as load ``load_seq``, that undo the load ``faulty``.
+
+    Each version that it wrote gets its previous row back, or is voided if there was none: it then
+    ends before it starts. A member's history resumes with the first version that a later load
+    opened. Versions from that day on are left alone, and a restored one ends before it.
+    """
+    keys, start, seq = list(spec.keys), F.col(spec.start), F.col(spec.load_seq)
+    members = (
+        log.where(seq >= faulty)
+        .groupBy(keys)
+        .agg(
+            F.bool_or(seq == faulty).alias("_affected"),
+            F.min(F.when((seq > faulty) & spec.is_active(), start)).alias("_resumes"),
+        )
+        .where("_affected")
+    )
+    until_fault = adaptive_join(log.where(seq <= faulty), members, keys, "inner")
+    versions = latest_per_key(
+        until_fault.withColumn("_existed", seq < faulty),
+        [*keys, spec.start],
+        ["_existed", spec.load_seq],
+        _written=F.bool_or(seq == faulty),
+    )
+    resumes = F.col("_resumes")
+    cut_at = F.when(~F.col("_existed"), start).when(spec.last_day() >= resumes, resumes)
+    values = {
+        spec.end: F.coalesce(spec.end_before(cut_at), spec.end),
+        spec.flag: F.when(cut_at.isNull(), F.col(spec.flag)).otherwise(INACTIVE),
+        spec.load_seq: F.lit(load_seq).cast("bigint"),
+    }
+    undone = versions.where(F.col("_written") & (resumes.isNull() | (start < resumes)))
+    return undone.withColumns(values).select(log.columns)
+
+
+def log_from_versions(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The log that daily loads would have written for versions with distinct starts.
+
+    A version enters open on its start, and again closed on the day after its last. The days with
+    entries are numbered as loads; the calendar bounds their number.
+    """
+    has_ended = F.col(spec.end) < spec.open_end
+    opening = {spec.end: F.lit(spec.open_end), spec.flag: F.lit(ACTIVE), "_day": F.col(spec.start)}
+    closing = {spec.flag: F.lit(INACTIVE), "_day": F.date_add(spec.last_day(), 1)}
+    entries = versions.withColumns(opening).union(versions.where(has_ended).withColumns(closing))
+    number = F.row_number().over(Window.orderBy("_day")).cast("bigint")
+    loads = entries.select("_day").distinct().withColumn(spec.load_seq, number)
+    return entries.join(F.broadcast(loads), "_day").drop("_day")
+
+
 def snapshot_drift(snapshot: DataFrame, log: DataFrame, spec: DimensionSpec) -> DataFrame:
     """List the members on which a snapshot disagrees with the log.
 

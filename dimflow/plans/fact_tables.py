@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.operators.backfill import observed_versions
 from dimflow.operators.file_inventory import TARGET_FILE_BYTES
-from dimflow.operators.merge import RowChanges, revision_changes
-from dimflow.operators.reconcile import ReconciliationError, reconcile_totals
+from dimflow.operators.joins import adaptive_join
+from dimflow.operators.merge import RowChanges, merge_update, revision_changes
+from dimflow.operators.reconcile import ReconciliationError, reconcile_totals, require_equal_totals
+from dimflow.operators.rollups import totals_by
+from dimflow.operators.temporal import join_point_in_time
 from dimflow.session import materialize
 from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
 from dimflow.sources.layout import write_sized
-from dimflow.sources.partitions import rewrite_partitions
-from dimflow.sources.tables import Source, scan
-from dimflow.spec import FactSpec
+from dimflow.sources.partitions import (
+    in_partitions,
+    partitions_of,
+    replace_partitions,
+    rewrite_partitions,
+)
+from dimflow.sources.quarantine import quarantine_keyless
+from dimflow.sources.tables import Source, by_partition, overwrite_table, scan, scan_table
+from dimflow.spec import DimensionSpec, FactSpec
 
 
 def merge_revisions(spark: SparkSession, source: Source, table: str, spec: FactSpec) -> RowChanges:
@@ -38,6 +48,56 @@ def merge_revisions(spark: SparkSession, source: Source, table: str, spec: FactS
     return changes
 
 
+def restate_facts(
+    spark: SparkSession,
+    table: str,
+    facts: FactSpec,
+    history: Source,
+    feed: Source,
+    spec: DimensionSpec,
+    date_col: str,
+    order_by: Sequence[str],
+) -> DataFrame:
+    """Carry late dimension records through to stored facts that hold the tracked columns.
+
+    A dated fact of a member in ``feed`` takes that member's latest observation up to its day,
+    from the feed or else from the insert-only ``history``. Only partitions with a change are
+    rewritten. Returns ``<table>_moved``, each changed fact with its ``old`` and ``new`` values.
+    That list is written first and builds on its earlier content, so a restart leaves it the same.
+    """
+    stored, listing = open_for_update(spark, table), f"{table}_moved"
+    keys, identity = list(facts.keys), [*facts.keys, *spec.keys, facts.day, facts.measure]
+    records = quarantine_keyless(scan(spark, feed), spec.keys, table)
+    observed = observed_versions(scan(spark, history), records, spec, date_col, order_by)
+    dated = stored.where(F.isnotnull(facts.day))
+    affected = adaptive_join(
+        dated.select(*identity, spec.tracked_value(stored).alias("old")),
+        records.select(*spec.keys).distinct(),
+        spec.keys,
+        "left_semi",
+    )
+    revised = join_point_in_time(affected, observed, spec, facts.day, spec.tracked, profile=dated)
+    compared = revised.select(*identity, "old", spec.tracked_value(revised).alias("new"))
+    found = listed = materialize(compared.where(F.col("old") != F.col("new")))
+
+    if spark.catalog.tableExists(listing):
+        earlier = scan_table(spark, listing)
+        first_known = found.join(earlier.select(*keys, F.col("old").alias("_first")), keys, "left")
+        listed = first_known.withColumn("old", F.coalesce("_first", "old")).drop("_first")
+        listed = listed.unionByName(earlier.join(found, keys, "left_anti"))
+    moved = overwrite_table(listed.where(F.col("old") != F.col("new")), listing)
+
+    by = describe_table(spark, table).partition_by
+    before = materialize(totals_by(stored, [], facts.measure))
+    values = {name: F.col("source.new")[name] for name in spec.tracked}
+    touched = stored.where(in_partitions(by, partitions_of(found, by)))
+    corrected = merge_update(touched, found.select(*keys, "new"), keys, F.lit(True), values)
+    replace_partitions(by_partition(corrected, by), table)
+    after = totals_by(scan_table(spark, table), [], facts.measure)
+    require_equal_totals({"before": before, "after": after})
+    return moved
+
+
 def migrate(
     spark: SparkSession,
     source: Source,

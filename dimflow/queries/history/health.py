@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import history_health
-from dimflow.operators.history_log import snapshot_drift
+from dimflow.operators.history_log import resolve_log, snapshot_drift
+from dimflow.operators.temporal import FIRST_DAY, LAST_DAY, compare_timelines
 from dimflow.plans.history_jobs import repair, restore_snapshot
 from dimflow.queries.bank import CUSTOMER, POSTING, adopt_table, read_table
 from dimflow.sources.catalog import Warehouse
+from dimflow.sources.tables import overwrite_table
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,20 @@ def snapshot_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = adopt_table(Warehouse.scratch(spark, "restore"), data_dir, "dim_customer_active")
     log = read_table(spark, data_dir, "dim_customer_hist")
     return restore_snapshot(spark, log, snapshot, CUSTOMER)
+
+
+def history_timeline_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges in which the dimension contradicts the insert-only history."""
+    dim = read_table(spark, data_dir, "dim_customer")
+    log = read_table(spark, data_dir, "dim_customer_hist").drop("customer_name", "city")
+    (since,) = log.agg(F.min(CUSTOMER.start)).first()
+    break_type = F.when(F.isnull("right"), "only_dimension").when(F.isnull("left"), "only_log")
+    breaks = compare_timelines(dim, resolve_log(log, CUSTOMER), CUSTOMER, since).select(
+        *CUSTOMER.keys,
+        FIRST_DAY,
+        LAST_DAY,
+        break_type.otherwise("segment").alias("break_type"),
+        F.col("left.segment").alias("dimension_segment"),
+        F.col("right.segment").alias("log_segment"),
+    )
+    return overwrite_table(breaks, Warehouse.scratch(spark, "timelines").table("breaks"))

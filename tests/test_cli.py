@@ -8,9 +8,9 @@ import pytest
 
 from dimflow.cli import main
 from dimflow.queries import all_queries, expected_sql
-from dimflow.queries.bank import copy_table
-from dimflow.sources.tables import scan_table
-from tests.support import assert_matches_sql, local_path, table_files
+from dimflow.queries.bank import SCHEMAS, copy_table
+from dimflow.sources.tables import overwrite_table, scan_table
+from tests.support import OPEN, assert_matches_sql, jan, local_path, table_files
 
 LOAD = "--source {data}/customer_batch.parquet --load-date 2026-02-28 --order-by record_id"
 FEED = "--source {data}/customer_feed.parquet --order-by feed_id"
@@ -30,6 +30,11 @@ def run(warehouse, small_tables, tmp_path):
             "active_snapshot_rebuild",
             "--attach {db}.t {data}/dim_customer_active.parquet snapshot-load " + LOAD,
         ),
+        (
+            "scd2_full_extract_deletes",
+            "--attach {db}.t {data}/dim_customer.parquet load-extracts --order-by record_id "
+            "--source {data}/customer_extracts.parquet --manifest {data}/extract_manifest.parquet",
+        ),
         (
             "scd2_backfill",
             "backfill --date-column extract_date --untracked customer_name city " + FEED,
@@ -60,11 +65,30 @@ def test_history_commands(spark, warehouse, small_tables, run):
     assert not scan_table(spark, warehouse.table("report")).isEmpty()
 
 
+def test_commands_that_move_history(spark, frame, warehouse, run):
+    versions = [(1, "a", "b", "SME", jan(1), jan(9), "N"), (1, "a", "b", "", jan(10), OPEN, "Y")]
+    for name in ("dim", "now"):
+        overwrite_table(frame(SCHEMAS["dim_customer"], *versions), warehouse.table(name))
+    overwrite_table(frame(SCHEMAS["dim_customer_hist"]), warehouse.table("log"))
+    run("cut-over --source {db}.dim --history {db}.log --snapshot {db}.now")
+    run("roll-back --table {db}.log --load-seq 2")
+    run(
+        "archive --table {db}.dim --facts {db}.now --date-column effective_from "
+        "--archive {db}.old --retention-date 2026-02-01"
+    )
+    counts = [scan_table(spark, warehouse.table(t)).count() for t in ("log", "now", "dim", "old")]
+    assert counts == [5, 1, 1, 1]
+
+
 def test_csv_commands(spark, warehouse, tmp_path, run):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("customer_id,customer_name,city\n07,x,y\n")
-    run("copy-csv --source {tmp}/in --sink {tmp}/out --name {db}.copy")
-    run("land-csv --source {tmp}/out --table {db}.landed")
+    (tmp_path / "in" / "a.csv").write_text("customer_id,customer_name,city\n07,xx,y\n")
+    run(
+        "copy-csv --source {tmp}/in --sink {tmp}/out --name {db}.copy --sink-delimiter ; "
+        "--no-sink-header --sink-schema 'customer_id int, customer_name char(1), city string'"
+    )
+    assert (tmp_path / "out" / "a.csv").read_text() == '"7";"x";"y"\n'
+    run("land-csv --source {tmp}/out --source-delimiter ; --no-source-header --table {db}.landed")
     assert scan_table(spark, warehouse.table("landed")).collect() == [("a.csv", 7, "x", "y")]
 
 

@@ -1,6 +1,6 @@
 """Batch jobs: their side tables, and their behaviour when stopped, rerun or run concurrently."""
 
-import threading
+import statistics
 from datetime import date, datetime
 from functools import partial
 from unittest import mock
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dimflow import DimensionSpec, FactSpec
 from dimflow.operators.reconcile import ReconciliationError
-from dimflow.plans import concurrent_loads, daily_close, history_jobs, layered
+from dimflow.plans import catch_up, daily_close, history_jobs, history_upkeep, layered
+from dimflow.plans.concurrent_loads import Load, load_concurrently
 from dimflow.plans.controls import screen_batch, submit_released_days
 from dimflow.plans.dimension_loads import (
     append_only_load,
@@ -21,13 +22,14 @@ from dimflow.plans.dimension_loads import (
     snapshot_load,
     upsert_load,
 )
-from dimflow.plans.fact_tables import merge_revisions, migrate
+from dimflow.plans.fact_tables import merge_revisions, migrate, restate_facts
 from dimflow.plans.reports import write_reports
-from dimflow.plans.run_forecast import fit_duration_model, predict_durations
+from dimflow.plans.run_forecast import fit_duration_model, predict_durations, prediction_errors
 from dimflow.schema import SchemaMismatch
-from dimflow.session import run_together
-from dimflow.sources import append, partitions, tables
+from dimflow.session import materialize
+from dimflow.sources import append, partition_catalog, tables
 from dimflow.sources.catalog import describe_table, table_property
+from dimflow.sources.partition_catalog import stored_partitions
 from dimflow.sources.quarantine import quarantine_table
 from dimflow.sources.tables import overwrite_table, stage_files
 from tests.support import (
@@ -37,10 +39,12 @@ from tests.support import (
     file_states,
     jan,
     local_path,
+    plan_of,
     rows,
     stopping_at,
     table_files,
     table_rows,
+    watching_writes,
 )
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
@@ -108,6 +112,7 @@ def test_a_repeated_upsert_keeps_the_values(spark, store, batch):
     assert rows(load()) == bag(
         (1, "SME", "unchanged"), (2, "Private", "kept"), (3, "SME", "unchanged")
     )
+    assert spark.table(customers).columns == ["id", "segment"]
 
 
 @pytest.mark.parametrize("step", ["set_table_properties", "move_data_files", "publish_partitions"])
@@ -142,12 +147,12 @@ def test_a_partitioned_snapshot_leaves_nobody_behind_even_after_a_stop(spark, st
     snapshot = store("snapshot", DIM, *OLD, partition_by=["segment"])
     untouched = {name for name in table_files(spark, snapshot) if "Private" in name}
     load = partial(snapshot_load, spark, batch, snapshot, SPEC, feb(25))
-    with stopping_at(partitions, "drop_partitions", call=2):
+    with stopping_at(partition_catalog, "drop_partitions", call=2):
         load()
     assert spark.table(snapshot).count() == 4
     for _ in range(2):
         assert rows(load().select("id", "segment")) == bag((1, "SME"), (2, "Private"), (3, "SME"))
-    assert partitions.stored_partitions(spark, snapshot, ["segment"]) == {("SME",), ("Private",)}
+    assert stored_partitions(spark, snapshot, ["segment"]) == {("SME",), ("Private",)}
     assert untouched < table_files(spark, snapshot)
 
 
@@ -170,44 +175,142 @@ def test_a_close_restarted_between_its_writes_appends_nothing_twice(
     assert rows(appended) == bag(*[(*row, 2) for row in (CLOSED, *OPENED)])
 
 
-@pytest.mark.parametrize("step", ["store_merge", "set_table_properties"])
-def test_catching_up_resumes_at_the_first_unfinished_day(spark, frame, store, step):
+@pytest.mark.parametrize(("step", "call"), [("store_merge", 2), ("set_table_properties", 4)])
+def test_catching_up_resumes_at_the_first_unfinished_day(spark, frame, store, step, call):
     dim = store("dim", DIM, OLD[0])
     records = [(1, segment, datetime(2026, 2, day)) for day, segment in [(25, "A"), (26, "B")]]
     feed = frame(f"{BATCH}, arrived timestamp_ntz", *records)
-    with stopping_at(history_jobs, step, call=2):
-        history_jobs.catch_up(spark, feed, dim, SPEC, "arrived", [])
-    assert table_property(spark, dim, history_jobs.LOADED_THROUGH) == "2026-02-25"
-    assert rows(history_jobs.catch_up(spark, feed, dim, SPEC, "arrived", [])) == bag(
+    with stopping_at(catch_up, step, call):
+        catch_up.catch_up(spark, feed, dim, SPEC, "arrived", [])
+    assert table_property(spark, dim, catch_up.LOADED_THROUGH) == "2026-02-25"
+    assert rows(catch_up.catch_up(spark, feed, dim, SPEC, "arrived", [])) == bag(
         CLOSED, (1, "A", feb(25), feb(25), "N"), (1, "B", feb(26), OPEN, "Y")
     )
 
 
-def test_racing_writers_lose_no_update(spark, frame, warehouse):
-    counter, all_staged = warehouse.table("counter"), threading.Barrier(3)
-    concurrent_loads.create_versioned(frame("n int", (0,)), counter)
+@pytest.mark.parametrize("stop", [None, "_note_changes", "store_merge"])
+def test_catching_up_on_a_growing_feed_equals_one_run(spark, frame, store, stop):
+    morning = [(key, "A", datetime(2026, 2, 25, 9)) for key in (1, 2, 3, 5, None)]
+    evening = [(*row, datetime(2026, 2, 25, 17)) for row in [(1, "B"), (2, "Private"), (3, "B")]]
+    later = [*evening, (4, "B", datetime(2026, 2, 25, 17)), (1, "C", datetime(2026, 2, 26))]
+
+    def run(records):
+        feed = frame(f"{BATCH}, arrived timestamp_ntz", *records)
+        return rows(catch_up.catch_up(spark, feed, dim, SPEC, "arrived", ["arrived"]))
+
+    dim = store("dim", DIM, *OLD, OLD[1])
+    run(morning)
+    if stop:
+        with stopping_at(catch_up, stop):
+            run(morning + evening)
+    assert run(morning + later) == bag(
+        *[CLOSED, OLD[1], OLD[1], (1, "B", feb(25), feb(25), "N"), (1, "C", feb(26), OPEN, "Y")],
+        *[(*row, feb(25), OPEN, "Y") for row in [(3, "B"), (4, "B"), (5, "A")]],
+    )
+    rejected = table_rows(spark, quarantine_table(dim))
+    assert rejected == bag((*morning[-1], "missing_key", "catch_up"))
+
+
+def test_catching_up_does_not_guess_among_a_keys_rows(spark, frame, store):
+    feed = frame(f"{BATCH}, arrived date", (1, "A", feb(25)), (1, "B", feb(25)))
+    with pytest.raises(Exception, match="repeats key"):
+        catch_up.catch_up(spark, feed, store("dim", DIM), SPEC, "arrived", [])
 
-    def add_one():
-        waits = [partial(all_staged.wait, timeout=60)]
-        return concurrent_loads.commit_with_retry(
-            spark,
-            counter,
-            lambda df: df.withColumn("n", F.col("n") + 1),
-            before_commit=lambda: waits and waits.pop()(),
-        )
 
-    commits = run_together(spark, add_one, add_one, add_one)
-    assert sorted(commit.version for commit in commits) == [1, 2, 3]
-    assert [commit.attempts for commit in commits].count(1) == 1
-    assert rows(concurrent_loads.read_version(spark, counter)) == bag((3,))
+def test_backfill_and_corrections_quarantine_keyless_records(spark, frame, warehouse):
+    feed = frame(f"{BATCH}, day date", (None, "A", jan(5)), (1, "B", jan(5)))
+    built, corrected = warehouse.table("built"), warehouse.table("corrected")
+    history_jobs.backfill(spark, feed, built, SPEC, "day", [])
+    history_jobs.correct_history(spark, frame(DIM, *OLD), feed, corrected, SPEC, "day", [])
+    for table in map(quarantine_table, (built, corrected)):
+        assert table_rows(spark, table) == bag((None, "A", jan(5), "missing_key", "full"))
+
+
+def test_extracts_are_loaded_once_and_in_order(spark, frame, store):
+    dim = store("dim", DIM, *OLD)
+    sent = [(1, "SME", 9), (2, "Private", 4), (None, "A", 4), (3, "A", 7)]
+    manifest = [(9, feb(25), "FULL"), (4, feb(27), "PARTIAL")]
+
+    def run(*entries):
+        listed = frame("extract_id int, extract_date date, extract_kind string", *entries)
+        extracts = frame(f"{BATCH}, extract_id int", *sent)
+        return rows(catch_up.load_extracts(spark, extracts, listed, dim, SPEC))
+
+    with stopping_at(catch_up, "set_table_properties"):
+        run(*manifest)
+    gone_and_back = [(2, "Private", jan(1), feb(24), "N"), (2, "Private", feb(27), OPEN, "Y")]
+    assert run(*manifest) == run(*manifest) == bag(CLOSED, OPENED[0], *gone_and_back)
+    rejected = spark.table(quarantine_table(dim)).select("id", "reasons")
+    assert rows(rejected) == bag((None, "missing_key"), (3, "unlisted_extract"))
+    with pytest.raises(ValueError, match="older"):
+        run(*manifest, (7, feb(26), "FULL"))
+
+
+def test_loads_prepared_together_lose_no_update(spark, frame, store, batch):
+    dim, reverting = store("dim", DIM, *OLD), frame(BATCH, (1, "Retail"), (2, "Private"))
+    loads = [Load("first", batch, feb(25)), Load("second", reverting, feb(26))]
+    there_and_back = [(1, "SME", feb(25), feb(25), "N"), (1, "Retail", feb(26), OPEN, "Y")]
+    for _ in range(2):
+        stored = load_concurrently(spark, dim, SPEC, loads)
+        assert rows(stored) == bag(CLOSED, *there_and_back, OLD[1], OPENED[1])
+    assert table_rows(spark, f"{dim}_conflicts") == bag(("second", 1))
+
+
+def test_a_restarted_rollback_appends_once(spark, store):
+    stored = [*[(*row, 1) for row in OLD], *[(*row, 2) for row in (CLOSED, OPENED[0])]]
+    log = store("log", LOG, *stored)
+    with stopping_at(append, "move_data_files"):
+        history_upkeep.roll_back_load(spark, log, SPEC, 2)
+    undoing = [(*OLD[0], 3), (1, "SME", feb(25), feb(24), "N", 3)]
+    assert rows(history_upkeep.roll_back_load(spark, log, SPEC, 2)) == bag(*undoing)
+    assert table_rows(spark, log) == bag(*stored, *undoing)
+
+
+@pytest.mark.parametrize("step", ["overwrite_table", "set_table_properties"])
+def test_archiving_survives_a_stop_between_its_writes(spark, frame, store, step):
+    needed, earlier = (2, *CLOSED[1:]), (9, *CLOSED[1:])
+    dim, archive = store("dim", DIM, CLOSED, CLOSED, needed, *OPENED), store("old", DIM, earlier)
+    facts = frame(FACT, (1, 0, 2, 5, feb(24)), (2, 0, 1, 5, feb(25)))
+    run = partial(history_upkeep.archive_versions, spark, dim, facts, archive, SPEC, "day", feb(25))
+    with stopping_at(history_upkeep, step):
+        run()
+    run()
+    assert table_rows(spark, dim) == bag(needed, *OPENED)
+    assert table_rows(spark, archive) == bag(CLOSED, CLOSED, earlier)
+
+
+def test_a_cutover_appends_once_and_checks_the_history(spark, frame, store):
+    log, snapshot = store("log", LOG), store("snapshot", DIM, *OLD)
+    shorter = (1, "Retail", jan(1), jan(9), "N")
+    dim = frame(DIM, CLOSED, shorter, OPENED[0])
+    with stopping_at(history_upkeep, "overwrite_table"):
+        history_upkeep.cut_over(spark, dim, log, snapshot, SPEC)
+    history_upkeep.cut_over(spark, dim, log, snapshot, SPEC)
+    assert table_rows(spark, log) == bag((*OLD[0], 1), (*CLOSED, 2), (*OPENED[0], 2))
+    assert table_rows(spark, quarantine_table(log)) == bag((*shorter, "same_start", "full"))
+    with pytest.raises(ReconciliationError):
+        history_upkeep.cut_over(spark, frame(DIM, *OLD), log, snapshot, SPEC)
+    assert table_rows(spark, snapshot) == bag(OPENED[0])
+
+
+def test_restating_facts_survives_a_stop_between_partitions(spark, frame, store):
+    facts = [(day, 1, 5, "Retail", jan(day)) for day in (2, 6, 7)]
+    schema = "fact_id int, id bigint, cents bigint, segment string, day date"
+    table = store("facts", schema, *facts, partition_by=["day"])
+    untouched = {name for name in table_files(spark, table) if "01-02" in name}
+    log, feed = frame(LOG, (*OLD[0], 1)), frame(f"{BATCH}, since date", (1, "SME", jan(5)))
+    run = partial(restate_facts, spark, table, FACTS, log, feed, SPEC, "since", [])
+    with stopping_at(partition_catalog, "alter_table", call=2):
+        run()
+    moved = run().select("fact_id", "old.segment", "new.segment")
+    assert rows(moved) == bag((6, "Retail", "SME"), (7, "Retail", "SME"))
+    assert sorted(row[3] for row in table_rows(spark, table)) == ["Retail", "SME", "SME"]
+    assert untouched < table_files(spark, table)
 
 
-def test_a_writer_that_always_loses_gives_up(spark, frame, warehouse):
-    counter = warehouse.table("counter")
-    concurrent_loads.create_versioned(frame("n int", (0,)), counter)
-    commit = partial(concurrent_loads.commit_with_retry, spark, counter, lambda df: df)
-    with pytest.raises(concurrent_loads.CommitConflict):
-        commit(max_attempts=2, before_commit=commit)
+def test_a_merge_works_on_an_orc_table(spark, frame, warehouse, batch):
+    frame(DIM, *OLD).write.saveAsTable(dim := warehouse.table("dim"), format="orc")
+    assert rows(merge_load(spark, batch, dim, SPEC, feb(25))) == bag(CLOSED, OLD[1], *OPENED)
 
 
 @pytest.mark.parametrize("call", [1, 2, 3])
@@ -217,11 +320,11 @@ def test_a_fact_merge_stopped_between_partitions_is_completed(spark, frame, stor
     untouched = {name for name in table_files(spark, table) if "2026-01-02" in name}
     moved, outdated, new = (1, 1, 1, 11, jan(3)), (2, 1, 1, 99, jan(3)), (4, 0, 1, 40, None)
     merge = partial(merge_revisions, spark, frame(FACT, moved, moved, outdated, new), table, FACTS)
-    with stopping_at(partitions, "alter_table", call):
+    with stopping_at(partition_catalog, "alter_table", call):
         merge()
     merge()
     assert table_rows(spark, table) == bag(moved, *stored[1:], new)
-    assert ("2026-01-01",) not in partitions.stored_partitions(spark, table, ["day"])
+    assert ("2026-01-01",) not in stored_partitions(spark, table, ["day"])
     assert untouched < table_files(spark, table)
 
 
@@ -245,7 +348,9 @@ def test_layers_are_reconciled_and_can_be_rebuilt(spark, frame, warehouse):
         with pytest.raises(ReconciliationError):
             run()
     assert not spark.catalog.tableExists(warehouse.table("silver"))
-    assert rows(run()) == bag((jan(2), "Retail", 1, 1, 0, 10))
+    with watching_writes((written := []).append):
+        assert rows(run()) == bag((jan(2), "Retail", 1, 1, 0, 10))
+    assert len(written) == len(["bronze", "silver", "silver_quarantine", "gold"])
     origins = spark.table(warehouse.table("bronze")).select("source_file", "source_row")
     assert origins.distinct().count() == 4
     rejected = spark.table(warehouse.table("silver_quarantine"))
@@ -263,6 +368,16 @@ def test_a_rerun_withdraws_a_day_that_no_longer_reconciles(spark, frame, warehou
     assert [day.name for day in folder.glob("day=*")] == ["day=2026-01-01"]
 
 
+def test_only_released_days_are_read_at_full_width(frame, warehouse):
+    records = [(1, 0, 1, 10, jan(1)), (1, 1, 1, None, jan(2)), (2, 0, 1, 20, jan(1))]
+    facts, table = materialize(frame(FACT, *records)), warehouse.table("submission")
+    with watching_writes((written := []).append):
+        submit_released_days(facts, facts.where("fact_id = 2"), facts, table, FACTS)
+    (wide,) = [s for s in plan_of(written[-1]).splitlines() if "FileScan" in s and "cents#" in s]
+    assert "EqualTo(day,2026-01-01)" in wide
+    assert table_rows(facts.sparkSession, table) == bag(records[2])
+
+
 def test_screening_stores_accepted_rows_rejects_and_counts(spark, warehouse, batch):
     table = warehouse.table("screened")
     rules = {"no_id": F.isnull("id"), "large_id": F.col("id") > 2, "never": F.lit(False)}
@@ -298,6 +413,19 @@ def test_a_saved_duration_model_scores_unseen_and_incomplete_runs(frame, warehou
     assert 30 < unseen < 600
 
 
+def test_every_one_of_many_jobs_gets_its_own_pace(frame):
+    def runs(sizes):
+        timed = [(f"job {j}", 1000 * n, 1, 1, 9.0 + j * n) for j in range(150) for n in sizes]
+        return timed, frame(f"{RUN}, seconds double", *timed)
+
+    (past, training), (coming, later) = runs(range(1, 7)), runs([8])
+    predicted = predict_durations(fit_duration_model(training), later)
+    n_runs, model_error, baseline_error = prediction_errors(predicted, training).first()
+    median = statistics.median(run[-1] for run in past)
+    assert baseline_error == pytest.approx(statistics.mean(abs(run[-1] - median) for run in coming))
+    assert n_runs == 150 and model_error < 0.05 * baseline_error
+
+
 @pytest.mark.parametrize("durations", [[], [40.0], [40.0, 80.0]])
 def test_a_duration_model_can_be_fitted_to_next_to_nothing(frame, durations):
     history = [("job", None, 0, None, seconds) for seconds in durations]
