@@ -7,6 +7,8 @@ written as Parquet under ``spark.checkpoint.dir`` before the next stage reads it
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from dimflow.llm.quality_classifier import score_quality
 from dimflow.llm.queries import fit_quality, read_table, standard_mix
 from dimflow.llm.secret_scan import redact_secrets
 from dimflow.llm.tokenizing import count_tokens
+from dimflow.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
