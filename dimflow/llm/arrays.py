@@ -75,6 +75,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1], first), offsets
 
 
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between consecutive offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def keep_freed_memory() -> None:
     """Have temporary arrays reuse memory, instead of faulting in new pages for every slice.
 

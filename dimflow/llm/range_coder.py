@@ -8,7 +8,7 @@
 
 Nothing of the model is stored: the decoder learns it as the encoder did, and both start afresh
 with every call. To vectorise the coding, the ids are cut into lanes that advance in step. Each lane
-has its own 64-bit interval, and all share the model. Only integers are used, so every machine
+has its own 64-bit interval, and all share the model. All arithmetic is exact, so every machine
 decodes alike.
 """
 
@@ -42,9 +42,7 @@ def compress(ids: np.ndarray) -> bytes:
     steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T
     model, encoder = _Mixer(alphabet, n_lanes), _Encoder(n_lanes, n_steps)
     for step in np.ascontiguousarray(steps, np.int32):
-        start, size = model.interval(step)
-        encoder.narrow(start, size)
-        model.learn(step, size)
+        encoder.narrow(*model.advance(step))
     n_words, words = encoder.finish()
     header = struct.pack(_HEADER, len(ids), n_lanes, alphabet)
     return header + n_words.astype("<u2").tobytes() + words.astype("<u4").tobytes()
@@ -59,9 +57,7 @@ def decompress(coded: bytes) -> np.ndarray:
     steps = np.empty((-(-n_ids // n_lanes), n_lanes), np.int32)
     for step in steps:
         step[:] = model.id_at(decoder.point())
-        start, size = model.interval(step)
-        decoder.narrow(start, size)
-        model.learn(step, size)
+        decoder.narrow(*model.advance(step))
     return np.ascontiguousarray(steps.T, "<u4").ravel()[:n_ids]
 
 
@@ -82,92 +78,83 @@ class _Frequencies:
         return np.repeat(np.arange(alphabet, dtype=np.min_scalar_type(alphabet)), self.sizes)
 
 
-class _Successors:
-    """Per context, the leading successor and its lead of 0 to 3, packed into one integer."""
-
-    def __init__(self, n_contexts: int):
-        self._table = np.zeros(n_contexts, np.int32)
-
-    def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts.astype(np.intp)
-        self._entries = self._table.take(self._contexts)
-        self.guess, self.confidence = self._entries >> 2, self._entries & 3
-
-    def vote(self, ids: np.ndarray) -> None:
-        hit, unsure = self.guess == ids, self.confidence == 0
-        entries = self._entries + (hit & (self.confidence < 3)) - ~(hit | unsure)
-        self._table[self._contexts] = entries + unsure * (ids - self.guess << 2)
-
-
 class _Mixer:
-    """Divides a total of ``2 ** _TOTAL_BITS`` among the ids that can come next in each lane."""
+    """Divides a total of ``2 ** _TOTAL_BITS`` among the ids that can come next in each lane.
+
+    Arrays of guesses have a row for order 1 and one for order 2. Conditions are 32-bit masks of
+    all ones or all zeros, because arithmetic on booleans would convert them at every use.
+    """
 
     def __init__(self, alphabet: int, n_lanes: int):
         self._counts, self._uncounted = np.zeros(alphabet, np.int64), []
         self._order0 = _Frequencies(self._counts)
-        self._order1, self._order2 = _Successors(alphabet), _Successors(1 << _CONTEXT_BITS)
+        # Per context, of order 1 and then of order 2: four times the leading id, plus its lead.
+        self._successors = np.zeros(alphabet + (1 << _CONTEXT_BITS), np.int32)
         self._credit = np.full((3, _N_SITUATIONS), 1 << _WEIGHT_BITS)
         self._previous, self._n_steps = np.zeros(n_lanes, np.int32), 0
         self._set_weights()
         self._predict(self._previous)
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of each id's part: its frequency's, plus the mass of any guess of it."""
-        start = self._scale * self._order0.starts.take(ids)
-        size = self._scale * self._order0.sizes.take(ids)
-        for guess, mass in self._guesses:
-            start += mass * (guess < ids)
-            size += mass * (guess == ids)
-        return start, size
-
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose parts hold ``points``: without the guesses' mass, order 0 tells."""
-        plain = points
-        for (guess, mass), (other, other_mass) in zip(self._guesses, self._guesses[::-1]):
-            start = self._scale * self._order0.starts.take(guess) + other_mass * (other < guess)
-            plain = plain - np.minimum(np.maximum(points - start, 0), mass)
-        return self._order0.ids.take(plain // self._scale)
-
-    def learn(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Adapt to the ids that came, whose parts had ``sizes``, and predict the next ones."""
+        guesses, masses = self._guesses, self._masses
+        starts = self._scale * self._order0.starts.take(guesses)
+        starts += masses[::-1] & guesses[::-1] - guesses >> 31
+        passed = points - starts
+        passed = np.minimum(passed & ~(passed >> 31), masses)
+        plain = (points - passed[0] - passed[1]) / self._scale
+        return self._order0.ids.take(plain.astype(np.intp))
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the start and size of each id's part, learn from the ids, and predict the next.
+
+        An id's part is that of its frequency, plus the mass of any guess of it.
+        """
+        places, errors = ids.astype(np.intp), self._guesses - ids
+        missed = (errors | -errors) >> 31
+        earlier, guessed = self._masses & errors >> 31, self._masses & ~missed
+        start = self._scale * self._order0.starts.take(places) + earlier[0] + earlier[1]
+        size = self._scale * self._order0.sizes.take(places) + guessed[0] + guessed[1]
+
+        leads = self._leads + (missed | 1)
+        outvoted = leads >> 31
+        leads -= leads >> 2  # back into the range from 0 to 3
+        self._successors[self._contexts] = self._guesses - (errors & outvoted) << 2 | leads
         self._n_steps += 1
         if self._n_steps < _STEPS_PER_REWEIGHING or self._n_steps % _STEPS_PER_REWEIGHING == 0:
-            self._reweigh(ids, sizes)
+            self._reweigh(guessed, size)
         self._uncounted.append(ids)
         if 3 * len(self._uncounted) >= self._n_steps:
             self._counts += np.bincount(np.ravel(self._uncounted), minlength=len(self._counts))
             self._order0, self._uncounted = _Frequencies(self._counts), []
-        self._order1.vote(ids)
-        self._order2.vote(ids)
         self._predict(ids)
+        return start, size
 
     def _predict(self, latest: np.ndarray) -> None:
-        one, two = self._order1, self._order2
         pair = self._previous.view(np.uint32) * np.uint32(0x85EBCA6B) + latest.view(np.uint32)
-        one.look_up(latest)
-        two.look_up(pair * np.uint32(0x9E3779B1) >> 32 - _CONTEXT_BITS)
-        self._previous, agree = latest, one.guess == two.guess
-        self._situations = (one.confidence << 3 | two.confidence << 1 | agree).astype(np.intp)
-        weight1, weight2 = (weights.take(self._situations) for weights in self._weights)
-        self._scale = (1 << _WEIGHT_BITS) - weight1 - weight2
-        # Equal guesses are one guess with both weights, so that no two masses overlap.
-        moved = weight2 * agree
-        self._guesses = [
-            (one.guess, weight1 + moved << _FREQUENCY_BITS),
-            (two.guess, weight2 - moved << _FREQUENCY_BITS),
-        ]
-
-    def _reweigh(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        slot = (pair * np.uint32(0x9E3779B1) >> 32 - _CONTEXT_BITS) + len(self._counts)
+        self._previous, self._contexts = latest, np.array([latest, slot], np.intp)
+        entries = self._successors.take(self._contexts)
+        self._guesses, self._leads = entries >> 2, entries & 3
+        agree = (self._guesses[0] ^ self._guesses[1]) - 1 >> 31 & 1
+        self._situations = (self._leads[0] << 3 | self._leads[1] << 1 | agree).astype(np.intp)
+        self._masses = self._mass_table.take(self._situations, axis=1)
+        self._scale = (1 << _TOTAL_BITS) - self._masses[0] - self._masses[1] >> _FREQUENCY_BITS
+
+    def _reweigh(self, guessed: np.ndarray, sizes: np.ndarray) -> None:
         """Credit each order with its share of the probability that the ids were given."""
-        guessed = [mass * (guess == ids) for guess, mass in self._guesses]
         self._credit -= self._credit >> 3
-        for credit, part in zip(self._credit, [sizes - sum(guessed), *guessed]):
+        for credit, part in zip(self._credit, [sizes - guessed.sum(axis=0), *guessed]):
             np.add.at(credit, self._situations, (part.astype(np.int64) << _WEIGHT_BITS) // sizes)
         self._set_weights()
 
     def _set_weights(self) -> None:
         spare = (1 << _WEIGHT_BITS) - 3
-        self._weights = (1 + spare * self._credit[1:] // self._credit.sum(axis=0)).astype(np.int32)
+        weights = 1 + spare * self._credit[1:] // self._credit.sum(axis=0)
+        # In odd situations the guesses agree. They then count as one, so no two masses overlap.
+        weights[0, 1::2] += weights[1, 1::2]
+        weights[1, 1::2] = 0
+        self._mass_table = (weights << _FREQUENCY_BITS).astype(np.int32)
 
 
 class _Encoder:
@@ -194,7 +181,8 @@ class _Encoder:
         """The number of words of each lane, and the words, lane after lane."""
         for _ in range(2):
             self._write(np.arange(self._n_lanes))
-        n_words, by_lane = self._next_word // self._n_lanes, self._words.reshape(-1, self._n_lanes).T
+        n_words = self._next_word // self._n_lanes
+        by_lane = self._words.reshape(-1, self._n_lanes).T
         return n_words, by_lane[np.arange(by_lane.shape[1]) < n_words[:, None]]
 
     def _write(self, lanes: np.ndarray) -> None:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm.arrays import keep_freed_memory, offsets_of, slice_bounds
+from dimflow.llm.arrays import binary_array, keep_freed_memory, offsets_of, slice_bounds
 from dimflow.llm.frames import stage, task_count
 from dimflow.llm.range_coder import compress, decompress
 from dimflow.llm.tokenizing import ENCODED_AT_ONCE, TextEncoder, broadcast_encoder
@@ -165,13 +165,11 @@ def _reblock(parts: Iterable[Block], block_tokens: int) -> Iterator[Block]:
 
 def _document_rows(block: Block, first_token: int) -> pa.RecordBatch:
     documents, offsets = block.documents, offsets_of(block.documents["n_tokens"])
-    buffers = [None, pa.py_buffer(offsets * block.ids.itemsize), pa.py_buffer(block.ids)]
-    ids = pa.Array.from_buffers(pa.large_binary(), len(documents), buffers)
     return pa.record_batch(
         {
             "doc_id": pa.array(documents["id"].copy(), mask=documents["id_is_null"].copy()),
             "start": first_token + offsets[:-1],
             "n_tokens": np.diff(offsets),
-            "ids": ids.cast(pa.binary()),
+            "ids": binary_array(block.ids, offsets).cast(pa.binary()),
         }
     )

@@ -9,7 +9,7 @@ encoding the whole text, which is what happens with tokenizers of any other kind
 from __future__ import annotations
 
 import os
-from array import array
+from codecs import charmap_decode
 from functools import cached_property
 from pathlib import Path
 
@@ -21,18 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dimflow.llm.arrays import flat_bytes, record
+from dimflow.llm.arrays import binary_array, flat_bytes, record
 from dimflow.llm.frames import with_fields
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODED_AT_ONCE = 4 << 20
 
-_MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 48
+_MAX_REMEMBERED_BYTES = 80 << 20
+_PIECES_PER_CALL = 4096
 # Bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _IS_NO_SPACE = bytes(byte not in _SPACE_LEADS for byte in range(256))
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+# Two-byte characters with these first and second bytes are all Latin or Cyrillic letters.
+_IS_LETTER_LEAD = bytes(0xC3 <= byte <= 0xC9 or byte in (0xD0, 0xD1) for byte in range(256))
+_IS_LETTER_TAIL = bytes(byte not in (0x97, 0xB7) for byte in range(256))
+_WORD = r"^ ?\pL+$"
+# Byte-level BPE spells a printable byte as itself, and the others as U+0100 onward.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class TextEncoder:
@@ -40,17 +49,14 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and end."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        coded = pieces.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False))
-        ids, id_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        coded = binary_array(data, cuts).dictionary_encode()
+        ids, id_offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
     @cached_property
@@ -62,39 +68,65 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _is_byte_level(self) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
+        return (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and not any(f"{token.strip()}x".isalpha() for token in self._added_tokens)
+        )
+
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Text edges, spaces that lead a word, and ASCII symbols that follow a letter or digit."""
+        """The edges of the texts, and sure splits in those that hold no added token."""
         cut = np.zeros(len(data) + 1, bool)
-        splitter = self._tokenizer.pre_tokenizer
-        byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex
-        if byte_level and not splitter.add_prefix_space and self._tokenizer.normalizer is None:
+        if self._is_byte_level:
             raw = data.tobytes()
-            no_space = np.frombuffer(raw.translate(_IS_NO_SPACE), bool)
-            alphanumeric = np.frombuffer(raw.translate(_IS_ALPHANUMERIC), bool)
-            cut[:-2] = (data[:-1] == ord(" ")) & no_space[1:]
+            _mark_sure_splits(raw, cut[:-1])
+            # What follows a text's last byte belongs to another text, and proves nothing.
             cut[offsets - 1] = False
-            cut[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 128)
-            for token in self._tokenizer.get_added_tokens_decoder().values():
-                if token.content.encode() in raw:
-                    for row in pc.indices_nonzero(pc.match_substring(texts, token.content)):
-                        cut[offsets[row.as_py()] : offsets[row.as_py() + 1]] = False
+            for token in (token for token in self._added_tokens if token.encode() in raw):
+                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                    cut[offsets[row] : offsets[row + 1]] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _packed_ids(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), 4096):
-            places = new[first : first + 4096]
-            strings = [pieces[place].decode("utf-8", "replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[pieces[place]] = packed[place]
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. A full memory keeps the half that it met first."""
+        known, ids = self._known_pieces, self._known_ids
+        while known.nbytes + ids.nbytes > _MAX_REMEMBERED_BYTES:
+            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
+        places = pc.index_in(known, pieces)
+        entries = np.full(len(pieces), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        new = pieces.filter(entries < 0)
+        entries[entries < 0] = len(known) + np.arange(len(new))
+        calls = (new[i : i + _PIECES_PER_CALL] for i in range(0, len(new), _PIECES_PER_CALL))
+        self._known_ids = pa.concat_arrays([ids, *map(self._run_tokenizer, calls)])
+        self._known_pieces = pa.concat_arrays([known, new])
+        return self._known_ids.take(entries)
+
+    def _run_tokenizer(self, pieces: pa.Array) -> pa.Array:
+        """A single word needs no splitting, so it goes straight to the model, which is faster."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        data, offsets = flat_bytes(pieces)
+        spelled, edges = charmap_decode(data, None, _SPELLING)[0], offsets.tolist()
+        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), _WORD)
+        ids, ends = [], [0]
+        for start, end, word in zip(edges, edges[1:], np.array(is_word) & self._is_byte_level):
+            if word:
+                ids += [token.id for token in tokenize(spelled[start:end])]
+            else:
+                text = data[start:end].tobytes().decode("utf-8", "replace")
+                ids += encode([text], add_special_tokens=False)[0].ids
+            ends.append(len(ids))
+        return binary_array(np.array(ids, np.uint32), np.array(ends))
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast:
@@ -114,3 +146,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         return record(n_tokens=np.diff(encoder.value.encode(texts)[1]) + 1)
 
     return with_fields(docs, count, "n_tokens long", ENCODED_AT_ONCE)
+
+
+def _mark_sure_splits(raw: bytes, cut: np.ndarray) -> None:
+    """Before a space that leads a word, after a word, and after a line end that stands alone."""
+    data = np.frombuffer(raw, np.uint8)
+    no_space, alphanumeric, lead, tail = (
+        np.frombuffer(raw.translate(table), bool)
+        for table in (_IS_NO_SPACE, _IS_ALPHANUMERIC, _IS_LETTER_LEAD, _IS_LETTER_TAIL)
+    )
+    symbol = (data < 128) & ~alphanumeric
+    cut[:-1] = (data[:-1] == ord(" ")) & no_space[1:]
+    cut[1:] |= alphanumeric[:-1] & symbol[1:]
+    cut[2:] |= lead[:-2] & tail[1:-1] & symbol[2:]
+    cut[2:] |= symbol[:-2] & no_space[:-2] & (data[1:-1] == ord("\n")) & no_space[2:]

@@ -15,7 +15,8 @@ from dimflow.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
 from tests.support import failing_once
 
-FRAGMENTS = [*"aZ7 .'\n\t\r\x1c\x00é \u0085 　 —漢", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7 .'\n\t\r\x1c\x00é \u0085 　 —漢", "  ", "'ll"]
+FRAGMENTS += ["×", "ж", ".\n", "<|endoftext|>"]
 
 
 def tokenizer_file(name=DEFAULT_TOKENIZER):
@@ -37,6 +38,16 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(both_encoders, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected
 
 
+def test_words_of_every_letter_are_encoded_right_by_a_memory_that_overflows(monkeypatch):
+    monkeypatch.setattr("dimflow.llm.tokenizing._MAX_REMEMBERED_BYTES", 50_000)
+    definition = tokenizer_file().read_text("utf-8")
+    encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
+    letters = "".join(filter(str.isprintable, map(chr, range(0x110000))))
+    for width in (40, 41, 40):
+        text = " ".join(letters[i : i + width] for i in range(0, len(letters), width))
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+
+
 @pytest.mark.parametrize("n_ids", [0, 1, 2, 255, 257, 150_001])
 @pytest.mark.parametrize("largest", [0, 1, 300, MAX_ID])
 def test_coded_ids_come_back(n_ids, largest):
