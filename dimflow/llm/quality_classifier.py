@@ -2,8 +2,9 @@
 
 After Joulin et al., "Bag of tricks for efficient text classification" (2017): words, word pairs
 and character n-grams are hashed to learned vectors, a text is the mean of its vectors, and a
-softmax layer classifies the mean. It is fitted by stochastic gradient descent on a bounded sample.
-Scoring is one pass without a shuffle, with a model whose size the corpus does not affect.
+softmax layer classifies the mean. Each kind of feature has an equal share in the mean, or the many
+character n-grams would drown the words. The model is fitted by stochastic gradient descent on a
+bounded sample, and has a fixed size. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -32,10 +33,15 @@ from dimflow.llm.training import SampleBound, softmax, training_sample
 
 @dataclass(frozen=True)
 class Subwords:
-    """How texts become features: the character n-gram orders and the bits of the hash space."""
+    """How texts become features: the character n-gram orders and each kind's hash bits."""
 
     orders: tuple[int, ...] = (3, 4)
-    bits: int = 18
+    bits: int = 17
+
+    @property
+    def n_kinds(self) -> int:
+        """The kinds of features, each of which has its own hash space."""
+        return 2 + len(self.orders)
 
     def features(self, texts: pa.Array) -> Iterator[Features]:
         """Words, pairs of neighbouring words, and character n-grams. Case is kept."""
@@ -47,13 +53,21 @@ class Subwords:
         yield Features(words.owners[1:][inside], self._buckets(np.diff(hashes)[inside]))
         yield from character_ngrams(as_strings(texts), self.orders, self.bits)
 
+    def shares(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, the rows of its vectors in the model, and their parts in its mean."""
+        bags = [count_features([kind], len(texts), self.bits) for kind in self.features(texts)]
+        for kinds in zip(*(bag.rows() for bag in bags)):
+            rows = [kind << self.bits | buckets for kind, (buckets, _) in enumerate(kinds)]
+            parts = [counts / max(counts.sum(), 1) / self.n_kinds for _, counts in kinds]
+            yield np.concatenate(rows), np.concatenate(parts)
+
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes * GOLDEN_RATIO >> 64 - self.bits).astype(np.uint32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One vector per hash bucket, and the softmax layer over the labels 0 and 1."""
+    """One vector per kind and hash bucket, and the softmax layer over the labels 0 and 1."""
 
     subwords: Subwords
     embeddings: np.ndarray
@@ -78,17 +92,11 @@ def train_quality_model(
     """
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     texts, targets = training_sample(docs, marked.where(F.col("label").isin(0, 1)), sample, seed)
-    examples = [
-        (buckets, counts / max(counts.sum(), 1))
-        for part in slices(texts)
-        for buckets, counts in count_features(
-            subwords.features(part), len(part), subwords.bits
-        ).rows()
-    ]
+    examples = [example for part in slices(texts) for example in subwords.shares(part)]
     random = np.random.default_rng(seed)
     model = QualityModel(
         subwords,
-        embeddings=np.zeros((1 << subwords.bits, dimensions), np.float32),
+        embeddings=np.zeros((subwords.n_kinds << subwords.bits, dimensions), np.float32),
         output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
         bias=np.zeros(2, np.float32),
     )
@@ -110,14 +118,15 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     subwords, bias = model.subwords, float(model.bias[1] - model.bias[0])
     # The mean and the output layer are both linear, so each vector is projected just once.
     projected = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
-    margins = docs.sparkSession.sparkContext.broadcast(projected)
+    margins = docs.sparkSession.sparkContext.broadcast(projected.reshape(subwords.n_kinds, -1))
 
     def score(texts: pa.Array) -> pa.Array:
-        totals, counts = np.zeros((2, len(texts)))
-        for owners, buckets in subwords.features(texts):
-            totals += np.bincount(owners, margins.value.take(buckets), len(texts))
-            counts += np.bincount(owners, minlength=len(texts))
-        return record(score=np.exp(-np.logaddexp(0, -totals / np.maximum(counts, 1) - bias)))
+        means = [
+            np.bincount(owners, margin.take(buckets), len(texts))
+            / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+            for margin, (owners, buckets) in zip(margins.value, subwords.features(texts))
+        ]
+        return record(score=np.exp(-np.logaddexp(0, -np.mean(means, axis=0) - bias)))
 
     scored = with_fields(docs, score, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
