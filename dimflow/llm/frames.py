@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from dimflow.llm.arrays import SLICE_BYTES, slice_bounds
-from dimflow.operators.sizing import MIB, estimated_bytes
+from dimflow.operators.sizing import MIB, scanned_bytes
 from dimflow.schema import as_struct
 from dimflow.session import materialize, session_settings
 
@@ -36,7 +36,7 @@ def stage(df: DataFrame) -> DataFrame:
 def task_count(df: DataFrame, task_bytes: int = 32 * MIB) -> int:
     """Tasks for a shuffle of ``df``, by its size, or the session's number if that is unknown."""
     spark = df.sparkSession
-    by_size = math.ceil(estimated_bytes(df) / task_bytes)
+    by_size = math.ceil(scanned_bytes(df) / task_bytes)
     if by_size > _MAX_TASKS:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(by_size, spark.sparkContext.defaultParallelism)

@@ -126,7 +126,7 @@ def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
 
 
 def _pack_shard(bundles: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    bundles = bundles.sort_by([(name, "ascending") for name in ("doc_id", "n_tokens", "first_copy")])
+    bundles = bundles.sort_by([(c, "ascending") for c in ("doc_id", "n_tokens", "first_copy")])
     counts, longest = bundles["count"].to_numpy(), max(costs)
     documents = bundles.take(np.repeat(np.arange(len(bundles)), counts))
     copies = documents["first_copy"].to_numpy() + counting_up(counts)
