@@ -3,6 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from dimflow.schema import as_struct
+
 DOCS = "doc_id long, text string"
 
 SYLLABLES = {
@@ -28,6 +34,11 @@ ODD_ROWS = [
     (2**63 - 1, "greatest id"),
 ]
 
+CLASHING_NAMES = (
+    "key doc row data size label draw copies weight target seed count node first ranges "
+    "spans secrets SCORE predicted kept n_words n_tokens vector shard rank dotted.name"
+).split()
+
 
 def prose(seed, n_words, language="aa"):
     """Sentences of invented words, of which a few are frequent and most are rare."""
@@ -36,8 +47,31 @@ def prose(seed, n_words, language="aa"):
         "".join(fixed.choices(SYLLABLES[language], k=fixed.randint(1, 4))) for _ in range(1500)
     ]
     chosen = draw.choices(vocabulary, [1 / (rank + 3) for rank in range(1500)], k=n_words)
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in chosen)
+    gaps = draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1], k=n_words)
+    return "".join(word + gap for word, gap in zip(chosen, gaps))
 
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def write_corpus(folder, texts, labels=((903, 1), (904, 0), (905, None), (None, 1))):
+    """Write all tables for pairs of id and text, with extra columns; empty if there are none."""
+    documents = [
+        (doc_id, text, ["aa", "bb", None][n % 3], ["x", "y", None][n % 3], text and len(text) or 0)
+        for n, (doc_id, text) in enumerate(texts)
+    ]
+    vectors = [(0, [1.0]), (1, [0.5]), (1, [0.5]), (20, None), (None, [1.0]), (2, [None])]
+    tables = {
+        "documents": (f"{DOCS}, lang string, source string, n_chars long", documents),
+        "labels": ("doc_id long, quality int", labels),
+        "embeddings": ("vec_id long, embedding array<float>", vectors),
+    }
+    for name, (columns, rows) in tables.items():
+        schema = to_arrow_schema(as_struct(columns))
+        records = [dict(zip(schema.names, row)) for row in rows if texts]
+        table = pa.Table.from_pylist(records, schema)
+        for extra in CLASHING_NAMES:
+            table = table.append_column(extra, pa.repeat("mine", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)

@@ -43,8 +43,8 @@ def test_sources_reach_their_water_filled_targets(docs, nothing_is_small):
 
     sizes = measure_documents(docs)
     assert dict(cyclic_weights(sizes, (5, 2, 1)).collect()) == weights
-    taken = Counter()
-    for row in assign_copies(sizes, plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)), 1.5)).collect():
+    plan, taken = plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)), 1.5), Counter()
+    for row in assign_copies(sizes, plan).collect():
         assert row.source_size == totals[row.source] and 0 <= row.copies <= 2
         assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.copies * row.size

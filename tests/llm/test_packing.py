@@ -30,7 +30,7 @@ def brute_force(sizes, costs):
 
 
 def assert_sound(pieces, lengths, costs):
-    """Every token of every row is placed once, without overlap, in a sequence that cannot shrink."""
+    """Every token is placed once, without overlap, in a sequence that cannot shrink."""
     documents, sequences = defaultdict(list), defaultdict(list)
     for piece in pieces:
         documents[piece.doc_id, piece.n_tokens, piece.copy].append(piece)

@@ -14,6 +14,7 @@ from dimflow.llm.repeats import remove_repeats
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
 
 strings = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff"]), max_size=20).map(b"".join)
+collections = st.lists(strings, min_size=1, max_size=4)
 
 
 def brute_force(rows, window):
@@ -32,12 +33,12 @@ def brute_force(rows, window):
 
 def found(result):
     return Counter(
-        (row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in result.collect()
+        (r.doc_id, tuple(map(tuple, r.spans)), bytes(r.kept_bytes)) for r in result.collect()
     )
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 23))
+@given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 23))
 def test_a_merge_orders_suffixes_and_finds_common_prefixes_as_sorting_would(shards, depth):
     transforms, suffixes = [], []
     for shard in shards:

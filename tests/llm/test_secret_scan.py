@@ -24,7 +24,7 @@ MADE_UP = {
     "url_password": "ftp://nobody:nothing@",
 }
 
-atoms = st.sampled_from(["a", "b", "ab", "Ba", "é", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "$"])
+atoms = st.sampled_from(r"a b ab Ba é [ab] [^a] [a-c] . \w \b $".split())
 patterns = st.recursive(
     atoms,
     lambda inner: st.one_of(
@@ -64,7 +64,8 @@ def test_only_the_hex_rule_has_to_scan_everything():
 
 
 def test_every_kind_is_found_at_its_code_points(frame):
-    docs = frame("kind string, text string", *[(k, f"é\U0001f600 {v} .") for k, v in MADE_UP.items()])
+    texts = [(kind, f"é\U0001f600 {secret} .") for kind, secret in MADE_UP.items()]
+    docs = frame("kind string, text string", *texts)
     for row in find_secrets(docs).collect():
         assert list(map(tuple, row.secrets)) == [(row.kind, 3, 3 + len(MADE_UP[row.kind]))]
 
