@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from dimflow.llm.arrays import counting_up
 from dimflow.llm.frames import stage
 
+_ID_BYTES = 4
 _PLACEMENTS = (
     "doc_id long, n_tokens long, copy long, piece_start long, piece_tokens long, "
     "sequence_id long, position long, capacity long, sequence_tokens long"
@@ -88,6 +89,31 @@ def pack_sequences(
     return shards.applyInArrow(lambda shard: _pack_shard(shard, costs), _PLACEMENTS)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences of a packing: ``sequence_id``, ``piece_lengths`` and the padded ``ids``.
+
+    ``tokens`` has ``doc_id``, ``n_tokens`` and ``ids`` as ``read_token_files`` returns them, and
+    the result's ids are bytes of the same kind. Rows with one id and length are taken for copies.
+    """
+    document, width = F.struct("doc_id", "n_tokens").alias("document"), _ID_BYTES
+    stored = tokens.select(document, "ids").dropDuplicates(["document"])
+    own_ids = F.substr("ids", F.col("piece_start") * width + 1, F.col("piece_tokens") * width)
+    piece = F.struct("position", "piece_tokens", own_ids.alias("ids"))
+    joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padding = F.lit(pad_id.to_bytes(width, "little"))
+    return (
+        pieces.withColumn("document", document)
+        .join(stored, "document")
+        .groupBy("sequence_id", "capacity")
+        .agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.col("pieces.piece_tokens").alias("piece_lengths"),
+            F.rpad(joined, (F.col("capacity") * width).cast("int"), padding).alias("ids"),
+        )
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     """Pack pieces of descending ``sizes`` into sequences of the lengths that ``costs`` prices."""
     packing = Packing([], [], [], [])

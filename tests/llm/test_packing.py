@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimflow.llm.packing import best_fit, pack_sequences, training_costs
+from dimflow.llm.packing import assemble_sequences, best_fit, pack_sequences, training_costs
 from dimflow.llm.tokenizing import count_tokens
 from tests.llm.corpus import DOCS
 from tests.support import bag, rows
@@ -74,6 +74,19 @@ def test_all_tokens_are_packed_tightly_whatever_the_partitioning(frame):
     assert len({row.sequence_id >> 32 for row in packed.where("doc_id = 7").collect()}) == 4
 
 
+def test_assembled_sequences_hold_their_pieces_and_padding(frame):
+    stored = [(1, range(100, 141)), (None, range(5)), (None, range(5))]
+    tokens = frame(
+        f"{LENGTHS}, ids binary", *[(i, len(r), np.array(r, "<u4").tobytes()) for i, r in stored]
+    )
+    built = assemble_sequences(pack_sequences(tokens, COSTS), tokens, pad_id=999).collect()
+    assert [(r.piece_lengths, np.frombuffer(r.ids, "<u4").tolist()) for r in sorted(built)] == [
+        ([32], [*range(100, 132)]),
+        ([9, 5], [*range(132, 141), *range(5), 999, 999]),
+        ([5], [*range(5), 999, 999, 999]),
+    ]
+
+
 def test_every_text_has_at_least_its_end_token(frame):
     counted = count_tokens(frame(DOCS, (1, None), (2, ""), (3, "two words")))
     assert rows(counted.drop("text")) == bag((1, 1), (2, 1), (3, 3))
