@@ -1,8 +1,8 @@
 """Connected components of a graph that no machine could hold.
 
-Rounds of the large-star and small-star steps of Kiveris et al., "Connected components in MapReduce
-and beyond" (2014), never add edges and end after a polylogarithmic number. Before each, every task
-contracts the edges that it happens to hold, which saves most of the rounds.
+The large-star and small-star steps of Kiveris et al., "Connected components in MapReduce and
+beyond" (2014), never add edges and end after a polylogarithmic number of passes. Before each pass,
+every task contracts the edges that it happens to hold, which saves most of the passes.
 """
 
 from __future__ import annotations

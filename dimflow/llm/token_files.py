@@ -35,7 +35,7 @@ from dimflow.llm.frames import stage, task_count
 from dimflow.llm.range_coder import compress, decompress
 from dimflow.llm.tokenizing import ENCODED_AT_ONCE, TextEncoder, broadcast_encoder
 from dimflow.operators.running import accumulate, sum_before
-from dimflow.sources.filesystem import arrow_opener, make_folder
+from dimflow.sources.filesystem import arrow_opener, make_folder, matching_folders
 
 _MAGIC = b"TOK1"
 _FRAME = "<4sI"  # magic, checksum of the body
@@ -89,6 +89,8 @@ def write_token_files(
     ``block_tokens``. The write fails if ``folder`` holds a dataset already, and leaves that intact.
     """
     spark = docs.sparkSession
+    if matching_folders(spark, folder, "index"):
+        raise FileExistsError(f"a token dataset already exists in {folder}")
     encoder, open_folder = broadcast_encoder(spark, tokenizer_path), arrow_opener(spark, folder)
     make_folder(spark, folder)
 

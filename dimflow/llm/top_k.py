@@ -94,8 +94,8 @@ class SortedLists:
         self._ranges: list[np.ndarray] = []
         self.depth = 0
 
-    def rounds(self) -> Iterator[np.ndarray]:
-        """After each round of reading, every row's least possible components, then its greatest."""
+    def readings(self) -> Iterator[np.ndarray]:
+        """After each reading, every row's least possible components, then its greatest."""
         for done, part in enumerate(_PARTS_READ):
             if done == len(self._ranges):
                 self._ranges.append(self._read_to(math.ceil(self.n_rows * part / 2)))
@@ -116,7 +116,7 @@ def find_winners(
     """Pairs of query and row that make up each query's top ``k``; ties go to the earlier row."""
     impossible = -np.inf if queries.dtype.kind == "f" else np.iinfo(np.int64).min
     asking, contenders, winners = np.arange(len(queries)), np.arange(lists.n_rows), []
-    for ranges in lists.rounds():
+    for ranges in lists.readings():
         weights = np.vstack(_bound_weights(queries[asking]))
         lower, upper = np.split(weights @ ranges.take(contenders, axis=0).T, 2)
         lower[barred] = impossible
@@ -140,7 +140,7 @@ def find_winners(
 
 def resolve_scores(lists: SortedLists, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Read on until the bounds of each query and its row meet."""
-    for ranges in lists.rounds():
+    for ranges in lists.readings():
         lower, upper = (np.einsum("ij,ij->i", w, ranges[rows]) for w in _bound_weights(queries))
         if np.array_equal(lower, upper):
             break

@@ -19,10 +19,14 @@ _RARE_LABEL_SHARE = 0.2
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled texts, and the most bytes of them, that a model is fitted on."""
+    """The most labelled texts, and the most bytes of them, that a model is fitted on.
+
+    A text above ``max_text_bytes`` is no example, as a few of them would fill the whole sample.
+    """
 
     max_rows: int = 8000
     max_bytes: int = 12 << 20
+    max_text_bytes: int = 1 << 20
 
 
 def fold(n_folds: int) -> Column:
@@ -45,7 +49,7 @@ def training_sample(
         sized = docs.select("doc_id", row_key().alias("key"), size).join(known, "doc_id")
     else:
         sized = docs.select(row_key().alias("key"), size, labels.alias("label"))
-    usable = F.col("label").isNotNull() & (F.col("size") <= bound.max_bytes)
+    usable = F.col("label").isNotNull() & (F.col("size") <= bound.max_text_bytes)
     examples = stage(sized.where(usable).select("key", "size", "label").distinct())
     counts = dict(examples.groupBy("label").count().collect())
     if not counts:
