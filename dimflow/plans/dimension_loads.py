@@ -7,12 +7,13 @@ names the batch columns that choose among several rows of one key; without it th
 
 from __future__ import annotations
 
+import operator
 import zlib
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import scd2
@@ -91,10 +92,7 @@ def merge_into(versions: DataFrame, table: str, spec: DimensionSpec, load_date:
     One source row can update or insert but not both, so each version is offered twice: once to
     close its member's active rows, and once, matching nothing, to be inserted.
     """
-    target = table.rpartition(".")[2]
-    matches = F.col("source._closes") & (F.col(f"{target}.{spec.flag}") == ACTIVE)
-    for key in spec.keys:
-        matches &= F.col(f"{target}.{key}") == F.col(f"source.{key}")
+    matches = F.col("source._closes") & _matches_active(table, spec)
     source = versions.withColumn("_closes", F.explode(F.lit([True, False]))).alias("source")
     (
         source.mergeInto(table, matches)
@@ -171,6 +169,10 @@ def correct_in_place(
     batch = accept_batch(spark, source, table, spec.keys, [*columns, *order_by], load_date)
     records = one_per_key(batch.select(*spec.keys, *columns, *order_by), spec.keys, order_by)
     values = {name: F.col(f"source.{name}") for name in columns}
+    if not describe_table(spark, table).file_format:
+        merge = records.alias("source").mergeInto(table, _matches_active(table, spec))
+        merge.whenMatched().update(values).merge()
+        return scan_table(spark, table)
     updated = merge_update(dim, records, spec.keys, spec.is_active(), values)
     return overwrite_table(updated, table, replace_schema=False)
 
@@ -195,13 +197,21 @@ def upsert_load(
 def store_upsert(records: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Upsert one record per key; returns the stored rows, each with what the load did to it.
 
-    The table keeps its columns. The ``action`` for each record goes to ``<table>_actions``.
+    The table keeps its columns. The ``action`` for each record goes to ``<table>_actions``. A table
+    in a transactional format gets one ``MERGE``, and any other is rewritten.
     """
-    merged = merge_upsert(open_for_update(records.sparkSession, table), records, keys)
+    spark = records.sparkSession
+    target = open_for_update(spark, table)
+    merged = merge_upsert(target, records, keys)
     sent = merged.where(F.col(ACTION) != "kept").select(*keys, ACTION)
     actions = overwrite_table(sent, f"{table}_actions")
-    stored = overwrite_table(merged.drop(ACTION), table)
-    return stored.join(actions, list(keys), "left").fillna({ACTION: "kept"})
+    if describe_table(spark, table).file_format:
+        overwrite_table(merged.drop(ACTION), table)
+    else:
+        values = {c: F.col(f"source.{c}") for c in records.columns if c in target.columns}
+        merge = records.alias("source").mergeInto(table, _matches_keys(table, keys))
+        merge.whenMatched().update(values).whenNotMatched().insert(values).merge()
+    return scan_table(spark, table).join(actions, list(keys), "left").fillna({ACTION: "kept"})
 
 
 def accept_batch(
@@ -223,3 +233,12 @@ def accept_batch(
 def next_load_seq(log: DataFrame, spec: DimensionSpec) -> int:
     """The number of the next load of an insert-only history."""
     return log.agg(F.coalesce(F.max(spec.load_seq), F.lit(0))).first()[0] + 1
+
+
+def _matches_keys(table: str, keys: Sequence[str]) -> Column:
+    equal = [F.col(f"{table}.{key}") == F.col(f"source.{key}") for key in keys]
+    return reduce(operator.and_, equal)
+
+
+def _matches_active(table: str, spec: DimensionSpec) -> Column:
+    return _matches_keys(table, spec.keys) & (F.col(f"{table}.{spec.flag}") == ACTIVE)

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
 from dimflow.session import session_settings, shared
 from dimflow.sources.append import append_table, open_for_update
-from dimflow.sources.catalog import table_property
+from dimflow.sources.catalog import describe_table, table_property
 from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
 from dimflow.sources.layout import compact
 from dimflow.sources.quarantine import quarantine_table
 from dimflow.sources.tables import by_partition, ensure_table
-from dimflow.streaming.runner import FIVE_MINUTES, run_micro_batches
+from dimflow.streaming.runner import FIVE_MINUTES, run_into_table, run_micro_batches
 
 LANDED_ON = "landed_on"
 
@@ -38,8 +38,11 @@ def stream_ingest(
     A partition that a batch wrote to is compacted once it has ``compact_at`` mostly small files.
     Spark's own file sink would not allow that, because it keeps a list of the files it wrote.
     Each append records its batch number on the table, by which a replayed batch is recognised.
+    A table in a transactional format has its own sink and compaction, and is left to those.
     """
     ensure_table(stream.sparkSession, table, stream.schema, partition_by)
+    if not describe_table(stream.sparkSession, table).file_format:
+        return run_into_table(stream, table, checkpoint, interval)
     open_for_update(stream.sparkSession, table)
 
     def load(batch: DataFrame, batch_id: int) -> None:

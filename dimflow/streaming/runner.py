@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
 from dimflow.sources.catalog import set_table_properties, table_property
@@ -34,11 +34,25 @@ def run_micro_batches(
         _claim(batch.sparkSession, table)
         load(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if interval is not DRAIN:
-        return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = _configured(stream, checkpoint, interval)
+    return _started(writer.foreachBatch(handle).start(), interval)
+
+
+def run_into_table(
+    stream: DataFrame, table: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Like :func:`run_micro_batches`, appending through the table format's own streaming sink."""
+    return _started(_configured(stream, checkpoint, interval).toTable(table), interval)
+
+
+def _configured(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def _started(query: StreamingQuery, interval: str | None) -> StreamingQuery:
+    if interval is DRAIN:
+        query.awaitTermination()
     return query
 
 

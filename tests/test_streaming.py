@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,6 +124,16 @@ def test_ingest_runs_on_in_the_background_by_default(spark, inbox, table, checkp
         query.stop()
 
 
+def test_a_transactional_table_is_fed_by_its_own_sink(spark, inbox, table, checkpoint):
+    source = inbox("id int")
+    source.deliver((1,))
+    with mock.patch("dimflow.streaming.ingest.describe_table") as described:
+        described.return_value.file_format = None
+        query = stream_ingest(source.stream, table, checkpoint, [], interval=DRAIN)
+    assert "FileSink" in query.lastProgress.sink.description
+    assert table_rows(spark, table) == bag((1,))
+
+
 def test_a_table_refuses_a_second_checkpoint(inbox, table, checkpoint):
     source = inbox("id int, day date")
     source.deliver((1, jan(1)))
