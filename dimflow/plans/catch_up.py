@@ -17,7 +17,7 @@ from dimflow.operators.validation import flag_unknown, is_accepted, validate
 from dimflow.plans.dimension_loads import store_merge
 from dimflow.session import materialize
 from dimflow.sources.append import open_for_update
-from dimflow.sources.catalog import set_table_properties, table_properties, table_property
+from dimflow.sources.catalog import set_table_properties, table_properties
 from dimflow.sources.quarantine import quarantine, quarantine_keyless
 from dimflow.sources.tables import Source, overwrite_table, scan, scan_table
 from dimflow.spec import DimensionSpec
@@ -42,14 +42,15 @@ def catch_up(
     ``dimflow.loaded_through``. The next run starts with the day last begun, because more may have
     arrived on it. ``<table>_open_day`` keeps what that day's merge replaced, so that a member with
     a newer record is loaded again from the state before the day. Several runs on a growing feed
-    thus equal one run on the final feed.
+    thus equal one run on the final feed. A member that a later load has changed is left as it is.
     """
     dim, records = open_for_update(spark, table), scan(spark, feed)
     spec.check(records)
     keyed = quarantine_keyless(records, [*spec.keys, arrived_at], table, "catch_up")
     sent = [c for c in spec.record_columns(dim) if c in records.columns]
     dated = keyed.select(*sent, *order_by, F.to_date(arrived_at).alias("load_day"))
-    if open_day := table_property(spark, table, _OPEN_DAY):
+    progress = table_properties(spark, table)
+    if open_day := progress.get(_OPEN_DAY) or progress.get(LOADED_THROUGH):
         dated = dated.where(F.col("load_day") >= date.fromisoformat(open_day))
     # The feed is read once; sorted by day, each load skips the row groups of the other days.
     daily = one_per_key(dated, [*spec.keys, "load_day"], order_by)
@@ -58,7 +59,11 @@ def catch_up(
     for day in days:
         batch = batches.where(F.col("load_day") == day).select(sent)
         set_table_properties(spark, table, {_OPEN_DAY: day.isoformat()})
-        standing = _reopen(batch, table, spec, day) if day.isoformat() == open_day else []
+        standing = []
+        if day.isoformat() == open_day:
+            moved_on = active_rows(dim, spec).where(F.col(spec.start) > day)
+            batch = batch.join(moved_on, list(spec.keys), "left_anti")
+            standing = _reopen(batch, table, spec, day)
         if day == days[-1]:
             _note_changes(batch, standing, table, spec, day)
         store_merge(batch, table, spec, day)
@@ -119,7 +124,8 @@ def _reopen(batch: DataFrame, table: str, spec: DimensionSpec, day: date) -> lis
     notes = scan_table(spark, _notes_table(table)).where(F.col("load_day") == day)
     outdated = notes.where("is_record").select(batch.columns).subtract(batch)
     # Notes are written ahead of the merge, so a noted record need not be in force.
-    not_in_force = pending_records(outdated, active_rows(dim, spec), spec)
+    opened = active_rows(dim, spec).where(F.col(spec.start) == day)
+    not_in_force = pending_records(outdated, opened, spec)
     undone = materialize(outdated.join(not_in_force, keys, "left_anti").select(keys))
     if not undone.isEmpty():
         replaced = notes.where("NOT is_record").join(undone, keys, "left_semi").select(dim.columns)

@@ -1,6 +1,7 @@
 """Batch jobs: their side tables, and their behaviour when stopped, rerun or run concurrently."""
 
 import statistics
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from unittest import mock
@@ -100,6 +101,16 @@ def test_the_merge_statement_resolves_and_only_the_format_refuses_it(frame, stor
         merge_into(frame(DIM, *OPENED), store("other", BATCH), SPEC, feb(25))
 
 
+def test_corrections_and_upserts_reach_a_transactional_table_as_a_merge(spark, frame, store):
+    table, batch = store("dim", f"{DIM}, name string"), frame("id bigint, name string", (1, "Ada"))
+    transactional = replace(describe_table(spark, table), file_format=None)
+    with mock.patch("dimflow.plans.dimension_loads.describe_table", return_value=transactional):
+        with pytest.raises(Exception, match="does not support MERGE"):
+            correct_in_place(spark, batch, table, SPEC, feb(25), ["name"])
+        with pytest.raises(Exception, match="does not support MERGE"):
+            upsert_load(spark, batch, table, ["id"], feb(25))
+
+
 def test_tracked_columns_cannot_be_corrected_in_place(spark, batch):
     with pytest.raises(ValueError, match="falsify"):
         correct_in_place(spark, batch, "dim", SPEC, feb(25), ["segment"])
@@ -211,6 +222,13 @@ def test_catching_up_on_a_growing_feed_equals_one_run(spark, frame, store, stop)
     assert rejected == bag((*morning[-1], "missing_key", "catch_up"))
 
 
+def test_reopening_a_day_does_not_undo_a_later_load(spark, frame, store):
+    dim, feed = store("dim", DIM), frame(f"{BATCH}, arrived date", (1, "Retail", jan(1)))
+    catch_up.catch_up(spark, feed, dim, SPEC, "arrived", [])
+    merge_load(spark, frame(BATCH, (1, "SME")), dim, SPEC, feb(25))
+    assert rows(catch_up.catch_up(spark, feed, dim, SPEC, "arrived", [])) == bag(CLOSED, OPENED[0])
+
+
 def test_catching_up_does_not_guess_among_a_keys_rows(spark, frame, store):
     feed = frame(f"{BATCH}, arrived date", (1, "A", feb(25)), (1, "B", feb(25)))
     with pytest.raises(Exception, match="repeats key"):
