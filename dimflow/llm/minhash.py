@@ -15,8 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from dimflow.llm.arrays import GOLDEN_RATIO, record, run_starts, scramble, split_words
 
@@ -82,11 +80,11 @@ class MinHash:
             sketch=_as_lists(np.packbits(parity), len(sets)),
         )
 
-    def estimate(self, left: Column, right: Column) -> Column:
-        """The Jaccard similarity that two sketches suggest; 0 where they are saturated."""
+    def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Jaccard similarities that sketches suggest, from the bits set in their XOR."""
         n_bits, n_samples = 64 * self.sketch_words, self.bands * self.rows
-        odd = sum(F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(self.sketch_words))
-        return F.greatest(1 + n_bits / (4 * n_samples) * F.ln(1 - 2 * odd / n_bits), F.lit(0.0))
+        odd = np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=-1)
+        return 1 + n_bits / (4 * n_samples) * np.log(np.maximum(1 - 2 * odd / n_bits, 1 / n_bits))
 
     def least_estimate(self, similarity: float) -> float:
         """An estimate that texts this similar fall below about once in a million pairs."""

@@ -1,14 +1,16 @@
 """Group near-duplicate documents: MinHash bands propose, odd sketches screen, full sets confirm.
 
-Groups may be huge, so the pairs of a band's bucket are never listed:
+Groups may be huge, so candidate pairs never become rows. Tasks compare tiles of bounded size and
+return only the links that join two components, which are fewer than the tile's texts.
 
 1. Documents with equal shingle sets become one node.
-2. Each member of a bucket is compared with the bucket's first member only. That joins most of
-   each group at linear cost.
-3. In buckets that still hold several components, members outside the largest one are compared
-   with the members of the others, in tiles of bounded size. So no candidate link is left untried.
-4. Boilerplate can crowd a bucket with unrelated texts. Before step 3, members of crowded buckets
-   who share too few shingles with other components to reach the threshold are set aside.
+2. The least node in a band's bucket is its pivot. The buckets of one pivot form a neighbourhood,
+   so texts that agree in many bands still meet about once.
+3. A neighbourhood is one tile. One that is too large is cut into several, each with the pivot,
+   which joins most of a group at linear cost.
+4. Where such a neighbourhood still holds several components, the nodes outside the largest one
+   are compared with all others, so no candidate is left untried. Boilerplate can crowd a bucket
+   with unrelated texts; those that share too few shingles with other components are spared this.
 """
 
 from __future__ import annotations
@@ -20,24 +22,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.arrays import flat_bytes
+from dimflow.llm.arrays import offsets_of, sums_between
 from dimflow.llm.components import connected_components
 from dimflow.llm.frames import attach, row_key, stage, text_udf, unwrap, with_fields
 from dimflow.llm.minhash import SIGNATURE, MinHash
 
+# What a text weighs in a tile besides its shingles, which bounds the texts of a tile too.
+_TEXT_WEIGHT = 256
+
 
 @dataclass(frozen=True)
 class Linking:
-    """When texts are linked, and bucket sizes that shape the work but never the result."""
+    """When texts are linked. ``tile_shingles`` shapes the work, but loses no candidate."""
 
     min_percent: int = 75
     minhash: MinHash = MinHash()
-    crowd_size: int = 64
-    tile_size: int = 2048
-
-    def reaches_threshold(self, common: Column, left_size: Column, right_size: Column) -> Column:
-        """Whether sets of these sizes are linked if ``common`` shingles are in both."""
-        return 100 * common >= self.min_percent * (left_size + right_size - common)
+    tile_shingles: int = 1 << 19
+
+    def link_tile(self, tile: pa.Table) -> pa.Table:
+        """Compare the rows that are ``asking`` with those ``asked``, and link their roots.
+
+        A pair is skipped once it is connected, and its sets are intersected only if its sizes and
+        its odd sketches allow a link.
+        """
+        roots, labels = np.unique(tile["root"].to_numpy(), return_inverse=True)
+        sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        shingles = tile["shingles"].combine_chunks().flatten().dictionary_encode()
+        sizes, asked = tile["n_shingles"].to_numpy(), np.array(tile["asked"])
+        sets = np.split(shingles.indices.to_numpy(), np.cumsum(sizes)[:-1])
+        least_estimate = self.minhash.least_estimate(self.min_percent / 100)
+        in_row, links = np.zeros(len(shingles.dictionary), np.int32), []
+        for row in np.flatnonzero(tile["asking"]):
+            asked[row] = False
+            could_fit = self._reaches(np.minimum(sizes, sizes[row]), sizes + sizes[row])
+            others = np.flatnonzero(asked & (labels != labels[row]) & could_fit)
+            estimates = self.minhash.estimate(sketches[row], sketches[others])
+            others = others[estimates >= least_estimate]
+            if len(others):
+                in_row[sets[row]] = 1
+                found = in_row.take(np.concatenate([sets[other] for other in others.tolist()]))
+                in_row[sets[row]] = 0
+                common = sums_between(found, offsets_of(sizes[others]))
+                confirmed = others[self._reaches(common, sizes[others] + sizes[row])]
+                joined = np.unique(labels[confirmed])
+                links += [(labels[row], label) for label in joined]
+                labels[np.isin(labels, joined)] = labels[row]
+        return pa.table(list(roots[np.array(links, np.int64).reshape(-1, 2).T]), ["a", "b"])
+
+    def _reaches(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return 100 * common >= self.min_percent * (both_sizes - common)
 
 
 def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
@@ -70,11 +103,14 @@ def _group_rows(docs: DataFrame, linking: Linking) -> DataFrame:
     signatures = with_fields(texts, linking.minhash.signatures, SIGNATURE).drop("text")
     # The numbers are written out at once, so a recomputed task cannot change them later.
     rows = stage(signatures.withColumn("row", F.monotonically_increasing_id()))
-    by_digest = stage(rows.dropna(subset="digest").groupBy("digest").agg(F.min("row").alias("node")))
+    with_shingles = rows.dropna(subset="digest")
+    by_digest = stage(with_shingles.groupBy("digest").agg(F.min("row").alias("node")))
     nodes = stage(rows.withColumnRenamed("row", "node").join(by_digest, "node", "left_semi"))
 
-    placed = rows.join(by_digest, "digest", "left").join(_roots(nodes, texts, linking), "node", "left")
-    grouped = stage(placed.select("key", "n_shingles", F.coalesce("root", "node", "row").alias("group")))
+    roots = _roots(nodes, texts, linking)
+    placed = rows.join(by_digest.join(roots, "node", "left"), "digest", "left")
+    group = F.coalesce("root", "node", "row").alias("group")
+    grouped = stage(placed.select("key", "n_shingles", group))
     nulls_last = F.struct(F.col("key.id").isNull(), "key")
     firsts = stage(grouped.groupBy("group").agg(F.min(nulls_last)["key"].alias("first")))
     return grouped.join(firsts, "group")
@@ -84,109 +120,85 @@ def _roots(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFrame:
     """``node`` and ``root`` for the nodes that are linked to a smaller one."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = stage(banded.join(stage(buckets.where("size > 1")), "bucket"))
+    shared = banded.join(stage(buckets.where("size > 1")), "bucket")
+    members = stage(shared.select("pivot", "node").distinct())
+    sets = stage(_with_sets(nodes.join(members.select("node").distinct(), "node"), texts, linking))
+
+    weighed = members.join(sets, "node")
+    n_tiles = F.ceil(F.sum("weight") / linking.tile_shingles).alias("n_tiles")
+    layout = stage(weighed.groupBy("pivot").agg(n_tiles))
+    places = F.when(F.col("node") == F.col("pivot"), _every("n_tiles")).otherwise(_own("n_tiles"))
+    tiles = weighed.join(layout, "pivot").withColumn("tile", F.explode(places))
+    roles = {"root": F.col("node"), "asking": F.lit(True), "asked": F.lit(True)}
+    roots = connected_components(_links(tiles.withColumns(roles), linking))
+
+    divided = layout.where("n_tiles > 1")
+    if divided.count() == 0:
+        return roots
+    crowds = members.join(divided, "pivot", "left_semi").join(roots, "node", "left")
+    rooted = stage(crowds.withColumn("root", F.coalesce("root", "node")))
+    more = stage(_links(_tiles_between_components(rooted, sets, linking), linking))
+    return connected_components(more.union(roots)) if more.count() else roots
 
-    def shingle_bytes(batch: pa.Array) -> pa.Array:
-        return pa.array([own.tobytes() for own in linking.minhash.shingle_sets(batch)])
 
-    involved = nodes.join(members.select("node").distinct(), "node")
-    shingles = text_udf(shingle_bytes, "binary")(F.col("text").cast("string")).alias("shingles")
-    with_texts = involved.join(texts.dropDuplicates(["key"]), "key")
-    sets = stage(with_texts.select("node", "n_shingles", "sketch", shingles))
+def _with_sets(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFrame:
+    def shingle_lists(batch: pa.Array) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in linking.minhash.shingle_sets(batch)])
 
-    roots = connected_components(_confirmed(_pivot_pairs(members, sets, linking), sets, linking))
-    rest = stage(_remaining_pairs(members.where("size > 2"), roots, sets, linking))
-    if rest.isEmpty():
-        return roots
-    return connected_components(_confirmed(rest, sets, linking).union(roots))
-
-
-def _pivot_pairs(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
-    pairs = members.where("node != pivot").select("node", "pivot").distinct().toDF("a", "b")
-    sketches = sets.select("node", F.struct("n_shingles", "sketch"))
-    sketched = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-    most_common = F.least("left.n_shingles", "right.n_shingles")
-    return sketched.where(_plausible(most_common, linking)).select("a", "b")
-
-
-def _remaining_pairs(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, linking: Linking
-) -> DataFrame:
-    """The plausible pairs that share a bucket and are not connected yet."""
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
-    unsettled = stage(rooted.join(stage(mixed.where("mixed")), "bucket", "left_semi"))
-    entrants = stage(_able_to_link(unsettled, sets, linking))
-
-    parts = entrants.groupBy("bucket", "root").count()
-    layout = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / linking.tile_size).alias("n_rows"),
-        F.ceil(F.sum("count") / linking.tile_size).alias("n_columns"),
-    )
-    laid_out = entrants.join(stage(layout.where("n_rows > 0")), "bucket")
-    outsider = (F.col("root") != F.col("largest")).alias("outsider")
-    entrant = F.struct("node", "root", "n_shingles", "n_shared", "sketch", outsider)
-    left = laid_out.where(outsider).select("bucket", _own("n_rows"), _every("n_columns"), entrant)
-    right = laid_out.select("bucket", _every("n_rows"), _own("n_columns"), entrant)
-    tile = ["bucket", "row", "column"]
-    once = ~F.col("right.outsider") | (F.col("left.root") < F.col("right.root"))
-    return (
-        left.toDF(*tile, "left")
-        .join(right.toDF(*tile, "right"), tile)
-        .where(once & _plausible(F.least("left.n_shared", "right.n_shared"), linking))
-        .select(F.least("left.node", "right.node"), F.greatest("left.node", "right.node"))
-        .toDF("a", "b")
-        .distinct()
+    return nodes.join(texts.dropDuplicates(["key"]), "key").select(
+        "node",
+        "n_shingles",
+        (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight"),
+        "sketch",
+        text_udf(shingle_lists, "array<long>")(F.col("text").cast("string")).alias("shingles"),
     )
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
-    """The members with enough shingles, ``n_shared``, that another component could have too."""
-
-    def as_lists(stored: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(stored)
-        return pa.ListArray.from_arrays(offsets // 8, data.copy().view(np.int64))
-
-    crowded = F.col("size") > linking.crowd_size
-    crowd = members.where(crowded).select("node", "root").distinct().join(sets, "node")
-    listed = stage(crowd.select("node", "root", text_udf(as_lists, "array<long>")("shingles").alias("all")))
-    shingles = listed.select("node", "root", F.explode("all").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
-    counts = shingles.join(stage(spread.where("spread")), "shingle").groupBy("node").count()
-    n_shared = F.when(crowded, F.zeroifnull("count")).otherwise(F.col("n_shingles"))
+def _tiles_between_components(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+    """Per neighbourhood, a grid of the nodes outside its largest component against all nodes."""
+    entrants = stage(members.join(_able_to_link(members, sets, linking), "node"))
+    parts = entrants.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
+    layout = parts.groupBy("pivot").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / linking.tile_shingles).alias("n_rows"),
+        F.ceil(F.sum("weight") / linking.tile_shingles).alias("n_columns"),
+    )
+    placed = entrants.join(stage(layout.where("n_rows > 0")), "pivot").join(sets, "node")
+    asking = F.col("asking")
     return (
-        members.join(sets.drop("shingles").join(counts, "node", "left"), "node")
-        .withColumn("n_shared", n_shared)
-        .where(100 * F.col("n_shared") >= linking.min_percent * F.col("n_shingles"))
+        placed.withColumn("asking", F.explode(F.lit([True, False])))
+        .where(~asking | (F.col("root") != F.col("largest")))
+        .withColumn("row", F.explode(F.when(asking, _own("n_rows")).otherwise(_every("n_rows"))))
+        .withColumn(
+            "column", F.explode(F.when(asking, _every("n_columns")).otherwise(_own("n_columns")))
+        )
+        .withColumns({"tile": F.struct("row", "column"), "asked": ~asking})
     )
 
 
-def _plausible(most_common: Column, linking: Linking) -> Column:
-    """Whether the sizes and odd sketches of ``left`` and ``right`` allow a link."""
-    sizes = F.col("left.n_shingles"), F.col("right.n_shingles")
-    estimate = linking.minhash.estimate(F.col("left.sketch"), F.col("right.sketch"))
-    least = linking.minhash.least_estimate(linking.min_percent / 100)
-    return linking.reaches_threshold(most_common, *sizes) & (estimate >= least)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the threshold."""
+def _able_to_link(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+    """``node`` and ``weight`` of those with enough shingles that another component has too."""
+    nodes = stage(members.select("node", "root").distinct().join(sets.drop("sketch"), "node"))
+    shingles = nodes.withColumn("shingle", F.explode("shingles"))
+    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
+    shared = shingles.join(stage(spread.where("spread")), "shingle")
+    counts = shared.groupBy("node", "weight", "n_shingles").count()
+    enough = 100 * F.col("count") >= linking.min_percent * F.col("n_shingles")
+    return counts.where(enough).select("node", "weight")
 
-    def count_common(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = (np.frombuffer(a + b, np.uint64) for a, b in zip(left.to_pylist(), right.to_pylist()))
-        return pa.array([np.count_nonzero(np.diff(np.sort(own)) == 0) for own in both])
 
-    full = sets.select("node", F.struct("n_shingles", "shingles"))
-    joined = pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
-    common = text_udf(count_common, "long")("left.shingles", "right.shingles")
-    linked = linking.reaches_threshold(common, F.col("left.n_shingles"), F.col("right.n_shingles"))
-    return joined.where(linked).select("a", "b")
+def _links(tiles: DataFrame, linking: Linking) -> DataFrame:
+    rows = tiles.select(
+        "pivot", "tile", "root", "asking", "asked", "n_shingles", "sketch", "shingles"
+    )
+    return rows.groupBy("pivot", "tile").applyInArrow(
+        lambda tile: linking.link_tile(tile), "a long, b long"
+    )
 
 
 def _own(n_parts: str) -> Column:
-    return F.pmod(F.xxhash64("node"), n_parts)
+    return F.array(F.pmod(F.xxhash64("pivot", "node"), n_parts))
 
 
 def _every(n_parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_parts) - 1))
+    return F.sequence(F.lit(0).cast("long"), F.col(n_parts) - 1)

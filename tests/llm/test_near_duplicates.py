@@ -4,7 +4,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
 from dimflow.llm.minhash import MinHash
@@ -62,11 +61,19 @@ def test_crowded_buckets_lose_no_link(frame, nothing_is_small):
     texts = [edited(base, 2 + i % 4, i) for i in range(90)] + [base + "end"] * 60
     texts += [f"{boilerplate} {numbered(f'own{i // 2}-', 0, 14 + i % 2)}" for i in range(80)]
     docs = list(enumerate(texts))
-    # With few short bands, most links are hidden from the buckets' first members.
-    linking = Linking(minhash=MinHash(bands=12, rows=1), crowd_size=8, tile_size=16)
+    # Short bands crowd the buckets, and small tiles part most of the linked pairs.
+    linking = Linking(minhash=MinHash(bands=12, rows=1), tile_shingles=2000)
     assert rows(near_duplicate_groups(frame(DOCS, *docs), linking)) == bag(*brute_force(docs))
 
 
+def test_a_tile_returns_fewer_links_than_it_has_texts():
+    linking, texts = Linking(), pa.array([f"{numbered('w', 0, 80)} own{i}" for i in range(200)])
+    tile = pa.Table.from_struct_array(linking.minhash.signatures(texts)).to_pydict()
+    tile["shingles"] = [own.view(np.int64) for own in linking.minhash.shingle_sets(texts)]
+    tile |= {"root": list(range(200)), "asking": [True] * 200, "asked": [True] * 200}
+    assert linking.link_tile(pa.table(tile)).to_pydict() == {"a": [0] * 199, "b": [*range(1, 200)]}
+
+
 def test_one_row_of_each_group_stays(frame):
     text = prose(4, 200)
     docs = [(5, text, "a"), (3, text + "more", "b"), (3, text + "more", "b"), (3, text, "b")]
@@ -75,13 +82,12 @@ def test_one_row_of_each_group_stays(frame):
     assert rows(kept.drop("text")) == bag((3, "b"), (7, "d"), (8, "e"))
 
 
-def test_odd_sketches_are_most_precise_for_high_similarities(frame):
+def test_odd_sketches_are_most_precise_for_high_similarities():
     minhash, errors = MinHash(), {}
     for shared in (300, 380):
         texts = [numbered(f"w{i}-", 0, 4 + n) for i in range(150) for n in (400, shared)]
-        sketches = minhash.signatures(pa.array(texts)).field("sketch").to_pylist()
-        pairs = frame("a array<long>, b array<long>", *zip(sketches[::2], sketches[1::2]))
-        estimates = np.ravel(pairs.select(minhash.estimate(F.col("a"), F.col("b"))).collect())
+        sketches = np.array(minhash.signatures(pa.array(texts)).field("sketch").to_pylist())
+        estimates = minhash.estimate(sketches[::2], sketches[1::2])
         assert abs(estimates.mean() - shared / 400) < 0.01
         assert estimates.min() >= minhash.least_estimate(shared / 400)
         errors[shared] = estimates.std()
