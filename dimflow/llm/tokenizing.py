@@ -25,10 +25,10 @@ from dimflow.llm.arrays import binary_array, flat_bytes, record
 from dimflow.llm.frames import with_fields
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODED_AT_ONCE = 4 << 20
+ENCODED_AT_ONCE = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 80 << 20
-_PIECES_PER_CALL = 4096
+_MAX_REMEMBERED_BYTES = 64 << 20
+_MEMORY = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 # Bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _IS_NO_SPACE = bytes(byte not in _SPACE_LEADS for byte in range(256))
@@ -49,7 +49,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+        self._memory: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and end."""
@@ -99,18 +99,20 @@ class TextEncoder:
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as bytes. A full memory keeps the half that it met first."""
-        known, ids = self._known_pieces, self._known_ids
-        while known.nbytes + ids.nbytes > _MAX_REMEMBERED_BYTES:
-            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
-        places = pc.index_in(known, pieces)
-        entries = np.full(len(pieces), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        if sum(batch.nbytes for batch in self._memory) > _MAX_REMEMBERED_BYTES:
+            del self._memory[len(self._memory) // 2 :]
+        known = pa.Table.from_batches(self._memory, _MEMORY)
+        places = pc.index_in(known["piece"], pieces)
+        recalled, entries = known["ids"].filter(places.is_valid()), np.full(len(pieces), -1)
+        entries[places.drop_null().to_numpy()] = np.arange(len(recalled))
         new = pieces.filter(entries < 0)
-        entries[entries < 0] = len(known) + np.arange(len(new))
-        calls = (new[i : i + _PIECES_PER_CALL] for i in range(0, len(new), _PIECES_PER_CALL))
-        self._known_ids = pa.concat_arrays([ids, *map(self._run_tokenizer, calls)])
-        self._known_pieces = pa.concat_arrays([known, new])
-        return self._known_ids.take(entries)
+        entries[entries < 0] = len(recalled) + np.arange(len(new))
+        learned = pa.record_batch([new, self._run_tokenizer(new)], _MEMORY)
+        # Small batches are joined, and large ones are never copied again.
+        is_small = self._memory and self._memory[-1].nbytes < _MAX_REMEMBERED_BYTES // 64
+        joining = [self._memory.pop()] if is_small else []
+        self._memory.append(pa.concat_batches([*joining, learned]))
+        return pa.concat_arrays([*recalled.chunks, learned["ids"]]).take(entries)
 
     def _run_tokenizer(self, pieces: pa.Array) -> pa.Array:
         """A single word needs no splitting, so it goes straight to the model, which is faster."""
