@@ -103,12 +103,12 @@ def _group_rows(docs: DataFrame, linking: Linking) -> DataFrame:
     signatures = with_fields(texts, linking.minhash.signatures, SIGNATURE).drop("text")
     # The numbers are written out at once, so a recomputed task cannot change them later.
     rows = stage(signatures.withColumn("row", F.monotonically_increasing_id()))
-    with_shingles = rows.dropna(subset="digest")
-    by_digest = stage(with_shingles.groupBy("digest").agg(F.min("row").alias("node")))
-    nodes = stage(rows.withColumnRenamed("row", "node").join(by_digest, "node", "left_semi"))
+    alike = [F.any_value(name).alias(name) for name in ("key", "n_shingles", "bands", "sketch")]
+    by_set = rows.dropna(subset="digest").groupBy("digest")
+    nodes = stage(by_set.agg(F.min("row").alias("node"), *alike))
 
-    roots = _roots(nodes, texts, linking)
-    placed = rows.join(by_digest.join(roots, "node", "left"), "digest", "left")
+    rooted = nodes.select("digest", "node").join(_roots(nodes, texts, linking), "node", "left")
+    placed = rows.join(rooted, "digest", "left")
     group = F.coalesce("root", "node", "row").alias("group")
     grouped = stage(placed.select("key", "n_shingles", group))
     nulls_last = F.struct(F.col("key.id").isNull(), "key")
@@ -122,22 +122,24 @@ def _roots(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = banded.join(stage(buckets.where("size > 1")), "bucket")
     members = stage(shared.select("pivot", "node").distinct())
-    sets = stage(_with_sets(nodes.join(members.select("node").distinct(), "node"), texts, linking))
-
-    weighed = members.join(sets, "node")
-    n_tiles = F.ceil(F.sum("weight") / linking.tile_shingles).alias("n_tiles")
-    layout = stage(weighed.groupBy("pivot").agg(n_tiles))
+    weight = F.col("n_shingles") + _TEXT_WEIGHT
+    n_tiles = F.ceil(F.sum(weight) / linking.tile_shingles).alias("n_tiles")
+    layout = stage(members.join(nodes, "node").groupBy("pivot").agg(n_tiles))
+
+    # All narrow joins come first, so that a shingle set is shuffled only on its way to a tile.
+    homes = F.collect_list(F.struct("pivot", "n_tiles")).alias("homes")
+    involved = members.join(layout, "pivot").groupBy("node").agg(homes).join(nodes, "node")
+    sets = stage(_with_sets(involved.withColumn("weight", weight), texts, linking))
     places = F.when(F.col("node") == F.col("pivot"), _every("n_tiles")).otherwise(_own("n_tiles"))
-    tiles = weighed.join(layout, "pivot").withColumn("tile", F.explode(places))
+    tiles = sets.select("*", F.inline("homes")).withColumn("tile", F.explode(places))
     roles = {"root": F.col("node"), "asking": F.lit(True), "asked": F.lit(True)}
     roots = connected_components(_links(tiles.withColumns(roles), linking))
 
-    divided = layout.where("n_tiles > 1")
-    if divided.count() == 0:
+    if layout.where("n_tiles > 1").count() == 0:
         return roots
-    crowds = members.join(divided, "pivot", "left_semi").join(roots, "node", "left")
-    rooted = stage(crowds.withColumn("root", F.coalesce("root", "node")))
-    more = stage(_links(_tiles_between_components(rooted, sets, linking), linking))
+    parted = sets.where(F.array_max("homes.n_tiles") > 1).join(roots, "node", "left")
+    crowd = stage(parted.withColumn("root", F.coalesce("root", "node")))
+    more = stage(_links(_tiles_between_components(crowd, linking), linking))
     return connected_components(more.union(roots)) if more.count() else roots
 
 
@@ -145,25 +147,22 @@ def _with_sets(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFram
     def shingle_lists(batch: pa.Array) -> pa.Array:
         return pa.array([own.view(np.int64) for own in linking.minhash.shingle_sets(batch)])
 
-    return nodes.join(texts.dropDuplicates(["key"]), "key").select(
-        "node",
-        "n_shingles",
-        (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight"),
-        "sketch",
-        text_udf(shingle_lists, "array<long>")(F.col("text").cast("string")).alias("shingles"),
-    )
+    shingles = text_udf(shingle_lists, "array<long>")(F.col("text").cast("string"))
+    with_texts = nodes.drop("digest", "bands").join(texts.dropDuplicates(["key"]), "key")
+    return with_texts.withColumn("shingles", shingles).drop("key", "text")
 
 
-def _tiles_between_components(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+def _tiles_between_components(crowd: DataFrame, linking: Linking) -> DataFrame:
     """Per neighbourhood, a grid of the nodes outside its largest component against all nodes."""
-    entrants = stage(members.join(_able_to_link(members, sets, linking), "node"))
+    able = stage(crowd.join(_able_to_link(crowd, linking), "node", "left_semi"))
+    entrants = able.select("*", F.inline("homes")).where("n_tiles > 1")
     parts = entrants.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
     layout = parts.groupBy("pivot").agg(
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / linking.tile_shingles).alias("n_rows"),
         F.ceil(F.sum("weight") / linking.tile_shingles).alias("n_columns"),
     )
-    placed = entrants.join(stage(layout.where("n_rows > 0")), "pivot").join(sets, "node")
+    placed = entrants.join(stage(layout.where("n_rows > 0")), "pivot")
     asking = F.col("asking")
     return (
         placed.withColumn("asking", F.explode(F.lit([True, False])))
@@ -176,15 +175,14 @@ def _tiles_between_components(members: DataFrame, sets: DataFrame, linking: Link
     )
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
-    """``node`` and ``weight`` of those with enough shingles that another component has too."""
-    nodes = stage(members.select("node", "root").distinct().join(sets.drop("sketch"), "node"))
-    shingles = nodes.withColumn("shingle", F.explode("shingles"))
+def _able_to_link(crowd: DataFrame, linking: Linking) -> DataFrame:
+    """The nodes with enough shingles that another component has too."""
+    shingles = crowd.withColumn("shingle", F.explode("shingles"))
     spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
     shared = shingles.join(stage(spread.where("spread")), "shingle")
-    counts = shared.groupBy("node", "weight", "n_shingles").count()
+    counts = shared.groupBy("node", "n_shingles").count()
     enough = 100 * F.col("count") >= linking.min_percent * F.col("n_shingles")
-    return counts.where(enough).select("node", "weight")
+    return counts.where(enough).select("node")
 
 
 def _links(tiles: DataFrame, linking: Linking) -> DataFrame:
