@@ -11,7 +11,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,5 @@ def all_queries() -> dict[str, Query]:
 
 def expected_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the same rows as ``query``, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
