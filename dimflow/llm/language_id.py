@@ -26,7 +26,7 @@ from dimflow.llm.arrays import (
     slices,
     sums_between,
 )
-from dimflow.llm.frames import with_fields
+from dimflow.llm.frames import broadcast_object, with_fields
 from dimflow.llm.training import SampleBound, softmax, training_sample
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with
     score 0, and so is every text if the model was given no labels.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = broadcast_object(docs.sparkSession, model)
     return with_fields(
         docs, lambda texts: shipped.value.predict(texts), "lang_pred string, score double"
     )

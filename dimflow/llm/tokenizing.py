@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dimflow.llm.arrays import binary_array, flat_bytes, record
-from dimflow.llm.frames import with_fields
+from dimflow.llm.frames import broadcast_object, with_fields
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODED_AT_ONCE = 2 << 20
@@ -137,7 +137,7 @@ def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None = None) ->
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give a tokenizer_path, or set TOKENIZER_DIR")
         tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text("utf-8")))
+    return broadcast_object(spark, TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

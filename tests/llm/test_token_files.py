@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from dimflow.llm.range_coder import MAX_ID, compress, decompress
 from dimflow.llm.token_files import read_token_files, write_token_files
-from dimflow.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder
+from dimflow.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder, broadcast_encoder
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
 from tests.support import failing_once
 
@@ -48,6 +50,15 @@ def test_words_of_every_letter_are_encoded_right_by_a_memory_that_overflows(monk
         assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
 
 
+def test_a_broadcast_encoder_works_where_this_package_is_missing(spark):
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['dimflow'] = None;"
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['two words']))[1])"
+    )
+    sent = Path(broadcast_encoder(spark)._path).read_bytes()
+    assert subprocess.check_output([sys.executable, "-c", script], input=sent) == b"[0 2]\n"
+
+
 @pytest.mark.parametrize("n_ids", [0, 1, 2, 255, 257, 150_001])
 @pytest.mark.parametrize("largest", [0, 1, 300, MAX_ID])
 def test_coded_ids_come_back(n_ids, largest):
