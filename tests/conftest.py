@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "dimflow tests",
         "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
