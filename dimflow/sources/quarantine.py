@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.rows import all_present
 from dimflow.operators.validation import REASONS, is_accepted
+from dimflow.sources.catalog import alter_table, sql_columns
 from dimflow.sources.filesystem import make_folder
 from dimflow.sources.partitions import replace_partitions
 from dimflow.sources.tables import (
@@ -35,10 +36,18 @@ def quarantine_table(table: str) -> str:
 
 
 def quarantine(rejected: DataFrame, table: str, load_id: object = FULL_LOAD) -> None:
-    """Store the rows that one load of ``table`` rejected."""
-    rows, rejects = rejected.withColumn(LOAD_ID, F.lit(str(load_id))), quarantine_table(table)
-    ensure_table(rows.sparkSession, rejects, rows.schema, [LOAD_ID])
-    replace_partitions(rows.hint("rebalance"), rejects, scope=[(str(load_id),)])
+    """Store the rows that one load of ``table`` rejected.
+
+    Loads may come from sources with different columns; the quarantine grows to hold them all.
+    """
+    spark, rejects = rejected.sparkSession, quarantine_table(table)
+    rows = rejected.withColumn(LOAD_ID, F.lit(str(load_id)))
+    ensure_table(spark, rejects, rows.schema, [LOAD_ID])
+    stored = dict(spark.table(rejects).dtypes)
+    if added := [(name, kind) for name, kind in rows.dtypes if name not in stored]:
+        alter_table(spark, rejects, f"ADD COLUMNS ({sql_columns(added)})")
+    absent = {c: F.lit(None).cast(kind) for c, kind in stored.items() if c not in rows.columns}
+    replace_partitions(rows.withColumns(absent).hint("rebalance"), rejects, scope=[(str(load_id),)])
 
 
 def quarantine_keyless(

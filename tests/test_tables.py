@@ -226,6 +226,13 @@ def test_each_load_keeps_its_own_rejects(spark, frame, table):
     assert table_rows(spark, quarantine_table(table)) == bag((None, "a", "missing_key", "tuesday"))
 
 
+def test_a_quarantine_takes_rejects_with_other_columns(spark, frame, table):
+    quarantine_keyless(frame(SCHEMA, (None, "a")), ["id"], table, "batch")
+    quarantine_keyless(frame("id bigint, seq int", (None, 7)), ["id"], table, "feed")
+    rejected = scan(spark, quarantine_table(table)).select("part", "seq")
+    assert rows(rejected) == bag(("a", None), (None, 7))
+
+
 def test_compaction_rewrites_only_crowded_partitions_and_survives_a_stop(spark, table):
     part = F.expr("CASE WHEN id < 3 THEN 'tidy' WHEN id % 2 = 0 THEN 'crowded' END")
     fragmented = spark.range(0, 400, 1, 12).withColumn("part", part)
