@@ -22,9 +22,11 @@ from dimflow.sources.catalog import (
     new_data_folder,
     register_table,
     require_external,
+    set_table_properties,
     sql_columns,
     sql_name,
     sql_text,
+    table_properties,
 )
 from dimflow.sources.filesystem import escape_glob, is_path, make_folder
 from dimflow.sources.partition_catalog import publish_write, stored_partitions
@@ -173,6 +175,8 @@ def publish_folder(
     _unregister(spark, incoming)
     register_table(spark, incoming, folder, schema, partition_by, file_format(spark, table))
     if existing:
+        if properties := table_properties(spark, table):
+            set_table_properties(spark, incoming, properties)
         _unregister(spark, _outgoing(table))
         alter_table(spark, table, f"RENAME TO {sql_name(_outgoing(table))}")
     alter_table(spark, incoming, f"RENAME TO {sql_name(table)}")

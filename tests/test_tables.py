@@ -13,7 +13,7 @@ from dimflow.schema import SchemaMismatch
 from dimflow.session import materialize, scratch_folder, session_settings
 from dimflow.sources import append, layout, partition_catalog, partitions, tables
 from dimflow.sources.append import append_table
-from dimflow.sources.catalog import Warehouse, describe_table
+from dimflow.sources.catalog import Warehouse, describe_table, set_table_properties, table_property
 from dimflow.sources.partition_catalog import stored_partitions, superseded_folders
 from dimflow.sources.partitions import OverwriteRefused, guarded_overwrite, overwrite_partitions
 from dimflow.sources.quarantine import quarantine_keyless, quarantine_table
@@ -103,6 +103,13 @@ def test_a_stop_while_the_schema_is_replaced_loses_no_row(spark, frame, table, c
     assert rows(overwrite_table(frame("id string", ("x",)), table)) == bag(("x",))
 
 
+def test_a_replaced_table_keeps_the_progress_noted_on_it(spark, frame, table):
+    overwrite_table(frame(SCHEMA, *STORED), table, partition_by=["part"])
+    set_table_properties(spark, table, {"loaded_through": "monday"})
+    overwrite_table(frame(SCHEMA, (7, "a")), table)
+    assert table_property(spark, table, "loaded_through") == "monday"
+
+
 def test_the_number_of_files_can_be_capped(spark, table):
     overwrite_table(spark.range(0, 100, 1, 20), table, max_tasks=3)
     assert len(table_files(spark, table)) == 3
