@@ -98,7 +98,10 @@ class KeyedTable:
         return self._combine(rows, batch_id, F.sum, lambda new, old: new + F.zeroifnull(old))
 
     def keep_least(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Keep, in each non-key column, the least value that a key has ever had."""
+        """Keep, in each non-key column, the least value that a key has ever had.
+
+        Each returned row carries the values from before the batch as ``replaced``.
+        """
         return self._combine(rows, batch_id, F.min, F.least)
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -134,13 +137,11 @@ class KeyedTable:
         aggregate: Callable[[Column], Column],
         merge: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        values = [
-            merge(aggregate(F.when(_is_incoming(), F.col(c))), F.max_by(c, BATCH_ID.name)).alias(c)
-            for c in rows.columns
-            if c not in self.keys
-        ]
+        old = {c: F.max_by(c, BATCH_ID.name) for c in rows.columns if c not in self.keys}
+        values = [merge(aggregate(F.when(_is_incoming(), F.col(c))), old[c]).alias(c) for c in old]
+        replaced = F.struct(*[value.alias(c) for c, value in old.items()]).alias(REPLACED)
         is_touched = F.bool_or(_is_incoming()).alias("_touched")
-        merged = self._with_stored(rows, batch_id).agg(*values, is_touched)
+        merged = self._with_stored(rows, batch_id).agg(*values, replaced, is_touched)
         return self.put(merged.where("_touched").drop("_touched"), batch_id)
 
     def _with_stored(self, rows: DataFrame, batch_id: int) -> GroupedData:

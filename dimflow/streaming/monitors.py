@@ -15,7 +15,7 @@ from dimflow.operators.dedup import union_by_name
 from dimflow.operators.profiling import dominant_keys
 from dimflow.sources.partitions import rewrite_partitions
 from dimflow.sources.tables import ensure_table, overwrite_table, scan_table
-from dimflow.streaming.keyed_table import KeyedTable
+from dimflow.streaming.keyed_table import REPLACED, KeyedTable
 from dimflow.streaming.runner import FIVE_MINUTES, run_micro_batches
 
 HOUR = "hour_start"
@@ -77,7 +77,7 @@ def track_open_items(
     ``late`` (first matched more than the limit after it was first received). An item leaves the
     list when a timely match arrives, however long that takes to reach the stream. Each key's two
     earliest times are kept in ``<table>_times``; repeats are never paired with each other. The
-    list is partitioned by ``opened_month``, so a batch rewrites only the months that it touches.
+    list is partitioned by ``opened_month``, so a batch opens only the months that it changes.
     """
     spark = items.sparkSession
     first_received, first_booked = f"first_{received_at}", f"first_{booked_at}"
@@ -103,7 +103,8 @@ def track_open_items(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         touched = times.keep_least(batch, batch_id)
-        outdated = scan_table(batch.sparkSession, table).join(touched, list(keys), "left_semi")
-        rewrite_partitions(table, open_items(touched), outdated, on=keys)
+        before, now = open_items(touched.select(*keys, f"{REPLACED}.*")), open_items(touched)
+        # A replayed batch may find its own entries in the list, so those are taken out as well.
+        rewrite_partitions(table, now, before.union(now), on=keys)
 
     return run_micro_batches(events, load, times.changes, checkpoint, interval)

@@ -20,7 +20,7 @@ from dimflow.streaming.monitors import monitor_hot_keys, track_open_items
 from dimflow.streaming.replay import replay
 from dimflow.streaming.runner import DRAIN
 from dimflow.streaming.upserts import stream_history, stream_merge, stream_totals
-from tests.support import OPEN, bag, jan, rows, stopping_at, table_files, table_rows
+from tests.support import OPEN, bag, jan, local_path, rows, stopping_at, table_files, table_rows
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
 LAYOUT = ["key_part", "batch_id"]
@@ -263,3 +263,22 @@ def test_a_timely_match_clears_an_open_item(spark, inbox, table, checkpoint, run
     matches.deliver((1, at(2)), (2, at(2, 1)))
     run_and_replay(job)
     assert table_rows(spark, table) == bag((2, "late", at(1), at(2, 1), jan(1)))
+
+
+def test_open_items_of_other_months_are_not_read(spark, inbox, table, checkpoint, run_and_replay):
+    items, matches = inbox("id int, sent timestamp_ntz"), inbox("id int, booked timestamp_ntz", "m")
+    streams = items.stream, matches.stream
+    job = draining(track_open_items, *streams, table, checkpoint, ["id"], "sent", "booked")
+    february, march = at(1).replace(month=2), at(1).replace(month=3)
+    items.deliver((1, at(1)), (2, march))
+    job()
+    (january,) = [local_path(f) for f in table_files(spark, table) if f"={jan(1)}" in f]
+    intact = january.read_bytes()
+    # Damage that is made up for the test, so that opening this file would fail the batch.
+    january.write_bytes(bytes(len(intact)))
+    items.deliver((2, february))
+    run_and_replay(job)
+    january.write_bytes(intact)
+    assert table_rows(spark, table) == bag(
+        (1, "unbooked", at(1), None, jan(1)), (2, "unbooked", february, None, february.date())
+    )
