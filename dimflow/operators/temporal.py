@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from dimflow.operators.dedup import latest_per_key, repeat_rows, union_by_name
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.running import accumulate, max_before, sum_before, sum_overall
-from dimflow.operators.salting import SALT, HotKeys
-from dimflow.operators.sizing import fits_broadcast
+from dimflow.operators.salting import DEFAULT_TASKS, SALT, HotKeys
+from dimflow.operators.sizing import fits_broadcast, sort_tasks
 from dimflow.spec import DimensionSpec
 
 FIRST_DAY, LAST_DAY, VERSION = "first_day", "last_day", "version"
@@ -74,6 +74,8 @@ def timeline(dim: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> Dat
     usable = dim.where(spec.has_key() & (F.col(spec.start) <= spec.last_day())).select(*needed)
     # Of the versions with one start the longest hides the rest, so windows see a row per day.
     versions = latest_per_key(usable, [*spec.keys, spec.start], order)
+    # Versions compress so well that Spark would leave a whole history to one task.
+    versions = versions.repartition(sort_tasks(dim), *spec.keys)
 
     by_start = Window.partitionBy(*spec.keys).orderBy(spec.start)
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
@@ -127,14 +129,15 @@ def join_point_in_time(
     )
     facts, group = fact, list(spec.keys)
     profile = fact if profile is None else profile
+    tasks = sort_tasks(profile, dim)
     if not daily_facts and not fits_broadcast(profile):
-        hot = HotKeys(profile, spec.keys)
+        hot = HotKeys(profile, spec.keys, max(tasks, DEFAULT_TASKS))
         facts, stretches, group = hot.deal(fact), hot.copy(stretches), [*spec.keys, SALT]
 
     events = union_by_name(
         facts.withColumns({"_day": F.to_date(date_col), "_is_fact": F.lit(True)}),
         stretches.withColumn("_is_fact", F.lit(False)),
-    )
+    ).repartition(tasks, *group)
     so_far = (
         Window.partitionBy(*group)
         .orderBy("_day", "_is_fact")

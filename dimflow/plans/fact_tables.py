@@ -13,6 +13,7 @@ from dimflow.operators.joins import adaptive_join
 from dimflow.operators.merge import RowChanges, merge_update, revision_changes
 from dimflow.operators.reconcile import ReconciliationError, reconcile_totals, require_equal_totals
 from dimflow.operators.rollups import totals_by
+from dimflow.operators.sizing import tasks_sized_for
 from dimflow.operators.temporal import join_point_in_time
 from dimflow.session import materialize
 from dimflow.sources.append import open_for_update
@@ -70,15 +71,18 @@ def restate_facts(
     records = quarantine_keyless(scan(spark, feed), spec.keys, table)
     observed = observed_versions(scan(spark, history), records, spec, date_col, order_by)
     dated = stored.where(F.isnotnull(facts.day))
-    affected = adaptive_join(
-        dated.select(*identity, spec.tracked_value(stored).alias("old")),
-        records.select(*spec.keys).distinct(),
-        spec.keys,
-        "left_semi",
-    )
-    revised = join_point_in_time(affected, observed, spec, facts.day, spec.tracked, profile=dated)
-    compared = revised.select(*identity, "old", spec.tracked_value(revised).alias("new"))
-    found = listed = materialize(compared.where(F.col("old") != F.col("new")))
+    with tasks_sized_for(stored, observed):
+        affected = adaptive_join(
+            dated.select(*identity, spec.tracked_value(stored).alias("old")),
+            records.select(*spec.keys).distinct(),
+            spec.keys,
+            "left_semi",
+        )
+        revised = join_point_in_time(
+            affected, observed, spec, facts.day, spec.tracked, profile=dated
+        )
+        compared = revised.select(*identity, "old", spec.tracked_value(revised).alias("new"))
+        found = listed = materialize(compared.where(F.col("old") != F.col("new")))
 
     if spark.catalog.tableExists(listing):
         earlier = scan_table(spark, listing)
@@ -91,8 +95,9 @@ def restate_facts(
     before = materialize(totals_by(stored, [], facts.measure))
     values = {name: F.col("source.new")[name] for name in spec.tracked}
     touched = stored.where(in_partitions(by, partitions_of(found, by)))
-    corrected = merge_update(touched, found.select(*keys, "new"), keys, F.lit(True), values)
-    replace_partitions(by_partition(corrected, by), table)
+    with tasks_sized_for(touched, found):
+        corrected = merge_update(touched, found.select(*keys, "new"), keys, F.lit(True), values)
+        replace_partitions(by_partition(corrected, by), table)
     after = totals_by(scan_table(spark, table), [], facts.measure)
     require_equal_totals({"before": before, "after": after})
     return moved

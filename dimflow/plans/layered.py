@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.arithmetic import total
 from dimflow.operators.dedup import latest_per_key, union_by_name
 from dimflow.operators.reconcile import require_equal_totals
+from dimflow.operators.sizing import tasks_sized_for
 from dimflow.operators.temporal import join_point_in_time
 from dimflow.operators.validation import required, validate
 from dimflow.schema import Schema
@@ -72,7 +73,8 @@ def build_silver(
             }
         )
 
-    return store_validated(rows, table, [*bronze.columns, *added], [facts.day], reconcile)
+    with tasks_sized_for(bronze, dim):
+        return store_validated(rows, table, [*bronze.columns, *added], [facts.day], reconcile)
 
 
 def build_gold(silver: DataFrame, table: str, facts: FactSpec, spec: DimensionSpec) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import union_by_name
 from dimflow.operators.history_log import resolve_log
+from dimflow.operators.sizing import tasks_sized_for
 from dimflow.operators.temporal import join_point_in_time
 from dimflow.plans.fact_tables import restate_facts
 from dimflow.plans.history_upkeep import archive_versions, cut_over, roll_back_load
@@ -64,15 +65,17 @@ def late_dimension_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings whose segment changes once the late customer records are applied."""
     table = Warehouse.scratch(spark, "fact_repair").table("postings")
     log = read_table(spark, data_dir, "dim_customer_hist")
-    labelled = join_point_in_time(
-        current_postings(spark, data_dir),
-        resolve_log(log.drop("customer_name", "city"), CUSTOMER),
-        CUSTOMER,
-        POSTING.day,
-        CUSTOMER.tracked,
-        profile=read_table(spark, data_dir, "postings"),
-    )
-    overwrite_table(labelled, table, partition_by=[POSTING.day])
+    postings = read_table(spark, data_dir, "postings")
+    with tasks_sized_for(postings, log):
+        labelled = join_point_in_time(
+            current_postings(spark, data_dir),
+            resolve_log(log.drop("customer_name", "city"), CUSTOMER),
+            CUSTOMER,
+            POSTING.day,
+            CUSTOMER.tracked,
+            profile=postings,
+        )
+        overwrite_table(labelled, table, partition_by=[POSTING.day])
     feed = read_table(spark, data_dir, "customer_feed")
     moved = restate_facts(spark, table, POSTING, log, feed, CUSTOMER, "extract_date", FEED_ORDER)
     segments = {f"{side}_segment": F.col(f"{side}.segment") for side in ("old", "new")}

@@ -27,7 +27,7 @@ from dimflow.plans.fact_tables import merge_revisions, migrate, restate_facts
 from dimflow.plans.reports import write_reports
 from dimflow.plans.run_forecast import fit_duration_model, predict_durations, prediction_errors
 from dimflow.schema import SchemaMismatch
-from dimflow.session import materialize
+from dimflow.session import materialize, session_settings
 from dimflow.sources import append, partition_catalog, tables
 from dimflow.sources.catalog import describe_table, table_property
 from dimflow.sources.partition_catalog import stored_partitions
@@ -326,6 +326,31 @@ def test_restating_facts_survives_a_stop_between_partitions(spark, frame, store)
     assert untouched < table_files(spark, table)
 
 
+def test_restating_more_facts_takes_more_tasks_and_not_larger_ones(spark, frame, warehouse):
+    def largest_task(n_facts):
+        members = spark.range(0, n_facts, 1, 1).withColumns({"day": F.lit(jan(6))})
+        facts = members.selectExpr("*", "xxhash64(id) AS fact_id", "5L AS cents", "'A' AS segment")
+        overwrite_table(facts, table := warehouse.table(f"facts_{n_facts}"), partition_by=["day"])
+        log = materialize(frame(LOG, (*OLD[0], 1)))
+        feed = materialize(members.withColumn("segment", F.lit("B")))
+        tasks = []
+
+        def count_rows(df):
+            if "new" in df.columns:
+                tasks.append(rows(df.select(F.spark_partition_id())))
+
+        with watching_writes(count_rows):
+            moved = restate_facts(spark, table, FACTS, log, feed, SPEC, "day", [])
+        assert moved.count() == tasks[0].total() == n_facts
+        return max(tasks[0].values())
+
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "32k"}
+    with session_settings(spark, settings):
+        assert largest_task(10_000) < 3000
+        assert largest_task(40_000) < 3000
+        assert {key: spark.conf.get(key) for key in settings} == settings
+
+
 def test_a_merge_works_on_an_orc_table(spark, frame, warehouse, batch):
     frame(DIM, *OLD).write.saveAsTable(dim := warehouse.table("dim"), format="orc")
     assert rows(merge_load(spark, batch, dim, SPEC, feb(25))) == bag(CLOSED, OLD[1], *OPENED)

@@ -20,7 +20,7 @@ from dimflow.operators.running import (
     sum_overall,
 )
 from dimflow.operators.sampling import skew_preserving_sample
-from dimflow.operators.temporal import join_point_in_time
+from dimflow.operators.temporal import join_point_in_time, timeline
 from dimflow.session import materialize, session_settings
 from tests.support import OPEN, file_scans, jan, plan_of, rows
 
@@ -87,6 +87,15 @@ def test_no_task_gets_the_hot_key_in_a_point_in_time_join(fact, dim, nothing_is_
     assert largest_task_share(joined) < 0.12
 
 
+def test_no_task_gets_a_whole_history(dim):
+    history = dim.withColumns({"effective_from": F.lit(jan(1)), "effective_to": F.lit(OPEN)})
+    with session_settings(dim.sparkSession, {"spark.sql.files.maxPartitionBytes": "512"}):
+        stretches = timeline(history, DimensionSpec(KEYS, ["name"]), ["name"])
+        tasks = rows(stretches.select(F.spark_partition_id()))
+    assert tasks.total() == 401
+    assert max(tasks.values()) < 100
+
+
 @pytest.mark.parametrize("join", JOINS.values(), ids=JOINS)
 def test_joins_that_preserve_the_dimension_are_refused(fact, dim, join):
     with pytest.raises(ValueError, match="how must be"):
