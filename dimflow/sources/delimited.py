@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.operators.validation import REASONS
 from dimflow.schema import Schema, as_struct
+from dimflow.sources.arrivals import Arrivals
 from dimflow.sources.file_tree import (
     FILE_PATH,
     Batches,
@@ -28,13 +29,10 @@ from dimflow.sources.file_tree import (
     list_files,
     name_matches,
 )
-from dimflow.sources.filesystem import arrow_opener, escape_glob, matching_folders, qualify
+from dimflow.sources.filesystem import arrow_opener, matching_folders, qualify
 
 MALFORMED = "malformed_record"
 
-# The file source ignores files that are this much older than the newest one: a week by default.
-_NEVER_TOO_OLD = "365000d"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _READ_BYTES = 1 << 20
 
 
@@ -135,25 +133,14 @@ def select_files(spark: SparkSession, tree: CsvTree) -> DataFrame:
     return list_files(spark, tree.root, tree.folder_glob, tree.file_glob, tree.recursive)
 
 
-def stream_file_tree(
-    spark: SparkSession, tree: CsvTree, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like :func:`scan_file_tree`, as a stream that takes each file once, however old it is.
+def discover_files(spark: SparkSession, tree: CsvTree, arrivals: Arrivals) -> None:
+    """Hand the selected files that are new, however old they are, to :func:`stream_file_tree`."""
+    arrivals.note(select_files(spark, tree).where(is_data_file()))
 
-    A folder whose name starts with ``_`` or ``.`` is watched if it holds a file at the time of this
-    call. The files of one that appears later wait for the stream's next start.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = qualify(spark, tree.root)
-    arrived = reader.load(escape_glob(root) + _watched_folders(spark, tree))
-    files = arrived.select(F.substr("path", F.lit(len(root) + 2)).alias(FILE_PATH))
-    depth = len([level for level in tree.folder_glob.split("/") if level])
-    in_reach = (F.regexp_count(FILE_PATH, F.lit("/")) == depth) | tree.recursive
-    selected = files.where(name_matches(tree.file_glob) & in_reach)
-    return _parse(_read_records(selected, root, tree.dialect), tree)
+
+def stream_file_tree(spark: SparkSession, tree: CsvTree, arrivals: Arrivals) -> DataFrame:
+    """Like :func:`scan_file_tree`, as a stream that takes each discovered file once."""
+    return _parse(_read_records(arrivals.stream(spark), tree.root, tree.dialect), tree)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -243,13 +230,3 @@ def _parse(records: DataFrame, tree: CsvTree) -> DataFrame:
 def _fields(schema: StructType, options: dict[str, str | bool]) -> Column:
     """The fields of ``record`` as columns. The generator keeps filters from parsing it again."""
     return F.inline(F.array(F.from_csv("record", schema.toDDL(), options)))
-
-
-def _watched_folders(spark: SparkSession, tree: CsvTree) -> str:
-    """A wildcard for the selected folders and for those below them that Spark's listing skips."""
-    hidden_part = F.regexp_extract(FILE_PATH, r"(?s)^((?:.*/)?[_.][^/]*)/", 1)
-    found = select_files(spark, tree).select(hidden_part).distinct().collect()
-    hidden = [escape_glob(folder).replace(",", r"\,") for (folder,) in found if folder]
-    # Hadoop takes one level of escapes away when it expands the braces.
-    choices = [re.sub(r"[\\{},]", r"\\\g<0>", glob) for glob in [tree.folder_glob, *hidden]]
-    return "{/" + ",/".join(choices) + "}" if hidden else f"/{tree.folder_glob}"

@@ -8,20 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dimflow.operators.dedup import union_by_name
 from dimflow.operators.file_inventory import SMALL_FILE_BYTES
-from dimflow.session import session_settings, shared
+from dimflow.session import shared
 from dimflow.sources.append import append_table, open_for_update
-from dimflow.sources.catalog import describe_table, table_property
-from dimflow.sources.delimited import MALFORMED, CsvTree, malformed_records, stream_file_tree
+from dimflow.sources.arrivals import Arrivals
+from dimflow.sources.catalog import describe_table, set_table_properties, table_property
+from dimflow.sources.delimited import (
+    MALFORMED,
+    CsvTree,
+    discover_files,
+    malformed_records,
+    stream_file_tree,
+)
+from dimflow.sources.file_tree import FILE_PATH
 from dimflow.sources.layout import compact
 from dimflow.sources.quarantine import quarantine_table
 from dimflow.sources.tables import by_partition, ensure_table
-from dimflow.streaming.runner import FIVE_MINUTES, run_into_table, run_micro_batches
+from dimflow.streaming.runner import (
+    DRAIN,
+    FIVE_MINUTES,
+    run_every,
+    run_into_table,
+    run_micro_batches,
+)
 
 LANDED_ON = "landed_on"
 
 _LAST_BATCH = "dimflow.last_batch"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTS_ARRIVALS = "dimflow.lists_arrivals"
 
 
 def stream_ingest(
@@ -64,7 +79,8 @@ def stream_csv_files(
     """Land CSV files as they appear: ``file_path`` and the fields as text, one partition a day.
 
     The checkpoint remembers which files are landed. Malformed records go to the quarantine. Both
-    tables are partitioned by ``landed_on`` and kept compact as by :func:`stream_ingest`.
+    tables are partitioned by ``landed_on`` and kept compact as by :func:`stream_ingest`. With an
+    ``interval``, the returned query looks for new files that often and drains the stream of them.
     """
 
     def by_table(records: DataFrame) -> dict[str, DataFrame]:
@@ -79,13 +95,21 @@ def stream_csv_files(
             for name, rows in by_table(batch).items():
                 _append_once(rows, batch_id, name, [LANDED_ON], compact_at)
 
-    records = stream_file_tree(spark, tree, files_per_batch)
+    def land() -> StreamingQuery:
+        discover_files(spark, tree, arrivals)
+        return run_micro_batches(records, load, table, checkpoint, DRAIN)
+
+    arrivals = Arrivals(f"{checkpoint}/arrivals", files_per_batch)
+    records, stored = stream_file_tree(spark, tree, arrivals), []
     for name, rows in by_table(records).items():
         ensure_table(spark, name, rows.schema, [LANDED_ON])
-        open_for_update(spark, name)
-    # Spark looks up a batch's files with one task each, which costs more than reading small ones.
-    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return run_micro_batches(records, load, table, checkpoint, interval)
+        stored.append(open_for_update(spark, name).select(FILE_PATH))
+    if not table_property(spark, table, _LISTS_ARRIVALS):
+        # A stream that began without lists must not take the files that it landed for new ones.
+        if table_property(spark, table, _LAST_BATCH):
+            arrivals.note(union_by_name(*stored).distinct(), is_due=False)
+        set_table_properties(spark, table, {_LISTS_ARRIVALS: "true"})
+    return land() if interval is DRAIN else run_every(spark, land, f"{checkpoint}/clock", interval)
 
 
 def _append_once(

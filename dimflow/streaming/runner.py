@@ -45,6 +45,14 @@ def run_into_table(
     return _started(_configured(stream, checkpoint, interval).toTable(table), interval)
 
 
+def run_every(
+    spark: SparkSession, action: Callable[[], object], checkpoint: str, interval: str
+) -> StreamingQuery:
+    """Call ``action`` now and after each ``interval``, in a query that fails when it does."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _configured(ticks, checkpoint, interval).foreachBatch(lambda *_: action()).start()
+
+
 def _configured(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -1,6 +1,7 @@
 """Streaming jobs, with the last micro-batch replayed as it would be after a stop."""
 
 import os
+import time
 from datetime import datetime
 from functools import partial
 from unittest import mock
@@ -159,6 +160,60 @@ def test_files_land_once_however_old(spark, table, checkpoint, tmp_path, run_and
     assert len(stored_partitions(spark, table, [LANDED_ON])) == len(rows(landed.select(LANDED_ON)))
 
 
+def deliver_files(folder, *numbers):
+    folder.mkdir(parents=True, exist_ok=True)
+    for number in numbers:
+        (folder / f"{number}.csv").write_text(f"id\n{number}\n")
+    return CsvTree(str(folder), ["id"])
+
+
+def landed_ids(spark, table):
+    return sorted(int(row.id) for row in scan_table(spark, table).collect())
+
+
+def test_the_file_source_tracks_deliveries_and_not_files(spark, table, checkpoint, tmp_path):
+    tree = deliver_files(tmp_path / "files", *range(50))
+    stream_csv_files(spark, tree, table, checkpoint, interval=DRAIN)
+    assert landed_ids(spark, table) == list(range(50))
+    assert local_path(f"{checkpoint}/sources/0/0").read_text().count('"path"') == 1
+
+
+def test_a_delivery_is_cut_into_batches_of_the_chosen_size(spark, table, checkpoint, tmp_path):
+    tree = deliver_files(tmp_path / "files", 1, 2, 3)
+    query = stream_csv_files(spark, tree, table, checkpoint, files_per_batch=2, interval=DRAIN)
+    assert query.lastProgress.batchId == 1
+    assert landed_ids(spark, table) == [1, 2, 3]
+
+
+def test_a_running_landing_finds_files_in_new_folders(spark, table, checkpoint, tmp_path):
+    def await_triggers(count):
+        goal, deadline = len(query.recentProgress) + count, time.monotonic() + 180
+        while len(query.recentProgress) < goal:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    tree = deliver_files(tmp_path / "files", 1)
+    query = stream_csv_files(spark, tree, table, checkpoint, interval="1 second")
+    try:
+        await_triggers(1)
+        assert landed_ids(spark, table) == [1]
+        deliver_files(tmp_path / "upload", 2)
+        (tmp_path / "upload").rename(tmp_path / "files" / "_late")
+        await_triggers(2)
+    finally:
+        query.stop()
+    assert landed_ids(spark, table) == [1, 2]
+
+
+def test_a_landing_continues_a_checkpoint_without_lists(spark, table, checkpoint, tmp_path):
+    tree = deliver_files(tmp_path / "files", 1)
+    lines = spark.readStream.schema("id string").csv(tree.root, header=True)
+    records = lines.selectExpr("'1.csv' AS file_path", "id", f"current_date() AS {LANDED_ON}")
+    stream_ingest(records, table, checkpoint, [LANDED_ON], interval=DRAIN)
+    deliver_files(tmp_path / "files", 2)
+    stream_csv_files(spark, tree, table, checkpoint, interval=DRAIN)
+    assert landed_ids(spark, table) == [1, 2]
+
+
 def test_merging_ignores_late_rows_and_folds_its_batches(
     spark, inbox, table, checkpoint, run_and_replay, nothing_is_small
 ):
