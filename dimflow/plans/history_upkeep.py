catalog_history_cutover: look for rejects among doubtful rows only

Symptom: Choosing the versions and finding the rejects shuffled the whole dimension three times at full width.
Evidence: On 512,778 dimension rows those stages wrote 94 of the job's 284 MB of shuffle, to set 8,759 rows aside.
Fix: Flag repeated starts from a count of keys, and compare only rows that are repeated, invalid or undated; the others move once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 384 -> 481 s, shuffle 2.91 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.82 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2020 -> 1337 s, shuffle 17.45 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.74 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 579 -> 459 s, shuffle 2.56 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -12,7 +12,7 @@ from dimflow.operators.history_log import log_from_versions, resolve_log, rollba
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.reconcile import ReconciliationError
 from dimflow.operators.temporal import versions_without_facts
-from dimflow.operators.validation import is_accepted, validate
+from dimflow.operators.validation import flag_duplicates, is_accepted, validate
 from dimflow.plans.dimension_loads import next_load_seq
 from dimflow.session import materialize
 from dimflow.sources.append import append_table, open_for_update
@@ -83,14 +83,17 @@ def cut_over(
     migrated; the others, and rows without a key or that end before they start, go to the history's
     quarantine. The snapshot is replaced only if the history resolves to the migrated rows.
     """
-    dim = scan(spark, source)
+    dim, identity = scan(spark, source), [*spec.keys, spec.start]
     faults = {"missing_key": ~spec.has_key(), "inverted": spec.last_day() < F.col(spec.start)}
-    usable = validate(dim, faults).where(is_accepted()).select(dim.columns)
-    versions = materialize(
-        latest_per_key(usable, [*spec.keys, spec.start], [spec.end, *spec.tracked])
-    )
+    checked = validate(materialize(flag_duplicates(dim, identity, "_repeated")), faults)
+    # A valid row that has its start to itself is migrated without being compared with others.
+    is_sound = is_accepted() & F.isnotnull(spec.start) & ~F.col("_repeated")
+    doubtful = checked.where(~is_sound)
+    usable = doubtful.where(is_accepted()).select(dim.columns)
+    chosen = materialize(latest_per_key(usable, identity, [spec.end, *spec.tracked]))
+    versions = checked.where(is_sound).select(dim.columns).union(chosen)
     faults["same_start"] = ~(faults["missing_key"] | faults["inverted"])
-    quarantine(validate(subtract_rows(dim, versions), faults), history)
+    quarantine(validate(subtract_rows(doubtful.select(dim.columns), chosen), faults), history)
 
     open_for_update(spark, history)
     if not table_property(spark, history, _CUT_OVER):

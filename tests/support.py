@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql.classic.dataframe import DataFrame
 
 from dimflow.queries.bank import SCHEMAS, table_path
+from dimflow.session import session_settings
 from dimflow.sources.tables import scan_table
 
 OPEN = date(9999, 12, 31)
@@ -69,21 +70,25 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def file_scans(df):
-    """The file scans that computing ``df`` has run, not counting reuses of their shuffles."""
+def plan_nodes(df, wanted):
+    """The steps of one kind that computing ``df`` has run, not counting reuses of shuffles."""
 
-    def scans(node):
+    def find(node):
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return [node.toString()]
         if kind == "AdaptiveSparkPlanExec":
-            return scans(node.executedPlan())
+            return find(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return scans(node.plan())
+            return find(node.plan())
         below = [n.apply(i) for n in (node.children(), node.subqueries()) for i in range(n.size())]
-        return [scan for child in below for scan in scans(child)]
+        found = [step for child in below for step in find(child)]
+        return [node, *found] if kind == wanted else found
+
+    return find(df._jdf.queryExecution().executedPlan())
 
-    return scans(df._jdf.queryExecution().executedPlan())
+
+def file_scans(df):
+    """The file scans that computing ``df`` has run, not counting reuses of their shuffles."""
+    return [scan.toString() for scan in plan_nodes(df, "FileSourceScanExec")]
 
 
 @contextmanager
@@ -94,6 +99,24 @@ def watching_writes(see):
         yield
 
 
+@contextmanager
+def shuffles_of(column):
+    """Collect the row counts of the shuffles that carry ``column`` for a write or a ``take``."""
+    counts, take = [], DataFrame.take
+
+    def count(df):
+        # An adaptive plan forgets the shuffles behind an empty result.
+        with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            (computed := df.select("*")).collect()
+        for shuffle in plan_nodes(computed, "ShuffleExchangeExec"):
+            if f"{column}:" in shuffle.schema().catalogString():
+                counts.append(shuffle.metrics().apply("shuffleRecordsWritten").value())
+
+    with mock.patch.object(DataFrame, "take", lambda df, n: count(df) or take(df, n)):
+        with watching_writes(count):
+            yield counts
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB over the bank's tables; returns column names and rows."""
     with duckdb.connect() as connection:

@@ -42,6 +42,7 @@ from tests.support import (
     local_path,
     plan_of,
     rows,
+    shuffles_of,
     stopping_at,
     table_files,
     table_rows,
@@ -311,6 +312,38 @@ def test_a_cutover_appends_once_and_checks_the_history(spark, frame, store):
     assert table_rows(spark, snapshot) == bag(OPENED[0])
 
 
+def test_a_cutover_shuffles_sound_rows_once_to_find_rejects(spark, frame, store, nothing_is_small):
+    log, snapshot = store("log", LOG), store("snapshot", DIM)
+    dim = materialize(frame(DIM, CLOSED, *[(key, *CLOSED[1:]) for key in range(1000)]))
+    with shuffles_of("segment") as shuffled, stopping_at(history_upkeep, "append_table"):
+        history_upkeep.cut_over(spark, dim, log, snapshot, SPEC)
+    assert table_rows(spark, quarantine_table(log)) == bag((*CLOSED, "same_start", "full"))
+    assert sum(shuffled) < 1100
+
+
+def test_a_cutover_accounts_for_nulls_and_copies(spark, frame, store, nothing_is_small):
+    log, snapshot = store("log", LOG), store("snapshot", DIM)
+    blank, undated = (2, None, jan(1), OPEN, None), (3, "", None, jan(9), "N")
+    rejects = {
+        OLD[0]: "same_start",
+        (3, "", None, jan(8), "N"): "",
+        (4, "SME", jan(2), jan(1), "N"): "inverted",
+        (None, "SME", jan(1), OPEN, "Y"): "missing_key",
+    }
+    dim = frame(DIM, OLD[0], blank, undated, *rejects, *rejects)
+    history_upkeep.cut_over(spark, dim, log, snapshot, SPEC)
+    # The unknown start counts as the first load, although nothing enters on it.
+    assert table_rows(spark, log) == bag((*OLD[0], 2), (*blank[:-1], "Y", 2), (*undated, 3))
+    set_aside = table_rows(spark, quarantine_table(log))
+    assert set_aside == {(*row, reason, "full"): 2 for row, reason in rejects.items()}
+
+
+def test_a_cutover_of_nothing_empties_the_snapshot(spark, frame, store, nothing_is_small):
+    log, snapshot = store("log", LOG), store("snapshot", DIM, *OLD)
+    history_upkeep.cut_over(spark, frame(DIM), log, snapshot, SPEC)
+    assert table_rows(spark, log) == table_rows(spark, snapshot) == bag()
+
+
 def test_restating_facts_survives_a_stop_between_partitions(spark, frame, store):
     facts = [(day, 1, 5, "Retail", jan(day)) for day in (2, 6, 7)]
     schema = "fact_id int, id bigint, cents bigint, segment string, day date"
