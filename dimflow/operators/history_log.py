catalog_history_cutover: shuffle the new history only once

Symptom: The history was shuffled to be written, again to be resolved, and a third time to be compared with its source.
Evidence: Those stages wrote 51, 51 and 56 MB of shuffle for 504,019 versions.
Fix: Write a version's entries side by side, one task per staged file, and compare every column in a join on the key that the resolved rows are already grouped by.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 384 -> 481 s, shuffle 2.91 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.82 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2020 -> 1337 s, shuffle 17.45 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.74 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 579 -> 459 s, shuffle 2.56 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -79,12 +79,18 @@ def log_from_versions(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The log that daily loads would have written for versions with distinct starts.
 
     A version enters open on its start, and again closed on the day after its last. The days with
-    entries are numbered as loads; the calendar bounds their number.
+    entries are numbered as loads; the calendar bounds their number. A version's entries follow
+    each other, so the task that later reads them resolves them to one row before any shuffle.
     """
     has_ended = F.col(spec.end) < spec.open_end
-    opening = {spec.end: F.lit(spec.open_end), spec.flag: F.lit(ACTIVE), "_day": F.col(spec.start)}
-    closing = {spec.flag: F.lit(INACTIVE), "_day": F.date_add(spec.last_day(), 1)}
-    entries = versions.withColumns(opening).union(versions.where(has_ended).withColumns(closing))
+    flags = F.when(has_ended, F.lit([ACTIVE, INACTIVE])).otherwise(F.lit([ACTIVE]))
+    opens = spec.is_active()
+    entries = versions.withColumn(spec.flag, F.explode(flags)).withColumns(
+        {
+            spec.end: F.when(opens, F.lit(spec.open_end)).otherwise(F.col(spec.end)),
+            "_day": F.when(opens, F.col(spec.start)).otherwise(F.date_add(spec.last_day(), 1)),
+        }
+    )
     number = F.row_number().over(Window.orderBy("_day")).cast("bigint")
     loads = entries.select("_day").distinct().withColumn(spec.load_seq, number)
     return entries.join(F.broadcast(loads), "_day").drop("_day")

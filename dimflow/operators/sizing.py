@@ -67,6 +67,15 @@ def tasks_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def task_per_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose scans do not bundle files, so that staged rows stay divided as written.
+
+    The setting holds for the whole session until the block ends.
+    """
+    whole_task = _sql_settings(spark).filesMaxPartitionBytes()
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": str(whole_task)})
+
+
 def _sort_task_bytes(spark: SparkSession) -> int:
     return min(_sql_settings(spark).filesMaxPartitionBytes(), _SORT_TASK_BYTES)
 

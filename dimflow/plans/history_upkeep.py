@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from dimflow.operators.dedup import latest_per_key, subtract_rows
 from dimflow.operators.history_log import log_from_versions, resolve_log, rollback_entries
 from dimflow.operators.joins import adaptive_join
 from dimflow.operators.reconcile import ReconciliationError
+from dimflow.operators.sizing import task_per_file
 from dimflow.operators.temporal import versions_without_facts
 from dimflow.operators.validation import flag_duplicates, is_accepted, validate
 from dimflow.plans.dimension_loads import next_load_seq
+from dimflow.schema import comparable_columns
 from dimflow.session import materialize
 from dimflow.sources.append import append_table, open_for_update
-from dimflow.sources.catalog import set_table_properties, table_property
+from dimflow.sources.catalog import describe_table, set_table_properties, table_property
 from dimflow.sources.quarantine import quarantine
 from dimflow.sources.tables import Source, ensure_table, overwrite_table, scan, scan_table
 from dimflow.spec import ACTIVE, DimensionSpec
@@ -96,10 +99,15 @@ def cut_over(
     quarantine(validate(subtract_rows(doubtful.select(dim.columns), chosen), faults), history)
 
     open_for_update(spark, history)
-    if not table_property(spark, history, _CUT_OVER):
-        entries = log_from_versions(versions, spec)
-        append_table(entries.hint("rebalance"), history, record={_CUT_OVER: "appended"})
-    _require_same_rows(versions.drop(spec.flag), resolve_log(scan_table(spark, history), spec))
+    with task_per_file(spark):
+        if not table_property(spark, history, _CUT_OVER):
+            entries = log_from_versions(versions, spec)
+            if describe_table(spark, history).partition_by:
+                # Only a partitioned write sorts its rows, and so needs tasks of even size.
+                entries = entries.hint("rebalance")
+            append_table(entries, history, record={_CUT_OVER: "appended"})
+        standing = resolve_log(scan_table(spark, history), spec)
+        _require_same_rows(versions.drop(spec.flag), standing, identity)
 
     current = latest_per_key(
         versions.where(F.col(spec.end) == spec.open_end), spec.keys, [spec.start]
@@ -109,9 +117,20 @@ def cut_over(
     overwrite_table(rows, snapshot, replace_schema=False)
 
 
-def _require_same_rows(expected: DataFrame, found: DataFrame) -> None:
+def _require_same_rows(expected: DataFrame, found: DataFrame, keys: Sequence[str]) -> None:
+    """Fail unless two tables with one row per key are equal in all columns of ``expected``.
+
+    Equal rows cancel out in a join, which leaves a side that is grouped by ``keys`` in place.
+    Only the others, among them those with a null in their key, are shuffled again and counted.
+    """
     columns = expected.columns
-    weighted = expected.withColumn("_n", F.lit(1)).union(found.select(*columns, F.lit(-1)))
-    balance = weighted.groupBy(columns).agg(F.sum("_n").alias("surplus"))
+    left = expected.withColumn("_n", F.lit(1)).alias("_expected")
+    right = found.select(columns).withColumn("_n", F.lit(-1)).alias("_found")
+    paired = left.join(right, [left[key] == right[key] for key in keys], "full")
+    sides = F.array(F.struct("_expected.*"), F.struct("_found.*"))
+    if comparable_columns(expected) == columns:
+        differ = sides[0].dropFields("_n") != sides[1].dropFields("_n")
+        paired = paired.where(F.isnull("_expected._n") | F.isnull("_found._n") | differ)
+    balance = paired.select(F.inline(sides)).groupBy(columns).agg(F.sum("_n").alias("surplus"))
     if differing := balance.where("surplus <> 0").take(5):
         raise ReconciliationError(f"the history differs from its source, for example: {differing}")

@@ -321,6 +321,27 @@ def test_a_cutover_shuffles_sound_rows_once_to_find_rejects(spark, frame, store,
     assert sum(shuffled) < 1100
 
 
+def test_a_cutover_shuffles_its_history_only_to_check_it(spark, frame, store, nothing_is_small):
+    log, snapshot = store("log", LOG), store("snapshot", DIM)
+    dim = materialize(frame(DIM, *[(key, *CLOSED[1:]) for key in range(1000)]))
+    with shuffles_of("segment") as shuffled:
+        history_upkeep.cut_over(spark, dim, log, snapshot, SPEC)
+    assert table_rows(spark, log).total() == 2000
+    assert sum(shuffled) == 1000 * len(["flagged", "expected", "found"])
+
+
+def test_every_kind_of_difference_fails_the_history_check(frame):
+    def check(expected, found):
+        sides = frame(DIM, *expected), frame(DIM, *found)
+        history_upkeep._require_same_rows(*sides, ["id", "effective_from"])
+
+    blank, undated = (1, None, *CLOSED[2:]), (1, None, None, None, None)
+    check([blank, undated], [undated, blank])
+    for found in ([], [blank], [CLOSED, undated], [CLOSED, (None,) * 5]):
+        with pytest.raises(ReconciliationError):
+            check([CLOSED], found)
+
+
 def test_a_cutover_accounts_for_nulls_and_copies(spark, frame, store, nothing_is_small):
     log, snapshot = store("log", LOG), store("snapshot", DIM)
     blank, undated = (2, None, jan(1), OPEN, None), (3, "", None, jan(9), "N")
