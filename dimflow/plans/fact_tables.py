@@ -13,12 +13,12 @@ from dimflow.operators.joins import adaptive_join
 from dimflow.operators.merge import RowChanges, merge_update, revision_changes
 from dimflow.operators.reconcile import ReconciliationError, reconcile_totals, require_equal_totals
 from dimflow.operators.rollups import totals_by
-from dimflow.operators.sizing import tasks_sized_for
+from dimflow.operators.sizing import fits_broadcast, tasks_sized_for
 from dimflow.operators.temporal import join_point_in_time
 from dimflow.session import materialize
 from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
-from dimflow.sources.layout import write_sized
+from dimflow.sources.layout import TASK, dealt_together, write_sized
 from dimflow.sources.partitions import (
     in_partitions,
     partitions_of,
@@ -93,11 +93,9 @@ def restate_facts(
 
     by = describe_table(spark, table).partition_by
     before = materialize(totals_by(stored, [], facts.measure))
-    values = {name: F.col("source.new")[name] for name in spec.tracked}
     touched = stored.where(in_partitions(by, partitions_of(found, by)))
     with tasks_sized_for(touched, found):
-        corrected = merge_update(touched, found.select(*keys, "new"), keys, F.lit(True), values)
-        replace_partitions(by_partition(corrected, by), table)
+        replace_partitions(_corrected(touched, found, facts, spec, by), table)
     after = totals_by(scan_table(spark, table), [], facts.measure)
     require_equal_totals({"before": before, "after": after})
     return moved
@@ -124,3 +122,20 @@ def migrate(
             raise ReconciliationError(f"{table} differs from its source, for example: {breaks}")
 
     return write_sized(original, table, by, target_bytes, check=reconcile)
+
+
+def _corrected(
+    stored: DataFrame, found: DataFrame, facts: FactSpec, spec: DimensionSpec, by: Sequence[str]
+) -> DataFrame:
+    """The stored facts with the ``new`` values found for them, distributed for writing."""
+    keys = list(facts.keys)
+    values = {name: F.col("source.new")[name] for name in spec.tracked}
+    changes = found.select(*keys, "new")
+    repeated = stored.groupBy(keys).agg(F.count("*").alias("_n")).where("_n > 1")
+    # Joining a few changes moves no facts, and a repeated key may span partitions or be hot.
+    if fits_broadcast(changes) or not repeated.isEmpty():
+        return by_partition(merge_update(stored, changes, keys, F.lit(True), values), by)
+    target, source = dealt_together(stored, found, by, keys)
+    # With the day first, the join's sort also serves a write that is partitioned by day.
+    on = [facts.day, TASK, *keys]
+    return merge_update(target, source.select(*on, "new"), on, F.lit(True), values).drop(TASK)

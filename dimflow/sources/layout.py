@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.rows import row_bytes, row_token
 from dimflow.operators.file_inventory import TARGET_FILE_BYTES
 from dimflow.operators.joins import broadcast_join
-from dimflow.operators.sizing import scanned_bytes
+from dimflow.operators.sizing import scanned_bytes, write_tasks
 from dimflow.session import local_frame
 from dimflow.sources.append import open_for_update
 from dimflow.sources.catalog import describe_table
@@ -20,6 +20,8 @@ from dimflow.sources.partition_catalog import Partition, partition_locations, st
 from dimflow.sources.partitions import in_partitions, partition_of, replace_partitions
 from dimflow.sources.tables import Check, scan_table, write_distributed
 
+TASK = "_task"
+
 
 def stored_files(
     spark: SparkSession, table: str, partitions: Collection[Partition] | None = None
@@ -104,6 +106,33 @@ def write_even_slices(df: DataFrame, table: str, n_slices: int) -> DataFrame:
     return write_distributed(sliced, table, ["slice_no"])
 
 
+def dealt_together(
+    df: DataFrame, changes: DataFrame, by: Sequence[str], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Shuffle stored rows and their changes alike, so that the task that joins them can write them.
+
+    The partitions are laid end to end and cut into even tasks: a small one gets a file or two, and
+    a large one is split by ``keys``, which must not repeat. Both results have the column ``TASK``,
+    and a join that includes it moves no rows. Only one entry per partition is broadcast.
+    """
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_n_rows")).select(partition_of(by), "_n_rows")
+    placed, all_rows = [], 0
+    for partition, n_rows in sizes.collect():
+        placed.append((partition, all_rows, n_rows))
+        all_rows += n_rows
+    schema = "_partition array<string>, _first_row bigint, _n_rows bigint"
+    plan, n_tasks = local_frame(df.sparkSession, placed, schema), write_tasks(df, len(placed))
+    position = F.col("_first_row") + F.pmod(F.xxhash64(*keys), "_n_rows")
+    task = (position * n_tasks / max(all_rows, 1)).cast("int").alias(TASK)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        located = rows.withColumn("_partition", partition_of(by))
+        planned = broadcast_join(located, plan, ["_partition"])
+        return planned.select(*rows.columns, task).repartitionById(n_tasks, TASK)
+
+    return deal(df), deal(changes)
+
+
 def _resize_partitions(
     spark: SparkSession,
     table: str,

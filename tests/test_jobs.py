@@ -59,6 +59,7 @@ OPENED = [(1, "SME", feb(25), OPEN, "Y"), (3, "SME", feb(25), OPEN, "Y")]
 
 FACTS = FactSpec(keys=["fact_id"], revision="revision", day="day", measure="cents")
 FACT = "fact_id bigint, revision int, id bigint, cents bigint, day date"
+LABELLED = "fact_id int, id bigint, cents bigint, narrative string, segment string, day date"
 RUN = "job_name string, input_rows bigint, input_files bigint, top_key_rows bigint"
 
 
@@ -380,6 +381,39 @@ def test_restating_facts_survives_a_stop_between_partitions(spark, frame, store)
     assert untouched < table_files(spark, table)
 
 
+@pytest.fixture
+def restate(spark, frame, nothing_is_small):
+    """Restate a table after member 1 turns out to have been in ``SME`` since 5 January."""
+    log, feed = frame(LOG, (*OLD[0], 1)), frame(f"{BATCH}, since date", (1, "SME", jan(5)))
+    return lambda table: restate_facts(spark, table, FACTS, log, feed, SPEC, "since", [])
+
+
+def test_restating_shuffles_whole_facts_once_and_splits_a_large_day(spark, store, restate):
+    days = [jan(6)] * 900 + [jan(7)] * 100
+    facts = [(n, n % 2, 5, f"note {n}", "Retail", day) for n, day in enumerate(days)]
+    odd = [
+        (None, 0, 5, "", "Retail", jan(6)),
+        (-1, None, None, None, None, jan(6)),
+        (-2, 1, 5, "", "Retail", None),
+    ]
+    table = store("facts", LABELLED, *facts, *odd, partition_by=["day"])
+    with shuffles_of("narrative") as shuffled:
+        assert restate(table).count() == 500
+    corrected = [(*fact[:4], "SME" if fact[1] else "Retail", fact[5]) for fact in facts]
+    assert table_rows(spark, table) == bag(*corrected, *odd)
+    assert shuffled == [1002]
+    assert max(rows(spark.table(table).select(F.input_file_name())).values()) < 600
+    files = table_files(spark, table)
+    assert restate(table).count() == 500
+    assert table_files(spark, table) == files
+
+
+def test_restating_reaches_a_repeated_fact_in_each_rewritten_day(spark, store, restate):
+    facts = [(n, key, 5, "", "Retail", jan(d)) for n, key, d in [(1, 1, 6), (1, 2, 7), (2, 1, 7)]]
+    restate(table := store("facts", LABELLED, *facts, partition_by=["day"]))
+    assert table_rows(spark, table) == bag(*[(*fact[:4], "SME", fact[5]) for fact in facts])
+
+
 def test_restating_more_facts_takes_more_tasks_and_not_larger_ones(spark, frame, warehouse):
     def largest_task(n_facts):
         members = spark.range(0, n_facts, 1, 1).withColumns({"day": F.lit(jan(6))})
