dimension_retention_archive: split the dimension with one lean join

Symptom: Rows that decide nothing were shuffled: every fact day up to the join, and then the whole dimension to find the moved rows again.
Evidence: Removing the moved rows wrote 88 of the job's 153 MB of shuffle, and carrying 1.4 million account days to the join another 48 MB.
Fix: Join expired versions once, to their next fact day before the retention date, and write both tables from the flagged result.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 412 -> 292 s, shuffle 1.67 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.50 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 1186 -> 703 s, shuffle 10.00 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.00 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 346 -> 331 s, shuffle 1.56 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.50 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 101 MB.

@@ -152,23 +152,31 @@ def join_point_in_time(
 
 
 def versions_without_facts(
-    dim: DataFrame, fact: DataFrame, spec: DimensionSpec, date_col: str
+    dim: DataFrame, fact: DataFrame, spec: DimensionSpec, date_col: str, flag_as: str | None = None
 ) -> DataFrame:
     """The rows of ``dim`` whose validity covers no fact of their member, repeats included.
 
     Start dates and fact dates are sorted together, once each, and a version covers a fact exactly
-    if it lasts until the first fact date from its start on.
+    if it lasts until the first fact date from its start on. With ``flag_as`` the other rows are
+    returned too, and that column is true for those without a fact.
     """
     keys, start = list(spec.keys), F.col(spec.start)
     days = union_by_name(
         fact.select(*keys, F.col(date_col).alias(spec.start), F.col(date_col).alias("_fact_day")),
-        dim.select(*keys, start),
+        dim.select(*keys, start, F.lit(True).alias("_is_start")),
     )
     daily = days.dropna(subset=[*keys, spec.start]).groupBy(*keys, start)
     onward = Window.partitionBy(keys).orderBy(start.desc())
-    next_facts = daily.agg(F.min(F.min("_fact_day")).over(onward).alias("_next_fact"))
-    is_needed = (F.col("_next_fact") <= spec.last_day()).eqNullSafe(True)
-    return adaptive_join(dim, next_facts, [*keys, spec.start]).where(~is_needed).select(dim.columns)
+    swept = daily.agg(
+        F.min(F.min("_fact_day")).over(onward).alias("_next_fact"),
+        F.bool_or("_is_start").alias("_is_start"),
+    )
+    next_facts = swept.where(F.col("_is_start") & F.isnotnull("_next_fact")).drop("_is_start")
+    joined = adaptive_join(dim, next_facts, [*keys, spec.start])
+    is_unused = ~(F.col("_next_fact") <= spec.last_day()).eqNullSafe(True)
+    if flag_as:
+        return joined.select(*dim.columns, is_unused.alias(flag_as))
+    return joined.where(is_unused).select(dim.columns)
 
 
 def compare_timelines(

@@ -60,21 +60,29 @@ def archive_versions(
     ensure_table(spark, archive, open_for_update(spark, table).schema)
     expired = (spec.last_day() < retention_date) & ~spec.is_active().eqNullSafe(True)
 
+    def keep_only(kept: DataFrame) -> None:
+        overwrite_table(kept, table, replace_schema=False)
+        set_table_properties(spark, archive, {_UNREMOVED: ""})
+
     def remove(archived: DataFrame) -> None:
         dim = scan_table(spark, table)
         row = F.struct(*dim.columns).alias("_row")
         gone = archived.select(row).distinct()
-        kept = adaptive_join(dim.select(row), gone, ["_row"], "left_anti")
-        overwrite_table(kept.select("_row.*"), table, replace_schema=False)
-        set_table_properties(spark, archive, {_UNREMOVED: ""})
+        keep_only(adaptive_join(dim.select(row), gone, ["_row"], "left_anti").select("_row.*"))
 
     if table_property(spark, archive, _UNREMOVED):
         remove(open_for_update(spark, archive))
-    candidates = scan_table(spark, table).where(expired)
-    moved = materialize(versions_without_facts(candidates, scan(spark, facts), spec, date_col))
+    stored = scan_table(spark, table)
+    # No expired version reaches a fact from the retention date on.
+    earlier = scan(spark, facts).where(F.col(date_col) < retention_date)
+    candidates = materialize(
+        versions_without_facts(stored.where(expired), earlier, spec, date_col, flag_as="_moves")
+    )
+    moved = candidates.where("_moves").drop("_moves")
+    needed = candidates.where(~F.col("_moves")).drop("_moves")
     if not moved.isEmpty():
         append_table(moved, archive, record={_UNREMOVED: table})
-        remove(moved)
+        keep_only(stored.where(~expired.eqNullSafe(True)).unionByName(needed))
 
 
 def cut_over(

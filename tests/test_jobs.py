@@ -299,6 +299,36 @@ def test_archiving_survives_a_stop_between_its_writes(spark, frame, store, step)
     assert table_rows(spark, archive) == bag(CLOSED, CLOSED, earlier)
 
 
+def test_archiving_shuffles_only_what_decides_a_move(spark, frame, store, nothing_is_small):
+    expired = [(key, *CLOSED[1:]) for key in range(100)]
+    dim = store("dim", DIM, *expired, *[(key, *OPENED[0][1:]) for key in range(1000)])
+    recent = [(key, 0, key, 5, feb(25)) for key in range(1000)]
+    facts, archive = frame(FACT, (-1, 0, 0, 5, jan(1)), *recent), store("old", DIM)
+    with shuffles_of("id") as shuffled:
+        history_upkeep.archive_versions(spark, dim, facts, archive, SPEC, "day", feb(25))
+    assert table_rows(spark, archive) == bag(*expired[1:])
+    assert max(shuffled) < 110 and sum(shuffled) < 500
+
+
+def test_archiving_keeps_nulls_and_copies(spark, frame, store, nothing_is_small):
+    moving = [
+        (None, "SME", jan(1), jan(9), "N"),
+        (1, None, None, jan(9), "N"),
+        (1, "", jan(6), jan(4), "N"),
+        (2, "SME", jan(1), jan(9), None),
+    ]
+    staying = [
+        (1, None, jan(5), jan(5), "N"),
+        (2, "SME", jan(1), jan(9), "Y"),
+        (2, "SME", jan(1), None, "N"),
+    ]
+    dim, archive = store("dim", DIM, *moving * 2, *staying * 2), store("old", DIM)
+    facts = frame(FACT, (1, 0, 1, 5, jan(5)), (2, 0, None, 5, jan(5)), (3, 0, 2, 5, None))
+    history_upkeep.archive_versions(spark, dim, facts, archive, SPEC, "day", feb(25))
+    assert table_rows(spark, dim) == bag(*staying * 2)
+    assert table_rows(spark, archive) == bag(*moving * 2)
+
+
 def test_a_cutover_appends_once_and_checks_the_history(spark, frame, store):
     log, snapshot = store("log", LOG), store("snapshot", DIM, *OLD)
     shorter = (1, "Retail", jan(1), jan(9), "N")
