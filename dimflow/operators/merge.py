@@ -30,14 +30,18 @@ def merge_update(
     keys: Sequence[str],
     condition: Column,
     assignments: Mapping[str, Column],
+    *,
+    unique_target: bool = False,
 ) -> DataFrame:
     """Update the target rows that meet ``condition`` and whose key is in ``source``.
 
     Assignments reach the matching source row as ``source.<column>``. Rows that fail the
     condition bypass the join and are never shuffled. The row count does not change.
+    ``unique_target`` says that no key repeats in ``target``, which spares the search for hot ones.
     """
+    join = DataFrame.join if unique_target else adaptive_join
     matches = source.select(*keys, F.struct(*source.columns).alias("source"))
-    updated = adaptive_join(target.where(condition), matches, keys).withColumns(
+    updated = join(target.where(condition), matches, list(keys), "left").withColumns(
         {
             name: F.when(F.isnotnull("source"), value).otherwise(F.col(name))
             for name, value in assignments.items()

@@ -138,4 +138,5 @@ def _corrected(
     target, source = dealt_together(stored, found, by, keys)
     # With the day first, the join's sort also serves a write that is partitioned by day.
     on = [facts.day, TASK, *keys]
-    return merge_update(target, source.select(*on, "new"), on, F.lit(True), values).drop(TASK)
+    changes = source.select(*on, "new")
+    return merge_update(target, changes, on, F.lit(True), values, unique_target=True).drop(TASK)

@@ -438,6 +438,14 @@ def test_restating_shuffles_whole_facts_once_and_splits_a_large_day(spark, store
     assert table_files(spark, table) == files
 
 
+def test_restating_does_not_salt_facts_that_are_stored_once(store, restate):
+    table = store("facts", LABELLED, (1, 1, 5, "", "Retail", jan(6)), partition_by=["day"])
+    plans = []
+    with watching_writes(lambda df: plans.append(plan_of(df))):
+        restate(table)
+    assert "narrative" in plans[-1] and "_salt" not in plans[-1]
+
+
 def test_restating_reaches_a_repeated_fact_in_each_rewritten_day(spark, store, restate):
     facts = [(n, key, 5, "", "Retail", jan(d)) for n, key, d in [(1, 1, 6), (1, 2, 7), (2, 1, 7)]]
     restate(table := store("facts", LABELLED, *facts, partition_by=["day"]))
