@@ -28,12 +28,19 @@ def scd2_backfill(
 
 
 def apply_corrections(
-    history: DataFrame, feed: DataFrame, spec: DimensionSpec, date_col: str, order_by: Sequence[str]
+    history: DataFrame,
+    feed: DataFrame,
+    spec: DimensionSpec,
+    date_col: str,
+    order_by: Sequence[str],
+    *,
+    keep_others: bool = True,
 ) -> DataFrame:
     """Merge dated records into a history that has one row per member and start date.
 
     A record inside a past version splits it, and one on a version's start date replaces it. Only
-    members in the feed are chained anew; the others keep their rows as they are.
+    members in the feed are chained anew; the others keep their rows as they are, or are left out
+    if ``keep_others`` is false.
     """
     sent = [c for c in spec.record_columns(history) if c in feed.columns]
     observed = daily_observations(feed.select(*sent, date_col, *order_by), spec, date_col, order_by)
@@ -44,17 +51,28 @@ def apply_corrections(
         observed.withColumn("_from_feed", F.lit(True)),
     )
     daily = latest_per_key(candidates, [*keys, spec.start], ["_from_feed"]).drop("_from_feed")
-    untouched = history.join(members, keys, "left_anti")
-    return untouched.unionByName(chain_versions(daily, spec)).select(history.columns)
+    versions = chain_versions(daily, spec)
+    if keep_others:
+        versions = history.join(members, keys, "left_anti").unionByName(versions)
+    return versions.select(history.columns)
 
 
 def observed_versions(
-    log: DataFrame, feed: DataFrame, spec: DimensionSpec, date_col: str, order_by: Sequence[str]
+    log: DataFrame,
+    feed: DataFrame,
+    spec: DimensionSpec,
+    date_col: str,
+    order_by: Sequence[str],
+    *,
+    keep_others: bool = True,
 ) -> DataFrame:
-    """The tracked values of an insert-only history over time, once ``feed`` has corrected it."""
+    """The tracked values of an insert-only history over time, once ``feed`` has corrected it.
+
+    Without ``keep_others`` only members in the feed are returned, which spares a pass over the log.
+    """
     narrow = log.select(*spec.keys, *spec.tracked, *spec.control_columns, spec.load_seq)
     standing = resolve_log(narrow, spec).drop(spec.load_seq)
-    return apply_corrections(standing, feed, spec, date_col, order_by)
+    return apply_corrections(standing, feed, spec, date_col, order_by, keep_others=keep_others)
 
 
 def daily_observations(

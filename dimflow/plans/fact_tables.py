@@ -69,7 +69,8 @@ def restate_facts(
     stored, listing = open_for_update(spark, table), f"{table}_moved"
     keys, identity = list(facts.keys), [*facts.keys, *spec.keys, facts.day, facts.measure]
     records = quarantine_keyless(scan(spark, feed), spec.keys, table)
-    observed = observed_versions(scan(spark, history), records, spec, date_col, order_by)
+    log = scan(spark, history)
+    observed = observed_versions(log, records, spec, date_col, order_by, keep_others=False)
     dated = stored.where(F.isnotnull(facts.day))
     with tasks_sized_for(stored, observed):
         affected = adaptive_join(

@@ -438,6 +438,23 @@ def test_restating_shuffles_whole_facts_once_and_splits_a_large_day(spark, store
     assert table_files(spark, table) == files
 
 
+def test_restating_resolves_the_log_once_and_leaves_other_members_alone(
+    spark, frame, store, nothing_is_small
+):
+    facts = [(n, key, 5, "", "Stale", jan(6)) for n, key in enumerate([1, 2, 3, 4, None])]
+    table = store("facts", LABELLED, *facts, partition_by=["day"])
+    log = store("log", LOG, *[(*row, 1) for row in [*OLD, *OLD, (None, *OLD[0][1:])]])
+    records = [(1, "SME", jan(9)), (3, "SME", jan(9)), (4, None, jan(5)), (None, "SME", jan(5))]
+    feed = frame(f"{BATCH}, since date", *records, *records)
+    with shuffles_of("load_seq") as shuffled:
+        restate_facts(spark, table, FACTS, log, feed, SPEC, "since", [])
+    segments = bag((1, "Retail"), (2, "Stale"), (3, None), (4, None), (None, "Stale"))
+    assert rows(spark.table(table).select("id", "segment")) == segments
+    restate_facts(spark, table, FACTS, log, feed.limit(0), SPEC, "since", [])
+    assert rows(spark.table(table).select("id", "segment")) == segments
+    assert len(shuffled) == 1
+
+
 def test_restating_does_not_salt_facts_that_are_stored_once(store, restate):
     table = store("facts", LABELLED, (1, 1, 5, "", "Retail", jan(6)), partition_by=["day"])
     plans = []
