@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import latest_per_key, union_by_name
 from dimflow.operators.history_log import resolve_log
+from dimflow.operators.sizing import fits_broadcast
 from dimflow.spec import ACTIVE, INACTIVE, DimensionSpec
 
 
@@ -46,12 +47,16 @@ def apply_corrections(
     observed = daily_observations(feed.select(*sent, date_col, *order_by), spec, date_col, order_by)
     keys = list(spec.keys)
     members = observed.select(keys).distinct()
+    # A small feed narrows the history before any of it is shuffled.
+    stored = history.join(members, keys, "left_semi") if fits_broadcast(members) else history
+    # Both sides have a row per member and day, and one shuffle by member serves all later steps.
     candidates = union_by_name(
-        history.join(members, keys, "left_semi").withColumn("_from_feed", F.lit(False)),
+        stored.where(spec.has_key()).withColumn("_from_feed", F.lit(False)),
         observed.withColumn("_from_feed", F.lit(True)),
-    )
-    daily = latest_per_key(candidates, [*keys, spec.start], ["_from_feed"]).drop("_from_feed")
-    versions = chain_versions(daily, spec)
+    ).repartition(*keys)
+    daily = latest_per_key(candidates, [*keys, spec.start], ["_from_feed"])
+    fed = daily.withColumn("_fed", F.bool_or("_from_feed").over(Window.partitionBy(keys)))
+    versions = chain_versions(fed.where("_fed").drop("_fed", "_from_feed"), spec)
     if keep_others:
         versions = history.join(members, keys, "left_anti").unionByName(versions)
     return versions.select(history.columns)

@@ -14,7 +14,7 @@ from dimflow.operators.history_log import resolve_log
 from dimflow.operators.scd2 import rebuild_snapshot, scd2_append_only, scd2_merge
 from dimflow.operators.temporal import active_rows, as_of
 from dimflow.session import materialize
-from tests.support import OPEN, bag, feb, file_scans, jan, rows
+from tests.support import OPEN, bag, feb, file_scans, jan, rows, shuffles_of
 
 SPEC = DimensionSpec(keys=["id"], tracked=["segment"])
 BATCH = "id bigint, name string, segment string"
@@ -96,6 +96,24 @@ def test_the_log_does_not_take_an_outdated_active_row_for_a_change(frame):
     assert rows(as_of(log, SPEC, jan(15), tie_break=["load_seq"])) == bag((*CLOSED_RETAIL, 2))
 
 
+def test_corrections_shuffle_the_history_once_and_keep_odd_rows(frame, nothing_is_small):
+    others = [(2, *RETAIL[1:]), (None, *RETAIL[1:])] * 2
+    history = materialize(frame(DIM, RETAIL, RETAIL, *others))
+    records = [(1, "Ada", None, jan(10)), (3, "Cy", "SME", None), (None, "Bo", "SME", jan(10))]
+    feed = materialize(frame(f"{BATCH}, day date", *records, *records))
+    chained = [
+        (1, "Ada", "Retail", jan(1), jan(9), "N"),
+        (1, "Ada", None, jan(10), OPEN, "Y"),
+        (3, "Cy", "SME", None, OPEN, "Y"),
+    ]
+    assert rows(apply_corrections(history, feed, SPEC, "day", [])) == bag(*chained, *others)
+    assert rows(apply_corrections(history, feed.limit(0), SPEC, "day", [])) == rows(history)
+    with shuffles_of("effective_from") as shuffled:
+        fed = materialize(apply_corrections(history, feed, SPEC, "day", [], keep_others=False))
+    assert rows(fed) == bag(*chained)
+    assert len(shuffled) == 1
+
+
 def test_a_backdated_record_splits_a_past_version(frame):
     feed = frame(f"{BATCH}, day date, seq int", (1, "Ada", "Private", jan(10), 1))
     corrected = apply_corrections(frame(DIM, CLOSED_RETAIL, SME), feed, SPEC, "day", ["seq"])
